@@ -1,0 +1,70 @@
+"""The few file operations that the DataFrame API lacks, on any Hadoop-compatible storage."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on the cluster's storage. Names are relative to it; it need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        given = self._path_class(path)
+        self._storage = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._root = self._storage.makeQualified(given)
+        self.path: str = self._root.toString()
+
+    def _child(self, name: str):
+        return self._path_class(self._root, name)
+
+    def holds(self, name: str) -> bool:
+        return self._storage.exists(self._child(name))
+
+    def names(self) -> list[str]:
+        if not self._storage.exists(self._root):
+            return []
+        return [status.getPath().getName() for status in self._storage.listStatus(self._root)]
+
+    def read_text(self, name: str) -> str:
+        stream = self._storage.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all."""
+        draft = f"_draft-{uuid4().hex}"
+        stream = self._storage.create(self._child(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Rename a file or folder, never over an existing one."""
+        if self.holds(new_name):
+            raise FileExistsError(f"{self.path}/{new_name}")
+        target = self._child(new_name)
+        self._storage.mkdirs(target.getParent())
+        if not self._storage.rename(self._child(name), target):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
+    def make(self, name: str) -> None:
+        self._storage.mkdirs(self._child(name))
+
+    @contextmanager
+    def temporary(self) -> Iterator[str]:
+        """Make a new, uniquely named subfolder and remove it again when the block ends."""
+        name = f"temporary-{uuid4().hex}"
+        self.make(name)
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._storage.delete(self._child(name), True)
