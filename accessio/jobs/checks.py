@@ -24,7 +24,7 @@ from accessio.operators import integrity
 from accessio.operators.cleaning import drop_incomplete
 from accessio.operators.frames import distinct_keys, stack, union_all
 from accessio.operators.hierarchy import disputed_parents
-from accessio.plans.calls import SEQ, call_log, read_calls
+from accessio.plans.calls import SEQ, read_calls
 from accessio.sources.inputs import open_tables
 
 
@@ -49,7 +49,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     findings = [nulls(STAGING, read(STAGING), RECORD.id, sorted(staged))]
     for table in (SPECIMEN, TAXON, GATHERING):
         calls = read_calls(read, table, "insert")
-        findings.append(nulls(call_log(table), calls, SEQ, table.mandatory))
+        findings.append(nulls(table.call_log, calls, SEQ, table.mandatory))
     return union_all(findings)
 
 

@@ -25,6 +25,7 @@ class ForeignKey:
 
 
 BATCH_NO = Field("batch_no", "int")
+REQUEST_SEQ = Field("request_seq", "bigint")
 SOURCE_SEQ = Field("source_seq", "bigint")
 REASON = Field("reason")
 
@@ -129,6 +130,16 @@ class Table:
         fields = (Field(f.name, f.type) for f in self.fields if f.name in self.supplied)
         return Table(f"{self.name}_quarantine", (*fields, REASON), origin=(BATCH_NO,))
 
+    @property
+    def call_log(self) -> Table:
+        """The layout of a log of calls on this table. A date may come with a time of day."""
+        arguments = (
+            Field(field.name, "timestamp_ntz" if field.type == "date" else field.type)
+            for field in self.fields
+            if field.name in self.supplied
+        )
+        return Table(f"{self.name}_requests", (REQUEST_SEQ, Field("op"), *arguments))
+
     def with_origin(self) -> Table:
         """The same table with its origin columns declared like the others."""
         return replace(self, fields=self.fields + self.origin, origin=())

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accessio.functions.logic import first_label, none_null
-from accessio.model.spec import SOURCE_SEQ, Field, Model, Table
+from accessio.model.spec import REQUEST_SEQ, SOURCE_SEQ, Model, Table
 from accessio.operators.cleaning import dedupe_by_key
 from accessio.operators.frames import per_key
 from accessio.operators.integrity import Reader, mark_orphans
@@ -25,7 +25,7 @@ from accessio.operators.numbering import Total, assign_surrogate_keys, running
 from accessio.scratch import materialize
 from accessio.sources.warehouse import Warehouse
 
-SEQ = "request_seq"
+SEQ = REQUEST_SEQ.name
 OPS = ("insert", "lookup", "delete")
 
 # Verdicts on a call that depend on other tables.
@@ -37,19 +37,9 @@ BLOCKED = "_blocked"
 ERA = "_era"
 
 
-def call_log(table: Table) -> Table:
-    """The layout of a table's call log. A date argument may come with a time of day."""
-    arguments = (
-        Field(field.name, "timestamp_ntz" if field.type == "date" else field.type)
-        for field in table.fields
-        if field.name in table.supplied
-    )
-    return Table(f"{table.name}_requests", (Field(SEQ, "bigint"), Field("op"), *arguments))
-
-
 def read_calls(read: Reader, table: Table, *ops: str, truncate: bool = True) -> DataFrame:
     """The logged calls of the given kinds, by default all, with their arguments bound."""
-    calls = read(call_log(table)).filter(F.col("op").isin(*(ops or OPS)))
+    calls = read(table.call_log).filter(F.col("op").isin(*(ops or OPS)))
     return bind_arguments(calls, table, truncate)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accessio.model.specimens import SPECIMEN
-from accessio.plans.calls import SEQ, apply_net_effect, bind_arguments, call_log
+from accessio.plans.calls import SEQ, apply_net_effect, bind_arguments
 from accessio.sources.inputs import open_tables, working_copy
 from accessio.sources.warehouse import Warehouse
 from accessio.streaming.inbox import Follower
@@ -16,7 +16,7 @@ def _merge_calls(warehouse: Warehouse, calls: DataFrame) -> None:
     apply_net_effect(warehouse, SPECIMEN, bind_arguments(calls, SPECIMEN))
 
 
-SPECIMEN_UPDATER = Follower("specimen_calls", call_log(SPECIMEN), SEQ, _merge_calls)
+SPECIMEN_UPDATER = Follower("specimen_calls", SPECIMEN.call_log, SEQ, _merge_calls)
 
 
 def stream_specimen_calls(
