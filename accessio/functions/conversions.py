@@ -32,3 +32,10 @@ def to_day(text: Column | str) -> Column:
 def plain_number(text: Column | str, data_type: str = "double") -> Column:
     """A number of up to 12 digits and 6 decimals, without plus sign, grouping or exponent."""
     return _convert(text, PLAIN_NUMBER_FORMAT, data_type)
+
+
+def to_type(text: Column | str, data_type: str) -> Column:
+    """The strict conversion for an id or date column, and Spark's own cast for any other."""
+    if data_type in ("int", "bigint"):
+        return to_id(text, data_type)
+    return to_day(text) if data_type == "date" else F.trim(text).try_cast(data_type)

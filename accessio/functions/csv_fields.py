@@ -1,29 +1,37 @@
-"""Strict splitting of CSV lines.
+"""Strict reading of CSV lines.
 
-Spark's CSV reader repairs stray and unclosed quotes without saying so. An import has to report
-such lines instead, so it splits them with these expressions.
+Spark's CSV parser repairs stray and unclosed quotes without saying so. An import has to report
+such lines instead, so the parser is given only those that match the format exactly.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from accessio.functions.logic import quoted
+
 # A field is quoted, with inner quotes doubled, or free of quotes and commas. The possessive
 # repeats keep matching linear and off the stack, however long a field is.
-FIELD_FORMAT = r'"(?:[^"]++|"")*+"|[^",]*+'
+FIELD_FORMAT = r'(?:"[^"]*+")++|[^",]*+'
 
+# Standard CSV: quotes are doubled, a backslash is plain text, and white space is kept.
+CSV_DIALECT = {
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
-def is_well_formed(line: Column, field_count: int) -> Column:
-    return line.rlike(rf"\A(?:{FIELD_FORMAT})(?:,(?:{FIELD_FORMAT})){{{field_count - 1}}}\z")
 
-
-def split_fields(line: Column) -> Column:
-    """The fields of a well-formed line, still quoted."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({FIELD_FORMAT}),"), 1)
+def is_well_formed(line: Column, field_count: int) -> Column:
+    return line.rlike(rf"\A(?>{FIELD_FORMAT})(?>,(?:{FIELD_FORMAT})){{{field_count - 1}}}\z")
 
 
-def field_value(field: Column) -> Column:
-    """A field's text. A bare empty field is null; a quoted empty one is empty text."""
-    unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unquoted).when(field != "", field)
+def text_fields(line: Column, names: Sequence[str]) -> Column:
+    """A well-formed line as a struct of texts. A bare empty field is null, a quoted one empty."""
+    schema = ", ".join(f"{quoted(name)} string" for name in names)
+    # Spark also turns fields equal to nullValue into nulls. No line holds a line break.
+    return F.from_csv(line, schema, {**CSV_DIALECT, "nullValue": "\n"})

@@ -9,6 +9,25 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000.0
 
+# Degrees, minutes and optional seconds as on a label, such as 9°30'15".
+SEXAGESIMAL_FORMAT = r"""([0-9]{1,3})° ?([0-5]?[0-9])['′] ?(?:([0-5]?[0-9](?:\.[0-9]+)?)["″] ?)?"""
+
+
+def decimal_degrees(text: Column | str, hemispheres: str) -> Column:
+    """Rewrite a decimal comma, or degrees and minutes with a hemisphere, as decimal text.
+
+    ``hemispheres`` holds the letters of the positive and the negative one. Text in any other
+    notation only loses its outer spaces.
+    """
+    text, label_format = F.trim(text), rf"\A{SEXAGESIMAL_FORMAT}[{hemispheres}]\z"
+    degrees, minutes, seconds = (
+        F.regexp_extract(text, label_format, part).try_cast("double") for part in (1, 2, 3)
+    )
+    sign = F.when(text.endswith(hemispheres[1]), -1).otherwise(1)
+    angle = sign * (degrees + minutes / 60 + F.coalesce(seconds, F.lit(0)) / 3600)
+    with_point = F.regexp_replace(text, r"\A(-?[0-9]+),([0-9]+)\z", "$1.$2")
+    return F.coalesce(angle.cast("decimal(10,6)").cast("string"), with_point)
+
 
 def coordinate_status(latitude: Column, longitude: Column) -> Column:
     """Whether a pair of degrees can be put on a map ('located'), or why not."""

@@ -1,8 +1,12 @@
-"""Conditions and comparisons over several columns at once."""
+"""Conditions and comparisons over several columns at once.
+
+Those that span a whole record are written as SQL text, which takes one call to the JVM instead of
+several per column.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 from operator import and_, or_
 
@@ -10,6 +14,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 
@@ -20,7 +29,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def none_null(columns: Iterable[str]) -> Column:
     """True if every column has a value. Unlike ``dropna``, this reaches a Parquet scan."""
-    return all_of(F.isnotnull(name) for name in columns)
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns) or "true")
 
 
 def first_label(**conditions: Column) -> Column:
@@ -28,15 +37,15 @@ def first_label(**conditions: Column) -> Column:
     return F.coalesce(*(F.when(holds, label) for label, holds in conditions.items()))
 
 
-def _with_null_marks(columns: Sequence[str]) -> list[Column]:
-    return [part for name in columns for part in (F.isnull(name), F.col(name))]
+def _with_null_marks(columns: Iterable[str]) -> str:
+    return ", ".join(f"{name} IS NULL, {name}" for name in map(quoted, columns))
 
 
-def nulls_last_key(columns: Sequence[str]) -> Column:
+def nulls_last_key(columns: Iterable[str]) -> Column:
     """One value that sorts like the columns in turn, ascending with nulls last."""
-    return F.struct(*_with_null_marks(columns))
+    return F.expr(f"struct({_with_null_marks(columns)})")
 
 
-def fingerprint(columns: Sequence[str]) -> Column:
+def fingerprint(columns: Iterable[str]) -> Column:
     """A 64-bit hash of the columns in which the position of a null counts."""
-    return F.xxhash64(*_with_null_marks(columns))
+    return F.expr(f"xxhash64({_with_null_marks(columns)})")

@@ -6,7 +6,9 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from accessio.functions.logic import any_of
+from accessio.functions.logic import quoted
+
+COMBINING_ACCENTS = r"[\x{0300}-\x{036F}]"
 
 
 def text_length(text: Column | str) -> Column:
@@ -14,15 +16,13 @@ def text_length(text: Column | str) -> Column:
     return F.length(F.rtrim(text))
 
 
-def is_overlong(text: Column | str, limit: int) -> Column:
-    """True beyond ``limit``, null for null. The byte count spares most values the counting."""
-    return (F.octet_length(text) > limit) & (text_length(text) > limit)
-
-
 def any_overlong(limits: Mapping[str, int]) -> Column:
-    """True if a column exceeds its limit; never null."""
-    overlong = any_of(is_overlong(name, limit) for name, limit in limits.items())
-    return F.coalesce(overlong, F.lit(False))
+    """True if a column exceeds its limit; never null. Its bytes spare most values the counting."""
+    tests = (
+        f"(octet_length({quoted(name)}) > {limit} AND length(rtrim({quoted(name)})) > {limit})"
+        for name, limit in limits.items()
+    )
+    return F.expr(f"({' OR '.join(tests) or 'false'}) IS TRUE")
 
 
 def caseless(text: Column | str) -> Column:
@@ -43,4 +43,4 @@ def plain_form(text: Column | str) -> Column:
     def decomposed(values: pd.Series) -> pd.Series:
         return values.str.normalize("NFD")
 
-    return single_spaced(F.lower(F.regexp_replace(decomposed(text), r"[̀-ͯ]", "")))
+    return single_spaced(F.lower(F.regexp_replace(decomposed(text), COMBINING_ACCENTS, "")))

@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accessio.functions.conversions import plain_number
-from accessio.functions.geo import coordinate_status
-from accessio.functions.logic import none_null
-from accessio.functions.text import any_overlong
-from accessio.model.spec import Table
+from accessio.model.spec import ForeignKey, Table
 from accessio.model.specimens import (
     COLLECTION,
+    COLLECTOR,
     GATHERING,
     RANKS,
     RECORD,
@@ -21,10 +18,12 @@ from accessio.model.specimens import (
     TAXON,
 )
 from accessio.operators import integrity
-from accessio.operators.cleaning import drop_incomplete
-from accessio.operators.frames import distinct_keys, stack, union_all
+from accessio.operators.cleaning import distinct_rows, drop_incomplete
+from accessio.operators.frames import union_all
 from accessio.operators.hierarchy import disputed_parents
+from accessio.operators.proximity import AXES
 from accessio.plans.calls import SEQ, read_calls
+from accessio.plans.places import site_degrees, site_positions
 from accessio.sources.inputs import open_tables
 
 
@@ -81,16 +80,14 @@ def check_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the parents that pending insert calls refer to but that are not stored."""
     read = open_tables(spark, data_dir).read
+    columns = ("parent_table", "missing_id", "calls", "first_request_seq")
     findings = []
     for table in (SPECIMEN, GATHERING):
         calls = read_calls(read, table, "insert")
         for link in table.foreign_keys:
-            parent = link.parent
-            wanted = calls.groupBy(F.col(link.column).alias("missing_id")).agg(
-                F.count("*").alias("calls"), F.min(SEQ).alias("first_request_seq")
-            )
-            missing = integrity.check_foreign_key(wanted, "missing_id", read(parent), parent.id)
-            findings.append(missing.select(F.lit(parent.name).alias("parent_table"), "*"))
+            wanted = calls.groupBy(link.column).agg(F.count("*"), F.min(SEQ))
+            missing = integrity.check_foreign_key(wanted, link, read)
+            findings.append(missing.select(F.lit(link.parent.name), "*").toDF(*columns))
     return union_all(findings)
 
 
@@ -98,12 +95,12 @@ def check_delete_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the taxa and gatherings that delete calls aim at but specimens still refer to."""
     read = open_tables(spark, data_dir).read
 
-    def in_use(table: Table) -> DataFrame:
+    def in_use(link: ForeignKey) -> DataFrame:
+        table = link.parent
         calls = read_calls(read, table, "delete").groupBy(*table.search_key).count()
         targets = read(table).join(calls, table.search_key)
         first = F.min(SPECIMEN.id).alias("first_specimen_id")
-        blocked = integrity.check_delete_restrict(targets, table.id, read(SPECIMEN), table.id, first)
-        return blocked.select(
+        return integrity.check_delete_restrict(targets, link, read(SPECIMEN), first).select(
             F.lit(table.name).alias("parent_table"),
             F.col(table.id).alias("parent_id"),
             F.col("count").alias("calls"),
@@ -111,7 +108,7 @@ def check_delete_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
             "first_specimen_id",
         )
 
-    return in_use(TAXON).unionByName(in_use(GATHERING))
+    return union_all(map(in_use, SPECIMEN.foreign_keys))
 
 
 def audit_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,35 +118,30 @@ def audit_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     collectors and gatherings, which no constraint forbids but which make loads ambiguous.
     """
     read = open_tables(spark, data_dir).read
-    counts = []
-    for table in COLLECTION.tables:
-        name = F.lit(table.name).alias("table_name")
-        rows = integrity.mark_orphans(
-            read(table), table, lambda parent: distinct_keys(read(parent), parent.key), "orphan"
-        )
-        by_row = {
-            "not_null": F.count_if(~none_null(table.not_null)),
-            "length": F.count_if(any_overlong(table.limits)),
-            "foreign_key": F.count_if("orphan"),
-        }
-        by_key = {"primary_key": table.key, "natural_key": table.natural_key}
-        lines = stack({"rule": rule, "bad_rows": by_row.get(rule, 0)} for rule in by_row | by_key)
-        counts.append(rows.agg(name, F.count("*").alias("rows_checked"), lines))
-        for rule, key in by_key.items():
-            if key:
-                repeats = integrity.check_unique(drop_incomplete(read(table), key), key)
-                counts.append(
-                    repeats.select(name, F.lit(0), F.lit(rule), "copies").toDF(*counts[0].columns)
-                )
-    totals = (F.sum(column).alias(column) for column in ("rows_checked", "bad_rows"))
-    return union_all(counts).groupBy("table_name", "rule").agg(*totals)
+    return union_all(integrity.count_violations(table, read) for table in COLLECTION.tables)
 
 
 def check_site_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each site's coordinates as degrees and say whether they can be put on a map."""
-    degrees = {f"{name}_deg": plain_number(name) for name in ("latitude", "longitude")}
-    sites = open_tables(spark, data_dir).read(SITE).withColumns(degrees)
-    return sites.select(SITE.id, *degrees, coordinate_status(*map(F.col, degrees)).alias("status"))
+    return site_degrees(open_tables(spark, data_dir).read(SITE))
+
+
+def check_collector_travel(spark: SparkSession, data_dir: str, max_km: float = 250.0) -> DataFrame:
+    """List the days on which a collector's sites lie too far apart to have been visited together.
+
+    Such a day points to a wrong date, site or name. ``extent_km`` is the whole kilometres across
+    the smallest axis-aligned box around the day's located sites: for two sites, the straight line
+    between them. It takes no comparing of pairs, however many sites a placeholder date has.
+    """
+    read = open_tables(spark, data_dir).read
+    visits = distinct_rows(read(GATHERING), GATHERING.natural_key)
+    extent = F.sqrt(sum((F.max(axis) - F.min(axis)) ** 2 for axis in AXES))
+    return (
+        visits.join(site_positions(read(SITE)), SITE.id)
+        .groupBy(COLLECTOR.id, "gathering_date")
+        .agg(F.count("*").alias("sites"), F.floor(extent / 1000).alias("extent_km"))
+        .filter(F.col("extent_km") > max_km)
+    )
 
 
 def check_taxonomy_parents(spark: SparkSession, data_dir: str) -> DataFrame:

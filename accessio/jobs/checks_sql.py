@@ -147,6 +147,16 @@ SITE_COORDINATES = f"""
                 ELSE 'located' END AS status
     FROM site"""
 
+IMPLAUSIBLE_DAYS = f"""
+    WITH positions AS (
+        SELECT site_id, radians(latitude_deg) AS north, radians(longitude_deg) AS east,
+               cos(north) * cos(east) AS x, cos(north) * sin(east) AS y, sin(north) AS z
+        FROM ({SITE_COORDINATES}) WHERE status = 'located')
+    SELECT gathering_responsible_id, gathering_date, count(DISTINCT site_id) AS sites,
+           floor(6371 * sqrt({each("(max(@) - min(@)) ** 2", "x, y, z", " + ")}))::BIGINT
+           AS extent_km
+    FROM gathering JOIN positions USING (site_id) GROUP BY ALL HAVING extent_km > 250"""
+
 _PLACEMENTS = " UNION ALL ".join(
     f"SELECT '{rank}' AS rank_column, {rank} AS name, {above} AS parent_name FROM taxon"
     for above, rank in pairwise(RANKS.split(", ")[:-1])

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accessio.model.specimens import COLLECTION, IMPORT_LINES, RECORD, SPECIMEN, STAGING
 from accessio.operators.frames import spread, union_all
+from accessio.operators.profiling import table_sizes
 from accessio.plans.loading import load_csv_folder
 from accessio.plans.records import denormalize
-from accessio.scratch import in_parallel, new_folder, scratch_scope
+from accessio.runtime.parallel import for_each
+from accessio.runtime.scratch import new_folder, scratch_scope
 from accessio.sources.csv_import import import_folder, list_faults, parse_lines, unpack_lines
-from accessio.sources.inputs import open_tables, working_copy
+from accessio.sources.inputs import open_tables, open_warehouse, working_copy
 from accessio.sources.staging_files import scan_staging, write_staging
 
 
@@ -31,7 +31,7 @@ def import_csv_files(
 
 def import_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the sender about each malformed line and each id or date that does not convert."""
-    parsed = parse_lines(open_tables(spark, data_dir).read(IMPORT_LINES), RECORD)
+    parsed = parse_lines(spread(open_tables(spark, data_dir).read(IMPORT_LINES)), RECORD)
     return list_faults(parsed).select("line_id", "column_name", "file_name", "raw_value")
 
 
@@ -45,6 +45,14 @@ def import_and_load(
     return denormalize(COLLECTION, warehouse.read, added).select(*RECORD.columns)
 
 
+def load_csv_files(spark: SparkSession, csv_dir: str, warehouse_dir: str) -> DataFrame:
+    """Import, clean and load a folder of delivered CSV files; return the tables' sizes."""
+    warehouse = open_warehouse(spark, warehouse_dir)
+    with scratch_scope(spark):
+        load_csv_folder(warehouse, COLLECTION, csv_dir)
+    return table_sizes(COLLECTION, warehouse.read)
+
+
 def staging_file_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -58,7 +66,7 @@ def staging_file_round_trip(
         read_back = scan_staging(spark, path, file_format, RECORD)
         return read_back.select(F.lit(file_format).alias("file_format"), "*")
 
-    return union_all(in_parallel(spark, [partial(there_and_back, name) for name in ("csv", "json")]))
+    return union_all(for_each(spark, ("csv", "json"), there_and_back).values())
 
 
 def export_catalogue(

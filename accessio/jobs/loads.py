@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accessio.functions.logic import none_null
 from accessio.model.order_lines import LINE_ITEM, ORDER_BOOK, ORDERS, PART, SUPPLIER
 from accessio.model.specimens import (
     COLLECTION,
@@ -18,13 +21,18 @@ from accessio.model.specimens import (
     VISIT,
 )
 from accessio.operators.cleaning import clean
-from accessio.operators.frames import flag_new, union_all
+from accessio.operators.frames import flag_new, stack, union_all
+from accessio.operators.integrity import Reader
+from accessio.operators.keys import count_matches
 from accessio.operators.profiling import table_sizes
-from accessio.plans.loading import clean_and_load, normalize, rebuild
+from accessio.plans.consensus import follow_majority
+from accessio.plans.loading import LoadResult, clean_and_load, normalize, rebuild
 from accessio.plans.records import denormalize, spell_out
-from accessio.plans.screening import find_refusals
-from accessio.scratch import materialize, new_folder, scratch_scope
+from accessio.plans.screening import find_refusals, with_outline
+from accessio.plans.spellings import unify_spellings
+from accessio.runtime.scratch import kept_briefly, materialize, new_folder, scratch_scope
 from accessio.sources.inputs import open_tables, open_warehouse, working_copy
+from accessio.sources.warehouse import Warehouse
 
 ADDED_COLUMNS = {
     TAXON: "taxa_added",
@@ -53,9 +61,36 @@ def load_incremental(
     source = open_tables(spark, data_dir)
     warehouse = working_copy(source, COLLECTION.tables, warehouse_dir)
     before = warehouse.read(SPECIMEN)
-    added = clean_and_load(warehouse, COLLECTION, source.read(STAGING)).added[SPECIMEN]
-    catalogue = denormalize(COLLECTION, warehouse.read, flag_new(before, added))
-    return catalogue.select(*RECORD.columns, GATHERING.id, "is_new")
+    result = clean_and_load(warehouse, COLLECTION, source.read(STAGING))
+    return _grown_catalogue(warehouse, before, result)
+
+
+def load_ignoring_case(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load incrementally, taking names that differ in case or trailing spaces for one collector.
+
+    This is how a database with a case-insensitive collation would load. Returns the whole
+    catalogue with ``is_new``.
+    """
+
+    def unify(records: DataFrame, read: Reader) -> DataFrame:
+        return unify_spellings(records, COLLECTOR, read(COLLECTOR))
+
+    return _load_corrected(spark, data_dir, warehouse_dir, unify)
+
+
+def load_by_majority(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load incrementally, letting a majority of records decide a new taxon's or site's attributes.
+
+    In a plain load, one mistyped coordinate quarantines every record of a new site. Here only ids
+    without a majority do that. Returns the whole catalogue with ``is_new``.
+    """
+    return _load_corrected(
+        spark, data_dir, warehouse_dir, lambda records, _: follow_majority(records, COLLECTION)
+    )
 
 
 def normalize_staging(
@@ -67,23 +102,25 @@ def normalize_staging(
     """
     source = open_tables(spark, data_dir)
     root = working_copy(source, COLLECTION.tables, warehouse_dir).root
-    runs = []
-    with scratch_scope(spark):
-        records = materialize(clean(source.read(STAGING), COLLECTION))
+    sizes = {}
+    with kept_briefly(with_outline(clean(source.read(STAGING), COLLECTION), COLLECTION)) as records:
         for run_no in (1, 2):
             warehouse = open_warehouse(spark, root)
-            before = table_sizes(COLLECTION, warehouse.read).select("table_name", F.col("rows").alias("rows_before"))
+            sizes[f"before_{run_no}"] = table_sizes(COLLECTION, warehouse.read)
             normalize(warehouse, COLLECTION, records)
-            sizes = before.join(table_sizes(COLLECTION, warehouse.read), "table_name")
-            runs.append(sizes.withColumn("run_no", F.lit(run_no)))
-    return union_all(runs).select(
-        "run_no",
-        "table_name",
-        "rows_before",
-        (F.col("rows") - F.col("rows_before")).alias("rows_added"),
-        F.col("rows").alias("rows_after"),
-        "highest_id",
+            sizes[f"after_{run_no}"] = table_sizes(COLLECTION, warehouse.read)
+    runs = stack(
+        {
+            "run_no": run_no,
+            "table_name": F.col("table_name"),
+            "rows_before": F.col(f"before_{run_no}.rows"),
+            "rows_added": F.col(f"after_{run_no}.rows") - F.col(f"before_{run_no}.rows"),
+            "rows_after": F.col(f"after_{run_no}.rows"),
+            "highest_id": F.col(f"after_{run_no}.highest_id"),
+        }
+        for run_no in (1, 2)
     )
+    return _side_by_side(**sizes).select(runs)
 
 
 def finish_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -94,12 +131,12 @@ def finish_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     source = open_tables(spark, data_dir)
     warehouse = working_copy(source, COLLECTION.tables, warehouse_dir)
     clean_and_load(warehouse, COLLECTION, source.read(STAGING))
-    yields = warehouse.read(SPECIMEN).groupBy(GATHERING.id).count()
-    gatherings = warehouse.read(GATHERING).join(yields, GATHERING.id, "left").fillna({"count": 0})
+    read = warehouse.read
+    gatherings = count_matches(read(GATHERING), read(SPECIMEN), GATHERING.key, "specimens")
     return (
-        spell_out(gatherings, GATHERING, warehouse.read)
+        spell_out(gatherings, GATHERING, read)
         .groupBy(*VISIT)
-        .agg(F.count("*").alias("gatherings"), F.sum("count").alias("specimens"))
+        .agg(F.count("*").alias("gatherings"), F.sum("specimens").alias("specimens"))
     )
 
 
@@ -127,18 +164,22 @@ def load_all_or_nothing(
     source = open_tables(spark, data_dir)
     warehouse = working_copy(source, COLLECTION.tables, warehouse_dir)
     staging = source.read(STAGING)
-    records = materialize(clean(staging, COLLECTION, within=["batch_no"]))
-    result = normalize(warehouse, COLLECTION, records, all_or_nothing=True)
+    result = clean_and_load(warehouse, COLLECTION, staging, by_delivery=True, all_or_nothing=True)
 
-    counted = {"clean_rows": records, "bad_rows": result.refused}
+    complete_id = F.when(none_null(COLLECTION.required), F.col(RECORD.id))
+    deliveries = staging.groupBy("batch_no").agg(F.count_distinct(complete_id).alias("clean_rows"))
+    counted = {"bad_rows": result.refused}
     counted |= {name: result.added[table] for table, name in ADDED_COLUMNS.items()}
     tallies = union_all(
-        rows.select("batch_no", F.lit(name).alias("counts_as"))
-        for name, rows in {"staged_rows": staging, **counted}.items()
+        rows.select("batch_no", F.lit(name).alias("counts_as")) for name, rows in counted.items()
     )
     counts = (F.count_if(F.col("counts_as") == name).alias(name) for name in counted)
     status = F.when(F.col("bad_rows") > 0, "refused").otherwise("loaded")
-    return tallies.groupBy("batch_no").agg(*counts).select("batch_no", status.alias("status"), *counted)
+    return (
+        deliveries.join(tallies.groupBy("batch_no").agg(*counts), "batch_no", "left")
+        .select("batch_no", status.alias("status"), "clean_rows", *counted)
+        .fillna(0)
+    )
 
 
 def rebuild_tables(
@@ -150,25 +191,21 @@ def rebuild_tables(
     """
     source = open_tables(spark, data_dir)
     warehouse = working_copy(source, COLLECTION.tables, warehouse_dir)
-    before = table_sizes(COLLECTION, warehouse.read).select("table_name", F.col("rows").alias("rows_before"))
+    before = table_sizes(COLLECTION, warehouse.read)
     # The second rebuild starts from the recreated tables and shows that the step can be repeated.
     rebuild(warehouse, COLLECTION)
     rebuild(warehouse, COLLECTION)
-    rebuilt = table_sizes(COLLECTION, warehouse.read).select("table_name", F.col("rows").alias("rows_rebuilt"))
+    rebuilt = table_sizes(COLLECTION, warehouse.read)
     clean_and_load(warehouse, COLLECTION, source.read(STAGING))
-    return (
-        table_sizes(COLLECTION, warehouse.read)
-        .join(before, "table_name")
-        .join(rebuilt, "table_name")
-        .select(
-            "table_name",
-            "column_names",
-            "rows_before",
-            "rows_rebuilt",
-            F.col("rows").alias("rows_loaded"),
-            "lowest_id",
-            "highest_id",
-        )
+    loaded = table_sizes(COLLECTION, warehouse.read)
+    return _side_by_side(before=before, rebuilt=rebuilt, loaded=loaded).select(
+        "table_name",
+        "loaded.column_names",
+        F.col("before.rows").alias("rows_before"),
+        F.col("rebuilt.rows").alias("rows_rebuilt"),
+        F.col("loaded.rows").alias("rows_loaded"),
+        "loaded.lowest_id",
+        "loaded.highest_id",
     )
 
 
@@ -176,12 +213,12 @@ def quarantine_staging(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rehearse a load: write the clean records that it would refuse, with reasons, and no more."""
-    tables = open_tables(spark, data_dir)
+    read = open_tables(spark, data_dir).read
     output_dir = output_dir or new_folder(spark, "quarantine")
     with scratch_scope(spark):
-        records = materialize(clean(tables.read(STAGING), COLLECTION))
-        refusals = find_refusals(records, COLLECTION, tables.read)
-        refused = materialize(records.join(refusals, RECORD.id), output_dir)
+        records = materialize(with_outline(clean(read(STAGING), COLLECTION), COLLECTION))
+        refusals = materialize(find_refusals(records, COLLECTION, read))
+        refused = materialize(records.select(*RECORD.columns).join(refusals, RECORD.id), output_dir)
     return refused.select(RECORD.id, TAXON.id, SITE.id, "reason")
 
 
@@ -193,3 +230,31 @@ def load_order_lines(
     warehouse = working_copy(source, (ORDERS, PART, SUPPLIER), warehouse_dir)
     clean_and_load(warehouse, ORDER_BOOK, source.read(LINE_ITEM))
     return denormalize(ORDER_BOOK, warehouse.read)
+
+
+def _load_corrected(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None,
+    correct: Callable[[DataFrame, Reader], DataFrame],
+) -> DataFrame:
+    """``load_incremental`` with a step between cleaning and normalizing."""
+    source = open_tables(spark, data_dir)
+    warehouse = working_copy(source, COLLECTION.tables, warehouse_dir)
+    before = warehouse.read(SPECIMEN)
+    with scratch_scope(spark):
+        records = correct(materialize(clean(source.read(STAGING), COLLECTION)), warehouse.read)
+        result = normalize(warehouse, COLLECTION, materialize(with_outline(records, COLLECTION)))
+    return _grown_catalogue(warehouse, before, result)
+
+
+def _grown_catalogue(warehouse: Warehouse, before: DataFrame, result: LoadResult) -> DataFrame:
+    catalogue = denormalize(COLLECTION, warehouse.read, flag_new(before, result.added[SPECIMEN]))
+    return catalogue.select(*RECORD.columns, GATHERING.id, "is_new")
+
+
+def _side_by_side(**stages: DataFrame) -> DataFrame:
+    """One row per ``table_name``, with its row of ``table_sizes`` at each stage as a struct."""
+    packed = (sizes.select("table_name", F.struct("*").alias(at)) for at, sizes in stages.items())
+    by_table = union_all(packed, fill_missing=True).groupBy("table_name")
+    return by_table.agg(*(F.max(stage).alias(stage) for stage in stages))

@@ -2,10 +2,14 @@
 
 from accessio.jobs.common_sql import (
     ALL_TABLES,
+    CLEAN,
     RECORD,
+    SITE,
     TABLES,
+    TAXON,
     VISIT,
     catalogue,
+    each,
     load,
     stored_visits,
     union_each,
@@ -15,11 +19,36 @@ FIRST_CATALOGUE = f"""
     {load(from_empty=True)}
     SELECT {RECORD}, gathering_responsible_id, gathering_id FROM {catalogue("new_")}"""
 
-GROWN_CATALOGUE = f"""
-    {load()}
+_GROWN = f"""
     SELECT {RECORD}, gathering_id, specimen_id NOT IN (SELECT specimen_id FROM specimen) AS is_new
     FROM {catalogue("new_")}"""
 
+GROWN_CATALOGUE = f"{load()} {_GROWN}"
+
+_ONE_SPELLING = f"""(
+    SELECT record.* REPLACE (
+        coalesce(name, min(record.gathering_responsible) OVER (PARTITION BY form))
+        AS gathering_responsible)
+    FROM (SELECT *, lower(rtrim(gathering_responsible, ' ')) AS form FROM {CLEAN}) record
+    LEFT JOIN (SELECT lower(rtrim(name, ' ')), arg_min(name, gathering_responsible_id)
+               FROM gathering_responsible GROUP BY ALL) known(form, name) USING (form))"""
+
+GROWN_CATALOGUE_IGNORING_CASE = f"{load(_ONE_SPELLING)} {_GROWN}"
+
+
+def _outvoted(records: str, table: str, columns: str) -> str:
+    return f"""(
+    WITH voters AS {records}
+    SELECT voters.* REPLACE ({each("if(won, winner.@, voters.@) AS @", columns)})
+    FROM voters
+    LEFT JOIN (SELECT {columns}, 2 * count(*) > sum(count(*)) OVER (PARTITION BY {table}_id) AS won
+               FROM voters GROUP BY {columns} QUALIFY won) winner USING ({table}_id))"""
+
+
+_MAJORITY_RECORDS = _outvoted(_outvoted(CLEAN, "taxon", TAXON), "site", SITE)
+
+GROWN_CATALOGUE_BY_MAJORITY = f"{load(_MAJORITY_RECORDS)} {_GROWN}"
+
 _SIZES = """
     SELECT '@' AS table_name, (SELECT count(*) FROM @) AS stored, count(*) AS loaded,
            min(@_id) AS lowest_id, max(@_id) AS highest_id

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from accessio.functions.text import caseless
 from accessio.model.spec import Table
-from accessio.model.specimens import COLLECTION, COLLECTOR, GATHERING, RANKS, SPECIMEN, TAXON
+from accessio.model.specimens import COLLECTION, COLLECTOR, GATHERING, RANKS, SITE, SPECIMEN, TAXON
 from accessio.operators.frames import per_key, union_all
 from accessio.operators.hierarchy import fill_ancestors
 from accessio.operators.integrity import Reader
-from accessio.operators.keys import mark_matches, new_rows
+from accessio.operators.keys import count_matches, mark_matches, new_rows
 from accessio.operators.profiling import table_sizes
 from accessio.plans.calls import SEQ, read_calls
-from accessio.scratch import in_parallel, materialize
+from accessio.plans.places import COORDINATES, repaired_sites
+from accessio.runtime.parallel import for_each, in_parallel
+from accessio.runtime.scratch import materialize
 from accessio.sources.inputs import open_tables, open_warehouse, working_copy
 
 
@@ -38,8 +40,8 @@ def withdraw_gatherings(
         SPECIMEN: warehouse.read(SPECIMEN).join(gatherings, GATHERING.id),
         GATHERING: gatherings,
     }
-    for table in removed:
-        warehouse.merge(table, gatherings.select(GATHERING.id))
+    with warehouse.transaction() as draft:
+        for_each(spark, removed, lambda table: draft.delete(table, gatherings.drop(SEQ)))
     return union_all(_listed(table, rows, SEQ) for table, rows in removed.items())
 
 
@@ -56,14 +58,13 @@ def purge_unused_rows(
     def purge(table: Table) -> DataFrame:
         ids = warehouse.read(table).select(table.id)
         unused = materialize(new_rows(ids, _ids_in_use(table, warehouse.read), table.key))
-        warehouse.merge(table, unused)
+        warehouse.delete(table, unused)
         marked = mark_matches(unused, _ids_in_use(table, before.get), table.key, "freed")
         return _listed(table, marked, "freed")
 
     removed = []
     for level in reversed(COLLECTION.levels):
-        steps = [partial(purge, table) for table in level if COLLECTION.children(table)]
-        removed += in_parallel(spark, steps)
+        removed += for_each(spark, filter(COLLECTION.children, level), purge).values()
     return union_all(removed)
 
 
@@ -98,21 +99,31 @@ def merge_repeated_parents(
         .select(*GATHERING.columns)
     )
     changed = gatherings.filter(collector_merged | gathering_merged)
-    changes = [
-        (SPECIMEN, merged.select(GATHERING.id), moved_specimens),
-        (GATHERING, changed.select(GATHERING.id), moved_gatherings),
-        (COLLECTOR, collectors.filter(collector_merged).select(COLLECTOR.id)),
-    ]
     with warehouse.transaction() as draft:
-        in_parallel(spark, [partial(draft.merge, *change, validate=False) for change in changes])
-
-    counts = warehouse.read(SPECIMEN).groupBy(GATHERING.id).count()
-    return gatherings.join(counts, GATHERING.id, "left").select(
-        GATHERING.id,
-        "kept_gathering_id",
-        "kept_responsible_id",
-        F.coalesce("count", F.lit(0)).alias("specimens_after"),
-    )
+        merge = partial(draft.merge, validate=False)
+        in_parallel(
+            spark,
+            lambda: merge(SPECIMEN, merged.select(GATHERING.id), moved_specimens),
+            lambda: merge(GATHERING, changed.select(GATHERING.id), moved_gatherings),
+            lambda: draft.delete(COLLECTOR, collectors.filter(collector_merged).select(COLLECTOR.id)),
+        )
+
+    survivors = gatherings.select(GATHERING.id, "kept_gathering_id", "kept_responsible_id")
+    return count_matches(survivors, warehouse.read(SPECIMEN), GATHERING.key, "specimens_after")
+
+
+def repair_site_coordinates(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Rewrite coordinates with decimal commas or in minutes and seconds, so that maps can use them.
+
+    A site is changed only if it can then be located. Returns those, with old and new coordinates.
+    """
+    warehouse = working_copy(open_tables(spark, data_dir), [SITE], warehouse_dir)
+    repaired = materialize(repaired_sites(warehouse.read(SITE.with_origin())))
+    old = [f"old_{name}" for name in COORDINATES]
+    warehouse.merge(SITE, remove=repaired.select(SITE.id), add=repaired.drop(*old))
+    return repaired.select(SITE.id, *old, *COORDINATES)
 
 
 def restore_tables(
@@ -126,7 +137,7 @@ def restore_tables(
     with warehouse.transaction() as draft:
         draft.create(*COLLECTION.tables)
         for level in COLLECTION.levels:
-            in_parallel(spark, [partial(draft.append, table, backup.read(table)) for table in level])
+            for_each(spark, level, lambda table: draft.append(table, backup.read(table)))
     return table_sizes(COLLECTION, warehouse.read)
 
 
@@ -143,7 +154,7 @@ def compact_tables(
         ordered = warehouse.read(table.with_origin()).orderBy(*table.search_key)
         warehouse.replace(table, ordered, validate=False)
 
-    in_parallel(spark, [partial(compact, table) for table in COLLECTION.tables])
+    for_each(spark, COLLECTION.tables, compact)
     return table_sizes(COLLECTION, warehouse.read)
 
 
@@ -159,11 +170,9 @@ def _listed(table: Table, rows: DataFrame, detail: str) -> DataFrame:
 
 
 def _ids_in_use(table: Table, read: Reader) -> DataFrame:
-    pointers = union_all(
-        read(child).select(F.col(column).alias(table.id))
-        for child, column in COLLECTION.children(table)
-    )
-    return pointers.distinct()
+    links = COLLECTION.children(table)
+    pointers = (read(child).select(link.column).toDF(table.id) for child, link in links)
+    return union_all(pointers).distinct()
 
 
 def _with_survivor(rows: DataFrame, table: Table, same: list[str], name: str) -> DataFrame:

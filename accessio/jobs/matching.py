@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accessio.functions.geo import cartesian, chord_length
+from accessio.functions.geo import chord_length
 from accessio.functions.text import plain_form
-from accessio.jobs.checks import check_site_coordinates
 from accessio.model.specimens import COLLECTOR, GATHERING, SITE, STAGING
 from accessio.operators.components import label_clusters, star_links
 from accessio.operators.keys import mark_matches
-from accessio.operators.proximity import link_nearby
+from accessio.operators.proximity import AXES, link_nearby
 from accessio.operators.typos import TYPO_KEY, with_typo_keys
 from accessio.plans.identities import link_identities
-from accessio.scratch import materialize
+from accessio.plans.places import site_positions
+from accessio.runtime.scratch import materialize
 from accessio.sources.inputs import open_tables
 
 
@@ -22,19 +22,17 @@ def cluster_collector_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster stored collectors whose names differ by case, accents, spacing or chains of typos."""
     collectors = open_tables(spark, data_dir).read(COLLECTOR)
     forms = materialize(collectors.select(COLLECTOR.id, plain_form("name").alias("form")))
-    named, unnamed = forms.filter("form != ''"), forms.filter("form = ''")
-    links = star_links(with_typo_keys(named.select("form").distinct(), "form"), TYPO_KEY, "form")
-    alone = {"cluster_id": F.col(COLLECTOR.id), "cluster_size": F.lit(1).cast("bigint")}
-    clustered = label_clusters(named, "form", links, COLLECTOR.id)
-    return clustered.unionByName(unnamed.drop("form").withColumns(alone))
+    # The lowest id of a form stands for all collectors that have it. An empty form links nobody.
+    nodes = forms.filter("form != ''").groupBy("form").agg(F.min(COLLECTOR.id).alias("node"))
+    links = star_links(with_typo_keys(nodes, "form"), TYPO_KEY, "node")
+    members = forms.join(nodes, "form", "left").withColumn("node", F.coalesce("node", COLLECTOR.id))
+    return label_clusters(members, "node", links, COLLECTOR.id)
 
 
 def cluster_nearby_sites(spark: SparkSession, data_dir: str, metres: float = 100.0) -> DataFrame:
     """Group located sites into localities by chains of short great-circle distances."""
-    located = check_site_coordinates(spark, data_dir).filter("status = 'located'")
-    position = cartesian(F.col("latitude_deg"), F.col("longitude_deg"))
-    points = materialize(located.withColumns(position).select(F.col(SITE.id).alias("id"), *position))
-    cells, links = link_nearby(points, chord_length(metres))
+    points = site_positions(open_tables(spark, data_dir).read(SITE))
+    cells, links = link_nearby(materialize(points.toDF("id", *AXES)), chord_length(metres))
     return label_clusters(cells, "cell", links, "id").toDF(SITE.id, "locality_id", "locality_size")
 
 

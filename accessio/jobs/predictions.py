@@ -18,7 +18,7 @@ from accessio.model.specimens import GATHERING, RANKS, SPECIMEN, STAGING, TAXON
 from accessio.operators.frames import spread
 from accessio.operators.integrity import Reader
 from accessio.operators.keys import new_rows
-from accessio.scratch import new_folder
+from accessio.runtime.scratch import new_folder
 from accessio.sources.inputs import open_tables
 
 HASHED_FEATURES = 2**15

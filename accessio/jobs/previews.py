@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accessio.model.spec import ForeignKey
 from accessio.model.specimens import (
     COLLECTION,
     COLLECTOR,
@@ -20,6 +19,7 @@ from accessio.model.specimens import (
     VISIT,
 )
 from accessio.operators import cleaning, integrity, keys
+from accessio.operators.frames import spread, union_all
 from accessio.operators.numbering import assign_surrogate_keys
 from accessio.plans.records import spell_out, table_rows
 from accessio.sources.csv_import import split_lines
@@ -35,7 +35,7 @@ def stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of the five tables under their ``table_name``; other tables' columns are null."""
     read = open_tables(spark, data_dir).read
     tables = (read(t).select(F.lit(t.name).alias("table_name"), "*") for t in COLLECTION.tables)
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+    return union_all(tables, fill_missing=True)
 
 
 def converted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def staged_collectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offered_taxa(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct taxon rows in the clean records. An id in dispute occurs more than once."""
-    return cleaning.distinct_rows(_clean_records(spark, data_dir), TAXON.columns)
+    return cleaning.distinct_rows(_clean_records(spark, data_dir, *TAXON.columns), TAXON.columns)
 
 
 def latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def next_collector_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def matched_collectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean record paired with every stored collector of its name."""
     read = open_tables(spark, data_dir).read
-    records = _clean_records(spark, data_dir).select(RECORD.id, "gathering_responsible")
+    records = _clean_records(spark, data_dir, RECORD.id, "gathering_responsible")
     collectors = spell_out(read(COLLECTOR), COLLECTOR, read)
     return keys.resolve_key(records, collectors, ["gathering_responsible"], COLLECTOR.id)
 
@@ -105,7 +105,7 @@ def matched_gatherings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_taxon_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean record's scientific name beside the one stored for its taxon, if there is one."""
     taxa = open_tables(spark, data_dir).read(TAXON)
-    records = _clean_records(spark, data_dir).select(RECORD.id, TAXON.id, "scientific_name")
+    records = _clean_records(spark, data_dir, RECORD.id, TAXON.id, "scientific_name")
     names = taxa.select(TAXON.id, F.col("scientific_name").alias("stored_name"))
     return keys.scalar_lookup(records, names, TAXON.key, "stored_name")
 
@@ -119,7 +119,8 @@ def unstored_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def unstored_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits in the clean records that no stored gathering has, and their ``records``."""
     read = open_tables(spark, data_dir).read
-    visits = _clean_records(spark, data_dir).groupBy(*VISIT).agg(F.count("*").alias("records"))
+    records = _clean_records(spark, data_dir, *VISIT)
+    visits = records.groupBy(*VISIT).agg(F.count("*").alias("records"))
     return keys.new_rows(visits, spell_out(read(GATHERING), GATHERING, read), VISIT)
 
 
@@ -132,14 +133,14 @@ def taken_specimen_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def records_at_unknown_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows that name a site which is not stored."""
     staged = staged_rows(spark, data_dir).select(RECORD.id, "batch_no", SITE.id)
-    sites = open_tables(spark, data_dir).read(SITE)
-    return integrity.check_foreign_key(staged, SITE.id, sites, SITE.id)
+    read = open_tables(spark, data_dir).read
+    return integrity.check_foreign_key(staged, ForeignKey(SITE.id, SITE), read)
 
 
-def _clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean(staged_rows(spark, data_dir), COLLECTION)
+def _clean_records(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return cleaning.clean(staged_rows(spark, data_dir), COLLECTION, columns)
 
 
 def _line_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = open_tables(spark, data_dir).read(IMPORT_LINES)
+    lines = spread(open_tables(spark, data_dir).read(IMPORT_LINES))
     return split_lines(lines, RECORD).filter("well_formed")

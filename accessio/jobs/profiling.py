@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accessio.functions.logic import none_null
 from accessio.model.specimens import COLLECTION, RECORD, SITE, SPECIMEN, STAGING, TAXON
 from accessio.operators.cleaning import distinct_rows, drop_incomplete
-from accessio.operators.frames import spread, stack, union_all
+from accessio.operators.dependencies import Bundle, measure_dependencies
+from accessio.operators.frames import spread, stack
 from accessio.operators.membership import screen_keys, summarize_keys
-from accessio.operators.profiling import frequent_values, measure_dependencies, profile_columns
+from accessio.operators.profiling import distinct_sketch, frequent_values, profile_columns
 from accessio.plans.records import record_key
 from accessio.plans.table_split import propose_split
-from accessio.scratch import materialize
+from accessio.runtime.scratch import materialize
 from accessio.sources.inputs import open_tables
 
 NATURAL_IDS = (SPECIMEN.id, TAXON.id, SITE.id)
 
-# A distinct-count sketch has 2 ** SKETCH_BITS buckets, for a standard error of about 0.6%.
-SKETCH_BITS = 15
-
 
 def profile_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each record column's nulls, distinct values and empty texts, and find its longest."""
@@ -29,10 +26,15 @@ def profile_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each natural id determines each other column, as the split assumes."""
-    records = _records(spark, data_dir)
-    return union_all(
-        measure_dependencies(records, key, [name for name in RECORD.columns if name != key])
-        for key in NATURAL_IDS
+    records = open_tables(spark, data_dir).read(STAGING)
+    of_specimen = [name for name in RECORD.columns if name not in (*TAXON.columns, *SITE.columns)]
+    entities = (TAXON.columns, SITE.columns, of_specimen)
+    bundles = [Bundle([key], columns) for key in NATURAL_IDS for columns in entities]
+    keys = records.agg(*(F.count_distinct(key).alias(key) for key in NATURAL_IDS))
+    return (
+        measure_dependencies(records, bundles)
+        .join(keys.unpivot([], list(NATURAL_IDS), "key_column", "key_values"), "key_column")
+        .select("key_column", "dependent_column", "key_values", "broken_keys", "minority_rows")
     )
 
 
@@ -44,12 +46,9 @@ def propose_table_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate in one scan how many rows each delivery, and 'all', would offer each table."""
     complete = drop_incomplete(open_tables(spark, data_dir).read(STAGING), COLLECTION.required)
-
-    def sketch(columns: list[str]) -> Column:
-        return F.hll_sketch_agg(F.when(none_null(columns), F.xxhash64(*columns)), SKETCH_BITS)
-
     sketches = stack(
-        {"table_name": table.name, "keys": sketch(record_key(table))} for table in COLLECTION.tables
+        {"table_name": table.name, "keys": distinct_sketch(record_key(table))}
+        for table in COLLECTION.tables
     )
     counted_in = F.array(F.col("batch_no").cast("string"), F.lit("all"))
     return (
@@ -64,8 +63,7 @@ def approx_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Find the ids and collector names that hold ``share`` of an import, such as placeholders."""
     staging = open_tables(spark, data_dir).read(STAGING)
-    hot = frequent_values(staging, [*NATURAL_IDS, "gathering_responsible"], share)
-    return hot.withColumnRenamed("rows", "estimated_rows")
+    return frequent_values(staging, [*NATURAL_IDS, "gathering_responsible"], share)
 
 
 def approx_stored_id_screen(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accessio.functions.logic import first_label, none_null
-from accessio.functions.text import any_overlong, caseless
+from accessio.functions.text import any_overlong
 from accessio.model.spec import Table
 from accessio.model.specimens import (
     COLLECTION,
@@ -26,18 +26,20 @@ from accessio.operators.frames import flag_new, union_all
 from accessio.operators.integrity import Reader, check_unique
 from accessio.plans.loading import add_rows, clean_and_load, set_aside
 from accessio.plans.records import table_rows
-from accessio.scratch import in_parallel, materialize, scratch_scope
+from accessio.plans.spellings import preferred_spellings
+from accessio.runtime.parallel import for_each, in_parallel
+from accessio.runtime.scratch import kept_briefly, materialize, scratch_scope
 from accessio.sources.inputs import open_tables, open_warehouse, working_copy
 from accessio.sources.warehouse import Warehouse
 
 
 def load_taxa(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Add the staged taxa that are new, fit and agree on their names; return all with ``is_new``."""
+    """Add the staged taxa that are new, fit and are not in dispute; return all with ``is_new``."""
     return _load_described(spark, data_dir, warehouse_dir, TAXON)
 
 
 def load_sites(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Add the staged sites that are new, fit and agree on their place; return all with ``is_new``."""
+    """Add the staged sites that are new, fit and are not in dispute; return all with ``is_new``."""
     return _load_described(spark, data_dir, warehouse_dir, SITE)
 
 
@@ -61,17 +63,11 @@ def load_collectors_ignoring_case(
     """
     source = open_tables(spark, data_dir)
     warehouse = working_copy(source, [COLLECTOR], warehouse_dir)
-    spellings = materialize(
-        _staged_names(source.read).select(F.col("name").alias("spelling"), caseless("name").alias("form"))
-    )
     stored = warehouse.read(COLLECTOR)
-    forms = spellings.groupBy("form").agg(F.min("spelling").alias("name"))
-    unstored = keys.new_rows(forms, stored.select(caseless("name").alias("form")), ["form"])
-    added = add_rows(warehouse, COLLECTOR, unstored.select("name"))
-
-    collectors = flag_new(stored, added).withColumn("form", caseless("name"))
-    owners = dedupe_by_key(collectors, ["form"], [COLLECTOR.id])
-    return spellings.join(owners, "form").select("spelling", "name", COLLECTOR.id, "is_new")
+    spellings = materialize(preferred_spellings(_staged_names(source.read), COLLECTOR, stored))
+    unmatched = spellings.filter(F.isnull(COLLECTOR.id)).drop(COLLECTOR.id)
+    added = add_rows(warehouse, COLLECTOR, unmatched.filter("spelling = name").select("name"))
+    return flag_new(spellings.filter(F.isnotnull(COLLECTOR.id)), unmatched.join(added, "name"))
 
 
 def load_gatherings(
@@ -83,12 +79,13 @@ def load_gatherings(
     """
     source = open_tables(spark, data_dir)
     warehouse = working_copy(source, [COLLECTOR, SITE, GATHERING], warehouse_dir)
-    visits = distinct_rows(clean(source.read(STAGING), COLLECTION), VISIT)
+    visits = clean(source.read(STAGING), COLLECTION, VISIT).distinct()
     offered = table_rows(visits, GATHERING, warehouse.read)
     unstored = keys.new_rows(offered, warehouse.read(GATHERING), GATHERING.natural_key)
     reason = first_label(null_site=F.isnull(SITE.id), unknown_site=~F.col("known"))
     placed = keys.mark_matches(unstored, warehouse.read(SITE), SITE.key, "known")
-    return _add_or_set_aside(warehouse, GATHERING, placed.withColumn("reason", reason).drop("known"))
+    judged = placed.withColumn("reason", reason).drop("known")
+    return _add_or_set_aside(warehouse, GATHERING, judged)
 
 
 def load_specimens(
@@ -96,7 +93,7 @@ def load_specimens(
 ) -> DataFrame:
     """Add the new specimens of stored taxa and gatherings, and return them.
 
-    Records whose taxon or gathering is not stored, or not just once, are quarantined.
+    Records whose taxon, collector or gathering is not stored just once are quarantined.
     """
     source = open_tables(spark, data_dir)
     warehouse = working_copy(source, COLLECTION.tables, warehouse_dir)
@@ -115,12 +112,11 @@ def load_if_empty(
     staging = open_tables(spark, data_dir).read(STAGING)
     warehouse = open_warehouse(spark, warehouse_dir)
     warehouse.create(TAXON, SITE)
-    records = materialize(
-        clean(staging, COLLECTION, ["batch_no"]).select("batch_no", *TAXON.columns, *SITE.columns)
-    )
     deliveries = distinct_rows(staging, ["batch_no"])
-    steps = [partial(_seed, warehouse, table, records, deliveries) for table in (TAXON, SITE)]
-    return union_all(in_parallel(spark, steps))
+    cleaned = clean(staging, COLLECTION, [*TAXON.columns, *SITE.columns], within=["batch_no"])
+    with kept_briefly(cleaned) as records:
+        seed = partial(_seed, warehouse, records, deliveries)
+        return union_all(for_each(spark, (TAXON, SITE), seed).values())
 
 
 def upsert_sites(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -144,7 +140,7 @@ def upsert_sites(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     changes = materialize(
         dedupe_by_key(versions, SITE.key, preference)
         .join(stored, SITE.id, "left")
-        .select(*SITE.columns, outcome.alias("outcome"))
+        .select(*SITE.columns, "batch_no", outcome.alias("outcome"))
         .filter(F.isnotnull("outcome"))
     )
     warehouse.merge(SITE, remove=changes.select(SITE.id), add=changes.drop("outcome"))
@@ -153,7 +149,8 @@ def upsert_sites(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 
 
 def _staged_names(read: Reader) -> DataFrame:
-    names = table_rows(clean(read(STAGING), COLLECTION), COLLECTOR, read)
+    """The distinct collector names of the clean records that fit the table."""
+    names = clean(read(STAGING), COLLECTION, [COLLECTOR.sources["name"]]).toDF("name")
     return names.filter(~any_overlong(COLLECTOR.limits)).distinct()
 
 
@@ -165,31 +162,30 @@ def _load_described(
     warehouse = working_copy(source, [table], warehouse_dir)
     stored = warehouse.read(table)
     fault = first_label(null_id=F.isnull(table.id), overlong=any_overlong(table.limits))
-    with scratch_scope(spark):
-        offered = materialize(distinct_rows(clean(source.read(STAGING), COLLECTION), table.columns))
+    with kept_briefly(clean(source.read(STAGING), COLLECTION, table.columns).distinct()) as offered:
         unfit = offered.filter(fault.isNotNull()).withColumn("reason", fault)
         unstored = keys.new_rows(offered.filter(fault.isNull()), stored, table.key)
-        judged = keys.mark_matches(
-            unstored, check_unique(unstored, table.key), table.key, "reason"
-        ).withColumn("reason", first_label(conflict=F.col("reason")))
+        marked = keys.mark_matches(unstored, check_unique(unstored, table.key), table.key, "reason")
+        judged = marked.withColumn("reason", first_label(conflict=F.col("reason")))
         added = _add_or_set_aside(warehouse, table, judged.unionByName(unfit))
     return flag_new(stored, added)
 
 
 def _add_or_set_aside(warehouse: Warehouse, table: Table, judged: DataFrame) -> DataFrame:
     """Append the rows without a ``reason`` and return them; quarantine the others."""
+    refused = F.isnotnull("reason")
     with scratch_scope(warehouse.spark):
         judged = materialize(judged)
-        refused = F.isnotnull("reason")
-        steps = [
+        added, _ = in_parallel(
+            warehouse.spark,
             partial(add_rows, warehouse, table, judged.filter(~refused).drop("reason")),
             partial(set_aside, warehouse, table.quarantine, judged.filter(refused)),
-        ]
-        return in_parallel(warehouse.spark, steps)[0]
+        )
+    return added
 
 
 def _seed(
-    warehouse: Warehouse, table: Table, records: DataFrame, deliveries: DataFrame
+    warehouse: Warehouse, records: DataFrame, deliveries: DataFrame, table: Table
 ) -> DataFrame:
     """Store the first sound offer if ``table`` is empty, and report on every delivery."""
     offered = distinct_rows(records, ["batch_no", *table.columns])
@@ -202,7 +198,7 @@ def _seed(
     sound = ids.groupBy("batch_no").agg(F.max("bad").alias("bad")).filter("NOT bad")
     seed = F.lit(sound.agg(F.min("batch_no")).first()[0])
     was_filled = not warehouse.read(table).isEmpty()
-    rows = offered.filter(F.col("batch_no") == seed).drop("batch_no")
+    rows = offered.filter(F.col("batch_no") == seed)
     warehouse.append(table, keys.load_if_empty(rows, warehouse.read(table)))
 
     stored = warehouse.read(table)

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from accessio.functions.conversions import plain_number
-from accessio.jobs.checks import check_site_coordinates
 from accessio.model.specimens import COLLECTOR, GATHERING, RANKS, SITE, SPECIMEN, TAXON
 from accessio.operators.cooccurrence import repeated_pairs
 from accessio.operators.integrity import Reader
-from accessio.scratch import materialize
+from accessio.plans.places import located_sites
+from accessio.runtime.scratch import materialize
 from accessio.sources.inputs import open_tables
 
 # A quantile is off by at most 1 / QUANTILE_ACCURACY of a group's rows.
@@ -84,10 +84,10 @@ def top_taxa_per_site(spark: SparkSession, data_dir: str, places: int = 3) -> Da
 
 def taxon_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each collected taxon's sites, its span of dates and its box on the map."""
-    located = check_site_coordinates(spark, data_dir).filter("status = 'located'")
+    read = open_tables(spark, data_dir).read
     return (
-        _taxa_by_site(open_tables(spark, data_dir).read)
-        .join(located, SITE.id, "left")
+        _taxa_by_site(read)
+        .join(located_sites(read(SITE)), SITE.id, "left")
         .groupBy(TAXON.id)
         .agg(
             F.count("*").alias("sites"),

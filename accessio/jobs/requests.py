@@ -8,15 +8,9 @@ from pyspark.sql import functions as F
 from accessio.model.spec import Table
 from accessio.model.specimens import COLLECTION, GATHERING, SPECIMEN, TAXON
 from accessio.operators.frames import union_all
-from accessio.plans.calls import (
-    SEQ,
-    answer_lookups,
-    apply_deletes,
-    apply_inserts,
-    read_calls,
-    replay,
-)
+from accessio.plans.calls import SEQ, answer_lookups, apply_deletes, apply_inserts, read_calls
 from accessio.plans.history import replay_history
+from accessio.plans.replay import replay
 from accessio.sources.inputs import open_tables, working_copy
 
 
@@ -60,7 +54,7 @@ def delete_specimens(
     """Delete the requested specimens, which nothing can block; return the table that remains."""
     source = open_tables(spark, data_dir)
     warehouse = working_copy(source, [SPECIMEN], warehouse_dir)
-    warehouse.merge(SPECIMEN, read_calls(source.read, SPECIMEN, "delete").select(SPECIMEN.id))
+    warehouse.delete(SPECIMEN, read_calls(source.read, SPECIMEN, "delete").select(SPECIMEN.id))
     return warehouse.read(SPECIMEN)
 
 

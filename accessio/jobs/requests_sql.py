@@ -1,12 +1,6 @@
 """What the lookups, inserts and deletes in ``requests`` return, in DuckDB SQL."""
 
-from accessio.jobs.common_sql import (
-    GATHERING_KEY,
-    RANKS,
-    each,
-    gathering_calls,
-    last_id,
-)
+from accessio.jobs.common_sql import GATHERING_KEY, RANKS, each, gathering_calls, last_id
 
 FOUND_SPECIMENS = """
     SELECT request_seq, specimen.* FROM specimen_requests JOIN specimen USING (specimen_id)

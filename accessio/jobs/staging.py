@@ -7,17 +7,12 @@ from pyspark.sql import functions as F
 
 from accessio.functions.logic import first_label, none_null
 from accessio.model.specimens import COLLECTION, COLLECTOR, GATHERING, RECORD, STAGING, VISIT
-from accessio.operators.cleaning import (
-    clean,
-    distinct_rows,
-    drop_incomplete,
-    number_duplicates,
-)
-from accessio.operators.integrity import check_unique
+from accessio.operators.cleaning import clean, distinct_rows, drop_incomplete, number_duplicates
+from accessio.operators.integrity import with_repeated_key
 from accessio.operators.keys import new_rows, resolve_unique
 from accessio.operators.numbering import assign_surrogate_keys
 from accessio.plans.records import denormalize, spell_out
-from accessio.scratch import materialize
+from accessio.runtime.scratch import materialize
 from accessio.sources.inputs import open_tables
 
 
@@ -33,8 +28,7 @@ def clean_staging(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def number_specimen_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the complete copies of each repeated specimen id; cleaning keeps copy 1."""
     staging = open_tables(spark, data_dir).read(STAGING).select(*RECORD.columns)
-    complete = drop_incomplete(staging, COLLECTION.required)
-    repeated = complete.join(check_unique(complete, RECORD.key), RECORD.id, "left_semi")
+    repeated = with_repeated_key(drop_incomplete(staging, COLLECTION.required), RECORD.key)
     return number_duplicates(repeated, RECORD.key, RECORD.attributes)
 
 
@@ -108,7 +102,7 @@ def assign_gathering_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_gathering_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each clean record's stored collector and gathering, or say why there is not just one."""
     tables = open_tables(spark, data_dir)
-    records = clean(tables.read(STAGING), COLLECTION).select(RECORD.id, *VISIT)
+    records = clean(tables.read(STAGING), COLLECTION, [RECORD.id, *VISIT])
     collectors = spell_out(tables.read(COLLECTOR), COLLECTOR, tables.read)
     records = resolve_unique(
         records, collectors, ["gathering_responsible"], COLLECTOR.id, "collectors"

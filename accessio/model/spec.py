@@ -124,6 +124,10 @@ class Table:
     def parents(self) -> list[Table]:
         return [link.parent for link in self.foreign_keys]
 
+    @property
+    def ancestors(self) -> list[Table]:
+        return [table for parent in self.parents for table in (*parent.ancestors, parent)]
+
     @property
     def quarantine(self) -> Table:
         """Where rows that this table refuses are kept, with their reason."""
@@ -181,6 +185,11 @@ class Model:
         sources = (table.sources[name] for name in table.mandatory)
         return [name for name in sources if name in self.record.columns]
 
+    @property
+    def lineage(self) -> list[Table]:
+        """The tables and all their ancestors, filled or not, parents before children."""
+        return list(dict.fromkeys(t for table in self.tables for t in (*table.ancestors, table)))
+
     @property
     def levels(self) -> list[list[Table]]:
         """The tables in groups that depend only on earlier groups."""
@@ -197,10 +206,10 @@ class Model:
         """The model restricted to some of its tables; the others become fixed parents."""
         return replace(self, tables=tuple(table for table in self.tables if table in tables))
 
-    def children(self, parent: Table) -> list[tuple[Table, str]]:
-        """The tables and columns that point at ``parent``."""
+    def children(self, parent: Table) -> list[tuple[Table, ForeignKey]]:
+        """The tables that point at ``parent``, each with the foreign key by which it does."""
         return [
-            (table, link.column)
+            (table, link)
             for table in self.tables
             for link in table.foreign_keys
             if link.parent == parent

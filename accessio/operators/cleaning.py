@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from accessio.functions.conversions import to_day, to_id
 from accessio.functions.logic import none_null, nulls_last_key
 from accessio.model.spec import Model
-from accessio.operators.numbering import Least, Total, running
-from accessio.scratch import materialize
+from accessio.operators.running import Least, Total, has_crowded_key, running_in_slices
+from accessio.runtime.scratch import materialize
 
 UNCONVERTED = "unconverted"
+FAULTS_TYPE = "array<struct<column_name:string,raw_value:string>>"
 
 
 def project_entity(rows: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -47,13 +48,20 @@ def dedupe_by_key(
 def number_duplicates(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Add ``copy_no``, counting each key's rows from 1, and whether a row ``differs`` from copy 1.
 
-    Copy 1 is the row that ``dedupe_by_key`` keeps. A saved tie-breaker lets even a flood of
-    identical copies be divided among tasks.
+    Copy 1 is the row that ``dedupe_by_key`` keeps.
     """
+    order = [F.asc_nulls_last(name) for name in order_by]
+    if not has_crowded_key(rows, key):
+        copies = Window.partitionBy(*key).orderBy(*order)
+        copy_no = F.row_number().over(copies).cast("bigint")
+        return rows.withColumns({"copy_no": copy_no, "differs": F.rank().over(copies) > 1})
+
+    # A saved tie-breaker lets even a flood of identical copies be divided among tasks.
     told_apart = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
-    order = [*map(F.asc_nulls_last, order_by), F.col("_tie")]
     content = nulls_last_key(order_by)
-    numbered = running(told_apart, key, order, _before=Total(F.lit(1)), _first=Least(content))
+    numbered = running_in_slices(
+        told_apart, key, [*order, "_tie"], _before=Total(F.lit(1)), _first=Least(content)
+    )
     return numbered.select(
         *rows.columns,
         (F.col("_before") + 1).alias("copy_no"),
@@ -61,32 +69,52 @@ def number_duplicates(rows: DataFrame, key: Sequence[str], order_by: Sequence[st
     )
 
 
-def clean(staging: DataFrame, model: Model, within: Sequence[str] = ()) -> DataFrame:
+def clean(
+    staging: DataFrame,
+    model: Model,
+    columns: Sequence[str] | None = None,
+    *,
+    within: Sequence[str] = (),
+) -> DataFrame:
     """The least complete record per key, over all rows or ``within`` each delivery.
 
     Incomplete rows go first, so that such a copy never displaces a complete one.
+
+    Asking for only some ``columns`` makes the shuffle narrower: the columns after the last of
+    them only choose among copies that agree on everything asked for.
     """
     record = model.record
-    complete = drop_incomplete(staging.select(*record.columns, *within), model.required)
-    return dedupe_by_key(complete, [*record.key, *within], record.attributes)
+    columns = columns or record.columns
+    deciding = record.columns[: max(map(record.columns.index, columns)) + 1]
+    order = [name for name in deciding if name not in record.key]
+    complete = drop_incomplete(staging, model.required)
+    return dedupe_by_key(complete, [*record.key, *within], order).select(*columns, *within)
 
 
 def coerce_ids(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Convert text columns to the given integer types; failures are listed in ``unconverted``."""
-    return _coerce(rows, {name: to_id(name, data_type) for name, data_type in types.items()})
+    return coerce(rows, {name: to_id(name, data_type) for name, data_type in types.items()})
 
 
 def coerce_dates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Convert ISO text columns to days; failures are listed in ``unconverted``."""
-    return _coerce(rows, {name: to_day(name) for name in columns})
+    return coerce(rows, {name: to_day(name) for name in columns})
 
 
-def _coerce(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """Replace columns by their converted values and note each text that became null."""
-    nothing = F.array().cast("array<struct<column_name: string, raw_value: string>>")
+def coerce(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Replace columns by their converted ``values``.
+
+    The ``column_name`` and ``raw_value`` of each text that became null join ``unconverted``.
+    """
+    nothing = F.array().cast(FAULTS_TYPE)
+    converted = {name: F.col("_converted")[name] for name in values}
     failures = [F.col(UNCONVERTED) if UNCONVERTED in rows.columns else nothing]
-    for name, value in values.items():
+    for name, value in converted.items():
         failure = F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value"))
         failed = F.isnotnull(name) & value.isNull()
         failures.append(F.when(failed, F.array(failure)).otherwise(nothing))
-    return rows.withColumns({**values, UNCONVERTED: F.concat(*failures)})
+    return (
+        rows.withColumn("_converted", F.struct(*(values[name].alias(name) for name in values)))
+        .withColumns({**converted, UNCONVERTED: F.concat(*failures)})
+        .drop("_converted")
+    )

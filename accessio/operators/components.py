@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accessio.operators.frames import per_key, stack
-from accessio.scratch import materialize
+from accessio.runtime.scratch import materialize
 
 
 def star_links(members: DataFrame, bucket: Sequence[str], node: str) -> DataFrame:
@@ -35,16 +35,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         passes.append(leaders)
     for leaders in reversed(passes):
         components = _follow(leaders, "component", components)
-    return components
+    return materialize(components)
 
 
-def label_clusters(rows: DataFrame, node: str, links: DataFrame, member_id: str) -> DataFrame:
-    """Each ``member_id`` with its cluster's lowest one, ``cluster_id``, and ``cluster_size``.
+def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
+    """Add, as ``name``, a value that rows share if their ``node`` is equal or linked."""
+    return _follow(rows.withColumn(name, F.col(node)), name, connected_components(links))
+
 
-    Rows are in one cluster if their ``node`` values are equal or connected by ``links``.
-    """
-    members = rows.select(member_id, F.col(node).alias("_cluster"))
-    members = materialize(_follow(members, "_cluster", connected_components(links)))
+def label_clusters(rows: DataFrame, node: str, links: DataFrame, member_id: str) -> DataFrame:
+    """Each ``member_id`` with its component's lowest one, ``cluster_id``, and ``cluster_size``."""
+    members = with_component(rows, node, links, "_cluster").select(member_id, "_cluster")
     clusters = per_key(
         members,
         ["_cluster"],

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from accessio.operators.frames import per_key
 from accessio.operators.keys import mark_matches
-from accessio.scratch import materialize
+from accessio.runtime.scratch import materialize
 
 # A large group is paired in square tiles of about this many items a side, each a join key.
 TILE_ITEMS = 256

@@ -1,16 +1,20 @@
-"""Small helpers for shaping DataFrames."""
+"""Small helpers for shaping DataFrames and judging their size."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# An input with less than this per core is often one row group, which only one task can read.
+SMALL_SCAN_BYTES_PER_CORE = 4 * 2**20
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows, matched by column name. With ``fill_missing``, absent columns become nulls."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=fill_missing), frames)
 
 
 def flag_new(before: DataFrame, added: DataFrame) -> DataFrame:
@@ -25,16 +29,18 @@ def per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFra
 
     Adaptive execution splits a skewed join only if both inputs come straight from a shuffle.
     After a plain ``groupBy(key)`` the join would reuse the aggregate's partitioning, and a hot key
-    would stay in one task. Grouping by the key as a struct hides that partitioning, at the price
-    of shuffling the aggregated rows once more.
+    would stay in one task. Passing the key through a condition that always holds hides that
+    partitioning, at the price of shuffling the aggregated rows once more.
     """
-    grouped = rows.groupBy(F.struct(*key).alias("_key")).agg(*aggregates)
-    return grouped.select("_key.*", *grouped.columns[1:])
+    grouped = rows.groupBy(*key).agg(F.expr("count(*) > 0 AS _always"), *aggregates)
+    always = F.col("_always")
+    hidden = {name: F.when(always, F.col(name)) for name in key}
+    return grouped.withColumns(hidden).drop("_always")
 
 
 def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The distinct values of ``key``, shaped for a skewed join as ``per_key`` explains."""
-    return per_key(rows, key, F.count("*").alias("_rows")).drop("_rows")
+    return per_key(rows, key)
 
 
 def stack(rows: Iterable[Mapping[str, object]]) -> Column:
@@ -43,12 +49,27 @@ def stack(rows: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def constant_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> DataFrame:
-    """A few rows that are part of the plan, such as the line headings of a report."""
-    return spark.range(1, numPartitions=1).select(stack(rows))
+def label_positions(measured: DataFrame, **labels: Sequence[str]) -> DataFrame:
+    """Replace ``position`` by the labels at that index. Unmeasured positions get a row of nulls."""
+    size = max(map(len, labels.values()))
+    positions = measured.sparkSession.range(size, numPartitions=1).toDF("position")
+    index = F.col("position").cast("int")
+    named = positions.withColumns({name: F.lit(list(labels[name]))[index] for name in labels})
+    return named.join(measured, "position", "left").drop("position")
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with, as ``explain("cost")`` shows it. Nothing is run."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark will broadcast ``rows`` of its own accord, under the session's threshold."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def spread(scanned: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits, before costly per-row work."""
+    """Give every core a share of a small input before costly per-row work; a large one has that."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < cores else scanned
+    is_small = estimated_bytes(scanned) < cores * SMALL_SCAN_BYTES_PER_CORE
+    return scanned.repartition(cores) if is_small else scanned

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from accessio.functions.logic import none_null
 from accessio.operators.frames import per_key, stack
-from accessio.scratch import materialize
+from accessio.runtime.scratch import materialize
 
 
 def disputed_parents(rows: DataFrame, levels: Sequence[str]) -> DataFrame:

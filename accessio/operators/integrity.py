@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accessio.functions.logic import any_of, none_null
+from accessio.functions.logic import any_of, first_label, none_null
 from accessio.functions.text import any_overlong, text_length
-from accessio.model.spec import Table
-from accessio.operators.frames import per_key, stack, union_all
-from accessio.operators.keys import mark_matches, new_rows
+from accessio.model.spec import ForeignKey, Table
+from accessio.operators.frames import distinct_keys, per_key, stack, union_all
+from accessio.operators.keys import mark_matches, narrowed_to, new_rows
 
 Reader = Callable[[Table], DataFrame]
 
@@ -33,55 +33,93 @@ def check_lengths(rows: DataFrame, limits: Mapping[str, int]) -> DataFrame:
 
 
 def check_unique(rows: DataFrame, key: Sequence[str], target: DataFrame | None = None) -> DataFrame:
-    """The keys of ``rows`` that occur more than once in ``rows`` and ``target`` together."""
-    keys = rows.select(*key, F.lit(True).alias("_offered"))
+    """The keys of ``rows`` that have several ``copies`` in ``rows`` and ``target`` together."""
+    offered = rows.select(*key)
+    keys = offered.withColumn("_offered", F.lit(True))
     if target is not None:
-        keys = keys.unionByName(target.select(*key, F.lit(False).alias("_offered")))
+        keys = union_all([keys, narrowed_to(target.select(*key), offered)], fill_missing=True)
     counted = per_key(keys, key, F.count("*").alias("copies"), F.max("_offered").alias("_offered"))
     return counted.filter("_offered AND copies > 1").drop("_offered")
 
 
-def check_foreign_key(child: DataFrame, column: str, parent: DataFrame, parent_id: str) -> DataFrame:
-    """The orphans: child rows whose non-null ``column`` is no id of ``parent``."""
-    ids = parent.select(F.col(parent_id).alias(column))
-    return new_rows(child.filter(F.isnotnull(column)), ids, [column])
+def with_repeated_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in another row too."""
+    return rows.join(check_unique(rows, key), list(key), "left_semi").select(rows["*"])
+
+
+def check_foreign_key(child: DataFrame, link: ForeignKey, read: Reader) -> DataFrame:
+    """The orphans: child rows whose non-null reference is no id of the parent table."""
+    referring = child.filter(F.isnotnull(link.column))
+    return new_rows(referring, _parent_ids(child, link, read), [link.column])
 
 
 def check_delete_restrict(
-    rows: DataFrame, row_id: str, child: DataFrame, column: str, *aggregates
+    rows: DataFrame, link: ForeignKey, child: DataFrame, *aggregates: Column
 ) -> DataFrame:
-    """The rows that may not be deleted, each with the number of ``children`` that point at it.
+    """The parent rows that may not be deleted, with the number of ``children`` pointing at each.
 
     Further ``aggregates`` describe those children. They are counted before the join, so a parent
     with very many of them costs one row.
     """
-    in_use = child.groupBy(F.col(column).alias(row_id))
-    return rows.join(in_use.agg(F.count("*").alias("children"), *aggregates), row_id)
+    in_use = child.groupBy(F.col(link.column).alias(link.parent.id))
+    return rows.join(in_use.agg(F.count("*").alias("children"), *aggregates), link.parent.id)
 
 
 def mark_orphans(rows: DataFrame, table: Table, read: Reader, flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether a non-null foreign key of the row lacks its parent."""
-    marked, missing = rows, []
-    for link in table.foreign_keys:
-        ids = read(link.parent).select(F.col(link.parent.id).alias(link.column))
-        marked = mark_matches(marked, ids, [link.column], f"_found_{link.column}")
-        missing.append(F.isnotnull(link.column) & ~F.col(f"_found_{link.column}"))
-    return marked.select(*rows.columns, any_of(missing).alias(flag))
+    found = {link: f"_found_{link.column}" for link in table.foreign_keys}
+    marked = rows
+    for link, name in found.items():
+        marked = mark_matches(marked, _parent_ids(rows, link, read), [link.column], name)
+    orphaned = any_of(F.isnotnull(link.column) & ~F.col(name) for link, name in found.items())
+    return marked.withColumn(flag, orphaned).drop(*found.values())
 
 
 def violations(rows: DataFrame, table: Table, others: DataFrame, read: Reader) -> DataFrame:
-    """Why ``rows`` may not join the ``others`` in ``table``: a ``rule`` and ``detail`` each."""
+    """Why ``rows`` may not join the ``others`` in ``table``: a ``rule`` and the key as ``detail``.
+
+    The rules are 'not_null', 'length', 'primary_key' and 'foreign_key'.
+    """
 
-    def report(rule: str, found: DataFrame, *detail: str) -> DataFrame:
-        return found.select(F.lit(rule).alias("rule"), F.to_json(F.struct(*detail)).alias("detail"))
+    def report(found: DataFrame, rule: Column | str, key: Sequence[str]) -> DataFrame:
+        return found.select(F.lit(rule), F.to_json(F.struct(*key))).toDF("rule", "detail")
 
+    unfit = first_label(not_null=~none_null(table.not_null), length=any_overlong(table.limits))
     findings = [
-        report("not_null", rows.filter(~none_null(table.not_null)), *table.key),
-        report("length", rows.filter(any_overlong(table.limits)), *table.key),
-        report("primary_key", check_unique(rows, table.key, others), *table.key),
+        report(rows.filter(unfit.isNotNull()), unfit, table.key),
+        report(check_unique(rows, table.key, others), "primary_key", table.key),
     ]
     for link in table.foreign_keys:
-        wanted = rows.select(link.column).distinct()
-        orphans = check_foreign_key(wanted, link.column, read(link.parent), link.parent.id)
-        findings.append(report("foreign_key", orphans, link.column))
+        orphans = check_foreign_key(rows.select(link.column), link, read)
+        findings.append(report(orphans, "foreign_key", [link.column]))
     return union_all(findings)
+
+
+def count_violations(table: Table, read: Reader) -> DataFrame:
+    """A stored table's ``rows_checked`` and ``bad_rows`` per ``rule``, trusting no other table."""
+
+    def repeated(key: Sequence[str]) -> Column:
+        if not key:
+            return F.lit(0)
+        repeats = check_unique(read(table).filter(none_null(key)), key)
+        return F.coalesce(repeats.agg(F.sum("copies")).scalar(), F.lit(0))
+
+    rows = mark_orphans(read(table), table, lambda t: distinct_keys(read(t), t.key), "_orphan")
+    by_row = {
+        "not_null": ~none_null(table.not_null),
+        "length": any_overlong(table.limits),
+        "foreign_key": F.col("_orphan"),
+    }
+    by_key = {"primary_key": repeated(table.key), "natural_key": repeated(table.natural_key)}
+    counts = (F.count_if(broken).alias(rule) for rule, broken in by_row.items())
+    return (
+        rows.agg(F.lit(table.name).alias("table_name"), F.count("*").alias("rows_checked"), *counts)
+        .withColumns(by_key)
+        .unpivot(["table_name", "rows_checked"], [*by_row, *by_key], "rule", "bad_rows")
+        .select("table_name", "rule", "rows_checked", "bad_rows")
+    )
+
+
+def _parent_ids(child: DataFrame, link: ForeignKey, read: Reader) -> DataFrame:
+    ids = read(link.parent).select(link.parent.id).toDF(link.column)
+    return narrowed_to(ids, child.select(link.column))

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accessio.functions.logic import all_of
-from accessio.operators.frames import per_key
+from accessio.operators.frames import estimated_bytes, fits_broadcast, per_key
+
+# Narrowing a table pays once its keys outweigh the wanted ones by this factor.
+NARROWING_RATIO = 8
 
 
 def lookup_rows(rows: DataFrame, **equals: object) -> DataFrame:
@@ -20,16 +23,31 @@ def lookup_rows(rows: DataFrame, **equals: object) -> DataFrame:
     return rows.filter(all_of(F.col(name) == F.lit(value) for name, value in equals.items()))
 
 
+def narrowed_to(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least those rows of ``table`` that equal a ``wanted`` row in all its columns.
+
+    An outer or anti join cannot broadcast the side whose rows it keeps, so checking a small batch
+    against a huge table would shuffle that table. Narrowed first, it is only scanned. Where the
+    batch is too large to broadcast, or the table small, the table is returned whole.
+    """
+    keys = table.select(*wanted.columns)
+    if fits_broadcast(keys) or not fits_broadcast(wanted):
+        return table
+    if estimated_bytes(keys) < NARROWING_RATIO * estimated_bytes(wanted):
+        return table
+    return table.join(wanted.distinct(), wanted.columns, "left_semi").select(*table.columns)
+
+
 def new_rows(rows: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key, of one column or several, is not in ``target``."""
-    return rows.join(target.select(*key), list(key), "left_anti").select(*rows.columns)
+    return rows.join(target.select(*key), list(key), "left_anti").select(rows["*"])
 
 
 def unseen_rows(rows: DataFrame, target: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Like ``new_rows``, but for contents instead of keys: a null equals a null."""
-    content = F.struct(*columns).alias("_content")
-    unseen = new_rows(rows.select("*", content), target.select(content), ["_content"])
-    return unseen.select("_content.*", *(name for name in rows.columns if name not in columns))
+    content = F.struct(*columns)
+    seen = target.select(content.alias("_seen"))
+    return rows.join(seen, content == F.col("_seen"), "left_anti")
 
 
 def load_if_empty(rows: DataFrame, target: DataFrame) -> DataFrame:
@@ -40,12 +58,18 @@ def load_if_empty(rows: DataFrame, target: DataFrame) -> DataFrame:
 def mark_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether a row's key is among ``keys``, which must not repeat."""
     marked = rows.join(keys.select(*on, F.lit(True).alias(flag)), list(on), "left")
-    return marked.select(*rows.columns, F.isnotnull(flag).alias(flag))
+    return marked.select(rows["*"], F.isnotnull(flag).alias(flag))
+
+
+def count_matches(rows: DataFrame, target: DataFrame, on: Sequence[str], name: str) -> DataFrame:
+    """Add, as ``name``, the number of rows of ``target`` that have a row's key."""
+    joined = rows.join(per_key(target, on, F.count("*").alias(name)), list(on), "left")
+    return joined.select(rows["*"], F.coalesce(name, F.lit(0)).alias(name))
 
 
 def resolve_key(rows: DataFrame, parent: DataFrame, on: Sequence[str], id_column: str) -> DataFrame:
     """Add the id of each parent row with the same natural key; unmatched rows drop out."""
-    return rows.join(parent.select(*on, id_column), list(on)).select(*rows.columns, id_column)
+    return rows.join(parent.select(*on, id_column), list(on)).select(rows["*"], id_column)
 
 
 def resolve_unique(
@@ -59,12 +83,11 @@ def resolve_unique(
         F.count("*").alias(matches),
     )
     joined = rows.join(found, list(on), "left")
-    return joined.select(*rows.columns, value, F.coalesce(matches, F.lit(0)).alias(matches))
+    return joined.select(rows["*"], value, F.coalesce(matches, F.lit(0)).alias(matches))
 
 
 def scalar_lookup(rows: DataFrame, parent: DataFrame, on: Sequence[str], value: str) -> DataFrame:
     """Add ``value`` from the one matching parent row. None gives null; several fail the query."""
     message = F.concat(F.lit(f"several rows offer a {value} for "), F.to_json(F.struct(*on)))
     checked = F.when(F.col("_matches") > 1, F.raise_error(message)).otherwise(F.col(value))
-    resolved = resolve_unique(rows, parent, on, value, "_matches")
-    return resolved.select(*rows.columns, checked.alias(value))
+    return resolve_unique(rows, parent, on, value, "_matches").select(rows["*"], checked.alias(value))

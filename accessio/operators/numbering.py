@@ -1,19 +1,15 @@
-"""Ordered numbering and running values that no single task has to see whole.
-
-Both operators cut the sorted rows into slices of similar size, work inside each slice, and pass
-a summary of the earlier slices on. Slice bounds come from sampling, so the slices are written
-down before they are used: a retried task then meets the same rows again.
-"""
+"""Dense ids in a given order, without moving the rows through one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accessio.scratch import materialize
+from accessio.runtime.scratch import materialize
+
+HIGHEST_ID = 2**63 - 1
 
 
 def highest(rows: DataFrame, column: str, default: int | None = None) -> int | None:
@@ -25,7 +21,12 @@ def highest(rows: DataFrame, column: str, default: int | None = None) -> int | N
 def assign_surrogate_keys(
     rows: DataFrame, id_column: str, order_by: Sequence[str], last_id: int = 0
 ) -> DataFrame:
-    """Number the rows ``last_id + 1``, ``last_id + 2`` and so on, in ascending ``order_by``."""
+    """Number the rows ``last_id + 1``, ``last_id + 2`` and so on, in ascending ``order_by``.
+
+    A distributed sort cuts the rows into slices. Each slice counts its own rows and is shifted by
+    the sizes of those before it. The slices' bounds come from sampling, so the counted rows are
+    written down first: a retried task then cannot give a row another id.
+    """
     placed = materialize(
         rows.orderBy(*order_by).withColumns(
             {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
@@ -37,78 +38,7 @@ def assign_surrogate_keys(
     for number, first_place, size in slices:
         shifts[number] = last_id + 1 - first_place
         last_id += size
+    if last_id > HIGHEST_ID:
+        raise OverflowError(f"{id_column} has run out of values")
     shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})[_slice]")
-    return placed.select(*rows.columns, (F.col("_place") + shift).alias(id_column))
-
-
-@dataclass(frozen=True)
-class Total:
-    """The sum of ``value`` over the preceding rows; 0 without any."""
-
-    value: Column
-    fold = staticmethod(F.sum)
-
-    @staticmethod
-    def join(earlier: Column, later: Column) -> Column:
-        return F.coalesce(earlier, F.lit(0)) + F.coalesce(later, F.lit(0))
-
-
-@dataclass(frozen=True)
-class Least:
-    """The least non-null ``value`` of the preceding rows."""
-
-    value: Column
-    fold = staticmethod(F.min)
-    join = staticmethod(F.least)
-
-
-@dataclass(frozen=True)
-class Greatest:
-    """The greatest non-null ``value`` of the preceding rows."""
-
-    value: Column
-    fold = staticmethod(F.max)
-    join = staticmethod(F.greatest)
-
-
-def running(
-    rows: DataFrame,
-    key: Sequence[str],
-    order_by: Sequence[Column | str],
-    **measures: Total | Least | Greatest,
-) -> DataFrame:
-    """Add each measure over the rows of the same key that come strictly before a row.
-
-    The result equals that of a window partitioned by ``key``, but a key that holds a large share
-    of the rows is divided over as many tasks as that share calls for.
-    """
-    sliced = materialize(
-        rows.repartitionByRange(*key, *order_by).withColumn("_slice", F.spark_partition_id())
-    ).withColumn("_group", F.struct(*key))
-    piece = ["_slice", "_group"]
-
-    # Only a slice's first and last key can continue elsewhere: two rows per shuffle partition.
-    ends = F.explode(F.array(F.min("_group"), F.max("_group"))).alias("_group")
-    outer_pieces = (
-        sliced.join(F.broadcast(sliced.groupBy("_slice").agg(ends)), piece, "left_semi")
-        .groupBy(*piece)
-        .agg(*(measure.fold(measure.value).alias(name) for name, measure in measures.items()))
-    )
-    earlier_slices = _preceding(["_group"], ["_slice"])
-    carried = outer_pieces.select(
-        *piece,
-        *(m.fold(name).over(earlier_slices).alias(f"_carried{name}") for name, m in measures.items()),
-    )
-
-    earlier_rows = _preceding(piece, order_by)
-    local = sliced.withColumns(
-        {name: m.fold(m.value).over(earlier_rows) for name, m in measures.items()}
-    )
-    return local.join(carried, piece, "left").select(
-        *rows.columns,
-        *(m.join(F.col(f"_carried{name}"), F.col(name)).alias(name) for name, m in measures.items()),
-    )
-
-
-def _preceding(key: Sequence[str], order_by: Sequence[Column | str]):
-    return Window.partitionBy(*key).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    return placed.withColumn(id_column, F.col("_place") + shift).drop("_slice", "_place")

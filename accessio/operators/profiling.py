@@ -1,16 +1,23 @@
-"""Describing an unknown table: its columns, its dominant values and what determines what."""
+"""Describing an unknown table: its size, its columns and its dominant values."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accessio.functions.logic import none_null, quoted
 from accessio.model.spec import Model, Table
-from accessio.operators.frames import constant_rows, stack, union_all
+from accessio.operators.frames import label_positions, stack, union_all
 from accessio.operators.integrity import Reader
 
+# A distinct-count sketch has 2 ** SKETCH_BITS buckets, for a standard error of about 0.6%.
+SKETCH_BITS = 15
+# A frequent-items sketch that tracks n values miscounts by at most this many n-ths of the rows.
+SKETCH_ERROR_FACTOR = 3.5
+
 
 def table_sizes(model: Model, read: Reader) -> DataFrame:
     """One row per table as it is now: its columns, ``rows`` and the range of its first column."""
@@ -18,33 +25,25 @@ def table_sizes(model: Model, read: Reader) -> DataFrame:
     def size(table: Table) -> DataFrame:
         rows = read(table)
         return rows.agg(
-            F.lit(table.name).alias("table_name"),
-            F.lit(",".join(rows.columns)).alias("column_names"),
-            F.count("*").alias("rows"),
-            F.min(rows.columns[0]).alias("lowest_id"),
-            F.max(rows.columns[0]).alias("highest_id"),
-        )
+            F.lit(table.name),
+            F.lit(",".join(rows.columns)),
+            F.count("*"),
+            F.min(rows.columns[0]),
+            F.max(rows.columns[0]),
+        ).toDF("table_name", "column_names", "rows", "lowest_id", "highest_id")
 
     return union_all(map(size, model.tables))
 
 
-def _cells(rows: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
-    """One row per row and column: the column's ``position`` in ``columns`` and its ``value``."""
-    values = F.array(*(F.col(name).cast("string") for name in columns))
-    return rows.select(*kept, F.posexplode(values).alias("position", "value"))
-
-
-def _by_column(measured: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
-    """Name the positions. Every column gets a row, even if there was nothing to measure."""
-    names = ({"position": position, label: name} for position, name in enumerate(columns))
-    return constant_rows(measured.sparkSession, names).join(measured, "position", "left").drop("position")
-
-
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """Per column: rows, nulls, exact distinct values, the rows of the commonest value or null,
-    and for text the empty values and the greatest and mean length.
+    """Exact figures per ``column_name``.
+
+    They are its rows, nulls and distinct values, the rows of its commonest value or null, and for
+    text the empty values and the greatest and mean length.
     """
-    values = _cells(rows, rows.columns).groupBy("position", "value").count()
+    texts = ", ".join(f"string({quoted(name)})" for name in rows.columns)
+    cells = rows.selectExpr(f"posexplode(array({texts})) AS (position, value)")
+    values = cells.groupBy("position", "value").count()
     measured = values.groupBy("position").agg(
         F.sum("count").alias("total_rows"),
         F.sum(F.when(F.isnull("value"), F.col("count"))).alias("null_rows"),
@@ -57,52 +56,42 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     is_text = F.col("column_name").isin([name for name, kind in rows.dtypes if kind == "string"])
     text_only = ("empty_rows", "max_length", "mean_length")
     return (
-        _by_column(measured, rows.columns, "column_name")
+        label_positions(measured, column_name=rows.columns)
         .fillna(0, ["total_rows", "null_rows", "distinct_values", "empty_rows"])
         .withColumns({name: F.when(is_text, F.col(name)) for name in text_only})
     )
 
 
-def measure_dependencies(rows: DataFrame, key: str, dependents: Sequence[str]) -> DataFrame:
-    """How far the non-null values of the ``key_column`` determine each ``dependent_column``.
+def distinct_sketch(columns: Sequence[str]) -> Column:
+    """A mergeable sketch of the distinct combinations of ``columns`` in which none is null."""
+    return F.hll_sketch_agg(F.when(none_null(columns), F.xxhash64(*columns)), SKETCH_BITS)
 
-    ``broken_keys`` of the ``key_values`` have several dependent values, null being one.
-    ``minority_rows`` is the least number of rows whose removal would make the dependency hold.
-    """
-    cells = _cells(rows.filter(F.isnotnull(key)), dependents, key)
-    keys = (
-        cells.groupBy(key, "position", "value")
-        .count()
-        .groupBy(key, "position")
-        .agg((F.sum("count") - F.max("count")).alias("minority"))
-    )
-    measured = keys.groupBy("position").agg(
-        F.count("*").alias("key_values"),
-        F.count_if(F.col("minority") > 0).alias("broken_keys"),
-        F.sum("minority").alias("minority_rows"),
-    )
-    named = _by_column(measured, dependents, "dependent_column").fillna(0)
-    return named.select(F.lit(key).alias("key_column"), "*")
+
+def estimate_distinct(rows: DataFrame, groups: Sequence[Sequence[str]]) -> list[int]:
+    """For each group of columns, about how many combinations it has; one scan serves them all."""
+    estimates = [F.hll_sketch_estimate(distinct_sketch(group)) for group in groups]
+    return list(rows.agg(*estimates).first()) if groups else []
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
-    """Each ``column_name`` and non-null ``key_value`` held by ``share`` of the ``rows`` or more.
+    """Each ``column_name`` and non-null ``key_value`` that holds ``share`` of the rows or more.
 
-    A fixed-size frequent-items sketch names candidates, among them all such values. Only the
-    candidates are then counted, so the many rare values are never shuffled.
+    One scan fills a sketch of fixed size per column. ``estimated_rows`` is off by at most a tenth
+    of that share of the rows, so a value that falls short by up to a fifth may be listed too.
     """
-    candidates = rows.freqItems(list(columns), support=share / 2).first()
-    cells = stack(
+    error = share / 10
+    cutoff = share - error
+    wanted, tracked = math.ceil(1 / (cutoff - error)), math.ceil(SKETCH_ERROR_FACTOR / error)
+    sketches = stack(
         {
             "column_name": name,
-            "key_value": F.when(F.col(name).isin(values), F.col(name).cast("string")),
+            "top": F.expr(f"approx_top_k(string({quoted(name)}), {wanted}, {tracked})"),
         }
-        for name, values in zip(columns, candidates)
+        for name in columns
     )
     return (
-        rows.select(cells)
-        .filter(F.isnotnull("key_value"))
-        .groupBy("column_name", "key_value")
-        .agg(F.count("*").alias("rows"))
-        .filter(F.col("rows") / max(rows.count(), 1) >= share)
+        rows.agg(F.count("*").alias("rows"), sketches)
+        .select("rows", "column_name", F.inline("top").alias("key_value", "estimated_rows"))
+        .filter(F.isnotnull("key_value") & (F.col("estimated_rows") >= F.col("rows") * cutoff))
+        .drop("rows")
     )

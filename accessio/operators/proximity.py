@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from accessio.operators.frames import distinct_keys, union_all
 from accessio.operators.keys import new_rows
-from accessio.scratch import materialize
+from accessio.runtime.scratch import materialize
 
 AXES = ("x", "y", "z")
 

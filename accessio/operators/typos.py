@@ -2,32 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accessio.operators.frames import stack
+from accessio.operators.frames import distinct_keys, per_key, spread, stack
+from accessio.runtime.scratch import materialize
 
 TYPO_KEY = ("typo_at", "typo_rest")
 
 
 def with_typo_keys(rows: DataFrame, column: str, swaps: bool = False) -> DataFrame:
-    """Repeat each row for each of its text's keys, given in the ``TYPO_KEY`` columns.
+    """Repeat each row for each key of its text, given in the ``TYPO_KEY`` columns.
 
     A key is a position and what is left of a text without the character there; a text also holds
-    the keys of which it is itself the rest. Two texts share a key exactly if they are equal or
-    differ by one inserted, deleted or replaced character. With ``swaps``, exchanging two adjacent
+    the keys of which it is itself the rest. Two different texts share a key exactly if they differ
+    by one inserted, deleted or replaced character. With ``swaps``, exchanging two adjacent
     characters counts too; those keys have negative positions.
+
+    Texts that share no key with a different text may be left out.
     """
     text, at = F.col(column), F.col("_at")
-    keys = [
-        (at, text),
-        (at, F.when(at <= F.length(text), F.overlay(text, F.lit(""), at, F.lit(1)))),
-    ]
+    keys = [(at, text), (at, F.when(at <= F.length(text), _without(text, at)))]
     if swaps:
         swapped = F.overlay(text, F.reverse(text.substr(at, F.lit(2))), at, F.lit(2))
         keys.append((-at, F.when(at < F.length(text), F.least(text, swapped))))
     return (
-        rows.withColumn("_at", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
+        spread(materialize(_near_others(rows, column)))
+        .withColumn("_at", _positions(text))
         .select(*rows.columns, stack(dict(zip(TYPO_KEY, key)) for key in keys))
         .filter(F.isnotnull("typo_rest"))
     )
+
+
+def _positions(text: Column) -> Column:
+    """Each character's position, and the one after the end."""
+    return F.explode(F.sequence(F.lit(1), F.length(text) + 1))
+
+
+def _without(text: Column, at: Column) -> Column:
+    return F.overlay(text, F.lit(""), at, F.lit(1))
+
+
+def _near_others(rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose text may equal a different one once each has lost at most one character.
+
+    This test shuffles only hashes, and few texts pass it.
+    """
+    text = F.col(column)
+    rests = (
+        spread(rows.select(column))
+        .withColumn("_text", F.xxhash64(text))
+        .withColumn("_at", _positions(text))
+        .select("_text", F.xxhash64(_without(text, F.col("_at"))).alias("_rest"))
+    )
+    shared = per_key(rests, ["_rest"], (F.min("_text") != F.max("_text")).alias("_shared"))
+    near = distinct_keys(rests.join(shared.filter("_shared"), "_rest", "left_semi"), ["_text"])
+    return rows.join(near, F.xxhash64(text) == F.col("_text"), "left_semi")

@@ -8,6 +8,8 @@ table's columns. A log that mixes kinds of calls tells them apart by ``op``.
 * A lookup matches on the search key and is 'found' or 'not_found'.
 * A delete matches on the search key. It is 'not_found' without a match, 'blocked' if a child row
   refers to any match, and otherwise has 'deleted' them all.
+
+This module serves calls of one kind; ``replay`` serves mixed logs.
 """
 
 from __future__ import annotations
@@ -17,24 +19,19 @@ from pyspark.sql import functions as F
 
 from accessio.functions.logic import first_label, none_null
 from accessio.model.spec import REQUEST_SEQ, SOURCE_SEQ, Model, Table
-from accessio.operators.cleaning import dedupe_by_key
-from accessio.operators.frames import per_key
+from accessio.operators.frames import per_key, union_all
 from accessio.operators.integrity import Reader, mark_orphans
-from accessio.operators.keys import new_rows
-from accessio.operators.numbering import Total, assign_surrogate_keys, running
-from accessio.scratch import materialize
+from accessio.operators.keys import count_matches, mark_matches, narrowed_to
+from accessio.runtime.scratch import materialize
 from accessio.sources.warehouse import Warehouse
 
 SEQ = REQUEST_SEQ.name
 OPS = ("insert", "lookup", "delete")
 
-# Verdicts on a call that depend on other tables.
+# Whether an insert lacks a parent at its moment.
 ORPHANED = "_orphaned"
-BLOCKED = "_blocked"
-
-# The number of earlier unblocked deletes of a call's search key. Such a delete leaves nothing
-# behind, so a call sees only inserts of its own era, and stored rows only in era 0.
-ERA = "_era"
+# The call that inserts the row with a call's key, which may be an earlier or a later one.
+INSERTER = "_inserter"
 
 
 def read_calls(read: Reader, table: Table, *ops: str, truncate: bool = True) -> DataFrame:
@@ -74,14 +71,17 @@ def apply_inserts(warehouse: Warehouse, table: Table, calls: DataFrame) -> DataF
     If the table generates ids, they rise with ``request_seq`` and are returned too. Overlong text
     in an otherwise successful call refuses the whole write; see ``bind_arguments``.
     """
-    judged = mark_orphans(calls.select(SEQ, *table.supplied), table, warehouse.read, ORPHANED)
-    judged = _with_stored_count(judged, warehouse.read(table), table.match_key, "_stored")
-    judged = _with_first_insert(judged, table, table.match_key, F.col("_stored") == 0)
-    matched = F.col("_stored") + _inserted_before().cast("bigint")
-    outcomes = judged.select(SEQ, *table.supplied, _insert_status(table, matched).alias("status"))
-
-    outcomes = _with_new_ids(warehouse, table, materialize(outcomes))
-    warehouse.append(table, _inserted_rows(outcomes.filter(has_status("inserted")), table))
+    key, calls = table.match_key, calls.select(SEQ, *table.supplied)
+    stored = narrowed_to(warehouse.read(table), calls.select(*key))
+    judged = mark_orphans(calls, table, warehouse.read, ORPHANED)
+    judged = count_stored(judged, table, stored, key, "_stored")
+    judged = with_inserter(judged, table, key, free=F.col("_stored") == 0)
+    status = insert_status(table, is_taken=(F.col("_stored") > 0) | inserted_before())
+    outcomes = materialize(judged.select(*calls.columns, status.alias("status")))
+
+    with warehouse.transaction() as draft:
+        outcomes = with_new_ids(draft, table, outcomes)
+        draft.append(table, inserted_rows(outcomes.filter(has_status("inserted")), table))
     return outcomes
 
 
@@ -92,10 +92,9 @@ def apply_deletes(warehouse: Warehouse, model: Model, table: Table, calls: DataF
     ``children`` that refer to them.
     """
     key = table.search_key
-    calls = calls.select(SEQ, *key)
     first_calls = calls.groupBy(*key).agg(F.min(SEQ).alias("_first"))
-    targets = materialize(first_calls.join(usage(model, table, warehouse.read), key))
-    warehouse.merge(table, targets.filter("children = 0").select(*key))
+    targets = materialize(first_calls.join(usage(model, table, warehouse.read, calls), key))
+    warehouse.delete(table, targets.filter("children = 0").select(*key))
 
     blocked, first = F.col("children") > 0, F.col(SEQ) == F.col("_first")
     return calls.join(targets, key, "left").select(
@@ -107,152 +106,57 @@ def apply_deletes(warehouse: Warehouse, model: Model, table: Table, calls: DataF
     )
 
 
-def usage(model: Model, table: Table, read: Reader) -> DataFrame:
-    """Per search key: how many stored rows it has ``matched``, and their number of ``children``."""
-    rows = read(table).withColumn("children", F.lit(0).cast("bigint"))
-    for child, column in model.children(table):
-        counts = read(child).groupBy(F.col(column).alias(table.id)).agg(F.count("*").alias("_more"))
-        total = F.col("children") + F.coalesce("_more", F.lit(0))
-        rows = rows.join(counts, table.id, "left").withColumn("children", total).drop("_more")
+def usage(model: Model, table: Table, read: Reader, calls: DataFrame) -> DataFrame:
+    """For at least the calls' search keys: the stored rows ``matched``, and their ``children``."""
+    rows = narrowed_to(read(table), calls.select(*table.search_key))
+    children = F.lit(0).cast("bigint")
+    for child, link in model.children(table):
+        name = f"_{child.name}_{link.column}"
+        pointers = read(child).select(link.column).toDF(table.id)
+        rows, children = count_matches(rows, pointers, table.key, name), children + F.col(name)
     return rows.groupBy(*table.search_key).agg(
-        F.count("*").alias("matched"), F.sum("children").alias("children")
-    )
-
-
-def apply_net_effect(warehouse: Warehouse, table: Table, calls: DataFrame) -> None:
-    """Bring a table to the state after a mixed log, without working out each call's outcome.
-
-    Per key only the last delete and the first acceptable insert after it matter. That holds for a
-    table that has no children and no generated ids.
-    """
-    key = table.match_key
-    deletes = calls.filter(is_op("delete"))
-    last_deletes = materialize(deletes.groupBy(*key).agg(F.max(SEQ).alias("_deleted")))
-    inserts = calls.filter(is_op("insert") & none_null(table.mandatory))
-    acceptable = mark_orphans(inserts, table, warehouse.read, ORPHANED).filter(~F.col(ORPHANED))
-    lasting = acceptable.join(last_deletes, key, "left").filter(
-        F.isnull("_deleted") | (F.col("_deleted") < F.col(SEQ))
-    )
-    remaining = new_rows(warehouse.read(table), last_deletes, key)
-    added = new_rows(dedupe_by_key(lasting, key, [SEQ]), remaining, key)
-    warehouse.merge(table, last_deletes.select(*key), _inserted_rows(added, table), validate=False)
-
-
-def replay(warehouse: Warehouse, model: Model, table: Table, calls: DataFrame) -> DataFrame:
-    """Apply a mixed log to one table while all other tables stay as stored; see ``apply_log``."""
-    judged = mark_orphans(calls, table, warehouse.read, ORPHANED)
-    if model.children(table):
-        used = usage(model, table, warehouse.read).filter("children > 0")
-        in_use = per_key(used, table.search_key, F.max(F.lit(True)).alias(BLOCKED))
-        judged = judged.join(in_use, table.search_key, "left").fillna({BLOCKED: False})
-    else:
-        judged = judged.withColumn(BLOCKED, F.lit(False))
-    return apply_log(warehouse, table, calls, judged)
-
-
-def apply_log(warehouse: Warehouse, table: Table, calls: DataFrame, judged: DataFrame) -> DataFrame:
-    """Work out a mixed log's outcomes and write the table as the last call leaves it.
-
-    Args:
-        calls: The log with all its arguments.
-        judged: The same calls with two more booleans: ``ORPHANED``, an insert would lack a parent
-            at its moment, and ``BLOCKED``, a delete would meet a row in use.
-
-    Returns:
-        Each call's ``request_seq``, ``op``, match key and ``status``; the number of rows it
-        ``matched``; as ``source_seq``, the call that inserted the row with its match key; and the
-        generated id, if it inserted into a table that has them.
-    """
-    outcomes = materialize(_log_outcomes(judged, table, warehouse.read(table)))
-    outcomes = _with_new_ids(warehouse, table, outcomes)
-
-    period = [*table.search_key, ERA]
-    deleted = outcomes.filter(has_status("deleted")).select(*period)
-    inserted = outcomes.filter(has_status("inserted"))
-    generated = [table.id] if table.generates_ids else []
-    lasting = inserted.join(deleted, period, "left_anti").select(SEQ, *generated)
-    warehouse.merge(
-        table,
-        remove=deleted.filter(F.col(ERA) == 0).drop(ERA),
-        add=_inserted_rows(calls.join(lasting, SEQ), table),
-        validate=False,
-    )
-    return outcomes.drop(ERA)
-
-
-def _log_outcomes(judged: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
-    match_key, search_key = table.match_key, table.search_key
-    needed = {SEQ, "op", ORPHANED, BLOCKED, *match_key, *search_key, *table.not_null}
-    calls = judged.select(*(name for name in judged.columns if name in needed))
-    clears = (is_op("delete") & ~F.col(BLOCKED)).cast("int")
-    calls = running(calls, search_key, [SEQ], **{ERA: Total(clears)})
-
-    def still_stored(count: str) -> Column:
-        return F.when(F.col(ERA) == 0, F.col(count)).otherwise(0)
-
-    calls = materialize(_with_stored_count(calls, stored, match_key, "_stored"))
-    free = is_op("insert") & (still_stored("_stored") == 0)
-    calls = _with_first_insert(calls, table, [*match_key, ERA], free)
-    matched = still_stored("_stored") + _inserted_before().cast("bigint")
-    if search_key != match_key:
-        inserts = (F.col(SEQ) == F.col("_first")).cast("int")
-        calls = running(calls, [*search_key, ERA], [SEQ], _added=Total(inserts))
-        calls = _with_stored_count(calls, stored, search_key, "_searched")
-        searched = still_stored("_searched") + F.col("_added")
-        matched = F.when(is_op("insert"), matched).otherwise(searched)
-
-    status = F.when(is_op("insert"), _insert_status(table, F.col("matched"))).otherwise(
-        first_label(
-            not_found=F.col("matched") == 0,
-            found=is_op("lookup"),
-            blocked=F.col(BLOCKED),
-            deleted=F.lit(True),
-        )
-    )
-    source = F.when(_inserted_before(), F.col("_first"))
-    return calls.withColumn("matched", matched).select(
-        SEQ,
-        "op",
-        *dict.fromkeys([*match_key, *search_key]),
-        status.alias("status"),
-        "matched",
-        source.alias(SOURCE_SEQ.name),
-        ERA,
+        F.count("*").alias("matched"), F.sum(children).alias("children")
     )
 
 
-def _with_stored_count(calls: DataFrame, stored: DataFrame, key: list[str], name: str) -> DataFrame:
-    return calls.join(per_key(stored, key, F.count("*").alias(name)), key, "left").fillna({name: 0})
+def count_stored(
+    calls: DataFrame, table: Table, stored: DataFrame, key: list[str], name: str
+) -> DataFrame:
+    """``count_matches``, but without aggregating the stored rows where ``key`` is unique."""
+    if key != list(table.key):
+        return count_matches(calls, stored, key, name)
+    return mark_matches(calls, stored, key, name).withColumn(name, F.col(name).cast("bigint"))
 
 
-def _with_first_insert(calls: DataFrame, table: Table, key: list[str], free: Column) -> DataFrame:
-    """Add ``_first``: the earliest acceptable insert per ``key``, the only one that succeeds."""
+def with_inserter(calls: DataFrame, table: Table, key: list[str], free: Column) -> DataFrame:
+    """Add ``INSERTER``: per ``key``, the first acceptable one of the ``free`` calls."""
     acceptable = calls.filter(free & none_null(table.mandatory) & ~F.col(ORPHANED))
-    return calls.join(per_key(acceptable, key, F.min(SEQ).alias("_first")), key, "left")
+    return calls.join(per_key(acceptable, key, F.min(SEQ).alias(INSERTER)), key, "left")
 
 
-def _inserted_before() -> Column:
-    return F.coalesce(F.col("_first") < F.col(SEQ), F.lit(False))
+def inserted_before() -> Column:
+    return F.coalesce(F.col(INSERTER) < F.col(SEQ), F.lit(False))
 
 
-def _insert_status(table: Table, matched: Column) -> Column:
+def insert_status(table: Table, is_taken: Column) -> Column:
     return first_label(
-        duplicate=matched > 0,
+        duplicate=is_taken,
         null_value=~none_null(table.mandatory),
         missing_parent=F.col(ORPHANED),
         inserted=F.lit(True),
     )
 
 
-def _with_new_ids(warehouse: Warehouse, table: Table, outcomes: DataFrame) -> DataFrame:
+def with_new_ids(warehouse: Warehouse, table: Table, outcomes: DataFrame) -> DataFrame:
     """Issue ids to the successful inserts. They are spent even if a later call deletes the row."""
     if not table.generates_ids:
         return outcomes
     inserted = has_status("inserted")
     numbered = warehouse.issue_ids(table, outcomes.filter(inserted), [SEQ])
-    return numbered.unionByName(outcomes.filter(~inserted), allowMissingColumns=True)
+    return union_all([numbered, outcomes.filter(~inserted)], fill_missing=True)
 
 
-def _inserted_rows(calls: DataFrame, table: Table) -> DataFrame:
+def inserted_rows(calls: DataFrame, table: Table) -> DataFrame:
+    """The table rows that successful inserts make, each noting its call if the table does so."""
     origin = [F.col(SEQ).alias(SOURCE_SEQ.name)] if SOURCE_SEQ in table.origin else []
     return calls.select(*table.columns, *origin)

@@ -15,8 +15,6 @@ Of calls with the same ``request_seq``, those on parents come before those on sp
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +24,12 @@ from accessio.model.specimens import GATHERING, SPECIMEN, TAXON
 from accessio.operators.cleaning import dedupe_by_key
 from accessio.operators.frames import per_key, union_all
 from accessio.operators.integrity import Reader, mark_orphans
-from accessio.operators.keys import mark_matches, new_rows
-from accessio.operators.numbering import Greatest, Least, Total, running
-from accessio.plans.calls import BLOCKED, ORPHANED, SEQ, apply_log, is_op
-from accessio.scratch import in_parallel, materialize
+from accessio.operators.keys import mark_matches, narrowed_to, new_rows
+from accessio.operators.running import Greatest, Total, running
+from accessio.plans.calls import ORPHANED, SEQ, is_op
+from accessio.plans.replay import BLOCKED, ERA, apply_log, with_eras
+from accessio.runtime.parallel import for_each, in_parallel
+from accessio.runtime.scratch import materialize
 from accessio.sources.warehouse import Warehouse
 
 # When a specimen that no call deletes leaves. The wide type puts it after every request_seq.
@@ -44,31 +44,32 @@ def replay_history(warehouse: Warehouse, logs: dict[Table, DataFrame]) -> dict[T
     gathering that was stored at the start.
     """
     spark, read = warehouse.spark, warehouse.read
-    stays = materialize(_stored_stays(logs[SPECIMEN], read))
-    applicants, deletes = in_parallel(
+    specimen_calls, deletes = in_parallel(
         spark,
-        [
-            lambda: materialize(_applicants(logs[SPECIMEN], stays, read)),
-            lambda: materialize(_open_deletes(logs, stays)),
-        ],
+        lambda: materialize(with_eras(logs[SPECIMEN].withColumn(BLOCKED, F.lit(False)), SPECIMEN)),
+        lambda: materialize(_open_deletes(logs, read)),
     )
+    applicants = materialize(_applicants(specimen_calls, read))
     admitted, unblocked = _resolve(*_with_taxon_lives(applicants, deletes, logs[TAXON], read))
 
-    def judge_parent(table: Table) -> DataFrame:
-        free = unblocked.filter(F.col("parent.table") == table.name)
-        calls = mark_matches(mark_orphans(logs[table], table, read, ORPHANED), free, [SEQ], "_free")
-        return calls.withColumn(BLOCKED, ~F.col("_free"))
-
+    free = {table: unblocked.filter(_is_on(table)) for table in (TAXON, GATHERING)}
     judged = {
-        TAXON: judge_parent(TAXON),
-        GATHERING: judge_parent(GATHERING),
-        SPECIMEN: mark_matches(logs[SPECIMEN], admitted, [SEQ], "_admitted").withColumns(
-            {ORPHANED: ~F.col("_admitted"), BLOCKED: F.lit(False)}
-        ),
+        table: _unless(mark_orphans(logs[table], table, read, ORPHANED), free[table], BLOCKED)
+        for table in free
     }
+
+    def apply(table: Table) -> DataFrame:
+        if table == SPECIMEN:
+            return apply_log(draft, table, logs[table], _unless(specimen_calls, admitted, ORPHANED))
+        return apply_log(draft, table, logs[table], with_eras(judged[table], table))
+
     with warehouse.transaction() as draft:
-        steps = [partial(apply_log, draft, table, logs[table], judged[table]) for table in judged]
-        return dict(zip(judged, in_parallel(spark, steps)))
+        return for_each(spark, (TAXON, GATHERING, SPECIMEN), apply)
+
+
+def _unless(calls: DataFrame, exempt: DataFrame, flag: str) -> DataFrame:
+    """Set ``flag`` on all calls but the ``exempt`` ones."""
+    return mark_matches(calls, exempt, [SEQ], flag).withColumn(flag, ~F.col(flag))
 
 
 def _parent(table: Table) -> Column:
@@ -80,59 +81,55 @@ def _parent(table: Table) -> Column:
     return F.struct(F.lit(table.name).alias("table"), parent_id.alias("id"), day.alias("day"))
 
 
-def _with_parents(specimens: DataFrame, read: Reader) -> DataFrame:
-    """Replace the two foreign keys by the ``taxon`` and ``visit`` whose deletes they block."""
-    placed = specimens.join(read(GATHERING).select(GATHERING.id, *GATHERING.search_key), GATHERING.id)
-    parents = {"taxon": _parent(TAXON), "visit": _parent(GATHERING)}
-    return placed.withColumns(parents).drop(TAXON.id, GATHERING.id, *GATHERING.search_key)
-
-
-def _both_parents() -> Column:
-    return F.explode(F.array("taxon", "visit")).alias("parent")
+def _is_on(table: Table) -> Column:
+    return F.col("parent.table") == table.name
 
 
 def _or_never(moment: str) -> Column:
     return F.coalesce(F.col(moment).cast(MOMENT), F.lit(NEVER).cast(MOMENT))
 
 
-def _stored_stays(calls: DataFrame, read: Reader) -> DataFrame:
-    """Each stored specimen with its parents and the moment it ``leaves``: its first delete."""
-    deletes = calls.filter(is_op("delete")).groupBy(SPECIMEN.id).agg(F.min(SEQ).alias("leaves"))
-    stored = read(SPECIMEN).select(*SPECIMEN.not_null).join(deletes, SPECIMEN.id, "left")
-    return _with_parents(stored.withColumn("leaves", _or_never("leaves")), read)
+def _is_released() -> Column:
+    return F.isnull("held") | (F.col("held") < F.col(SEQ))
 
 
-def _applicants(calls: DataFrame, stays: DataFrame, read: Reader) -> DataFrame:
-    """The specimen inserts that may succeed, each with the moment its row would leave again.
+def _open_deletes(logs: dict[Table, DataFrame], read: Reader) -> DataFrame:
+    """The deletes that come after their ``parent`` has lost the last of its stored specimens."""
+    departures = logs[SPECIMEN].filter(is_op("delete"))
+    departures = departures.groupBy(SPECIMEN.id).agg(F.min(SEQ).alias("leaves"))
+    stays = read(SPECIMEN).join(departures, SPECIMEN.id, "left")
 
-    Inserts with the same id and ``leaves`` compete for one stay, which a stored specimen may hold.
-    """
-    complete = is_op("insert") & none_null(SPECIMEN.not_null)
-    relevant = calls.select(SEQ, "op", *SPECIMEN.not_null).filter(complete | is_op("delete"))
-    next_delete = Least(F.when(is_op("delete"), F.col(SEQ)))
-    inserts = (
-        running(relevant, SPECIMEN.key, [F.desc(SEQ)], leaves=next_delete)
-        .filter(is_op("insert"))
-        .withColumn("leaves", _or_never("leaves"))
-        .drop("op")
-    )
-    return _with_parents(new_rows(inserts, stays, [SPECIMEN.id, "leaves"]), read)
+    def open_deletes(table: Table) -> DataFrame:
+        key = table.search_key
+        held = stays.groupBy(table.id).agg(F.max(_or_never("leaves")).alias("held"))
+        held = per_key(held.join(read(table), table.id), key, F.max("held").alias("held"))
+        deletes = logs[table].filter(is_op("delete") & none_null(key)).join(held, key, "left")
+        return deletes.filter(_is_released()).select(SEQ, _parent(table).alias("parent"))
 
+    return union_all(map(open_deletes, (TAXON, GATHERING)))
 
-def _open_deletes(logs: dict[Table, DataFrame], stays: DataFrame) -> DataFrame:
-    """The parent deletes that come after the parent's last stored specimen has left."""
-    deletes = union_all(
-        logs[table]
-        .filter(is_op("delete") & none_null(table.search_key))
-        .select(SEQ, _parent(table).alias("parent"))
-        for table in (TAXON, GATHERING)
-    )
-    held = per_key(stays.select(_both_parents(), "leaves"), ["parent"], F.max("leaves").alias("held"))
-    return deletes.join(held, "parent", "left").filter(_is_released()).drop("held")
 
+def _applicants(calls: DataFrame, read: Reader) -> DataFrame:
+    """The specimen inserts that may succeed, with their two parents and when their row ``leaves``.
 
-def _is_released() -> Column:
-    return F.isnull("held") | (F.col("held") < F.col(SEQ))
+    The inserts of one id and era compete for one stay. In era 0 a stored specimen may hold it.
+    """
+    stay = [SPECIMEN.id, ERA]
+    stored = narrowed_to(read(SPECIMEN), calls.select(SPECIMEN.id)).withColumn(ERA, F.lit(0))
+    ends = calls.filter(is_op("delete")).select(*stay, F.col(SEQ).alias("leaves"))
+    inserts = calls.filter(is_op("insert") & none_null(SPECIMEN.mandatory))
+    return (
+        new_rows(inserts, stored, stay)
+        .join(ends, stay, "left")
+        .join(read(GATHERING), GATHERING.id)
+        .select(
+            SEQ,
+            *stay,
+            _or_never("leaves").alias("leaves"),
+            _parent(TAXON).alias("taxon"),
+            _parent(GATHERING).alias("visit"),
+        )
+    )
 
 
 def _with_taxon_lives(
@@ -143,20 +140,19 @@ def _with_taxon_lives(
     A taxon is present from each insert call until the first unblocked delete of that life. In
     life 0 it is present only if stored. A stored gathering has just life 0.
     """
-    on_taxon = F.col("parent.table") == TAXON.name
-    births = taxon_calls.filter(is_op("insert")).select(SEQ, _parent(TAXON).alias("parent"))
     events = _events(
-        birth=births,
-        delete=deletes.filter(on_taxon),
+        birth=taxon_calls.filter(is_op("insert")).select(SEQ, _parent(TAXON).alias("parent")),
+        delete=deletes.filter(_is_on(TAXON)),
         insert=applicants.withColumn("parent", F.col("taxon")),
     )
     born = Total((F.col("event") == "birth").cast("int"))
     lived = running(events, ["parent"], [SEQ, "event"], life=born)
     stored = read(TAXON).select(_parent(TAXON).alias("parent"))
-    lived = materialize(mark_matches(lived, stored, ["parent"], "stored").filter("life > 0 OR stored"))
+    lived = mark_matches(lived, stored, ["parent"], "stored")
+    lived = materialize(lived.filter("life > 0 OR stored"))
 
     taxon_deletes = lived.filter("event = 'delete'").select(SEQ, "parent", "life")
-    visit_deletes = deletes.filter(~on_taxon).withColumn("life", F.lit(0).cast("bigint"))
+    visit_deletes = deletes.filter(_is_on(GATHERING)).withColumn("life", F.lit(0))
     return (
         lived.filter("event = 'insert'").select(*applicants.columns, "life"),
         taxon_deletes.unionByName(visit_deletes),
@@ -165,35 +161,32 @@ def _with_taxon_lives(
 
 def _events(**kinds: DataFrame) -> DataFrame:
     """The frames in one, told apart by ``event``. The names sort as simultaneous calls run."""
-    first, *others = (rows.withColumn("event", F.lit(kind)) for kind, rows in kinds.items())
-    for rows in others:
-        first = first.unionByName(rows, allowMissingColumns=True)
-    return first
+    named = (rows.withColumn("event", F.lit(kind)) for kind, rows in kinds.items())
+    return union_all(named, fill_missing=True)
 
 
 def _resolve(applicants: DataFrame, deletes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The specimen inserts that succeed and the parent deletes that nothing blocks."""
-    unblocked = deletes.limit(0)
+    admitted = materialize(_admit(applicants, deletes.limit(0)))
     while True:
-        admitted = materialize(_admit(applicants, unblocked))
-        previous, unblocked = unblocked, materialize(_unblocked(deletes, admitted))
-        changes = previous.unionByName(unblocked).groupBy(SEQ, "parent").count().filter("count = 1")
-        if changes.isEmpty():
+        unblocked = materialize(_unblocked(deletes, admitted))
+        previous, admitted = admitted, materialize(_admit(applicants, unblocked))
+        if previous.unionByName(admitted).groupBy(SEQ).count().filter("count = 1").isEmpty():
             return admitted, unblocked
 
 
 def _admit(applicants: DataFrame, unblocked: DataFrame) -> DataFrame:
     """For each stay, the first insert that comes while both its parents are present."""
-    ends = per_key(unblocked, ["parent", "life"], F.min(SEQ).alias("ends"))
+    ends = per_key(unblocked, ["parent", "life"], F.min(SEQ)).toDF("_parent", "_life", "_ends")
     for role, life in (("taxon", F.col("life")), ("visit", F.lit(0))):
-        ended = ends.toDF("_parent", "_life", "_ends")
         gone = (F.col(role) == F.col("_parent")) & (life == F.col("_life"))
-        applicants = applicants.join(ended, gone & (F.col("_ends") <= F.col(SEQ)), "left_anti")
-    return dedupe_by_key(applicants, [SPECIMEN.id, "leaves"], [SEQ])
+        applicants = applicants.join(ends, gone & (F.col("_ends") <= F.col(SEQ)), "left_anti")
+    return dedupe_by_key(applicants, [SPECIMEN.id, ERA], [SEQ])
 
 
 def _unblocked(deletes: DataFrame, admitted: DataFrame) -> DataFrame:
     """The deletes by whose time every admitted specimen of the parent has left again."""
-    events = _events(delete=deletes, insert=admitted.select(SEQ, _both_parents(), "leaves"))
+    parents = F.explode(F.array("taxon", "visit")).alias("parent")
+    events = _events(delete=deletes, insert=admitted.select(SEQ, parents, "leaves"))
     scanned = running(events, ["parent"], [SEQ, "event"], held=Greatest(F.col("leaves")))
     return scanned.filter((F.col("event") == "delete") & _is_released()).select(*deletes.columns)

@@ -10,6 +10,7 @@ Spellings are first reduced to forms, which sets case, accents and punctuation a
    and weeks, or to the only candidate. It never makes two full names one person.
 
 Every rule is an equi-join on a key that implies the match, so no names are compared in pairs.
+Sites and weeks are looked up only for the forms that are in doubt.
 """
 
 from __future__ import annotations
@@ -17,14 +18,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accessio.functions.logic import first_label
 from accessio.functions.names import initialled, is_initialled, person_form, sorted_words
 from accessio.model.specimens import TEXT_LIMIT
-from accessio.operators.cleaning import dedupe_by_key
-from accessio.operators.components import label_clusters, star_links
-from accessio.operators.frames import distinct_keys, per_key, stack, union_all
+from accessio.operators.components import star_links, with_component
+from accessio.operators.frames import distinct_keys, per_key, stack
+from accessio.operators.integrity import with_repeated_key
 from accessio.operators.keys import new_rows
 from accessio.operators.typos import TYPO_KEY, with_typo_keys
-from accessio.scratch import materialize
+from accessio.runtime.scratch import materialize
 
 # In a shorter name, one letter makes another name. Text beyond the column's limit is a team list.
 TYPO_LENGTHS = (8, TEXT_LIMIT)
@@ -47,90 +49,105 @@ def link_identities(sightings: DataFrame) -> DataFrame:
     # A name without letters or digits says nothing about who it is, and matches only itself.
     own_form = F.when(F.col("form") == "", F.col("name")).otherwise(F.col("form"))
     names = materialize(names.withColumn("form", own_form))
-    contexts = materialize(_contexts(sightings.join(names, "name")))
 
-    groups = _group_forms(names, contexts)
-    owners = _owners_of_initials(names, contexts, groups)
+    readings = _group_readings(names, sightings)
     members = materialize(
-        names.join(groups, "form")
-        .join(owners, "group", "left")
+        readings.filter("written")
+        .join(_owners_of_initials(readings, sightings), "group", "left")
         .select("name", "form", "visits", F.coalesce("owner", "group").alias("group"))
     )
 
-    preference = [is_initialled("form"), F.desc("visits"), "name"]
-    preferred = dedupe_by_key(members, ["group"], preference).select(
-        "group", F.col("name").alias("person"), F.col("form").alias("person_form")
+    preference = F.struct(is_initialled("form"), -F.col("visits"), "name", "form")
+    persons = per_key(
+        members, ["group"], F.min(preference).alias("person"), F.count("*").alias("spellings")
     )
-    persons = materialize(preferred.join(members.groupBy("group").count(), "group"))
-    relation = (
-        F.when(F.col("name") == F.col("person"), "preferred")
-        .when(sorted_words("form") == sorted_words("person_form"), "same_words")
-        .when(is_initialled("form") & ~is_initialled("person_form"), "initial")
-        .otherwise("typo")
+    relation = first_label(
+        preferred=F.col("name") == F.col("person.name"),
+        same_words=sorted_words("form") == sorted_words("person.form"),
+        initial=is_initialled("form") & ~is_initialled("person.form"),
+        typo=F.lit(True),
     )
     return members.join(persons, "group").select(
-        "name", "visits", "person", F.col("count").alias("spellings"), relation.alias("relation")
+        "name",
+        "visits",
+        F.col("person.name").alias("person"),
+        "spellings",
+        relation.alias("relation"),
     )
 
 
-def _contexts(sightings: DataFrame) -> DataFrame:
-    """The distinct sites and weeks in which each form occurs."""
+def _in_context(named: DataFrame, sightings: DataFrame, label: str) -> DataFrame:
+    """The distinct sites and weeks of each ``label`` in ``named``, which maps names to labels."""
     week = F.floor(F.unix_date("gathering_date") / 7)
     both = stack(dict(zip(CONTEXT, pair)) for pair in (("site", F.col("site_id")), ("week", week)))
-    return sightings.select("form", both).filter(F.isnotnull("context")).distinct()
+    seen = sightings.join(materialize(named.select("name", label)), "name")
+    return seen.select(label, both).filter(F.isnotnull("context")).distinct()
 
 
-def _also_initialled(rows: DataFrame) -> DataFrame:
-    readings = F.array_distinct(F.array("form", initialled("form")))
-    return rows.withColumn("form", F.explode(readings))
+def _group_readings(names: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Apply rules 1 to 3, giving each name's ``form`` a ``group``.
 
-
-def _group_forms(names: DataFrame, contexts: DataFrame) -> DataFrame:
-    """Apply rules 1 to 3, giving each ``form`` a ``group``.
-
-    Each full form also takes part in its initialled reading, so that "J. Smiht" finds "J. Smith"
-    even if nobody has written that. Full and initialled forms never share a group.
+    A full name gets a second row, not ``written``, for its initialled reading. That way "J. Smiht"
+    finds "J. Smith" even if nobody has written that. Full and initialled forms never share a group.
     """
-    forms = materialize(_also_initialled(names).groupBy("form").agg(F.sum("visits").alias("visits")))
-    worded = forms.filter(F.col("form").rlike(r"[\p{L}\p{N}]"))
-    worded = worded.withColumn("short", is_initialled("form"))
-    reordered = star_links(worded.withColumn("words", sorted_words("form")), ["words", "short"], "form")
+    both = F.posexplode(F.array_distinct(F.array("form", initialled("form"))))
+    readings = names.select("name", "visits", both.alias("reading", "form"))
+    forms = materialize(
+        readings.filter(F.col("form").rlike(r"[\p{L}\p{N}]"))
+        .groupBy("form")
+        .agg(F.sum("visits").alias("visits"))
+        .withColumns({"short": is_initialled("form"), "words": sorted_words("form")})
+    )
+    reordered = star_links(forms, ["words", "short"], "form")
+    links = reordered.unionByName(_typo_links(forms.drop("words"), readings, sightings))
+    grouped = with_component(readings, "form", links, "group")
+    return materialize(grouped.withColumn("written", F.col("reading") == 0).drop("reading"))
+
 
+def _typo_links(forms: DataFrame, readings: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The links of rules 2 and 3. An initial is never taken for a typo."""
     bucket = [*TYPO_KEY, "short"]
-    keyed = with_typo_keys(worded.filter(F.length("form").between(*TYPO_LENGTHS)), "form", swaps=True)
-    keyed = keyed.filter(~F.col("short") | (F.abs("typo_at") > 2))
-    most_used = F.max(F.struct("visits", "form"))["form"].alias("most_used")
-    buckets = per_key(keyed, bucket, most_used, F.count("*").alias("forms")).filter("forms > 1")
-    near = materialize(keyed.join(buckets, bucket))
+    eligible = forms.filter(F.length("form").between(*TYPO_LENGTHS))
+    keyed = with_typo_keys(eligible, "form", swaps=True).filter("NOT short OR abs(typo_at) > 2")
+    near = materialize(with_repeated_key(keyed, bucket))
 
-    placed = near.join(_also_initialled(contexts), "form")
+    in_doubt = readings.join(distinct_keys(near, ["form"]), "form", "left_semi")
+    placed = near.join(_in_context(in_doubt, sightings, "form"), "form")
     confirmed = materialize(star_links(placed, [*bucket, *CONTEXT], "form").distinct())
-    attached = confirmed.select(F.explode(F.array("a", "b")).alias("form"))
-    loose = new_rows(near.filter(F.col("visits") <= RARE_VISITS), attached, ["form"])
-    slips = loose.filter("form != most_used").groupBy("form").agg(F.min("most_used")).toDF("a", "b")
 
-    clusters = label_clusters(forms, "form", union_all([reordered, confirmed, slips]), "form")
-    return materialize(clusters.select("form", F.col("cluster_id").alias("group")))
+    attached = confirmed.select(F.explode(F.array("a", "b")).alias("form"))
+    most_used = per_key(near, bucket, F.max(F.struct("visits", "form")).alias("most_used"))
+    slips = (
+        new_rows(near.filter(F.col("visits") <= RARE_VISITS), attached.distinct(), ["form"])
+        .join(most_used, bucket)
+        .groupBy(F.col("form").alias("a"))
+        .agg(F.max("most_used")["form"].alias("b"))
+    )
+    return confirmed.unionByName(slips)
 
 
-def _owners_of_initials(names: DataFrame, contexts: DataFrame, groups: DataFrame) -> DataFrame:
+def _owners_of_initials(readings: DataFrame, sightings: DataFrame) -> DataFrame:
     """Apply rule 4: for a ``group`` of initialled forms, the ``owner`` among the full groups."""
-    full = distinct_keys(names, ["form"]).filter(initialled("form") != F.col("form"))
+    written = readings.filter("written")
     candidates = materialize(
-        full.join(groups, "form")
-        .select(initialled("form").alias("form"), F.col("group").alias("owner"))
-        .join(groups, "form")
+        readings.filter("NOT written")
+        .join(distinct_keys(written, ["group"]), "group", "left_semi")
+        .join(written.select("name", F.col("group").alias("owner")), "name")
         .select("group", "owner")
         .distinct()
     )
 
     def sole(rows: DataFrame, key: list[str]) -> DataFrame:
-        counted = rows.groupBy(*key).agg(F.min("owner").alias("owner"), F.count("*").alias("owners"))
-        return counted.filter("owners = 1").drop("owners")
-
-    seen = contexts.join(groups, "form").select("group", *CONTEXT).distinct()
-    present = candidates.join(seen.withColumnRenamed("group", "owner"), "owner")
+        counted = rows.groupBy(*key).agg(F.min("owner").alias("owner"), F.count("*").alias("many"))
+        return counted.filter("many = 1").drop("many")
+
+    rivals = with_repeated_key(candidates, ["group"])
+    involved = rivals.select(F.explode(F.array("group", "owner")).alias("group"))
+    in_doubt = written.join(distinct_keys(involved, ["group"]), "group", "left_semi")
+    seen = materialize(_in_context(in_doubt, sightings, "group"))
+    present = rivals.join(seen.withColumnRenamed("group", "owner"), "owner")
     votes = sole(present, seen.columns).join(seen, seen.columns).select("group", "owner")
-    tally = votes.unionByName(sole(candidates, ["group"])).groupBy("group", "owner").count()
-    leading = tally.join(per_key(tally, ["group"], F.max("count").alias("count")), ["group", "count"])
-    return materialize(sole(leading, ["group"]))
+    tally = materialize(votes.groupBy("group", "owner").count())
+    most = per_key(tally, ["group"], F.max("count").alias("count"))
+    winners = sole(tally.join(most, ["group", "count"]), ["group"])
+    return winners.unionByName(sole(candidates, ["group"]))

@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accessio.model.spec import Model, Table
+from accessio.model.spec import REASON, Model, Table
 from accessio.operators.cleaning import clean, dedupe_by_key, distinct_rows
+from accessio.operators.frames import fits_broadcast, per_key
+from accessio.operators.integrity import Reader
 from accessio.operators.keys import load_if_empty, new_rows, unseen_rows
 from accessio.operators.numbering import assign_surrogate_keys
-from accessio.plans.records import generated_links, record_columns, record_key, table_rows
-from accessio.plans.screening import DELIVERY, delivery_columns, find_refusals
-from accessio.scratch import in_parallel, kept_briefly, materialize, new_folder, scratch_scope
+from accessio.plans.records import (
+    generated_links,
+    record_columns,
+    record_key,
+    stored_near,
+    table_rows,
+)
+from accessio.plans.screening import DELIVERY, delivery_columns, find_refusals, with_outline
+from accessio.runtime.parallel import for_each, in_parallel
+from accessio.runtime.scratch import kept_briefly, materialize, new_folder, scratch_scope
 from accessio.sources.csv_import import REJECTED_LINES, import_folder
 from accessio.sources.warehouse import Warehouse
 
@@ -34,11 +44,12 @@ def load_csv_folder(warehouse: Warehouse, model: Model, csv_dir: str) -> LoadRes
     """Import a folder of CSV files and load it. Unreadable lines go to ``REJECTED_LINES``."""
     spark = warehouse.spark
     imported = import_folder(spark, csv_dir, model.record, new_folder(spark, "imported"))
-    steps = [
+    result, _ = in_parallel(
+        spark,
         partial(clean_and_load, warehouse, model, imported.records),
         partial(set_aside, warehouse, REJECTED_LINES, imported.rejected),
-    ]
-    return in_parallel(spark, steps)[0]
+    )
+    return result
 
 
 def clean_and_load(
@@ -51,8 +62,9 @@ def clean_and_load(
     guard: Guard = "by_key",
 ) -> LoadResult:
     """Clean ``staging`` and ``normalize`` it. With ``by_delivery``, each batch_no stands alone."""
-    with kept_briefly(clean(staging, model, [DELIVERY] if by_delivery else [])) as records:
-        return normalize(warehouse, model, records, all_or_nothing=all_or_nothing, guard=guard)
+    records = clean(staging, model, within=[DELIVERY] if by_delivery else [])
+    with kept_briefly(with_outline(records, model)) as saved:
+        return normalize(warehouse, model, saved, all_or_nothing=all_or_nothing, guard=guard)
 
 
 def normalize(
@@ -71,7 +83,8 @@ def normalize(
 
     Records with a ``batch_no`` are a backlog. The tables come out exactly as if each delivery had
     been loaded alone, in ascending order, generated ids included; but the stored tables are read
-    and written once, however many deliveries there are.
+    and written once, however many deliveries there are. A backlog is published as a whole, since
+    a later delivery's parents must not count as stored when an earlier one is loaded again.
 
     Args:
         records: One row per record key and delivery. They are read several times, so they should
@@ -80,24 +93,24 @@ def normalize(
         guard: With ``"if_empty"``, a parent table that takes its ids from the records is filled
             only while it has no rows. Afterwards, records that need a new row there are refused.
     """
-    warehouse.create(*model.tables)
+    spark, quarantine = warehouse.spark, model.record.quarantine
+    warehouse.create(*model.tables, quarantine)
     if guard == "if_empty":
         model = model.filling(*(t for t in model.tables if not _is_closed(warehouse, model, t)))
-    identity = [*model.record.key, *delivery_columns(records)]
-    refusals = find_refusals(records, model, warehouse.read, all_or_nothing)
-    if not all_or_nothing:
-        accepted = new_rows(records, refusals, identity)
-    elif DELIVERY in identity:
-        accepted = new_rows(records, materialize(distinct_rows(refusals, [DELIVERY])), [DELIVERY])
-    else:
-        accepted = load_if_empty(records, refusals)
-
-    steps = [
-        partial(_fill_tables, warehouse, model, accepted),
-        partial(set_aside, warehouse, model.record.quarantine, records.join(refusals, identity)),
-    ]
-    with scratch_scope(warehouse.spark):
-        return LoadResult(in_parallel(warehouse.spark, steps)[0], refusals)
+    is_atomic = all_or_nothing or DELIVERY in records.columns
+
+    refusals_dir = new_folder(spark, "refusals")
+    with scratch_scope(spark):
+        refusals = find_refusals(records, model, warehouse.read, all_or_nothing)
+        refusals = materialize(refusals, refusals_dir)
+        accepted, refused = _divide(records, model, refusals, all_or_nothing)
+        with warehouse.transaction() if is_atomic else nullcontext(warehouse) as target:
+            added, _ = in_parallel(
+                spark,
+                partial(_fill_tables, target, model, accepted),
+                partial(set_aside, target, quarantine, refused),
+            )
+    return LoadResult(added, refusals)
 
 
 def rebuild(warehouse: Warehouse, model: Model) -> None:
@@ -128,20 +141,39 @@ def _is_closed(warehouse: Warehouse, model: Model, table: Table) -> bool:
     return takes_ids_from_records and not warehouse.read(table).isEmpty()
 
 
+def _divide(
+    records: DataFrame, model: Model, refusals: DataFrame, all_or_nothing: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The records to store, and the refused ones with their reason."""
+    delivery = delivery_columns(records)
+    records, identity = records.select(*model.record.columns, *delivery), refusals.columns[:-1]
+    if fits_broadcast(refusals):
+        accepted, refused = new_rows(records, refusals, identity), records.join(refusals, identity)
+    else:
+        # This join shuffles whole records, so it is made once and not again for every table.
+        judged = materialize(records.join(refusals, identity, "left"))
+        accepted = judged.filter(F.isnull(REASON.name)).drop(REASON.name)
+        refused = judged.filter(F.isnotnull(REASON.name))
+    if all_or_nothing and delivery:
+        accepted = new_rows(records, materialize(distinct_rows(refusals, delivery)), delivery)
+    elif all_or_nothing:
+        accepted = load_if_empty(records, refusals)
+    return accepted, refused
+
+
 def _fill_tables(warehouse: Warehouse, model: Model, accepted: DataFrame) -> dict[Table, DataFrame]:
+    read = stored_near(accepted, warehouse.read)
+
     def fill(table: Table) -> DataFrame:
-        return add_rows(warehouse, table, _unstored_rows(warehouse, model, table, accepted))
+        return add_rows(warehouse, table, _unstored_rows(accepted, model, table, read))
 
     added: dict[Table, DataFrame] = {}
     for level in model.levels:
-        written = in_parallel(warehouse.spark, [partial(fill, table) for table in level])
-        added.update(zip(level, written))
+        added |= for_each(warehouse.spark, level, fill)
     return added
 
 
-def _unstored_rows(
-    warehouse: Warehouse, model: Model, table: Table, accepted: DataFrame
-) -> DataFrame:
+def _unstored_rows(accepted: DataFrame, model: Model, table: Table, read: Reader) -> DataFrame:
     """The rows that the accepted records add to ``table``, each from its first delivery."""
     delivery, key = delivery_columns(accepted), record_key(table)
     columns = record_columns(table, table.supplied)
@@ -153,17 +185,17 @@ def _unstored_rows(
     else:
         offered = distinct_rows(accepted, columns)
 
-    stored = warehouse.read(table).select(*table.match_key)
+    stored = read(table).select(*table.match_key)
     if generated_links(table, table.match_key):
-        return new_rows(table_rows(offered, table, warehouse.read, *delivery), stored, stored.columns)
+        return new_rows(table_rows(offered, table, read, *delivery), stored, table.match_key)
     # The key needs no lookup, so stored rows can drop out before the parents' ids are looked up.
-    return table_rows(new_rows(offered, stored.toDF(*key), key), table, warehouse.read, *delivery)
+    return table_rows(new_rows(offered, stored.toDF(*key), key), table, read, *delivery)
 
 
 def _first_offers(records: DataFrame, columns: list[str], key: list[str]) -> DataFrame:
     """The distinct ``columns`` that each key has in the first delivery that brings it."""
-    offers = records.groupBy(*columns).agg(F.min(DELIVERY).alias(DELIVERY))
+    first = F.min(DELIVERY).alias(DELIVERY)
+    offers = records.groupBy(*columns).agg(first)
     if set(columns) == set(key):
         return offers
-    rank = F.rank().over(Window.partitionBy(*key).orderBy(DELIVERY))
-    return offers.withColumn("_rank", rank).filter("_rank = 1").drop("_rank")
+    return offers.join(per_key(offers, key, first), [*key, DELIVERY], "left_semi")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from accessio.model.spec import ForeignKey, Model, Table
 from accessio.operators.cleaning import project_entity
 from accessio.operators.integrity import Reader
-from accessio.operators.keys import resolve_key
+from accessio.operators.keys import narrowed_to, resolve_key
 
 
 def generated_links(table: Table, columns: list[str]) -> list[ForeignKey]:
@@ -35,6 +35,17 @@ def record_key(table: Table) -> list[str]:
     return record_columns(table, table.match_key)
 
 
+def stored_near(records: DataFrame, read: Reader) -> Reader:
+    """Read the tables ``narrowed_to`` the rows that the records could name."""
+
+    def read_near(table: Table) -> DataFrame:
+        sources = {name: table.sources[name] for name in table.match_key}
+        carried = {name: source for name, source in sources.items() if source in records.columns}
+        return narrowed_to(read(table), project_entity(records, carried)) if carried else read(table)
+
+    return read_near
+
+
 def spell_out(rows: DataFrame, table: Table, read: Reader) -> DataFrame:
     """Rewrite the match key of rows of ``table`` as the record columns that name them."""
     for link in generated_links(table, table.match_key):

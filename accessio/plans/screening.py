@@ -16,7 +16,7 @@ Should two ever collide, the primary key check of the write refuses that id's tw
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +24,16 @@ from pyspark.sql import functions as F
 from accessio.functions.logic import any_of, fingerprint, first_label, none_null
 from accessio.functions.text import any_overlong
 from accessio.model.spec import BATCH_NO, REASON, Model, Table
-from accessio.operators.frames import distinct_keys, per_key
+from accessio.operators.cleaning import distinct_rows
+from accessio.operators.frames import distinct_keys, fits_broadcast, per_key
 from accessio.operators.integrity import Reader, check_unique
 from accessio.operators.keys import mark_matches, new_rows
-from accessio.plans.records import record_columns, record_key, spell_out
-from accessio.scratch import materialize
+from accessio.plans.records import record_columns, record_key, spell_out, stored_near
+from accessio.runtime.parallel import for_each
+from accessio.runtime.scratch import materialize
 
 DELIVERY = BATCH_NO.name
+FAULT = "_fault"
 
 
 def delivery_columns(records: DataFrame) -> list[str]:
@@ -38,6 +41,20 @@ def delivery_columns(records: DataFrame) -> list[str]:
     return [DELIVERY] if DELIVERY in records.columns else []
 
 
+def with_outline(records: DataFrame, model: Model) -> DataFrame:
+    """Add each record's own fault and its fingerprints.
+
+    Records that are saved with these columns spare ``find_refusals`` a pass over their text.
+    """
+    nulls = {f"null_{table.noun}": ~none_null(model.not_null(table)) for table in model.tables}
+    fault = first_label(**nulls, overlong=any_overlong(model.limits))
+    versions = {
+        _version(table): fingerprint(record_columns(table, table.attributes))
+        for table in described_tables(model)
+    }
+    return records.withColumns({FAULT: fault, **versions})
+
+
 def find_refusals(
     records: DataFrame, model: Model, read: Reader, all_or_nothing: bool = False
 ) -> DataFrame:
@@ -47,20 +64,24 @@ def find_refusals(
     delivery with a refused record adds nothing.
     """
     identity = [*model.record.key, *delivery_columns(records)]
-    outline = materialize(_outline(records, model, read))
-    faulty = outline.filter(F.isnotnull(REASON.name))
-    refusals = faulty.select(*identity, REASON.name)
-    if described := _described_tables(model):
-        disputed = _mark_disputes(outline.filter(F.isnull(REASON.name)), described, read)
-        if DELIVERY in identity:
-            disputed = _settle(materialize(disputed), described, faulty if all_or_nothing else None)
-        reason = first_label(**{_conflict(table): F.col(_conflict(table)) for table in described})
-        conflicts = disputed.filter(_in_dispute(described))
-        refusals = refusals.unionByName(conflicts.select(*identity, reason.alias(REASON.name)))
-    return materialize(refusals)
-
-
-def _described_tables(model: Model) -> list[Table]:
+    read = stored_near(records, read)
+    outline = records if FAULT in records.columns else _saved_outline(records, model)
+    outline = _mark_unknown(_mark_ambiguous(outline, model, read), model, read)
+
+    described = described_tables(model)
+    marked = _mark_disputes(outline, described, read)
+    if described and DELIVERY in identity:
+        needed = [*identity, *(name for table in described for name in record_key(table))]
+        marked = materialize(marked.select(*dict.fromkeys(needed), *map(_conflict, described), FAULT))
+        faulty, sound = marked.filter(F.isnotnull(FAULT)), marked.filter(F.isnull(FAULT))
+        marked = faulty.unionByName(_settle(sound, described, faulty if all_or_nothing else None))
+
+    conflicts = (F.when(F.col(_conflict(table)), _conflict(table)) for table in described)
+    reason = F.coalesce(FAULT, *conflicts)
+    return marked.filter(reason.isNotNull()).select(*identity, reason.alias(REASON.name))
+
+
+def described_tables(model: Model) -> list[Table]:
     """The tables whose rows many records describe, and so may disagree about."""
     return [
         table
@@ -81,58 +102,58 @@ def _in_dispute(tables: Sequence[Table]) -> Column:
     return any_of(F.col(_conflict(table)) for table in tables)
 
 
-def _outline(records: DataFrame, model: Model, read: Reader) -> DataFrame:
-    """Each record's ids and fingerprints, and its first fault that no other record bears on."""
-    described = _described_tables(model)
-    versions = {
-        _version(table): fingerprint(record_columns(table, table.attributes)) for table in described
-    }
-    rows = records.withColumns({REASON.name: _row_fault(model), **versions})
-    for reason, columns, keys, refused_if_found in _key_rules(model, read):
-        found = F.col("_found") == refused_if_found
-        rows = (
-            mark_matches(rows, keys, columns, "_found")
-            .withColumn(
-                REASON.name, F.coalesce(REASON.name, F.when(found & none_null(columns), reason))
-            )
-            .drop("_found")
-        )
-    ids = [*model.record.key, *(name for table in described for name in record_key(table))]
-    return rows.select(*dict.fromkeys(ids), *delivery_columns(records), *versions, REASON.name)
+def _saved_outline(records: DataFrame, model: Model) -> DataFrame:
+    keys = {*model.record.key}
+    for table in model.tables:
+        references = [link.column for link in table.foreign_keys]
+        keys.update(record_columns(table, [*table.match_key, *references]))
+    return materialize(with_outline(records, model).drop(*set(model.record.columns) - keys))
 
 
-def _row_fault(model: Model) -> Column:
-    nulls = {f"null_{table.noun}": ~none_null(model.not_null(table)) for table in model.tables}
-    return first_label(**nulls, overlong=any_overlong(model.limits))
-
-
-def _key_rules(model: Model, read: Reader) -> Iterator[tuple[str, list[str], DataFrame, bool]]:
-    """For each rule on stored keys: reason, record columns, keys, and whether a match refuses."""
-    links = {link: table for table in model.tables for link in table.foreign_keys}
-    for table in dict.fromkeys([*(link.parent for link in links), *model.tables]):
-        if table.generates_ids:
-            repeated = spell_out(check_unique(read(table), table.match_key), table, read)
-            columns = record_key(table)
-            yield f"ambiguous_{table.noun}", columns, distinct_keys(repeated, columns), True
-    for link, table in links.items():
-        if (parent := link.parent) not in model.tables:
-            keys = spell_out(read(parent).select(*parent.match_key), parent, read)
-            if parent.generates_ids:
-                keys = distinct_keys(keys, record_key(parent))
-            columns = record_columns(table, [link.column])
-            yield f"unknown_{parent.noun}", columns, keys.toDF(*columns), False
-
-
-def _mark_disputes(sound: DataFrame, tables: Sequence[Table], read: Reader) -> DataFrame:
+def _add_fault(
+    outline: DataFrame, reason: str, keys: DataFrame, *, if_found: bool
+) -> DataFrame:
+    """Give ``reason`` to the records without a fault that are, or are not, among ``keys``."""
+    applies = (F.col("_found") == if_found) & none_null(keys.columns)
+    marked = mark_matches(outline, keys, keys.columns, "_found")
+    return marked.withColumn(FAULT, F.coalesce(FAULT, F.when(applies, reason))).drop("_found")
+
+
+def _mark_ambiguous(outline: DataFrame, model: Model, read: Reader) -> DataFrame:
+    def repeated(table: Table) -> DataFrame:
+        keys = spell_out(check_unique(read(table), table.match_key), table, read)
+        keys = distinct_rows(keys, record_key(table))
+        # These are few, but only once they are written does Spark know that it can broadcast them.
+        return keys if fits_broadcast(keys) else materialize(keys)
+
+    tables = [table for table in model.lineage if table.generates_ids]
+    for table, keys in for_each(outline.sparkSession, tables, repeated).items():
+        outline = _add_fault(outline, f"ambiguous_{table.noun}", keys, if_found=True)
+    return outline
+
+
+def _mark_unknown(outline: DataFrame, model: Model, read: Reader) -> DataFrame:
+    for table in model.tables:
+        for link in table.foreign_keys:
+            if (parent := link.parent) not in model.tables:
+                keys = spell_out(read(parent).select(*parent.match_key), parent, read)
+                if parent.generates_ids:
+                    keys = distinct_keys(keys, record_key(parent))
+                keys = keys.toDF(*record_columns(table, [link.column]))
+                outline = _add_fault(outline, f"unknown_{parent.noun}", keys, if_found=False)
+    return outline
+
+
+def _mark_disputes(outline: DataFrame, tables: Sequence[Table], read: Reader) -> DataFrame:
     """Flag, per table, the records whose unstored id has several versions in their delivery."""
-    marked = sound
+    marked, sound = outline, outline.filter(F.isnull(FAULT))
     for table in tables:
         key, version = record_key(table), _version(table)
-        scope = [*key, *delivery_columns(sound)]
+        scope = [*key, *delivery_columns(outline)]
         ids = per_key(sound, scope, (F.min(version) != F.max(version)).alias("_several"))
         stored = spell_out(read(table).select(*table.match_key), table, read)
         disputed = distinct_keys(new_rows(ids.filter("_several"), stored, key), scope)
-        marked = mark_matches(marked, disputed, scope, _conflict(table)).drop(version)
+        marked = mark_matches(marked, disputed, scope, _conflict(table))
     return marked
 
 
@@ -153,8 +174,8 @@ def _settle(marked: DataFrame, tables: Sequence[Table], vetoes: DataFrame | None
             return waiting
         if vetoes is not None:
             held = waiting.select(DELIVERY).union(vetoes.select(DELIVERY)).distinct()
-            cleared = new_rows(storing.select(DELIVERY).distinct(), held, [DELIVERY])
-            storing = marked.join(distinct_keys(cleared, [DELIVERY]), DELIVERY, "left_semi")
+            cleared = materialize(new_rows(storing.select(DELIVERY).distinct(), held, [DELIVERY]))
+            storing = marked.join(cleared, DELIVERY, "left_semi")
         for table in tables:
             key, flag = record_key(table), _conflict(table)
             since = per_key(storing, key, F.min(DELIVERY).alias("_since"))

@@ -13,18 +13,19 @@ those figures, a few per pair of columns:
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from accessio.functions.logic import fingerprint
-from accessio.operators.frames import constant_rows, union_all
-from accessio.operators.profiling import measure_dependencies, profile_columns
-from accessio.scratch import in_parallel, materialize
+from accessio.operators.cleaning import distinct_rows
+from accessio.operators.dependencies import Bundle, measure_dependencies
+from accessio.operators.frames import spread
+from accessio.operators.profiling import estimate_distinct, profile_columns
+from accessio.runtime.parallel import for_each
+from accessio.runtime.scratch import materialize
 
 # Columns, or groups of them, repeat if they have at most this many distinct values per row.
 REPEATING = 0.5
@@ -32,24 +33,10 @@ REPEATING = 0.5
 LONG_TEXT = 12
 LARGEST_GROUP = 3
 
-PROPOSAL_COLUMNS = {
-    "table_name": "string",
-    "column_name": "string",
-    "role": "string",
-    "refers_to": "string",
-    "table_rows": "bigint",
-    "strength": "double",
-    "minority_rows": "bigint",
-    "also_follows_from": "string",
-}
-
-
-@dataclass(frozen=True)
-class Dependency:
-    """``strength`` is 1 if it holds exactly and 0 if it tells no more than the commonest value."""
-
-    strength: float
-    minority_rows: int
+PROPOSAL_SCHEMA = (
+    "table_name string, column_name string, role string, refers_to string, table_rows bigint, "
+    "strength double, minority_rows bigint, also_follows_from string"
+)
 
 
 @dataclass(frozen=True)
@@ -62,6 +49,59 @@ class Part:
     rows: int
 
 
+class Evidence:
+    """The figures measured so far on one table."""
+
+    def __init__(self, rows: DataFrame, min_strength: float):
+        self.rows = rows
+        self.min_strength = min_strength
+        self.profile = {row.column_name: row for row in profile_columns(rows).collect()}
+        self.total_rows = self.profile[rows.columns[0]].total_rows
+        self.minority_rows: dict[tuple[str, str], int] = {}
+
+    def distinct(self, name: str) -> int:
+        return self.profile[name].distinct_values
+
+    def filled(self, name: str) -> int:
+        return self.total_rows - self.profile[name].null_rows
+
+    def repeating(self, columns: Sequence[str]) -> list[str]:
+        return [name for name in columns if 0 < self.distinct(name) <= REPEATING * self.filled(name)]
+
+    def strength(self, key: str, dependent: str, minority_rows: int | None = None) -> float | None:
+        """1 if the key determines the column, 0 if it tells no more than its commonest value does.
+
+        Only the key's repeats are judged, since a key that never repeats determines anything.
+        """
+        if minority_rows is None and (key, dependent) not in self.minority_rows:
+            return None
+        misses = self.minority_rows.get((key, dependent), minority_rows)
+        miss_rate = 1 - self.profile[dependent].commonest_rows / self.total_rows
+        misses_by_guessing = (self.filled(key) - self.distinct(key)) * miss_rate
+        return max(1 - misses / misses_by_guessing, 0.0) if misses_by_guessing else 0.0
+
+    def determines(self, key: str, dependent: str, minority_rows: int | None = None) -> bool:
+        return (self.strength(key, dependent, minority_rows) or 0) >= self.min_strength
+
+    def measure(self, *bundles: Bundle) -> None:
+        if bundles := [bundle for bundle in bundles if bundle.pairs]:
+            for row in measure_dependencies(self.rows, bundles).collect():
+                self.minority_rows[row.key_column, row.dependent_column] = row.minority_rows
+
+    def measure_plausible(self, keys: Sequence[str], columns: Sequence[str]) -> None:
+        """Measure only the dependencies that a sketch does not rule out, which are the cheap ones.
+
+        Each value that a key has beyond its first is held by at least one minority row.
+        """
+        pairs = Bundle(keys, columns).pairs
+        plausible = [
+            (key, name)
+            for (key, name), values in zip(pairs, estimate_distinct(self.rows, pairs))
+            if self.determines(key, name, values - self.distinct(key))
+        ]
+        self.measure(*(Bundle([key], [name for k, name in plausible if k == key]) for key in keys))
+
+
 def propose_split(wide: DataFrame, min_strength: float = 0.85) -> DataFrame:
     """One row per proposed table and column.
 
@@ -70,146 +110,107 @@ def propose_split(wide: DataFrame, min_strength: float = 0.85) -> DataFrame:
     corrected first. ``also_follows_from`` names another attribute that determines the column, where
     the table could be split further.
     """
-    profile = _profile(wide)
-    remaining = list(wide.columns)
-    repeating = [name for name in remaining if _repeats(profile[name])]
+    evidence = Evidence(wide, min_strength)
     integers = [name for name, kind in wide.dtypes if kind in ("int", "bigint")]
-    main_key = max(
-        (name for name in remaining if name not in repeating and profile[name].distinct_values),
-        key=lambda name: (name in integers, profile[name].distinct_values),
-        default=None,
-    )
-
-    parts: list[Part] = []
-    found: dict[tuple[str, str], Dependency] = {}
-    for keys in (integers, [name for name in wide.columns if name not in integers]):
-        movable = [name for name in remaining if name in repeating]
-        keys = [name for name in keys if name in movable]
-        found |= _measure(wide, profile, keys, movable)
-        holding = {pair for pair, measured in found.items() if measured.strength >= min_strength}
-        # Of nested ids the inner goes first and keeps its attributes; of other keys, the widest.
-        reach = {key: sum(pair[0] == key for pair in holding) for key in keys}
-        for key in sorted(keys, key=lambda key: reach[key] if key in integers else -reach[key]):
-            moved = tuple(name for name in remaining if (key, name) in holding)
-            if moved and key in remaining:
-                parts.append(Part(_stem(key), key, moved, profile[key].distinct_values))
-                remaining = [name for name in remaining if name not in moved]
-
-    loose = [name for name in remaining if name in repeating]
-    if group := _repeating_group(wide, profile, loose):
+    parts = _keyed_parts(evidence, integers)
+    remaining = [name for name in wide.columns if not any(name in part.columns for part in parts)]
+    loose = evidence.repeating(remaining)
+    if group := _repeating_group(evidence, loose):
         parts.append(group)
         remaining = [*(name for name in remaining if name not in group.columns), group.key]
-
-    total_rows = profile[wide.columns[0]].total_rows
-    if main_key:
-        remaining.remove(main_key)
-        found |= _measure(wide, profile, [main_key], [name for name in remaining if name in profile])
-        main = Part(_stem(main_key), main_key, tuple(remaining), profile[main_key].distinct_values)
-    else:
-        main = Part("record", "record_id", tuple(remaining), total_rows)
-    parts = _with_lookup_tables([*parts, main], profile, loose)
-    return _describe(wide, parts, found, min_strength)
+    parts = _with_lookup_tables([*parts, _main_part(evidence, remaining, integers)], evidence, loose)
+    return wide.sparkSession.createDataFrame(_describe(evidence, parts), PROPOSAL_SCHEMA)
 
 
 def _stem(key: str) -> str:
     return key.removesuffix("_id")
 
 
-def _profile(rows: DataFrame) -> dict[str, Row]:
-    return {row.column_name: row for row in profile_columns(rows).collect()}
-
+def _keyed_parts(evidence: Evidence, integers: list[str]) -> list[Part]:
+    """Apply rule 2."""
+    movable = evidence.repeating(evidence.rows.columns)
 
-def _repeats(column: Row) -> bool:
-    return 0 < column.distinct_values <= REPEATING * (column.total_rows - column.null_rows)
+    def dependents(key: str) -> tuple[str, ...]:
+        return tuple(name for name in movable if evidence.determines(key, name))
 
-
-def _measure(
-    rows: DataFrame, profile: dict[str, Row], keys: Iterable[str], columns: Sequence[str]
-) -> dict[tuple[str, str], Dependency]:
-    """How well each key determines each other column, judged only on the key's repeats."""
-    measures = [
-        measure_dependencies(rows, key, others)
-        for key in keys
-        if (others := [name for name in columns if name != key])
-    ]
-    found = {}
-    for row in union_all(measures).collect() if measures else []:
-        key, dependent = profile[row.key_column], profile[row.dependent_column]
-        repeats = key.total_rows - key.null_rows - row.key_values
-        misses_by_guessing = repeats * (1 - dependent.commonest_rows / dependent.total_rows)
-        strength = 1 - row.minority_rows / misses_by_guessing if misses_by_guessing else 0.0
-        found[row.key_column, row.dependent_column] = Dependency(max(strength, 0.0), row.minority_rows)
-    return found
+    parts = []
+    for by_ids in (True, False):
+        keys = [name for name in movable if (name in integers) == by_ids]
+        evidence.measure_plausible(keys, movable)
+        # Of nested ids the inner goes first and keeps its attributes; of other keys, the widest.
+        for key in sorted(keys, key=lambda key: len(dependents(key)), reverse=not by_ids):
+            if key in movable and (moved := dependents(key)):
+                parts.append(Part(_stem(key), key, moved, evidence.distinct(key)))
+                movable = [name for name in movable if name not in moved]
+    return parts
 
 
-def _repeating_group(wide: DataFrame, profile: dict[str, Row], columns: list[str]) -> Part | None:
+def _repeating_group(evidence: Evidence, columns: list[str]) -> Part | None:
     """The most columns that have far fewer combinations than independent ones would."""
     sizes = range(2, LARGEST_GROUP + 1)
     groups = [group for size in sizes for group in combinations(columns, size)]
-    if not groups:
-        return None
-    hashes = wide.select(F.posexplode(F.array(*map(fingerprint, groups))).alias("group", "hash"))
-    estimates = hashes.groupBy("group").agg(F.hll_sketch_estimate(F.hll_sketch_agg("hash")))
     candidates = []
-    for position, distinct in sorted(estimates.collect()):
-        group = groups[position]
-        independent = math.prod(profile[name].distinct_values for name in group)
-        if distinct <= REPEATING * min(independent, profile[group[0]].total_rows):
+    for group, distinct in zip(groups, estimate_distinct(evidence.rows, groups)):
+        independent = math.prod(map(evidence.distinct, group))
+        if 0 < distinct <= REPEATING * min(independent, evidence.total_rows):
             name = "_".join(map(_stem, group))
             candidates.append(Part(name, f"{name}_id", group, distinct))
     return max(candidates, key=lambda part: (len(part.columns), -part.rows), default=None)
 
 
-def _with_lookup_tables(parts: list[Part], profile: dict[str, Row], loose: list[str]) -> list[Part]:
+def _main_part(evidence: Evidence, columns: list[str], integers: list[str]) -> Part:
+    """Apply rule 1 to the columns that no other table has taken."""
+    own = [name for name in columns if name in evidence.profile]
+    keys = [name for name in own if evidence.distinct(name) and not evidence.repeating([name])]
+    if not keys:
+        return Part("record", "record_id", tuple(columns), evidence.total_rows)
+    key = max(keys, key=lambda name: (name in integers, evidence.distinct(name)))
+    evidence.measure(Bundle([key], own))
+    others = tuple(name for name in columns if name != key)
+    return Part(_stem(key), key, others, evidence.distinct(key))
+
+
+def _with_lookup_tables(parts: list[Part], evidence: Evidence, loose: list[str]) -> list[Part]:
     """Give each loose column of long text a table, and put its id where the text was."""
     keys = {part.key for part in parts}
-    lookups = {
-        name: Part(name, f"{name}_id", (name,), profile[name].distinct_values)
-        for name in loose
-        if name not in keys and (profile[name].mean_length or 0) > LONG_TEXT
-    }
-    ids = {name: lookup.key for name, lookup in lookups.items()}
-    shortened = (replace(part, columns=tuple(ids.get(c, c) for c in part.columns)) for part in parts)
-    return [*lookups.values(), *shortened]
+    long = [name for name in loose if (evidence.profile[name].mean_length or 0) > LONG_TEXT]
+    ids = {name: f"{name}_id" for name in long if name not in keys}
+    return [
+        *(Part(name, ids[name], (name,), evidence.distinct(name)) for name in ids),
+        *(replace(part, columns=tuple(ids.get(c, c) for c in part.columns)) for part in parts),
+    ]
 
 
-def _inner_determinants(wide: DataFrame, part: Part, min_strength: float) -> dict[str, str]:
+def _inner_determinants(evidence: Evidence, part: Part) -> dict[str, str]:
     """For each attribute of a part, the other attribute with fewest values that determines it."""
-    columns = [name for name in part.columns if name in wide.columns]
-    if part.key not in wide.columns or len(columns) < 2:
+    columns = [name for name in part.columns if name in evidence.profile]
+    if part.key not in evidence.repeating(evidence.rows.columns) or len(columns) < 2:
         return {}
-    rows = materialize(wide.select(part.key, *columns).distinct().drop(part.key))
-    profile = _profile(rows)
-    found = _measure(rows, profile, (name for name in columns if _repeats(profile[name])), columns)
-    widest_first = sorted(found, key=lambda pair: (-profile[pair[0]].distinct_values, pair))
-    return {name: key for key, name in widest_first if found[key, name].strength >= min_strength}
+    versions = distinct_rows(evidence.rows, [part.key, *columns]).drop(part.key)
+    inner = Evidence(spread(materialize(versions)), evidence.min_strength)
+    widest_first = Bundle(sorted(inner.repeating(columns), key=inner.distinct)[::-1], columns)
+    inner.measure(widest_first)
+    return {name: key for key, name in widest_first.pairs if inner.determines(key, name)}
 
 
-def _describe(
-    wide: DataFrame, parts: list[Part], found: dict[tuple[str, str], Dependency], min_strength: float
-) -> DataFrame:
-    spark = wide.sparkSession
+def _describe(evidence: Evidence, parts: list[Part]) -> list[dict]:
     tables = {part.key: part.name for part in parts}
-    steps = [partial(_inner_determinants, wide, part, min_strength) for part in parts[:-1]]
+    inner = for_each(evidence.rows.sparkSession, parts, partial(_inner_determinants, evidence))
     lines = []
-    for part, inner in zip(parts, [*in_parallel(spark, steps), {}]):
+    for part in parts:
         table = {"table_name": part.name, "table_rows": part.rows}
-        role = "key" if part.key in wide.columns else "generated_key"
+        role = "key" if part.key in evidence.profile else "generated_key"
         lines.append({**table, "column_name": part.key, "role": role})
-        for name in part.columns:
-            measured = found.get((part.key, name))
-            lines.append(
-                {
-                    **table,
-                    **(asdict(measured) if measured else {}),
-                    "column_name": name,
-                    "role": "foreign_key" if name in tables else "attribute",
-                    "refers_to": tables.get(name),
-                    "also_follows_from": inner.get(name),
-                }
-            )
-    typed = (
-        {name: F.lit(line.get(name)).cast(kind) for name, kind in PROPOSAL_COLUMNS.items()}
-        for line in lines
-    )
-    return constant_rows(spark, typed)
+        lines += (
+            {
+                **table,
+                "column_name": name,
+                "role": "foreign_key" if name in tables else "attribute",
+                "refers_to": tables.get(name),
+                "strength": evidence.strength(part.key, name),
+                "minority_rows": evidence.minority_rows.get((part.key, name)),
+                "also_follows_from": inner[part].get(name),
+            }
+            for name in part.columns
+        )
+    return lines

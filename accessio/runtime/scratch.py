@@ -3,24 +3,21 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar, copy_context
+from contextvars import ContextVar
 from functools import cache
-from typing import TypeVar
+from threading import Lock
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from accessio.sources.filesystem import Folder
+from accessio.runtime.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-Result = TypeVar("Result")
-
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_local_folder_lock = Lock()
 
 
 @cache
@@ -35,11 +32,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    return f"file:{_local_folder().name}"
+    with _local_folder_lock:
+        return f"file:{_local_folder().name}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
+    """An unused path in the shared folder, inside the current ``scratch_scope`` if there is one."""
     return f"{_scope.get() or shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
@@ -72,13 +70,3 @@ def kept_briefly(rows: DataFrame) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     with Folder(spark, shared_folder(spark)).temporary() as folder:
         yield materialize(rows, f"{folder}/rows")
-
-
-def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor() as pool:
-        futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
-            for step in steps
-        ]
-    return [future.result() for future in futures]

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs. Results do not depend on them."""
 
 from __future__ import annotations
 
@@ -10,9 +10,14 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Joins on a hot key rely on adaptive execution to divide it among tasks.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One load generates more classes than the default cache holds, and a stream repeats them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of each column expression takes longer than planning a small load.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -7,17 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accessio.functions.csv_fields import field_value, is_well_formed, split_fields
+from accessio.functions.conversions import to_type
+from accessio.functions.csv_fields import is_well_formed, text_fields
 from accessio.model.spec import Field, Table
-from accessio.operators.cleaning import UNCONVERTED, coerce_dates, coerce_ids
+from accessio.operators.cleaning import FAULTS_TYPE, UNCONVERTED, coerce
 
 REJECTED_LINES = Table(
-    "rejected_lines",
-    (
-        Field("file"),
-        Field("line"),
-        Field("faults", "array<struct<column_name:string,raw_value:string>>"),
-    ),
+    "rejected_lines", (Field("file"), Field("line"), Field("faults", FAULTS_TYPE))
 )
 
 
@@ -29,30 +25,27 @@ class Imported(NamedTuple):
 
 
 def split_lines(lines: DataFrame, table: Table) -> DataFrame:
-    """Drop empty lines and headers; add the table's columns as text where a line is ``well_formed``."""
+    """Drop empty lines and headers. Add the table's columns as text to ``well_formed`` lines."""
     line = F.col("line")
-    values = {name: field_value(F.get("_fields", n)) for n, name in enumerate(table.columns)}
     return (
         lines.filter(~line.isin("", ",".join(table.columns)))
         .withColumn("well_formed", is_well_formed(line, len(table.fields)))
-        .withColumn("_fields", F.when(F.col("well_formed"), split_fields(line)))
-        .withColumns(values)
-        .drop("_fields")
+        .withColumn("_fields", F.when(F.col("well_formed"), text_fields(line, table.columns)))
+        .select(*lines.columns, "well_formed", "_fields.*")
     )
 
 
 def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     """Add the table's typed columns and a list of ``faults`` to each ``line`` that holds a record.
 
-    A fault is the ``column_name`` and ``raw_value`` of an id or date that does not convert, or
-    'line' and the whole line if it is not well formed.
+    A fault is the ``column_name`` and ``raw_value`` of a field that does not convert, or 'line'
+    and the whole line if it is not well formed.
     """
-    ids = {field.name: field.type for field in table.fields if field.type in ("int", "bigint")}
-    dates = [field.name for field in table.fields if field.type == "date"]
-    typed = coerce_dates(coerce_ids(split_lines(lines, table), ids), dates)
+    values = {f.name: to_type(f.name, f.type) for f in table.fields if f.type != "string"}
+    typed = coerce(split_lines(lines, table), values)
     malformed = F.struct(F.lit("line").alias("column_name"), F.col("line").alias("raw_value"))
     faults = F.when(F.col("well_formed"), F.col(UNCONVERTED)).otherwise(F.array(malformed))
-    return typed.select(*lines.columns, *table.columns, faults.alias("faults"))
+    return typed.withColumn("faults", faults).drop("well_formed", UNCONVERTED)
 
 
 def list_faults(parsed: DataFrame) -> DataFrame:
@@ -73,6 +66,7 @@ def import_folder(spark: SparkSession, csv_dir: str, table: Table, output_dir: s
     faulty = F.size("faults") > 0
     parsed = parse_lines(lines, table).withColumns(
         {
+            "file": F.when(faulty, F.col("file")),
             "line": F.when(faulty, F.col("line")),
             "outcome": F.when(faulty, "rejected").otherwise("accepted"),
         }

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from accessio.model.spec import Table
 from accessio.operators.numbering import highest
-from accessio.scratch import new_folder
-from accessio.sources.filesystem import Folder
+from accessio.runtime.filesystem import Folder
+from accessio.runtime.scratch import new_folder
 from accessio.sources.warehouse import VERSIONS, Warehouse
 
 

@@ -6,39 +6,30 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from accessio.functions.csv_fields import CSV_DIALECT
 from accessio.model.spec import Table
 
 FORMATS = ("parquet", "orc", "csv", "json")
 
-# Standard CSV: quotes are doubled, a backslash is plain text, and white space is kept.
-CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 # A CSV file with line breaks inside values is read by one task, so files are kept moderate.
 ROWS_PER_FILE = 500_000
 
 
 def write_staging(rows: DataFrame, path: str, file_format: str) -> None:
     """Write a new folder. In CSV, null is a bare empty field and empty text a quoted one."""
-    options = CSV_DIALECT if _checked(file_format) == "csv" else {}
-    rows.write.save(path, file_format, maxRecordsPerFile=ROWS_PER_FILE, **options)
+    rows.write.save(path, file_format, maxRecordsPerFile=ROWS_PER_FILE, **_options(file_format))
 
 
 def scan_staging(spark: SparkSession, path: str, file_format: str, table: Table) -> DataFrame:
     """Read files with the table's declared schema. A row that does not fit fails the read."""
-    options = {"mode": "FAILFAST"}
-    if _checked(file_format) == "csv":
+    options = _options(file_format)
+    if file_format == "csv":
         # Bare empty fields are always null. A marker that no text equals keeps "" from being so.
-        options |= {**CSV_DIALECT, "multiLine": True, "enforceSchema": False, "nullValue": uuid4().hex}
-    return spark.read.load(path, file_format, table.schema, **options)
+        options |= {"multiLine": "true", "enforceSchema": "false", "nullValue": uuid4().hex}
+    return spark.read.load(path, file_format, table.schema, mode="FAILFAST", **options)
 
 
-def _checked(file_format: str) -> str:
+def _options(file_format: str) -> dict[str, str]:
     if file_format not in FORMATS:
         raise ValueError(f"file_format must be one of {FORMATS}, not {file_format!r}")
-    return file_format
+    return {**CSV_DIALECT, "header": "true"} if file_format == "csv" else {}

@@ -2,13 +2,15 @@
 
 Every write goes to a new folder. It becomes visible when a small JSON file, which lists each
 table's Parquet paths, is added to ``_versions``. No data file is changed or removed, so a stop at
-any point leaves the previous tables readable. One writer at a time is assumed.
+any point leaves the previous tables readable. There is one writer at a time: a second one fails
+when it finds that the version it was about to publish exists.
 """
 
 from __future__ import annotations
 
 import copy
 import json
+import logging
 import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -18,16 +20,20 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accessio.functions.logic import quoted
 from accessio.model.spec import Table
 from accessio.operators.frames import distinct_keys
 from accessio.operators.integrity import violations
 from accessio.operators.keys import mark_matches, new_rows
 from accessio.operators.numbering import assign_surrogate_keys, highest
-from accessio.scratch import materialize
-from accessio.sources.filesystem import Folder
+from accessio.runtime.filesystem import Folder
+from accessio.runtime.parallel import in_parallel
+from accessio.runtime.scratch import materialize
 
 VERSIONS = "_versions"
 
+log = logging.getLogger(__name__)
+
 
 class SchemaError(ValueError):
     """The columns or types of the rows are not those of the table."""
@@ -36,7 +42,8 @@ class SchemaError(ValueError):
 class ConstraintError(ValueError):
     """A write was refused. ``violations`` lists every broken rule with the key concerned."""
 
-    def __init__(self, table: Table, found: DataFrame, counts: dict[str, int]):
+    def __init__(self, table: Table, found: DataFrame):
+        counts = dict(found.groupBy("rule").count().collect())
         super().__init__(f"rows for {table.name} break its constraints: {counts}")
         self.violations = found
 
@@ -50,13 +57,12 @@ class Warehouse:
         self.root = self._versions.path.removesuffix(f"/{VERSIONS}")
         self._lock = threading.Lock()
         self._deferred = False
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
+        self._adopted_last_ids: dict[tuple[str, ...], int] = {}
         self._state = {"version": 0, "paths": {}, "last_id": {}, "progress": {}}
         if published := [name for name in self._versions.names() if name.endswith(".json")]:
             self._state = json.loads(self._versions.read_text(max(published)))
 
-    def exists(self) -> bool:
-        return self._state["version"] > 0
-
     def holds(self, table: Table) -> bool:
         return self._state["paths"].get(table.name) is not None
 
@@ -71,8 +77,12 @@ class Warehouse:
 
     def last_id(self, table: Table) -> int:
         """The highest id ever issued for the table, even if its row is gone; 0 at the start."""
-        recorded = self.recorded_last_id(table)
-        return highest(self.read(table), table.id, 0) if recorded is None else recorded
+        if (recorded := self.recorded_last_id(table)) is not None:
+            return recorded
+        files = (table.name, *self.paths(table))
+        if files not in self._adopted_last_ids:
+            self._adopted_last_ids[files] = highest(self.read(table), table.id, 0)
+        return self._adopted_last_ids[files]
 
     def recorded_last_id(self, table: Table) -> int | None:
         """The saved id counter. An adopted table has none until it is first written to."""
@@ -109,68 +119,100 @@ class Warehouse:
         """Add rows, bound by column name, and return them as written.
 
         Pass ``validate=False`` only for rows that come out of the table's own checks.
+
+        Raises:
+            SchemaError: The rows do not have the table's columns and types.
+            ConstraintError: A row breaks a null, length, key or reference rule.
         """
         return self._write(table, rows, self.paths(table), validate)
 
     def replace(self, table: Table, rows: DataFrame, *, validate: bool = True) -> DataFrame:
-        """Make ``rows`` the whole table. Its children are the caller's concern."""
+        """Like ``append``, but the rows become the whole table. Children are not checked."""
         return self._write(table, rows, [], validate)
 
-    def merge(
-        self,
-        table: Table,
-        remove: DataFrame,
-        add: DataFrame | None = None,
-        *,
-        validate: bool = True,
-    ) -> None:
-        """Delete the rows that match a row of ``remove`` in all its columns, then add ``add``.
+    def delete(self, table: Table, keys: DataFrame) -> None:
+        """Remove the rows that match a row of ``keys`` in all its columns.
 
-        Only files that hold a deleted row are written anew. Children are the caller's concern.
+        Only the files that hold such a row are written anew. Children are not checked.
         """
-        key, whole = remove.columns, table.with_origin()
-        touched, untouched = [], []
-        if self.paths(table):
-            located = self.read(table).select(*key, F.col("_metadata.file_path").alias("_file"))
-            marked = mark_matches(located, distinct_keys(remove, key), key, "_hit")
-            # One row per data file, like Spark's own listing of the table.
-            for uri, hit in marked.groupBy("_file").agg(F.max("_hit")).collect():
-                (touched if hit else untouched).append(unquote(uri))
-        rows = new_rows(self._scan(whole, touched), remove, key)
-        if add is not None:
-            rows = rows.unionByName(_conform(add, table), allowMissingColumns=True)
-        if touched or add is not None:
-            self._write(table, rows, untouched, validate and add is not None)
+        keys = distinct_keys(keys, keys.columns)
+        touched, untouched = self._locate(table, keys)
+        if touched:
+            remaining = new_rows(self._scan(table.with_origin(), touched), keys, keys.columns)
+            self._write(table, remaining, untouched, validate=False)
+
+    def merge(
+        self, table: Table, remove: DataFrame, add: DataFrame, *, validate: bool = True
+    ) -> None:
+        """``delete`` and then ``append`` as one change."""
+        with self.transaction() as draft:
+            draft.delete(table, remove)
+            draft.append(table, add, validate=validate)
 
     @contextmanager
     def transaction(self) -> Iterator[Warehouse]:
         """A view whose writes all become visible when the block ends, or never if it fails."""
         draft = copy.copy(self)
-        draft._deferred = True
+        draft._deferred, start = True, draft._state
         yield draft
-        if draft._state != self._state:
-            self._publish(**{part: draft._state[part] for part in ("paths", "last_id", "progress")})
+        changes = {
+            part: {name: new for name, new in values.items() if start[part].get(name) != new}
+            for part, values in draft._state.items()
+            if part != "version"
+        }
+        if any(changes.values()):
+            self._publish(**changes)
 
     def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
-        if paths:
-            return self.spark.read.schema(table.schema).parquet(*paths)
-        nulls = (f"CAST(NULL AS {field.type}) AS `{field.name}`" for field in table.fields)
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
+        """The rows in ``paths``. Published files never change, so they are listed only once."""
+        files = (table.schema, *paths)
+        if files not in self._scans and paths:
+            self._scans[files] = self.spark.read.schema(table.schema).parquet(*paths)
+        elif files not in self._scans:
+            nulls = (f"CAST(NULL AS {f.type}) AS {quoted(f.name)}" for f in table.fields)
+            self._scans[files] = self.spark.range(0).selectExpr(*nulls).limit(0)
+        return self._scans[files]
+
+    def _locate(self, table: Table, keys: DataFrame) -> tuple[list[str], list[str]]:
+        """The table's files that may hold one of the ``keys``, and the others."""
+        stored = self.read(table)
+        if len(stored.inputFiles()) <= 1:
+            return self.paths(table), []
+        located = stored.select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
+        marked = mark_matches(located, keys, keys.columns, "_hit")
+        touched, untouched = [], []
+        # One row per data file, like Spark's own listing of the table.
+        for uri, hit in marked.groupBy("_file").agg(F.max("_hit")).collect():
+            (touched if hit else untouched).append(unquote(uri))
+        return touched, untouched
 
     def _write(self, table: Table, rows: DataFrame, kept: list[str], validate: bool) -> DataFrame:
+        """Write ``rows`` aside, check them, and make them and the ``kept`` paths the table."""
         folder = f"{self.root}/{table.name}/{uuid4().hex}"
         written = materialize(_conform(rows, table), folder)
-        if validate and table.key:
-            found = violations(written, table, self._scan(table, kept), self.read)
-            if counts := dict(found.groupBy("rule").count().collect()):
-                raise ConstraintError(table, found, counts)
-        counters = {}
-        if table.generates_ids:
-            issued = self.last_id(table) if self.holds(table) else 0
-            counters[table.name] = max(issued, highest(written, table.id, issued))
-        self._publish(paths={table.name: [*kept, folder]}, last_id=counters)
+        others = self._scan(table, kept)
+        (count, last_id), _ = in_parallel(
+            self.spark,
+            lambda: self._measure(table, written),
+            lambda: validate and table.key and self._check(table, written, others),
+        )
+        paths = [*kept, folder] if count else kept
+        self._publish(paths={table.name: paths}, last_id={table.name: last_id})
+        log.info("wrote %d rows of %s", count, table.name)
         return written
 
+    def _measure(self, table: Table, written: DataFrame) -> tuple[int, int | None]:
+        """The number of written rows, and the table's id counter once they are stored."""
+        if not table.generates_ids:
+            return written.count(), None
+        issued = F.lit(self.last_id(table) if self.holds(table) else 0)
+        return tuple(written.agg(F.count("*"), F.greatest(F.max(table.id), issued)).first())
+
+    def _check(self, table: Table, written: DataFrame, others: DataFrame) -> None:
+        found = violations(written, table, others, self.read)
+        if found.count():
+            raise ConstraintError(table, found)
+
     def _publish(self, **changes: dict) -> None:
         with self._lock:
             state = self._state | {part: self._state[part] | new for part, new in changes.items()}

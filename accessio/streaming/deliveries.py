@@ -1,219 +1,88 @@
-"""Streams of deliveries: loading, cleaning and monitoring records as they arrive.
+"""Streams of deliveries: loading and cleaning records as they arrive.
 
-Each ``Follower`` here can be started on a live inbox. The ``stream_*`` function after it sends a
+Each ``Follower`` here can be started on a live inbox. The ``stream_*`` job after it sends a
 recorded staging table through it and returns the outcome.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accessio.functions.logic import none_null
-from accessio.model.spec import BATCH_NO, Field, Table
-from accessio.model.specimens import COLLECTION, RECORD, SITE, SPECIMEN, STAGING, TAXON
+from accessio.model.spec import BATCH_NO, Table
+from accessio.model.specimens import COLLECTION, RECORD, SPECIMEN, STAGING
 from accessio.operators.cleaning import dedupe_by_key, drop_incomplete
-from accessio.operators.frames import union_all
-from accessio.operators.keys import new_rows, unseen_rows
+from accessio.operators.frames import fits_broadcast, union_all
+from accessio.operators.keys import narrowed_to, new_rows
 from accessio.plans.loading import clean_and_load
 from accessio.plans.records import denormalize
-from accessio.scratch import in_parallel
+from accessio.runtime.scratch import materialize
 from accessio.sources.inputs import open_tables, working_copy
 from accessio.sources.warehouse import Warehouse
-from accessio.streaming.inbox import Follower
-
-LATENESS = timedelta(days=7)
+from accessio.streaming.follower import Follower
 
 NEW_RECORDS = Table("new_records", (*RECORD.fields, BATCH_NO))
-LATE_RECORDS = Table("late_records", STAGING.fields)
-DAILY_QUALITY = Table(
-    "daily_quality",
-    (
-        Field("entry_day", "date"),
-        Field("on_time_rows", "bigint"),
-        Field("incomplete_rows", "bigint"),
-        Field("late_rows", "bigint"),
-        Field("latest_entry", "timestamp"),
-    ),
-)
-CONFLICT_ALERTS = Table(
-    "conflict_alerts",
-    (
-        Field("entity"),
-        Field("entity_id", "bigint"),
-        Field("first_batch", "int"),
-        Field("conflict_batch", "int"),
-    ),
-)
-# Every attribute set seen so far, with the delivery that first brought it.
-KNOWN_VERSIONS = {
-    table: Table(f"{table.name}_versions", (*table.fields, BATCH_NO)) for table in (TAXON, SITE)
-}
 
 
-def _backfill(
+def backfill_deliveries(
     follower: Follower,
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None,
+    *,
     stored: tuple[Table, ...] = (),
     runs: int | None = None,
 ) -> Warehouse:
+    """Send the staging table of ``data_dir`` to a warehouse that has its ``stored`` tables."""
     source = open_tables(spark, data_dir)
     warehouse = working_copy(source, stored, warehouse_dir)
     return follower.backfill(source.read(STAGING), F.col("batch_no"), warehouse, runs)
 
 
-def _load(warehouse: Warehouse, arrived: DataFrame) -> None:
-    clean_and_load(warehouse, COLLECTION, arrived, by_delivery=True)
+def _complete_records(arrived: DataFrame) -> DataFrame:
+    return drop_incomplete(arrived, COLLECTION.required).select(*NEW_RECORDS.columns)
+
 
+def _load(warehouse: Warehouse, records: DataFrame) -> None:
+    clean_and_load(warehouse, COLLECTION, records, by_delivery=True)
 
-LOADER = Follower("load", STAGING, "batch_no", _load, COLLECTION.tables)
 
+LOADER = Follower("load", STAGING, "batch_no", _complete_records, _load, COLLECTION.tables)
 
-def stream_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Keep five tables up to date from a stream; return each specimen and its ``batch_no``."""
-    warehouse = _backfill(LOADER, spark, data_dir, warehouse_dir, runs=2)
+
+def stream_load(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, runs: int = 2
+) -> DataFrame:
+    """Keep five tables up to date from a stream; return each specimen and its ``batch_no``.
+
+    The deliveries arrive in ``runs`` instalments, and the stream stops after each.
+    """
+    warehouse = backfill_deliveries(LOADER, spark, data_dir, warehouse_dir, runs=runs)
     specimens = warehouse.read(SPECIMEN.with_origin())
     return denormalize(COLLECTION, warehouse.read, specimens).select(*RECORD.columns, "batch_no")
 
 
-def _pass_on_new_records(warehouse: Warehouse, arrived: DataFrame) -> None:
-    complete = drop_incomplete(arrived.select(*NEW_RECORDS.columns), COLLECTION.required)
-    first = dedupe_by_key(complete, RECORD.key, ["batch_no", *RECORD.attributes])
+def _pass_on_new_records(warehouse: Warehouse, records: DataFrame) -> None:
+    first = dedupe_by_key(records, RECORD.key, ["batch_no", *RECORD.attributes])
     seen = union_all(warehouse.read(table).select(RECORD.id) for table in (SPECIMEN, NEW_RECORDS))
+    if not fits_broadcast(seen):
+        seen = narrowed_to(seen, materialize(records.select(RECORD.id)))
     warehouse.append(NEW_RECORDS, new_rows(first, seen, RECORD.key))
 
 
-CLEANER = Follower("clean", STAGING, "batch_no", _pass_on_new_records, (NEW_RECORDS,))
+CLEANER = Follower(
+    "clean", STAGING, "batch_no", _complete_records, _pass_on_new_records, (NEW_RECORDS,)
+)
 
 
 def stream_clean_staging(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, runs: int = 3
 ) -> DataFrame:
     """Pass on the first complete record of each unstored specimen, once, however late its repeats.
 
     The output table is itself the memory of the ids seen, so none is ever forgotten.
     """
-    warehouse = _backfill(CLEANER, spark, data_dir, warehouse_dir, stored=(SPECIMEN,), runs=3)
-    return warehouse.read(NEW_RECORDS)
-
-
-def _count_entries(warehouse: Warehouse, arrived: DataFrame) -> None:
-    entered = arrived.filter(F.isnotnull("entered_at"))
-    so_far = warehouse.read(DAILY_QUALITY)
-    late = _is_late(entered, so_far)
-    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("entered_at") / 86_400).cast("int"))
-    marks = {
-        "on_time_rows": ~late,
-        "incomplete_rows": ~late & ~none_null(COLLECTION.required),
-        "late_rows": late,
-    }
-    additions = entered.select(
-        utc_day.alias("entry_day"),
-        *(mark.cast("bigint").alias(name) for name, mark in marks.items()),
-        F.col("entered_at").alias("latest_entry"),
-    )
-    totals = (
-        additions.unionByName(so_far)
-        .groupBy("entry_day")
-        .agg(*(F.sum(name).alias(name) for name in marks), F.max("latest_entry").alias("latest_entry"))
-    )
-    writes = [
-        partial(warehouse.replace, DAILY_QUALITY, totals),
-        partial(warehouse.append, LATE_RECORDS, entered.filter(late)),
-    ]
-    in_parallel(warehouse.spark, writes)
-
-
-def _is_late(entered: DataFrame, so_far: DataFrame) -> Column:
-    """Whether a row was entered too long before the latest entry of all earlier deliveries.
-
-    A Spark watermark would discard such rows; here they have to be counted and kept.
-    """
-    earlier = so_far.select(F.lit(None).alias("batch_no"), F.col("latest_entry").alias("entered_at"))
-    times = entered.select(*earlier.columns).unionByName(earlier)
-    # One row per delivery of this micro-batch, and one for all that came before it.
-    latest = dict(times.groupBy("batch_no").agg(F.max(F.unix_micros("entered_at"))).collect())
-    newest = latest.pop(None, None)
-    horizons = []
-    for batch_no, own in sorted(latest.items()):
-        if newest is not None:
-            horizons += [F.lit(batch_no), F.lit(newest - LATENESS // timedelta(microseconds=1))]
-        newest = own if newest is None else max(newest, own)
-    if not horizons:
-        return F.lit(False)
-    horizon = F.try_element_at(F.create_map(*horizons), "batch_no")
-    return F.coalesce(F.unix_micros("entered_at") < horizon, F.lit(False))
-
-
-QUALITY_MONITOR = Follower(
-    "daily_quality", STAGING, "batch_no", _count_entries, (DAILY_QUALITY, LATE_RECORDS)
-)
-
-
-def stream_daily_quality(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Count on-time, incomplete and late rows per UTC day of entry; late rows are also kept."""
-    warehouse = _backfill(QUALITY_MONITOR, spark, data_dir, warehouse_dir)
-    return warehouse.read(DAILY_QUALITY).drop("latest_entry")
-
-
-def _raise_alerts(warehouse: Warehouse, arrived: DataFrame) -> None:
-    complete = drop_incomplete(arrived, COLLECTION.required)
-    steps = [partial(_note_versions, warehouse, table, complete) for table in KNOWN_VERSIONS]
-    conflicts = union_all(in_parallel(warehouse.spark, steps))
-    raised = warehouse.read(CONFLICT_ALERTS)
-    warehouse.append(CONFLICT_ALERTS, new_rows(conflicts, raised, ["entity", "entity_id"]))
-
-
-def _note_versions(warehouse: Warehouse, table: Table, records: DataFrame) -> DataFrame:
-    """Remember the unseen attribute sets; return the conflicts of the ids that gained one."""
-    known = KNOWN_VERSIONS[table]
-    offered = (
-        drop_incomplete(records, table.key)
-        .groupBy(*table.columns)
-        .agg(F.min("batch_no").alias("batch_no"))
-    )
-    added = warehouse.append(known, unseen_rows(offered, warehouse.read(known), table.columns))
-    # The window sees one row per delivery.
-    to_date = F.sum("count").over(Window.partitionBy(table.id).orderBy("batch_no"))
-    return (
-        warehouse.read(known)
-        .groupBy(table.id, "batch_no")
-        .count()
-        .join(added.select(table.id).distinct(), table.id, "left_semi")
-        .withColumn("in_conflict", to_date > 1)
-        .groupBy(F.lit(table.name).alias("entity"), F.col(table.id).alias("entity_id"))
-        .agg(
-            F.min("batch_no").alias("first_batch"),
-            F.min(F.when(F.col("in_conflict"), F.col("batch_no"))).alias("conflict_batch"),
-        )
-        .filter(F.isnotnull("conflict_batch"))
+    warehouse = backfill_deliveries(
+        CLEANER, spark, data_dir, warehouse_dir, stored=(SPECIMEN,), runs=runs
     )
-
-
-CONFLICT_MONITOR = Follower(
-    "key_conflicts", STAGING, "batch_no", _raise_alerts, (CONFLICT_ALERTS, *KNOWN_VERSIONS.values())
-)
-
-
-def stream_key_conflicts(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Raise one alert when a taxon or site id gets a second attribute set.
-
-    Returns the alerts, each with the id's number of ``versions`` at the end.
-    """
-    warehouse = _backfill(CONFLICT_MONITOR, spark, data_dir, warehouse_dir, runs=3)
-    versions = union_all(
-        warehouse.read(known)
-        .groupBy(F.lit(table.name).alias("entity"), F.col(table.id).alias("entity_id"))
-        .agg(F.count("*").alias("versions"))
-        for table, known in KNOWN_VERSIONS.items()
-    )
-    return warehouse.read(CONFLICT_ALERTS).join(versions, ["entity", "entity_id"])
+    return warehouse.read(NEW_RECORDS)

@@ -1,34 +1,8 @@
 """What the streams in ``deliveries`` hold after the last delivery, in DuckDB SQL."""
 
-from accessio.jobs.common_sql import IS_COMPLETE, RECORD, RECORD_ORDER, SITE, TAXON
+from accessio.jobs.common_sql import IS_COMPLETE, RECORD, RECORD_ORDER
 
 FIRST_NEW_RECORDS = f"""
     SELECT {RECORD}, batch_no
     FROM specimen_staging ANTI JOIN specimen USING (specimen_id) WHERE {IS_COMPLETE}
     QUALIFY row_number() OVER (PARTITION BY specimen_id ORDER BY batch_no, {RECORD_ORDER}) = 1"""
-
-DAILY_ENTRY_COUNTS = f"""
-    WITH horizons AS (
-        SELECT batch_no, max(max(epoch_us(entered_at))) OVER (
-            ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
-        FROM specimen_staging GROUP BY batch_no),
-    marked AS (
-        SELECT *, coalesce(newest - epoch_us(entered_at) > 168 * 3600 * 1e6::BIGINT, false) AS late
-        FROM specimen_staging JOIN horizons USING (batch_no) WHERE entered_at IS NOT NULL)
-    SELECT make_timestamp(epoch_us(entered_at))::DATE AS entry_day,
-           count(*) FILTER (NOT late) AS on_time_rows,
-           count(*) FILTER (NOT late AND NOT ({IS_COMPLETE})) AS incomplete_rows,
-           count(*) FILTER (late) AS late_rows
-    FROM marked GROUP BY entry_day"""
-
-
-def _conflicts(table: str, columns: str) -> str:
-    return f"""
-    SELECT '{table}' AS entity, {table}_id AS entity_id, min(since) AS first_batch,
-           list(since ORDER BY since)[2] AS conflict_batch, count(*) AS versions
-    FROM (SELECT {columns}, min(batch_no) AS since FROM specimen_staging
-          WHERE {IS_COMPLETE} AND {table}_id IS NOT NULL GROUP BY ALL)
-    GROUP BY {table}_id HAVING versions > 1"""
-
-
-CONFLICT_HISTORY = f"{_conflicts('taxon', TAXON)} UNION ALL {_conflicts('site', SITE)}"

@@ -1,37 +1,26 @@
-"""Following a folder of arriving portions, and applying each to a warehouse exactly once.
+"""A folder through which portions of rows, such as deliveries, reach a stream.
 
-A portion, such as a delivery, is a folder of any number of Parquet files. It is written aside and
-then renamed into the inbox, so a micro-batch holds one or more whole portions. Portions must
-arrive in ascending order of a position column, such as ``batch_no``.
-
-Streams keep their state in warehouse tables. A micro-batch's writes and the position it reached
-are published together, and rows at or before that position are skipped. So neither a micro-batch
-that is repeated after a stop nor a portion that is sent again has any effect.
+A portion is a folder of any number of Parquet files. It is written aside and then renamed into
+the inbox, so a micro-batch holds one or more whole portions.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-from dataclasses import dataclass
+import time
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from accessio.model.spec import Table
-from accessio.operators.numbering import highest
-from accessio.scratch import scratch_scope
-from accessio.sources.filesystem import Folder
-from accessio.sources.warehouse import Warehouse
+from accessio.runtime.filesystem import Folder
 
 ARRIVED = "arrived"
 PENDING = "pending"
 
 
 class Inbox:
-    """The folder through which portions reach a stream."""
+    """The inbox at ``path``, which is created if it is missing."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -48,8 +37,8 @@ class Inbox:
         return [f"{parcel}/{name}" for name in names]
 
     def release(self, held: str) -> None:
-        """Let a held portion arrive."""
-        self._folder.rename(held, f"{ARRIVED}/{uuid4().hex}")
+        """Let a held portion arrive. The arrived ones sort in the order in which they did."""
+        self._folder.rename(held, f"{ARRIVED}/{time.time_ns()}-{uuid4().hex}")
 
     def send(self, rows: DataFrame) -> None:
         """Deliver ``rows`` as one portion."""
@@ -59,54 +48,3 @@ class Inbox:
     def stream(self, table: Table) -> DataFrame:
         reader = self.spark.readStream.schema(table.schema)
         return reader.parquet(f"{self._folder.path}/{ARRIVED}", recursiveFileLookup=True)
-
-
-@dataclass(frozen=True)
-class Follower:
-    """A streaming job: it reads rows of ``source`` and has ``apply`` write their effects."""
-
-    name: str
-    source: Table
-    position: str
-    apply: Callable[[Warehouse, DataFrame], object]
-    creates: tuple[Table, ...] = ()
-
-    def start(self, inbox: Inbox, warehouse_dir: str, **trigger: object) -> StreamingQuery:
-        """Start or resume. Without ``trigger`` options, it ends once the inbox is worked off."""
-        warehouse = Warehouse(inbox.spark, warehouse_dir)
-        warehouse.create(*self.creates)
-        return (
-            inbox.stream(self.source)
-            .writeStream.foreachBatch(lambda rows, _: self._apply_once(rows, warehouse.root))
-            .option("checkpointLocation", f"{warehouse.root}/_streams/{self.name}/checkpoint")
-            .trigger(**(trigger or {"availableNow": True}))
-            .start()
-        )
-
-    def backfill(
-        self, rows: DataFrame, portion: Column, warehouse: Warehouse, runs: int | None = None
-    ) -> Warehouse:
-        """Send a recorded table through the stream, and return the warehouse as it is afterwards.
-
-        The portions arrive in ``runs`` instalments, by default one each. The stream is stopped
-        after every instalment and resumes from its saved progress.
-        """
-        warehouse.create(*self.creates)
-        inbox = Inbox(warehouse.spark, f"{warehouse.root}/_streams/{self.name}/inbox")
-        held = inbox.hold(rows, portion)
-        size = max(1, math.ceil(len(held) / runs)) if runs else 1
-        for first in range(0, len(held), size):
-            for name in held[first : first + size]:
-                inbox.release(name)
-            self.start(inbox, warehouse.root).awaitTermination()
-        return Warehouse(warehouse.spark, warehouse.root)
-
-    def _apply_once(self, rows: DataFrame, root: str) -> None:
-        warehouse = Warehouse(rows.sparkSession, root)
-        if (done := warehouse.progress(self.name)) is not None:
-            rows = rows.filter(F.col(self.position) > done)
-        if (reached := highest(rows, self.position)) is None:
-            return
-        with scratch_scope(warehouse.spark), warehouse.transaction() as draft:
-            self.apply(draft, rows)
-            draft.record_progress(self.name, reached)

@@ -6,17 +6,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accessio.model.specimens import SPECIMEN
-from accessio.plans.calls import SEQ, apply_net_effect, bind_arguments
+from accessio.plans.calls import SEQ, bind_arguments, is_op
+from accessio.plans.replay import apply_net_effect
 from accessio.sources.inputs import open_tables, working_copy
 from accessio.sources.warehouse import Warehouse
-from accessio.streaming.inbox import Follower
+from accessio.streaming.follower import Follower
+
+
+def _changing_calls(arrived: DataFrame) -> DataFrame:
+    return bind_arguments(arrived.filter(is_op("insert") | is_op("delete")), SPECIMEN)
 
 
 def _merge_calls(warehouse: Warehouse, calls: DataFrame) -> None:
-    apply_net_effect(warehouse, SPECIMEN, bind_arguments(calls, SPECIMEN))
+    apply_net_effect(warehouse, SPECIMEN, calls)
 
 
-SPECIMEN_UPDATER = Follower("specimen_calls", SPECIMEN.call_log, SEQ, _merge_calls)
+SPECIMEN_UPDATER = Follower("specimen_calls", SPECIMEN.call_log, SEQ, _changing_calls, _merge_calls)
 
 
 def stream_specimen_calls(
@@ -28,7 +33,7 @@ def stream_specimen_calls(
     """
     source = open_tables(spark, data_dir)
     warehouse = working_copy(source, [*SPECIMEN.parents, SPECIMEN], warehouse_dir)
-    calls = source.read(SPECIMEN_UPDATER.source)
+    calls = source.read(SPECIMEN.call_log)
     warehouse = SPECIMEN_UPDATER.backfill(calls, _portion_number(calls, portions), warehouse)
     return warehouse.read(SPECIMEN.with_origin()).select(*SPECIMEN.columns, "source_seq")
 
