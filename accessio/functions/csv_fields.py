@@ -20,6 +20,8 @@ FIELD_FORMAT = r'(?:"[^"]*+")++|[^",]*+'
 # Standard CSV: quotes are doubled, a backslash is plain text, and white space is kept.
 CSV_DIALECT = {
     "escape": '"',
+    # Left unset, this would be the character U+0000, which would then get lost next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

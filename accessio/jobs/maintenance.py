@@ -81,7 +81,7 @@ def merge_repeated_parents(
     named = warehouse.read(COLLECTOR).select(COLLECTOR.id, caseless("name").alias("form"))
     collectors = _with_survivor(named, COLLECTOR, ["form"], "kept_responsible_id")
     visit = ["gathering_date", "kept_responsible_id", "site_id"]
-    visits = warehouse.read(GATHERING).join(collectors.drop("form"), COLLECTOR.id)
+    visits = warehouse.read(GATHERING.with_origin()).join(collectors.drop("form"), COLLECTOR.id)
     gatherings = _with_survivor(visits, GATHERING, visit, "kept_gathering_id")
 
     collector_merged = F.col("kept_responsible_id") != F.col(COLLECTOR.id)
@@ -96,7 +96,7 @@ def merge_repeated_parents(
     moved_gatherings = (
         gatherings.filter(collector_merged & ~gathering_merged)
         .withColumn(COLLECTOR.id, F.col("kept_responsible_id"))
-        .select(*GATHERING.columns)
+        .select(*GATHERING.with_origin().columns)
     )
     changed = gatherings.filter(collector_merged | gathering_merged)
     with warehouse.transaction() as draft:

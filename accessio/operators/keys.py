@@ -30,14 +30,19 @@ def narrowed_to(table: DataFrame, wanted: DataFrame) -> DataFrame:
     against a huge table would shuffle that table. Narrowed first, it is only scanned. Where the
     batch is too large to broadcast, or the table small, the table is returned whole.
     """
-    keys = table.select(*wanted.columns)
-    if fits_broadcast(keys) or not fits_broadcast(wanted):
-        return table
-    if estimated_bytes(keys) < NARROWING_RATIO * estimated_bytes(wanted):
+    if not is_worth_narrowing(table.select(*wanted.columns), wanted):
         return table
     return table.join(wanted.distinct(), wanted.columns, "left_semi").select(*table.columns)
 
 
+def is_worth_narrowing(keys: DataFrame, wanted: DataFrame) -> bool:
+    return (
+        not fits_broadcast(keys)
+        and fits_broadcast(wanted)
+        and estimated_bytes(keys) >= NARROWING_RATIO * estimated_bytes(wanted)
+    )
+
+
 def new_rows(rows: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key, of one column or several, is not in ``target``."""
     return rows.join(target.select(*key), list(key), "left_anti").select(rows["*"])

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from accessio.model.spec import Table
+from accessio.model.specimens import COLLECTION
+from accessio.sources.warehouse import Warehouse
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -49,3 +53,23 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
         (field.name, field.type) for field in expected.schema
     ]
     assert_same_rows(rows, expected)
+
+
+def assert_maps(spark: SparkSession, function: Callable[[str], Column], cases: Mapping) -> None:
+    """``function`` of a text column gives each case's value for its key."""
+    texts = spark.createDataFrame(pa.table({"text": pa.array(list(cases), pa.string())}))
+    results = texts.select("text", function("text")).toArrow()
+    assert dict(zip(*(column.to_pylist() for column in results.columns))) == cases
+
+
+def stored_ids(warehouse: Warehouse, table: Table) -> list[int]:
+    """The ids that a new reader of the warehouse finds, in order."""
+    rows = Warehouse(warehouse.spark, warehouse.root).read(table)
+    return sorted(row_id for (row_id,) in rows.select(table.id).collect())
+
+
+def assert_same_tables(warehouse: Warehouse, expected: Callable, *tables: Table) -> None:
+    """A new reader finds ``expected(table)`` in the given tables, by default the collection's."""
+    reopened = Warehouse(warehouse.spark, warehouse.root)
+    for table in tables or COLLECTION.tables:
+        assert_same_rows(reopened.read(table), expected(table))

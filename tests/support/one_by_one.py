@@ -136,6 +136,8 @@ class Collection:
 
     def call(self, table: Table, call: dict) -> dict:
         """Run one call and return it with its outcome."""
+        if call.get("gathering_date"):
+            call = call | {"gathering_date": call["gathering_date"].date()}
         is_insert = call["op"] == "insert"
         matches = self.find(table, call, table.match_key if is_insert else table.search_key)
         source_seq = self.rows[table][matches[0]].get("source_seq") if matches else None
