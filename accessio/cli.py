@@ -110,8 +110,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     if (default := parameter.default) is parameter.empty:
         command.add_argument(parameter.name)
     else:
-        option = "--" + parameter.name.replace("_", "-")
-        command.add_argument(option, default=default, type=str if default is None else type(default))
+        convert = str if default is None else type(default)
+        command.add_argument("--" + parameter.name.replace("_", "-"), default=default, type=convert)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

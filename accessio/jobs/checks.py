@@ -19,7 +19,7 @@ from accessio.model.specimens import (
 )
 from accessio.operators import integrity
 from accessio.operators.cleaning import distinct_rows, drop_incomplete
-from accessio.operators.frames import union_all
+from accessio.operators.frames import per_key, union_all
 from accessio.operators.hierarchy import disputed_parents
 from accessio.operators.proximity import AXES
 from accessio.plans.calls import SEQ, read_calls
@@ -97,13 +97,13 @@ def check_delete_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def in_use(link: ForeignKey) -> DataFrame:
         table = link.parent
-        calls = read_calls(read, table, "delete").groupBy(*table.search_key).count()
-        targets = read(table).join(calls, table.search_key)
+        calls, key = read_calls(read, table, "delete"), table.search_key
+        targets = read(table).join(per_key(calls, key, F.count("*").alias("calls")), key)
         first = F.min(SPECIMEN.id).alias("first_specimen_id")
         return integrity.check_delete_restrict(targets, link, read(SPECIMEN), first).select(
             F.lit(table.name).alias("parent_table"),
             F.col(table.id).alias("parent_id"),
-            F.col("count").alias("calls"),
+            "calls",
             F.col("children").alias("specimens"),
             "first_specimen_id",
         )

@@ -68,7 +68,8 @@ def _missing(log: str, parents: str) -> str:
     finding = f"""
         SELECT '@' AS parent_table, @_id AS missing_id, count(*) AS calls,
                min(request_seq) AS first_request_seq
-        FROM {log} ANTI JOIN @ USING (@_id) WHERE op = 'insert' AND @_id IS NOT NULL GROUP BY @_id"""
+        FROM {log} ANTI JOIN @ USING (@_id)
+        WHERE op = 'insert' AND @_id IS NOT NULL GROUP BY @_id"""
     return union_each(finding, parents)
 
 

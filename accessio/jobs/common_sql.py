@@ -86,7 +86,8 @@ def clean(staging: str = "specimen_staging", key: str = "specimen_id") -> str:
 def stored_visits(prefix: str = "") -> str:
     return f"""(
         SELECT gathering_id, gathering_date, name AS gathering_responsible, site_id
-        FROM {prefix}gathering JOIN {prefix}gathering_responsible USING (gathering_responsible_id))"""
+        FROM {prefix}gathering
+        JOIN {prefix}gathering_responsible USING (gathering_responsible_id))"""
 
 
 def gathering_calls(op: str) -> str:

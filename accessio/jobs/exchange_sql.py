@@ -38,7 +38,9 @@ _FAULTS = f"""
 
 IMPORT_FAULTS = f"{PARSED_LINES} {_FAULTS}"
 
-IMPORTED_RECORDS = f"{PARSED_LINES} SELECT {RECORD} FROM typed ANTI JOIN ({_FAULTS}) USING (line_id)"
+IMPORTED_RECORDS = f"""
+    {PARSED_LINES}
+    SELECT {RECORD} FROM typed ANTI JOIN ({_FAULTS}) USING (line_id)"""
 
 IMPORTED_SPECIMENS = f"""
     {load(clean(f"({IMPORTED_RECORDS})"))}

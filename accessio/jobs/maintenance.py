@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +11,12 @@ from accessio.model.specimens import COLLECTION, COLLECTOR, GATHERING, RANKS, SI
 from accessio.operators.frames import per_key, union_all
 from accessio.operators.hierarchy import fill_ancestors
 from accessio.operators.integrity import Reader
-from accessio.operators.keys import count_matches, mark_matches, new_rows
+from accessio.operators.keys import count_matches, mark_matches, new_rows, repoint
 from accessio.operators.profiling import table_sizes
 from accessio.plans.calls import SEQ, read_calls
+from accessio.plans.merging import absorb_repeats, find_repeats
 from accessio.plans.places import COORDINATES, repaired_sites
-from accessio.runtime.parallel import for_each, in_parallel
+from accessio.runtime.parallel import for_each
 from accessio.runtime.scratch import materialize
 from accessio.sources.inputs import open_tables, open_warehouse, working_copy
 
@@ -78,37 +77,18 @@ def merge_repeated_parents(
     """
     source = open_tables(spark, data_dir)
     warehouse = working_copy(source, [COLLECTOR, GATHERING, SPECIMEN], warehouse_dir)
-    named = warehouse.read(COLLECTOR).select(COLLECTOR.id, caseless("name").alias("form"))
-    collectors = _with_survivor(named, COLLECTOR, ["form"], "kept_responsible_id")
-    visit = ["gathering_date", "kept_responsible_id", "site_id"]
-    visits = warehouse.read(GATHERING.with_origin()).join(collectors.drop("form"), COLLECTOR.id)
-    gatherings = _with_survivor(visits, GATHERING, visit, "kept_gathering_id")
-
-    collector_merged = F.col("kept_responsible_id") != F.col(COLLECTOR.id)
-    gathering_merged = F.col("kept_gathering_id") != F.col(GATHERING.id)
-    merged = gatherings.filter(gathering_merged)
-    moved_specimens = (
-        warehouse.read(SPECIMEN.with_origin())
-        .join(merged.select(GATHERING.id, "kept_gathering_id"), GATHERING.id)
-        .withColumn(GATHERING.id, F.col("kept_gathering_id"))
-        .drop("kept_gathering_id")
-    )
-    moved_gatherings = (
-        gatherings.filter(collector_merged & ~gathering_merged)
-        .withColumn(COLLECTOR.id, F.col("kept_responsible_id"))
-        .select(*GATHERING.with_origin().columns)
+    named = warehouse.read(COLLECTOR).withColumn("name", caseless("name"))
+    collectors = find_repeats(named, COLLECTOR)
+    visits = repoint(warehouse.read(GATHERING), COLLECTOR.id, collectors)
+    gatherings = find_repeats(visits, GATHERING)
+    absorb_repeats(warehouse, COLLECTION, {COLLECTOR: collectors, GATHERING: gatherings})
+
+    survivors = visits.select(
+        GATHERING.id,
+        F.col(GATHERING.id).alias("kept_gathering_id"),
+        F.col(COLLECTOR.id).alias("kept_responsible_id"),
     )
-    changed = gatherings.filter(collector_merged | gathering_merged)
-    with warehouse.transaction() as draft:
-        merge = partial(draft.merge, validate=False)
-        in_parallel(
-            spark,
-            lambda: merge(SPECIMEN, merged.select(GATHERING.id), moved_specimens),
-            lambda: merge(GATHERING, changed.select(GATHERING.id), moved_gatherings),
-            lambda: draft.delete(COLLECTOR, collectors.filter(collector_merged).select(COLLECTOR.id)),
-        )
-
-    survivors = gatherings.select(GATHERING.id, "kept_gathering_id", "kept_responsible_id")
+    survivors = repoint(survivors, "kept_gathering_id", gatherings)
     return count_matches(survivors, warehouse.read(SPECIMEN), GATHERING.key, "specimens_after")
 
 
@@ -151,7 +131,7 @@ def compact_tables(
     warehouse = working_copy(open_tables(spark, data_dir), COLLECTION.tables, warehouse_dir)
 
     def compact(table: Table) -> None:
-        ordered = warehouse.read(table.with_origin()).orderBy(*table.search_key)
+        ordered = warehouse.read(table.with_origin()).orderBy(*table.searched_by, *table.key)
         warehouse.replace(table, ordered, validate=False)
 
     for_each(spark, COLLECTION.tables, compact)
@@ -173,8 +153,3 @@ def _ids_in_use(table: Table, read: Reader) -> DataFrame:
     links = COLLECTION.children(table)
     pointers = (read(child).select(link.column).toDF(table.id) for child, link in links)
     return union_all(pointers).distinct()
-
-
-def _with_survivor(rows: DataFrame, table: Table, same: list[str], name: str) -> DataFrame:
-    """Add, as ``name``, the lowest id among the rows that are the ``same``."""
-    return materialize(rows.join(per_key(rows, same, F.min(table.id).alias(name)), same))

@@ -6,7 +6,7 @@ a plain scan.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.regression import LinearRegression
@@ -18,11 +18,13 @@ from accessio.model.specimens import GATHERING, RANKS, SPECIMEN, STAGING, TAXON
 from accessio.operators.frames import spread
 from accessio.operators.integrity import Reader
 from accessio.operators.keys import new_rows
-from accessio.runtime.scratch import new_folder
+from accessio.runtime.scratch import kept_briefly, new_folder
 from accessio.sources.inputs import open_tables
 
 HASHED_FEATURES = 2**15
 
+# The lengths in years of the periods whose prices are learned.
+PERIODS = (1, 5, 20)
 # The least and greatest positive plain number; estimates stay between them.
 COST_RANGE = (1e-6, 1e12)
 
@@ -40,17 +42,13 @@ def predict_kingdom(spark: SparkSession, data_dir: str, output_dir: str | None =
         .join(read(TAXON).filter(F.isnotnull("kingdom_name")), TAXON.id)
         .select(_words().alias("terms"), F.col("kingdom_name").alias("known_kingdom"))
     )
-    stages = [
-        StringIndexer(inputCol="known_kingdom", outputCol="label"),
-        _hashed_terms("features"),
-        NaiveBayes(smoothing=0.01),
-    ]
-    model = _train_and_save(stages, examples, output_dir)
+    indexer = StringIndexer(inputCol="known_kingdom", outputCol="label")
+    model = _train_and_save(examples, output_dir, indexer, NaiveBayes(smoothing=0.01))
 
-    arrivals = _arrivals(read).filter(described).withColumn("terms", _words())
-    kingdoms = F.lit(list(model.stages[0].labels))
-    predicted = kingdoms[F.col("prediction").cast("int")].alias("predicted_kingdom")
-    return model.transform(arrivals).select(SPECIMEN.id, "kingdom_name", predicted)
+    _, kingdoms, _ = model.stages
+    predicted = F.lit(list(kingdoms.labels))[F.col("prediction").cast("int")]
+    scored = model.transform(_arrivals(read).filter(described).withColumn("terms", _words()))
+    return scored.select(SPECIMEN.id, "kingdom_name", predicted.alias("predicted_kingdom"))
 
 
 def predict_cost(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -68,11 +66,8 @@ def predict_cost(spark: SparkSession, data_dir: str, output_dir: str | None = No
         .join(read(TAXON), TAXON.id)
         .select(_cost_terms().alias("terms"), F.log(cost).alias("label"))
     )
-    stages = [
-        _hashed_terms("features"),
-        LinearRegression(regParam=1e-4, standardization=False, maxIter=40, tol=1e-3),
-    ]
-    model = _train_and_save(stages, examples, output_dir)
+    regression = LinearRegression(regParam=1e-4, standardization=False, maxIter=40, tol=1e-3)
+    model = _train_and_save(examples, output_dir, regression)
 
     least, greatest = map(F.lit, COST_RANGE)
     estimate = F.least(F.greatest(F.exp("prediction"), least), greatest).alias("estimated_cost")
@@ -81,11 +76,12 @@ def predict_cost(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def _arrivals(read: Reader) -> DataFrame:
-    return new_rows(read(STAGING).filter(F.isnotnull(SPECIMEN.id)), read(SPECIMEN), SPECIMEN.key)
+    numbered = read(STAGING).filter(F.isnotnull(SPECIMEN.id))
+    return spread(new_rows(numbered, read(SPECIMEN), SPECIMEN.key))
 
 
 def _words() -> Column:
-    """The description's words and symbols. Numbers are mostly tags, which nothing is learned from."""
+    """The description's words and symbols. Numbers are mostly tags, which teach nothing."""
     text = F.lower(F.coalesce("specimen_description", F.lit("")))
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+|\p{So}"), 0)
 
@@ -94,19 +90,20 @@ def _cost_terms() -> Column:
     """Words, ranks and periods. As categories, placeholder dates cannot stretch a trend."""
     year = F.year("gathering_date")
     facts = {name: F.col(name) for name in RANKS}
-    facts |= {f"{span} years": F.floor(year / span).cast("string") for span in (1, 5, 20)}
-    labelled = F.array(*(F.concat(F.lit(f"{name}="), value) for name, value in facts.items()))
-    return F.concat(_words(), F.array_compact(labelled))
-
-
-def _hashed_terms(output: str) -> HashingTF:
-    return HashingTF(inputCol="terms", outputCol=output, numFeatures=HASHED_FEATURES, binary=True)
-
-
-def _train_and_save(stages: list, examples: DataFrame, path: str | None) -> PipelineModel:
-    """Fit the stages and return the model as loaded back, which is what later runs would use."""
-    if examples.isEmpty():
-        raise ValueError("there is no stored specimen to learn from")
-    path = path or new_folder(examples.sparkSession, "model")
-    Pipeline(stages=stages).fit(examples).save(path)
+    facts |= {f"{span} years": F.floor(year / span).cast("string") for span in PERIODS}
+    labelled = (F.concat_ws("=", F.lit(name), value) for name, value in facts.items())
+    return F.concat(_words(), F.array(*labelled))
+
+
+def _train_and_save(examples: DataFrame, path: str | None, *stages: Estimator) -> PipelineModel:
+    """Fit the stages to hashed ``terms``; return the model as later runs would load it."""
+    spark = examples.sparkSession
+    path = path or new_folder(spark, "model")
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher.setBinary(True)
+    # Fitting takes several passes, which need not each split and hash the text again.
+    with kept_briefly(hasher.transform(examples).drop("terms")) as hashed:
+        if hashed.isEmpty():
+            raise ValueError("there is no stored specimen to learn from")
+        PipelineModel([hasher, *Pipeline(stages=list(stages)).fit(hashed).stages]).save(path)
     return PipelineModel.load(path)

@@ -125,7 +125,7 @@ def unstored_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def taken_specimen_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged specimen ids that occur again in staging or the catalogue, and their ``copies``."""
+    """The staged specimen ids that have several ``copies`` in staging and the catalogue."""
     staged = cleaning.drop_incomplete(staged_rows(spark, data_dir), SPECIMEN.key)
     return integrity.check_unique(staged, SPECIMEN.key, open_tables(spark, data_dir).read(SPECIMEN))
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from accessio.model.specimens import COLLECTION, RECORD, SITE, SPECIMEN, STAGING, TAXON
 from accessio.operators.cleaning import distinct_rows, drop_incomplete
 from accessio.operators.dependencies import Bundle, measure_dependencies
-from accessio.operators.frames import spread, stack
+from accessio.operators.frames import stack
+from accessio.operators.integrity import with_repeated_key
 from accessio.operators.membership import screen_keys, summarize_keys
 from accessio.operators.profiling import distinct_sketch, frequent_values, profile_columns
 from accessio.plans.records import record_key
@@ -26,13 +27,19 @@ def profile_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each natural id determines each other column, as the split assumes."""
-    records = open_tables(spark, data_dir).read(STAGING)
-    of_specimen = [name for name in RECORD.columns if name not in (*TAXON.columns, *SITE.columns)]
-    entities = (TAXON.columns, SITE.columns, of_specimen)
-    bundles = [Bundle([key], columns) for key in NATURAL_IDS for columns in entities]
+    records = _records(spark, data_dir)
+    # Most specimen ids occur once, and so cannot break a dependency.
+    copies = with_repeated_key(records, RECORD.key)
+    of_specimens = measure_dependencies(copies, [Bundle(RECORD.key, RECORD.columns)])
+
+    parents = (TAXON, SITE)
+    others = [name for name in RECORD.columns if name not in (*TAXON.columns, *SITE.columns)]
+    bundles = [Bundle(table.key, other.columns) for table in parents for other in parents]
+    of_parents = measure_dependencies(records, [*bundles, Bundle([TAXON.id, SITE.id], others)])
+
     keys = records.agg(*(F.count_distinct(key).alias(key) for key in NATURAL_IDS))
     return (
-        measure_dependencies(records, bundles)
+        of_specimens.unionByName(of_parents)
         .join(keys.unpivot([], list(NATURAL_IDS), "key_column", "key_values"), "key_column")
         .select("key_column", "dependent_column", "key_values", "broken_keys", "minority_rows")
     )
@@ -80,4 +87,4 @@ def approx_stored_id_screen(
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(open_tables(spark, data_dir).read(STAGING).select(*RECORD.columns))
+    return open_tables(spark, data_dir).read(STAGING).select(*RECORD.columns)

@@ -22,8 +22,8 @@ from accessio.model.specimens import (
 )
 from accessio.operators import keys
 from accessio.operators.cleaning import clean, dedupe_by_key, distinct_rows, drop_incomplete
-from accessio.operators.frames import flag_new, union_all
-from accessio.operators.integrity import Reader, check_unique
+from accessio.operators.frames import flag_new, measured, per_key, union_all
+from accessio.operators.integrity import Reader
 from accessio.plans.loading import add_rows, clean_and_load, set_aside
 from accessio.plans.records import table_rows
 from accessio.plans.spellings import preferred_spellings
@@ -164,9 +164,9 @@ def _load_described(
     fault = first_label(null_id=F.isnull(table.id), overlong=any_overlong(table.limits))
     with kept_briefly(clean(source.read(STAGING), COLLECTION, table.columns).distinct()) as offered:
         unfit = offered.filter(fault.isNotNull()).withColumn("reason", fault)
-        unstored = keys.new_rows(offered.filter(fault.isNull()), stored, table.key)
-        marked = keys.mark_matches(unstored, check_unique(unstored, table.key), table.key, "reason")
-        judged = marked.withColumn("reason", first_label(conflict=F.col("reason")))
+        fit = offered.filter(fault.isNull())
+        ids = per_key(fit, table.key, first_label(conflict=F.count("*") > 1).alias("reason"))
+        judged = fit.join(measured(keys.new_rows(ids, stored, table.key)), table.id)
         added = _add_or_set_aside(warehouse, table, judged.unionByName(unfit))
     return flag_new(stored, added)
 

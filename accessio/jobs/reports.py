@@ -13,6 +13,7 @@ from accessio.functions.conversions import plain_number
 from accessio.model.specimens import COLLECTOR, GATHERING, RANKS, SITE, SPECIMEN, TAXON
 from accessio.operators.cooccurrence import repeated_pairs
 from accessio.operators.integrity import Reader
+from accessio.operators.keys import count_matches
 from accessio.plans.places import located_sites
 from accessio.runtime.scratch import materialize
 from accessio.sources.inputs import open_tables
@@ -33,7 +34,8 @@ def taxonomy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         read(SPECIMEN)
         .select(TAXON.id, plain_number("specimen_cost", "decimal(28,6)").alias("cost"))
         .groupBy(TAXON.id)
-        .agg(F.count("*").alias("all"), F.count("cost").alias("priced"), F.sum("cost").alias("cost"))
+        .agg(F.count("*"), F.count("cost"), F.sum("cost"))
+        .toDF(TAXON.id, "all", "priced", "cost")
     )
     totals = (
         per_taxon.join(read(TAXON), TAXON.id)
@@ -52,7 +54,6 @@ def taxonomy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each site's collecting effort, taxa, once-seen taxa and Shannon diversity."""
     read = open_tables(spark, data_dir).read
-    effort = read(GATHERING).groupBy(SITE.id).agg(F.count("*").alias("gatherings"))
     count, total = F.col("specimens"), F.sum("specimens")
     shannon = F.log(total) - F.sum(count * F.log(count)) / total
     diversity = (
@@ -65,8 +66,8 @@ def site_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
             F.when(F.count("*") == 1, 0.0).otherwise(shannon).alias("shannon"),
         )
     )
-    sites = read(SITE).select(SITE.id).join(effort, SITE.id, "left").join(diversity, SITE.id, "left")
-    return sites.fillna(0, ["gatherings", "specimens", "taxa", "singletons"])
+    sites = count_matches(read(SITE).select(SITE.id), read(GATHERING), SITE.key, "gatherings")
+    return sites.join(diversity, SITE.id, "left").fillna(0, ["specimens", "taxa", "singletons"])
 
 
 def top_taxa_per_site(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:

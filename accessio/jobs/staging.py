@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from accessio.functions.logic import first_label, none_null
 from accessio.model.specimens import COLLECTION, COLLECTOR, GATHERING, RECORD, STAGING, VISIT
 from accessio.operators.cleaning import clean, distinct_rows, drop_incomplete, number_duplicates
-from accessio.operators.integrity import with_repeated_key
 from accessio.operators.keys import new_rows, resolve_unique
 from accessio.operators.numbering import assign_surrogate_keys
 from accessio.plans.records import denormalize, spell_out
@@ -28,8 +27,8 @@ def clean_staging(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def number_specimen_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the complete copies of each repeated specimen id; cleaning keeps copy 1."""
     staging = open_tables(spark, data_dir).read(STAGING).select(*RECORD.columns)
-    repeated = with_repeated_key(drop_incomplete(staging, COLLECTION.required), RECORD.key)
-    return number_duplicates(repeated, RECORD.key, RECORD.attributes)
+    complete = drop_incomplete(staging, COLLECTION.required)
+    return number_duplicates(complete, RECORD.key, RECORD.attributes, only_repeated=True)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from accessio.functions.conversions import to_day, to_id
 from accessio.functions.logic import none_null, nulls_last_key
 from accessio.model.spec import Model
+from accessio.operators.integrity import with_repeated_key
 from accessio.operators.running import Least, Total, has_crowded_key, running_in_slices
 from accessio.runtime.scratch import materialize
 
@@ -45,13 +46,18 @@ def dedupe_by_key(
     return rows.withColumn("_copy", F.row_number().over(copies)).filter("_copy = 1").drop("_copy")
 
 
-def number_duplicates(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def number_duplicates(
+    rows: DataFrame, key: Sequence[str], order_by: Sequence[str], *, only_repeated: bool = False
+) -> DataFrame:
     """Add ``copy_no``, counting each key's rows from 1, and whether a row ``differs`` from copy 1.
 
-    Copy 1 is the row that ``dedupe_by_key`` keeps.
+    Copy 1 is the row that ``dedupe_by_key`` keeps. With ``only_repeated``, rows whose key is null
+    or occurs just once are left out.
     """
     order = [F.asc_nulls_last(name) for name in order_by]
-    if not has_crowded_key(rows, key):
+    is_crowded = has_crowded_key(rows, key)
+    rows = with_repeated_key(rows, key) if only_repeated else rows
+    if not is_crowded:
         copies = Window.partitionBy(*key).orderBy(*order)
         copy_no = F.row_number().over(copies).cast("bigint")
         return rows.withColumns({"copy_no": copy_no, "differs": F.rank().over(copies) > 1})

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accessio.operators.frames import per_key, stack
+from accessio.operators.keys import repoint
 from accessio.runtime.scratch import materialize
 
 
@@ -31,16 +32,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     passes: list[DataFrame] = []
     while not links.isEmpty():
         leaders = _choose_leaders(links, seed=len(passes))
-        links = _simplify(_follow(_follow(links, "a", leaders), "b", leaders))
+        links = _simplify(repoint(repoint(links, "a", leaders), "b", leaders))
         passes.append(leaders)
     for leaders in reversed(passes):
-        components = _follow(leaders, "component", components)
+        components = repoint(leaders, "component", components)
     return materialize(components)
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
     """Add, as ``name``, a value that rows share if their ``node`` is equal or linked."""
-    return _follow(rows.withColumn(name, F.col(node)), name, connected_components(links))
+    return repoint(rows.withColumn(name, F.col(node)), name, connected_components(links))
 
 
 def label_clusters(rows: DataFrame, node: str, links: DataFrame, member_id: str) -> DataFrame:
@@ -66,10 +67,4 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     reach = links.select(stack({"node": node, "near": near} for node in ends for near in ends))
     first = F.min_by("near", F.xxhash64(F.lit(seed), "near")).alias("component")
     leaders = materialize(reach.groupBy("node").agg(first))
-    return _follow(leaders, "component", leaders)
-
-
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace each value of ``column`` by its leader, if it has one."""
-    joined = rows.join(leaders.toDF(column, "_leader"), column, "left")
-    return joined.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
+    return repoint(leaders, "component", leaders)

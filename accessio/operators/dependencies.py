@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from accessio.functions.logic import quoted
 from accessio.operators.frames import label_positions, union_all
-from accessio.operators.integrity import with_repeated_key
 
 
 class Bundle(NamedTuple):
@@ -33,9 +32,12 @@ def measure_dependencies(rows: DataFrame, bundles: Sequence[Bundle]) -> DataFram
     How the pairs are bundled does not affect the result. But the rows are counted down to each
     bundle's distinct versions first, so it pays to bundle columns that tend to vary together.
     """
+    key_types = {dict(rows.dtypes)[key] for bundle in bundles for key in bundle.keys}
+    key_type = key_types.pop() if len(key_types) == 1 else "string"
     pairs, cells = [], []
     for bundle in bundles:
-        cells.append(_cells(rows, bundle).withColumn("position", F.col("position") + len(pairs)))
+        position = F.col("position") + len(pairs)
+        cells.append(_cells(rows, bundle, key_type).withColumn("position", position))
         pairs += bundle.pairs
     measured = (
         union_all(cells)
@@ -51,18 +53,12 @@ def measure_dependencies(rows: DataFrame, bundles: Sequence[Bundle]) -> DataFram
     return label_positions(measured, key_column=keys, dependent_column=dependents).fillna(0)
 
 
-def _cells(rows: DataFrame, bundle: Bundle) -> DataFrame:
+def _cells(rows: DataFrame, bundle: Bundle, key_type: str) -> DataFrame:
     """Per version and pair: the pair's ``position``, its ``key`` and ``value``, and a ``count``."""
     versions = rows.groupBy(*dict.fromkeys([*bundle.keys, *bundle.dependents])).count()
-    if len(bundle.keys) == 1:
-        # A key with one version breaks no dependency.
-        versions = with_repeated_key(versions, bundle.keys)
     cells = ", ".join(
-        f"named_struct('key', string({quoted(key)}), 'value', string({quoted(name)}))"
-        for key, name in bundle.pairs
-    )
-    return (
-        versions.selectExpr("count", f"posexplode(array({cells})) AS (position, cell)")
-        .select("position", "cell.*", "count")
-        .filter(F.isnotnull("key"))
+        f"struct({position}, CAST({quoted(key)} AS {key_type}), CAST({quoted(name)} AS string))"
+        for position, (key, name) in enumerate(bundle.pairs)
     )
+    stacked = versions.selectExpr(f"inline(array({cells})) AS (position, key, value)", "count")
+    return stacked.filter(F.isnotnull("key"))

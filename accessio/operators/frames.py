@@ -8,6 +8,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accessio.runtime.scratch import materialize
+
 # An input with less than this per core is often one row group, which only one task can read.
 SMALL_SCAN_BYTES_PER_CORE = 4 * 2**20
 
@@ -24,22 +26,25 @@ def flag_new(before: DataFrame, added: DataFrame) -> DataFrame:
     )
 
 
-def per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate to one row per key, for joining back onto rows in which a key may be hot.
+def hide_partitioning(rows: DataFrame, key: Sequence[str], count: str) -> DataFrame:
+    """Keep Spark from relying on how ``rows`` are partitioned, using up a positive ``count``.
 
-    Adaptive execution splits a skewed join only if both inputs come straight from a shuffle.
-    After a plain ``groupBy(key)`` the join would reuse the aggregate's partitioning, and a hot key
-    would stay in one task. Passing the key through a condition that always holds hides that
-    partitioning, at the price of shuffling the aggregated rows once more.
+    Adaptive execution splits a join's hot key among tasks only if both inputs come straight from
+    a shuffle, and no later step builds on the join's partitioning. Passing the key through a
+    condition that always holds sees to that, at the price of one more shuffle.
     """
-    grouped = rows.groupBy(*key).agg(F.expr("count(*) > 0 AS _always"), *aggregates)
-    always = F.col("_always")
-    hidden = {name: F.when(always, F.col(name)) for name in key}
-    return grouped.withColumns(hidden).drop("_always")
+    always = F.col(count) > 0
+    return rows.withColumns({name: F.when(always, F.col(name)) for name in key}).drop(count)
+
+
+def per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate to one row per key, for joining back onto rows in which a key may be hot."""
+    grouped = rows.groupBy(*key).agg(F.count("*").alias("_rows"), *aggregates)
+    return hide_partitioning(grouped, key, "_rows")
 
 
 def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The distinct values of ``key``, shaped for a skewed join as ``per_key`` explains."""
+    """The distinct values of ``key``, for joining onto rows in which one of them may be hot."""
     return per_key(rows, key)
 
 
@@ -49,13 +54,13 @@ def stack(rows: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def label_positions(measured: DataFrame, **labels: Sequence[str]) -> DataFrame:
-    """Replace ``position`` by the labels at that index. Unmeasured positions get a row of nulls."""
+def label_positions(figures: DataFrame, **labels: Sequence[str]) -> DataFrame:
+    """Replace ``position`` by the labels at that index. A position without figures gets nulls."""
     size = max(map(len, labels.values()))
-    positions = measured.sparkSession.range(size, numPartitions=1).toDF("position")
+    positions = figures.sparkSession.range(size, numPartitions=1).toDF("position")
     index = F.col("position").cast("int")
     named = positions.withColumns({name: F.lit(list(labels[name]))[index] for name in labels})
-    return named.join(measured, "position", "left").drop("position")
+    return named.join(figures, "position", "left").drop("position")
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -68,6 +73,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Write down a result that is probably small, unless Spark can tell that already.
+
+    Spark would otherwise shuffle the other side of a join before it finds that it need not have.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
 def spread(scanned: DataFrame) -> DataFrame:
     """Give every core a share of a small input before costly per-row work; a large one has that."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism

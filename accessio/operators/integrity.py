@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from accessio.functions.logic import any_of, first_label, none_null
 from accessio.functions.text import any_overlong, text_length
 from accessio.model.spec import ForeignKey, Table
-from accessio.operators.frames import distinct_keys, per_key, stack, union_all
+from accessio.operators.frames import distinct_keys, hide_partitioning, per_key, stack, union_all
 from accessio.operators.keys import mark_matches, narrowed_to, new_rows
 
 Reader = Callable[[Table], DataFrame]
@@ -44,7 +44,8 @@ def check_unique(rows: DataFrame, key: Sequence[str], target: DataFrame | None =
 
 def with_repeated_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in another row too."""
-    return rows.join(check_unique(rows, key), list(key), "left_semi").select(rows["*"])
+    repeated = check_unique(rows, key).withColumnRenamed("copies", "_copies")
+    return hide_partitioning(rows.join(repeated, list(key)), key, "_copies").select(*rows.columns)
 
 
 def check_foreign_key(child: DataFrame, link: ForeignKey, read: Reader) -> DataFrame:

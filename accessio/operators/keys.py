@@ -95,4 +95,11 @@ def scalar_lookup(rows: DataFrame, parent: DataFrame, on: Sequence[str], value:
     """Add ``value`` from the one matching parent row. None gives null; several fail the query."""
     message = F.concat(F.lit(f"several rows offer a {value} for "), F.to_json(F.struct(*on)))
     checked = F.when(F.col("_matches") > 1, F.raise_error(message)).otherwise(F.col(value))
-    return resolve_unique(rows, parent, on, value, "_matches").select(rows["*"], checked.alias(value))
+    resolved = resolve_unique(rows, parent, on, value, "_matches")
+    return resolved.select(rows["*"], checked.alias(value))
+
+
+def repoint(rows: DataFrame, column: str, successors: DataFrame) -> DataFrame:
+    """Replace values of ``column`` as ``successors`` says, whose rows are an old and a new one."""
+    joined = rows.join(successors.toDF(column, "_successor"), column, "left")
+    return joined.withColumn(column, F.coalesce("_successor", column)).select(*rows.columns)

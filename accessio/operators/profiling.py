@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from accessio.functions.logic import none_null, quoted
 from accessio.model.spec import Model, Table
-from accessio.operators.frames import label_positions, stack, union_all
+from accessio.operators.frames import label_positions, spread, stack, union_all
 from accessio.operators.integrity import Reader
 
 # A distinct-count sketch has 2 ** SKETCH_BITS buckets, for a standard error of about 0.6%.
@@ -42,7 +42,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     text the empty values and the greatest and mean length.
     """
     texts = ", ".join(f"string({quoted(name)})" for name in rows.columns)
-    cells = rows.selectExpr(f"posexplode(array({texts})) AS (position, value)")
+    cells = spread(rows).selectExpr(f"posexplode(array({texts})) AS (position, value)")
     values = cells.groupBy("position", "value").count()
     measured = values.groupBy("position").agg(
         F.sum("count").alias("total_rows"),
@@ -69,8 +69,10 @@ def distinct_sketch(columns: Sequence[str]) -> Column:
 
 def estimate_distinct(rows: DataFrame, groups: Sequence[Sequence[str]]) -> list[int]:
     """For each group of columns, about how many combinations it has; one scan serves them all."""
+    columns = {name for group in groups for name in group}
+    hashed = rows.withColumns({c: F.when(F.isnotnull(c), F.xxhash64(c)) for c in columns})
     estimates = [F.hll_sketch_estimate(distinct_sketch(group)) for group in groups]
-    return list(rows.agg(*estimates).first()) if groups else []
+    return list(hashed.agg(*estimates).first()) if groups else []
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:

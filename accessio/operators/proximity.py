@@ -92,7 +92,8 @@ def _neighbouring_cells(cells: DataFrame) -> DataFrame:
     def block(axis: str, shift: int) -> Column:
         return F.floor((F.col(f"part.{axis}") + shift) / BLOCK_CELLS)
 
-    residents = cells.select(_bounds().alias("left"), *(block(axis, 0).alias(axis) for axis in AXES))
+    home = (block(axis, 0).alias(axis) for axis in AXES)
+    residents = cells.select(_bounds().alias("left"), *home)
     visitors = cells
     for axis in AXES:
         reached = F.sequence(block(axis, -CELL_REACH), block(axis, CELL_REACH))

@@ -41,7 +41,8 @@ def stored_near(records: DataFrame, read: Reader) -> Reader:
     def read_near(table: Table) -> DataFrame:
         sources = {name: table.sources[name] for name in table.match_key}
         carried = {name: source for name, source in sources.items() if source in records.columns}
-        return narrowed_to(read(table), project_entity(records, carried)) if carried else read(table)
+        stored = read(table)
+        return narrowed_to(stored, project_entity(records, carried)) if carried else stored
 
     return read_near
 

@@ -52,7 +52,7 @@ def replay(warehouse: Warehouse, model: Model, table: Table, calls: DataFrame) -
 
 
 def with_eras(calls: DataFrame, table: Table) -> DataFrame:
-    """Add the ``ERA`` to calls that have ``BLOCKED``, and drop the arguments that decide nothing."""
+    """Add the ``ERA`` to calls that have ``BLOCKED``, and drop arguments that decide nothing."""
     references = (link.column for link in table.foreign_keys)
     deciding = {*table.match_key, *table.search_key, *table.mandatory, *references}
     calls = calls.drop(*set(table.supplied) - deciding)

@@ -16,7 +16,9 @@ Should two ever collide, the primary key check of the write refuses that id's tw
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from accessio.functions.logic import any_of, fingerprint, first_label, none_null
 from accessio.functions.text import any_overlong
 from accessio.model.spec import BATCH_NO, REASON, Model, Table
 from accessio.operators.cleaning import distinct_rows
-from accessio.operators.frames import distinct_keys, fits_broadcast, per_key
+from accessio.operators.frames import distinct_keys, measured, per_key
 from accessio.operators.integrity import Reader, check_unique
 from accessio.operators.keys import mark_matches, new_rows
 from accessio.plans.records import record_columns, record_key, spell_out, stored_near
@@ -36,6 +38,24 @@ DELIVERY = BATCH_NO.name
 FAULT = "_fault"
 
 
+class KeyRule(NamedTuple):
+    """Refuses the records that are among the distinct ``keys``, or else those that are not."""
+
+    reason: str
+    keys: DataFrame
+    refuses_matches: bool
+
+    def passing(self, records: DataFrame) -> DataFrame:
+        how = "left_anti" if self.refuses_matches else "left_semi"
+        return records.join(self.keys, self.keys.columns, how)
+
+    def mark(self, records: DataFrame) -> DataFrame:
+        """Give the reason to the refused records that have no fault yet."""
+        fault = F.when(F.col("_found") == self.refuses_matches, self.reason)
+        marked = mark_matches(records, self.keys, self.keys.columns, "_found")
+        return marked.withColumn(FAULT, F.coalesce(FAULT, fault)).drop("_found")
+
+
 def delivery_columns(records: DataFrame) -> list[str]:
     """``batch_no`` if the records are divided into deliveries; otherwise they are just one."""
     return [DELIVERY] if DELIVERY in records.columns else []
@@ -64,15 +84,19 @@ def find_refusals(
     delivery with a refused record adds nothing.
     """
     identity = [*model.record.key, *delivery_columns(records)]
-    read = stored_near(records, read)
+    described, read = described_tables(model), stored_near(records, read)
     outline = records if FAULT in records.columns else _saved_outline(records, model)
-    outline = _mark_unknown(_mark_ambiguous(outline, model, read), model, read)
 
-    described = described_tables(model)
-    marked = _mark_disputes(outline, described, read)
+    marked, sound = outline, outline.filter(F.isnull(FAULT))
+    for rule in (*_ambiguous_keys(records, model, read), *_required_keys(model, read)):
+        marked, sound = rule.mark(marked), rule.passing(sound)
+    disputed = for_each(records.sparkSession, described, partial(_disputed_ids, sound, read))
+    for table, ids in disputed.items():
+        marked = mark_matches(marked, ids, ids.columns, _conflict(table))
+
     if described and DELIVERY in identity:
-        needed = [*identity, *(name for table in described for name in record_key(table))]
-        marked = materialize(marked.select(*dict.fromkeys(needed), *map(_conflict, described), FAULT))
+        keys = [*identity, *(name for table in described for name in record_key(table))]
+        marked = materialize(marked.select(*dict.fromkeys(keys), *map(_conflict, described), FAULT))
         faulty, sound = marked.filter(F.isnotnull(FAULT)), marked.filter(F.isnull(FAULT))
         marked = faulty.unionByName(_settle(sound, described, faulty if all_or_nothing else None))
 
@@ -110,51 +134,37 @@ def _saved_outline(records: DataFrame, model: Model) -> DataFrame:
     return materialize(with_outline(records, model).drop(*set(model.record.columns) - keys))
 
 
-def _add_fault(
-    outline: DataFrame, reason: str, keys: DataFrame, *, if_found: bool
-) -> DataFrame:
-    """Give ``reason`` to the records without a fault that are, or are not, among ``keys``."""
-    applies = (F.col("_found") == if_found) & none_null(keys.columns)
-    marked = mark_matches(outline, keys, keys.columns, "_found")
-    return marked.withColumn(FAULT, F.coalesce(FAULT, F.when(applies, reason))).drop("_found")
-
-
-def _mark_ambiguous(outline: DataFrame, model: Model, read: Reader) -> DataFrame:
-    def repeated(table: Table) -> DataFrame:
-        keys = spell_out(check_unique(read(table), table.match_key), table, read)
-        keys = distinct_rows(keys, record_key(table))
-        # These are few, but only once they are written does Spark know that it can broadcast them.
-        return keys if fits_broadcast(keys) else materialize(keys)
+def _ambiguous_keys(records: DataFrame, model: Model, read: Reader) -> Iterable[KeyRule]:
+    def rule(table: Table) -> KeyRule:
+        repeated = spell_out(check_unique(read(table), table.match_key), table, read)
+        keys = measured(distinct_rows(repeated, record_key(table)))
+        return KeyRule(f"ambiguous_{table.noun}", keys, refuses_matches=True)
 
     tables = [table for table in model.lineage if table.generates_ids]
-    for table, keys in for_each(outline.sparkSession, tables, repeated).items():
-        outline = _add_fault(outline, f"ambiguous_{table.noun}", keys, if_found=True)
-    return outline
+    return for_each(records.sparkSession, tables, rule).values()
 
 
-def _mark_unknown(outline: DataFrame, model: Model, read: Reader) -> DataFrame:
+def _required_keys(model: Model, read: Reader) -> Iterable[KeyRule]:
     for table in model.tables:
         for link in table.foreign_keys:
             if (parent := link.parent) not in model.tables:
-                keys = spell_out(read(parent).select(*parent.match_key), parent, read)
-                if parent.generates_ids:
-                    keys = distinct_keys(keys, record_key(parent))
+                keys = _stored_keys(parent, read)
+                keys = distinct_keys(keys, keys.columns) if parent.generates_ids else keys
                 keys = keys.toDF(*record_columns(table, [link.column]))
-                outline = _add_fault(outline, f"unknown_{parent.noun}", keys, if_found=False)
-    return outline
+                yield KeyRule(f"unknown_{parent.noun}", keys, refuses_matches=False)
 
 
-def _mark_disputes(outline: DataFrame, tables: Sequence[Table], read: Reader) -> DataFrame:
-    """Flag, per table, the records whose unstored id has several versions in their delivery."""
-    marked, sound = outline, outline.filter(F.isnull(FAULT))
-    for table in tables:
-        key, version = record_key(table), _version(table)
-        scope = [*key, *delivery_columns(outline)]
-        ids = per_key(sound, scope, (F.min(version) != F.max(version)).alias("_several"))
-        stored = spell_out(read(table).select(*table.match_key), table, read)
-        disputed = distinct_keys(new_rows(ids.filter("_several"), stored, key), scope)
-        marked = mark_matches(marked, disputed, scope, _conflict(table))
-    return marked
+def _stored_keys(table: Table, read: Reader) -> DataFrame:
+    return spell_out(read(table), table, read).select(*record_key(table))
+
+
+def _disputed_ids(sound: DataFrame, read: Reader, table: Table) -> DataFrame:
+    """The unstored ids that have several versions within a delivery, with that delivery."""
+    key, version = record_key(table), _version(table)
+    scope = [*key, *delivery_columns(sound)]
+    ids = per_key(sound, scope, (F.min(version) != F.max(version)).alias("_several"))
+    disputed = ids.filter("_several").drop("_several")
+    return measured(new_rows(disputed, _stored_keys(table, read), key))
 
 
 def _settle(marked: DataFrame, tables: Sequence[Table], vetoes: DataFrame | None) -> DataFrame:

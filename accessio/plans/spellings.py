@@ -10,6 +10,7 @@ from accessio.functions.text import caseless
 from accessio.model.spec import Table
 from accessio.operators.cleaning import distinct_rows
 from accessio.operators.frames import per_key, union_all
+from accessio.operators.keys import repoint
 from accessio.runtime.scratch import materialize
 
 
@@ -34,6 +35,5 @@ def unify_spellings(records: DataFrame, table: Table, stored: DataFrame) -> Data
     (name,) = table.natural_key
     column = table.sources[name]
     names = preferred_spellings(distinct_rows(records, [column]).toDF(name), table, stored)
-    changes = names.filter(F.col("spelling") != F.col(name)).drop(table.id).toDF(column, "_name")
-    joined = records.join(materialize(changes), column, "left")
-    return joined.withColumn(column, F.coalesce("_name", column)).select(*records.columns)
+    changes = names.filter(F.col("spelling") != F.col(name)).drop(table.id)
+    return repoint(records, column, materialize(changes))

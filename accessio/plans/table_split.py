@@ -5,7 +5,8 @@ those figures, a few per pair of columns:
 
 1. The column closest to unique, by preference an integer, is the key of the main table.
 2. A repeating column that nearly determines others moves them into a table of its own. Integer
-   columns, being the likeliest ids, go first.
+   columns, being the likeliest ids, go first, then text. A date is never such a key: in a sparse
+   calendar it determines nearly everything by accident.
 3. Columns that repeat together, though none determines the others, become a table with a
    generated id. So does a column of long, much repeated text.
 """
@@ -18,11 +19,12 @@ from dataclasses import dataclass, replace
 from functools import partial
 from itertools import combinations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from accessio.operators.cleaning import distinct_rows
 from accessio.operators.dependencies import Bundle, measure_dependencies
-from accessio.operators.frames import spread
+from accessio.operators.integrity import with_repeated_key
 from accessio.operators.profiling import estimate_distinct, profile_columns
 from accessio.runtime.parallel import for_each
 from accessio.runtime.scratch import materialize
@@ -33,9 +35,20 @@ REPEATING = 0.5
 LONG_TEXT = 12
 LARGEST_GROUP = 3
 
-PROPOSAL_SCHEMA = (
-    "table_name string, column_name string, role string, refers_to string, table_rows bigint, "
-    "strength double, minority_rows bigint, also_follows_from string"
+INTEGER_TYPES = ("int", "bigint")
+TEXT_TYPES = ("string",)
+
+PROPOSAL_SCHEMA = pa.schema(
+    {
+        "table_name": pa.string(),
+        "column_name": pa.string(),
+        "role": pa.string(),
+        "refers_to": pa.string(),
+        "table_rows": pa.int64(),
+        "strength": pa.float64(),
+        "minority_rows": pa.int64(),
+        "also_follows_from": pa.string(),
+    }
 )
 
 
@@ -54,6 +67,7 @@ class Evidence:
 
     def __init__(self, rows: DataFrame, min_strength: float):
         self.rows = rows
+        self.types = dict(rows.dtypes)
         self.min_strength = min_strength
         self.profile = {row.column_name: row for row in profile_columns(rows).collect()}
         self.total_rows = self.profile[rows.columns[0]].total_rows
@@ -66,7 +80,7 @@ class Evidence:
         return self.total_rows - self.profile[name].null_rows
 
     def repeating(self, columns: Sequence[str]) -> list[str]:
-        return [name for name in columns if 0 < self.distinct(name) <= REPEATING * self.filled(name)]
+        return [c for c in columns if 0 < self.distinct(c) <= REPEATING * self.filled(c)]
 
     def strength(self, key: str, dependent: str, minority_rows: int | None = None) -> float | None:
         """1 if the key determines the column, 0 if it tells no more than its commonest value does.
@@ -83,9 +97,10 @@ class Evidence:
     def determines(self, key: str, dependent: str, minority_rows: int | None = None) -> bool:
         return (self.strength(key, dependent, minority_rows) or 0) >= self.min_strength
 
-    def measure(self, *bundles: Bundle) -> None:
+    def measure(self, rows: DataFrame, bundles: Sequence[Bundle]) -> None:
+        """Measure dependencies on ``rows``, which may lack those whose key does not repeat."""
         if bundles := [bundle for bundle in bundles if bundle.pairs]:
-            for row in measure_dependencies(self.rows, bundles).collect():
+            for row in measure_dependencies(rows, bundles).collect():
                 self.minority_rows[row.key_column, row.dependent_column] = row.minority_rows
 
     def measure_plausible(self, keys: Sequence[str], columns: Sequence[str]) -> None:
@@ -99,7 +114,8 @@ class Evidence:
             for (key, name), values in zip(pairs, estimate_distinct(self.rows, pairs))
             if self.determines(key, name, values - self.distinct(key))
         ]
-        self.measure(*(Bundle([key], [name for k, name in plausible if k == key]) for key in keys))
+        bundles = [Bundle([key], [name for k, name in plausible if k == key]) for key in keys]
+        self.measure(self.rows, bundles)
 
 
 def propose_split(wide: DataFrame, min_strength: float = 0.85) -> DataFrame:
@@ -111,22 +127,22 @@ def propose_split(wide: DataFrame, min_strength: float = 0.85) -> DataFrame:
     the table could be split further.
     """
     evidence = Evidence(wide, min_strength)
-    integers = [name for name, kind in wide.dtypes if kind in ("int", "bigint")]
-    parts = _keyed_parts(evidence, integers)
+    parts = _keyed_parts(evidence)
     remaining = [name for name in wide.columns if not any(name in part.columns for part in parts)]
     loose = evidence.repeating(remaining)
     if group := _repeating_group(evidence, loose):
         parts.append(group)
         remaining = [*(name for name in remaining if name not in group.columns), group.key]
-    parts = _with_lookup_tables([*parts, _main_part(evidence, remaining, integers)], evidence, loose)
-    return wide.sparkSession.createDataFrame(_describe(evidence, parts), PROPOSAL_SCHEMA)
+    parts.append(_main_part(evidence, remaining))
+    lines = _describe(evidence, _with_lookup_tables(parts, evidence, loose))
+    return wide.sparkSession.createDataFrame(pa.Table.from_pylist(lines, PROPOSAL_SCHEMA))
 
 
 def _stem(key: str) -> str:
     return key.removesuffix("_id")
 
 
-def _keyed_parts(evidence: Evidence, integers: list[str]) -> list[Part]:
+def _keyed_parts(evidence: Evidence) -> list[Part]:
     """Apply rule 2."""
     movable = evidence.repeating(evidence.rows.columns)
 
@@ -134,11 +150,11 @@ def _keyed_parts(evidence: Evidence, integers: list[str]) -> list[Part]:
         return tuple(name for name in movable if evidence.determines(key, name))
 
     parts = []
-    for by_ids in (True, False):
-        keys = [name for name in movable if (name in integers) == by_ids]
+    for kinds in (INTEGER_TYPES, TEXT_TYPES):
+        keys = [name for name in movable if evidence.types[name] in kinds]
         evidence.measure_plausible(keys, movable)
         # Of nested ids the inner goes first and keeps its attributes; of other keys, the widest.
-        for key in sorted(keys, key=lambda key: len(dependents(key)), reverse=not by_ids):
+        for key in sorted(keys, key=lambda key: len(dependents(key)), reverse=kinds == TEXT_TYPES):
             if key in movable and (moved := dependents(key)):
                 parts.append(Part(_stem(key), key, moved, evidence.distinct(key)))
                 movable = [name for name in movable if name not in moved]
@@ -158,14 +174,15 @@ def _repeating_group(evidence: Evidence, columns: list[str]) -> Part | None:
     return max(candidates, key=lambda part: (len(part.columns), -part.rows), default=None)
 
 
-def _main_part(evidence: Evidence, columns: list[str], integers: list[str]) -> Part:
+def _main_part(evidence: Evidence, columns: list[str]) -> Part:
     """Apply rule 1 to the columns that no other table has taken."""
     own = [name for name in columns if name in evidence.profile]
     keys = [name for name in own if evidence.distinct(name) and not evidence.repeating([name])]
     if not keys:
         return Part("record", "record_id", tuple(columns), evidence.total_rows)
-    key = max(keys, key=lambda name: (name in integers, evidence.distinct(name)))
-    evidence.measure(Bundle([key], own))
+    integers = [name for name in keys if evidence.types[name] in INTEGER_TYPES]
+    key = max(integers or keys, key=evidence.distinct)
+    evidence.measure(with_repeated_key(evidence.rows, [key]), [Bundle([key], own)])
     others = tuple(name for name in columns if name != key)
     return Part(_stem(key), key, others, evidence.distinct(key))
 
@@ -187,9 +204,9 @@ def _inner_determinants(evidence: Evidence, part: Part) -> dict[str, str]:
     if part.key not in evidence.repeating(evidence.rows.columns) or len(columns) < 2:
         return {}
     versions = distinct_rows(evidence.rows, [part.key, *columns]).drop(part.key)
-    inner = Evidence(spread(materialize(versions)), evidence.min_strength)
+    inner = Evidence(materialize(versions), evidence.min_strength)
     widest_first = Bundle(sorted(inner.repeating(columns), key=inner.distinct)[::-1], columns)
-    inner.measure(widest_first)
+    inner.measure(inner.rows, [widest_first])
     return {name: key for key, name in widest_first.pairs if inner.determines(key, name)}
 
 

@@ -83,7 +83,7 @@ class Follower:
         is_due = position.isNotNull() if done is None else position > done
         reached, skipped = rows.agg(F.max(F.when(is_due, position)), F.count_if(~is_due)).first()
         if skipped:
-            log.warning("%s is past %s %s: %d rows skipped", self.name, self.position, done, skipped)
+            log.warning("%s is past position %s: %d rows skipped", self.name, done, skipped)
         if reached is not None:
             with scratch_scope(warehouse.spark), warehouse.transaction() as draft:
                 self.apply(draft, rows.filter(is_due))

@@ -9,7 +9,7 @@ from tests.support.compare import assert_maps
 
 def test_length_counts_code_points_without_trailing_spaces(spark):
     fitting = dict.fromkeys([None, "", "abc", "abc   ", "🌿🌿🌿"], False)
-    overlong = dict.fromkeys(["abcd", " abc", "abc\t", "abñ"], True)
+    overlong = dict.fromkeys(["abcd", " abc", "abc\t", "abn\u0303"], True)
     assert_maps(spark, lambda text: any_overlong({text: 3}), fitting | overlong)
 
 
@@ -18,7 +18,7 @@ def test_caseless_text_keeps_accents_and_leading_spaces(spark):
 
 
 def test_the_plain_form_drops_accents_in_either_unicode_form(spark):
-    cases = {"  ÍÑIGO   Rey ": "inigo rey", "Iñigo": "inigo", "Søren": "søren", None: None}
+    cases = {"  ÍÑIGO   Rey ": "inigo rey", "In\u0303igo": "inigo", "Søren": "søren", None: None}
     assert_maps(spark, plain_form, cases)
 
 

@@ -97,7 +97,7 @@ def test_a_damaged_backup_restores_nothing(spark, damaged_dir, warehouse):
 
 
 def test_only_sites_that_can_then_be_located_are_repaired(spark, collection, warehouse):
-    repairs = {("9,5", " -84.25"): ("9.5", "-84.25"), ("9°30'S", "0°3'E"): ("-9.500000", "0.050000")}
+    repairs = {("9,5", " -8.25"): ("9.5", "-8.25"), ("9°30'S", "0°3'E"): ("-9.500000", "0.050000")}
     kept = [(" 9.5", "1"), ("95,5", "1"), ("0,0", "0,0"), ("9°30'E", "1"), ("9,5", "")]
     places = list(enumerate([*repairs, *kept]))
     sites = [record(site_id=n, latitude=place[0], longitude=place[1]) for n, place in places]

@@ -15,7 +15,7 @@ from tests.support.rows import read_rows
 
 
 def form_of(name):
-    bare = re.sub("[̀-ͯ]", "", unicodedata.normalize("NFD", name))
+    bare = re.sub("[\u0300-\u036f]", "", unicodedata.normalize("NFD", name))
     return re.sub(" +", " ", bare.lower()).strip(" ")
 
 
@@ -24,7 +24,7 @@ def test_name_clusters_equal_those_of_comparing_all_pairs(
 ):
     draw = random.Random(7)
     # Made-up names from so few letters that many are a typo apart, or empty without their accents.
-    names = ["".join(draw.choices("abÁ🌿 ́", k=draw.randrange(12))) for _ in range(250)]
+    names = ["".join(draw.choices("abÁ🌿 \u0301", k=draw.randrange(12))) for _ in range(250)]
     collectors = [{"gathering_responsible_id": -n, "name": name} for n, name in enumerate(names)]
 
     def check(data_dir):

@@ -52,7 +52,8 @@ def test_a_flood_of_identical_copies_is_numbered_without_gaps(spark, at_both_siz
 
 
 def test_conversions_collect_every_text_that_fails(spark):
-    rows = spark.createDataFrame([("", " 7 ", None, "soon")], "a string, b string, c string, d string")
+    schema = "a string, b string, c string, d string"
+    rows = spark.createDataFrame([("", " 7 ", None, "soon")], schema)
     row = coerce_dates(coerce_ids(rows, dict.fromkeys("abc", "bigint")), ["d"]).first()
     assert row[:4] == (None, 7, None, None)
     assert list(map(tuple, row.unconverted)) == [("a", ""), ("d", "soon")]

@@ -39,7 +39,8 @@ def test_resolving_gives_a_row_per_match(names, people):
 
 def test_unknown_and_ambiguous_keys_are_told_apart(names, people):
     resolved = keys.resolve_unique(names, people, ["name"], "id", "matches")
-    assert_same_rows(resolved, [("Ana", 1, 1), ("ana", None, 0), ("Luis", None, 2), (None, None, 0)])
+    expected = [("Ana", 1, 1), ("ana", None, 0), ("Luis", None, 2), (None, None, 0)]
+    assert_same_rows(resolved, expected)
 
 
 def test_a_scalar_lookup_fails_only_if_an_ambiguous_key_is_asked_for(names, people):

@@ -96,7 +96,8 @@ def test_calls_of_one_kind_are_persisted_and_can_be_repeated(
 
 
 def test_the_id_of_a_deleted_gathering_is_not_issued_again(spark, stocked):
-    call = record(request_seq=1, gathering_responsible_id=1, gathering_date=datetime(1991, 1, 14, 9))
+    next_morning = datetime(1991, 1, 14, 9)
+    call = record(request_seq=1, gathering_responsible_id=1, gathering_date=next_morning)
     calls = bind_arguments(frame(spark, GATHERING.call_log, call), GATHERING)
     assert apply_inserts(stocked, GATHERING, calls).first().gathering_id == 2
     assert apply_deletes(stocked, COLLECTION, GATHERING, calls).first().status == "deleted"

@@ -9,7 +9,7 @@ from __future__ import annotations
 import random
 from datetime import date, datetime, time, timedelta, timezone
 
-from accessio.model.specimens import RANKS, RECORD
+from accessio.model.specimens import COLLECTOR, RECORD, TAXON
 
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 
@@ -20,12 +20,13 @@ DAYS = [date(1, 1, 1), date(1582, 10, 10), date(1900, 1, 1), date(9999, 12, 31)]
 DAYS += [date(2020, 2, 20) + timedelta(days) for days in (0, 7, 15, 16)]
 
 # The last two sort one way by code point and the other way in UTF-16.
-NAMES = ["Ana Mora", "ana mora", "Ana Mora ", " Ana Mora", "Aña Mora", "Aña Mora", "", " "]
+NAMES = ["Ana Mora", "ana mora", "Ana Mora ", " Ana Mora", "Aña Mora", "An\u0303a Mora", "", " "]
 NAMES += ["Luis Rey", "LUIS REY", "Luis Ray", "Íñigo", "íñigo", "n" * 250 + "  ", "～", "🌿"]
 DESCRIPTIONS = [None, "", " ", "leaf", "Leaf", ' a "b", c\\', "x\ny\r\nz\r", "\t\\N", "～", "🌿"]
 COSTS = ["10.50", "10.5", " 7 ", "-3.000001", "0", "999999999999.999999", "1234567890123", "+1"]
 COSTS += ["", "12,50", "1e3", "5.", "4\n", "\t4", "٤", "é" * 250]
 COORDINATES = ["10.30", "10.3", " -84.8 ", "0", "-0.0", "90", "180.000001", "", "9°30'", "9" * 250]
+FILE_NAMES = ["a.csv", "_b c/d=%.csv", ""]
 ID_TEXTS = [" 7 ", "+7", "007", "-0", "7.5", "1e3", "pending", '""', "\t7", "٧", str(HIGHEST + 1)]
 DAY_TEXTS = ["2020-02-29T23:59:59.9999999", " 2020-02-20 10:00:00 ", "2021-02-29", "0000-01-01"]
 DAY_TEXTS += ["2020-2-3", "2020-02-20 24:00:00", "2020-02-20 10:00", "20/02/2020", "2020", '""']
@@ -60,7 +61,7 @@ class Awkward:
 
     def taxon(self, taxon_id: int) -> dict:
         names = [None, None, "", "a", "b", "c", "B", "d", "e", "🌿" * 50, "r" * 50 + " "]
-        return {"taxon_id": taxon_id} | {name: self.pick(names) for name in (*RANKS, "scientific_name")}
+        return {"taxon_id": taxon_id} | {name: self.pick(names) for name in TAXON.attributes}
 
     def site(self, site_id: int) -> dict:
         return {
@@ -99,7 +100,8 @@ class Awkward:
             ],
             "specimen": [
                 self.specimen(specimen_id)
-                | {"taxon_id": self.pick(taxon_ids[:7]), "gathering_id": self.pick(gathering_ids[:9])}
+                | {"taxon_id": self.pick(taxon_ids[:7])}
+                | {"gathering_id": self.pick(gathering_ids[:9])}
                 for specimen_id in self.random.sample(SPECIMEN_IDS[:50], 30)
             ],
         }
@@ -155,7 +157,7 @@ class Awkward:
             broken = [line[: len(line) // 2], line + ",", line + '"', '"' + line, line + ' "x"']
             lines.append(self.pick(broken) if self.chance(0.1) else line)
         return [
-            {"line_id": line_id, "file_name": self.pick(["a.csv", "_b c/d=%.csv", ""]), "line": line}
+            {"line_id": line_id, "file_name": self.pick(FILE_NAMES), "line": line}
             for line_id, line in enumerate(lines)
         ]
 
@@ -172,7 +174,7 @@ class Awkward:
 
     def gathering_arguments(self) -> dict:
         row = dict(self.pick(self.stored["gathering"]))
-        others = {"gathering_date": DAYS, "gathering_responsible_id": range(12), "site_id": SITE_IDS}
+        others = {"gathering_date": DAYS, COLLECTOR.id: range(12), "site_id": SITE_IDS}
         row |= {name: self.pick(values) for name, values in others.items() if self.chance(0.25)}
         moment = self.pick([time.min, time(12), time.max])
         return row | {"gathering_date": datetime.combine(row["gathering_date"], moment)}

@@ -12,6 +12,7 @@ from operator import itemgetter
 
 from accessio.model.spec import Table
 from accessio.model.specimens import COLLECTION, COLLECTOR, GATHERING, RECORD, SITE, SPECIMEN, TAXON
+from accessio.plans.calls import OPS
 from tests.support.rows import read_rows
 
 
@@ -164,7 +165,7 @@ class Collection:
         outcome = {"status": status, "matched": len(matches), "source_seq": source_seq}
         return call | outcome | {"entity": table.name, "new_id": new_id}
 
-    def replay(self, data_dir: str, *tables: Table, ops=("insert", "lookup", "delete")) -> list[dict]:
+    def replay(self, data_dir: str, *tables: Table, ops=OPS) -> list[dict]:
         """Run the tables' logs as one; simultaneous calls run in the order of ``tables``."""
         calls = [
             (table, call)

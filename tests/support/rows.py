@@ -68,7 +68,7 @@ def record(specimen_id: int | None = 1, **changes: object) -> dict:
 def stored_base_record() -> dict[str, list[dict]]:
     """The five tables as a load of ``record()`` leaves them."""
     row = record(name="Ana", gathering_responsible_id=1, gathering_id=1)
-    return {table.name: [{name: row[name] for name in table.columns}] for table in COLLECTION.tables}
+    return {table.name: [row] for table in COLLECTION.tables}
 
 
 def arrow_table(table: Table, rows: Iterable[Mapping]) -> pa.Table:
