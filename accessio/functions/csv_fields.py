@@ -34,6 +34,7 @@ def is_well_formed(line: Column, field_count: int) -> Column:
 
 def text_fields(line: Column, names: Sequence[str]) -> Column:
     """A well-formed line as a struct of texts. A bare empty field is null, a quoted one empty."""
-    schema = ", ".join(f"{quoted(name)} string" for name in names)
+    # The parser skips a byte order mark at the start, so it gets an empty field to start with.
+    schema = ", ".join(f"{quoted(name)} string" for name in ("_start", *names))
     # Spark also turns fields equal to nullValue into nulls. No line holds a line break.
-    return F.from_csv(line, schema, {**CSV_DIALECT, "nullValue": "\n"})
+    return F.from_csv(F.concat(F.lit(","), line), schema, {**CSV_DIALECT, "nullValue": "\n"})

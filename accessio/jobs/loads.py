@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accessio.functions.logic import none_null
+from accessio.jobs.staging import clean_staging
 from accessio.model.order_lines import LINE_ITEM, ORDER_BOOK, ORDERS, PART, SUPPLIER
 from accessio.model.specimens import (
     COLLECTION,
@@ -21,17 +22,18 @@ from accessio.model.specimens import (
     VISIT,
 )
 from accessio.operators.cleaning import clean
-from accessio.operators.frames import flag_new, stack, union_all
+from accessio.operators.frames import flag_new, union_all
 from accessio.operators.integrity import Reader
 from accessio.operators.keys import count_matches
 from accessio.operators.profiling import table_sizes
 from accessio.plans.consensus import follow_majority
 from accessio.plans.loading import LoadResult, clean_and_load, normalize, rebuild
-from accessio.plans.records import denormalize, spell_out
-from accessio.plans.screening import find_refusals, with_outline
+from accessio.plans.records import denormalize, spell_out, stored_near
+from accessio.plans.screening import refused_records, save_for_screening, screen
 from accessio.plans.spellings import unify_spellings
-from accessio.runtime.scratch import kept_briefly, materialize, new_folder, scratch_scope
+from accessio.runtime.scratch import materialize, new_folder, scratch_scope
 from accessio.sources.inputs import open_tables, open_warehouse, working_copy
+from accessio.sources.staging_files import scan_staging
 from accessio.sources.warehouse import Warehouse
 
 ADDED_COLUMNS = {
@@ -93,34 +95,41 @@ def load_by_majority(
     )
 
 
+def load_clean_records(
+    spark: SparkSession, records_dir: str, warehouse_dir: str, file_format: str = "parquet"
+) -> DataFrame:
+    """Normalize files of records that are clean already, such as ``clean_staging`` writes.
+
+    Returns each table's size before and after, and its highest id.
+    """
+    warehouse = open_warehouse(spark, warehouse_dir)
+    warehouse.create(*COLLECTION.tables)
+    before = table_sizes(COLLECTION, warehouse.read)
+    normalize(warehouse, COLLECTION, scan_staging(spark, records_dir, file_format, RECORD))
+    return _side_by_side(before=before, after=table_sizes(COLLECTION, warehouse.read)).selectExpr(
+        "table_name",
+        "before.rows AS rows_before",
+        "after.rows - before.rows AS rows_added",
+        "after.rows AS rows_after",
+        "after.highest_id",
+    )
+
+
 def normalize_staging(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Save the clean records and normalize them twice, to prove that a repeat adds nothing.
+    """Save the clean records and load them twice, to prove that a repeat adds nothing.
 
-    Returns each table's size before and after each run.
+    Returns the report of ``load_clean_records`` for each ``run_no``.
     """
-    source = open_tables(spark, data_dir)
-    root = working_copy(source, COLLECTION.tables, warehouse_dir).root
-    sizes = {}
-    with kept_briefly(with_outline(clean(source.read(STAGING), COLLECTION), COLLECTION)) as records:
-        for run_no in (1, 2):
-            warehouse = open_warehouse(spark, root)
-            sizes[f"before_{run_no}"] = table_sizes(COLLECTION, warehouse.read)
-            normalize(warehouse, COLLECTION, records)
-            sizes[f"after_{run_no}"] = table_sizes(COLLECTION, warehouse.read)
-    runs = stack(
-        {
-            "run_no": run_no,
-            "table_name": F.col("table_name"),
-            "rows_before": F.col(f"before_{run_no}.rows"),
-            "rows_added": F.col(f"after_{run_no}.rows") - F.col(f"before_{run_no}.rows"),
-            "rows_after": F.col(f"after_{run_no}.rows"),
-            "highest_id": F.col(f"after_{run_no}.highest_id"),
-        }
-        for run_no in (1, 2)
-    )
-    return _side_by_side(**sizes).select(runs)
+    root = working_copy(open_tables(spark, data_dir), COLLECTION.tables, warehouse_dir).root
+    with scratch_scope(spark):
+        records_dir = new_folder(spark, "clean")
+        clean_staging(spark, data_dir, records_dir)
+        return union_all(
+            load_clean_records(spark, records_dir, root).select(F.lit(run_no).alias("run_no"), "*")
+            for run_no in (1, 2)
+        )
 
 
 def finish_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -216,9 +225,9 @@ def quarantine_staging(
     read = open_tables(spark, data_dir).read
     output_dir = output_dir or new_folder(spark, "quarantine")
     with scratch_scope(spark):
-        records = materialize(with_outline(clean(read(STAGING), COLLECTION), COLLECTION))
-        refusals = materialize(find_refusals(records, COLLECTION, read))
-        refused = materialize(records.select(*RECORD.columns).join(refusals, RECORD.id), output_dir)
+        saved = save_for_screening(clean(read(STAGING), COLLECTION), COLLECTION)
+        judged = screen(saved, COLLECTION, stored_near(saved, read))
+        refused = materialize(refused_records(judged), output_dir)
     return refused.select(RECORD.id, TAXON.id, SITE.id, "reason")
 
 
@@ -244,7 +253,7 @@ def _load_corrected(
     before = warehouse.read(SPECIMEN)
     with scratch_scope(spark):
         records = correct(materialize(clean(source.read(STAGING), COLLECTION)), warehouse.read)
-        result = normalize(warehouse, COLLECTION, materialize(with_outline(records, COLLECTION)))
+        result = normalize(warehouse, COLLECTION, records)
     return _grown_catalogue(warehouse, before, result)
 
 

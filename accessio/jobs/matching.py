@@ -9,7 +9,7 @@ from accessio.functions.geo import chord_length
 from accessio.functions.text import plain_form
 from accessio.model.specimens import COLLECTOR, GATHERING, SITE, STAGING
 from accessio.operators.components import label_clusters, star_links
-from accessio.operators.keys import mark_matches
+from accessio.operators.frames import per_key, union_all
 from accessio.operators.proximity import AXES, link_nearby
 from accessio.operators.typos import TYPO_KEY, with_typo_keys
 from accessio.plans.identities import link_identities
@@ -39,12 +39,19 @@ def cluster_nearby_sites(spark: SparkSession, data_dir: str, metres: float = 100
 def link_collector_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which staged and stored collector names are one person, by spelling and field work.
 
-    ``accessio.plans.identities`` gives the rules and columns; ``is_stored`` is added here.
+    ``accessio.plans.identities`` gives the rules and most columns. Added here are whether a name
+    ``is_stored``, and as ``collector_id`` the lowest id under which its person is.
     """
     read = open_tables(spark, data_dir).read
     whereabouts = ["gathering_date", SITE.id]
     staged = read(STAGING).select(F.col("gathering_responsible").alias("name"), *whereabouts)
     visited = read(GATHERING).join(read(COLLECTOR), COLLECTOR.id).select("name", *whereabouts)
-    stored = read(COLLECTOR).select("name").distinct()
-    sightings = staged.unionByName(visited).unionByName(stored, allowMissingColumns=True)
-    return mark_matches(link_identities(sightings), stored, ["name"], "is_stored")
+    sightings = union_all([staged, visited, read(COLLECTOR).select("name")], fill_missing=True)
+
+    stored = per_key(read(COLLECTOR), ["name"], F.min(COLLECTOR.id).alias("own_id"))
+    linked = link_identities(sightings)
+    named = materialize(linked.join(stored, "name", "left"))
+    persons = per_key(named, ["person"], F.min("own_id").alias("collector_id"))
+    return named.join(persons, "person").select(
+        *linked.columns, F.isnotnull("own_id").alias("is_stored"), "collector_id"
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accessio.model.spec import ForeignKey
+from accessio.model.spec import ForeignKey, Table
 from accessio.model.specimens import (
     COLLECTION,
     COLLECTOR,
@@ -19,9 +19,9 @@ from accessio.model.specimens import (
     VISIT,
 )
 from accessio.operators import cleaning, integrity, keys
-from accessio.operators.frames import spread, union_all
+from accessio.operators.frames import per_key, spread, union_all
 from accessio.operators.numbering import assign_surrogate_keys
-from accessio.plans.records import spell_out, table_rows
+from accessio.plans.records import record_key, spell_out
 from accessio.sources.csv_import import split_lines
 from accessio.sources.inputs import open_tables
 
@@ -90,16 +90,13 @@ def next_collector_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matched_collectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each clean record paired with every stored collector of its name."""
-    read = open_tables(spark, data_dir).read
-    records = _clean_records(spark, data_dir, RECORD.id, "gathering_responsible")
-    collectors = spell_out(read(COLLECTOR), COLLECTOR, read)
-    return keys.resolve_key(records, collectors, ["gathering_responsible"], COLLECTOR.id)
+    """Each clean record that has a stored collector, with the lowest id of that name."""
+    return _matched(spark, data_dir, COLLECTOR)
 
 
 def matched_gatherings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each clean record as a specimen row, for every stored gathering of its visit."""
-    return table_rows(_clean_records(spark, data_dir), SPECIMEN, open_tables(spark, data_dir).read)
+    """Each clean record that has a stored gathering, with the lowest id of that visit."""
+    return _matched(spark, data_dir, GATHERING)
 
 
 def stored_taxon_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +138,12 @@ def _clean_records(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
     return cleaning.clean(staged_rows(spark, data_dir), COLLECTION, columns)
 
 
+def _matched(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    read, key = open_tables(spark, data_dir).read, record_key(table)
+    lowest = per_key(spell_out(read(table), table, read), key, F.min(table.id).alias(table.id))
+    return keys.resolve_key(_clean_records(spark, data_dir, RECORD.id, *key), lowest, key, table.id)
+
+
 def _line_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = spread(open_tables(spark, data_dir).read(IMPORT_LINES))
     return split_lines(lines, RECORD).filter("well_formed")

@@ -7,7 +7,6 @@ from accessio.jobs.common_sql import (
     IS_COMPLETE,
     RECORD,
     RECORD_ORDER,
-    SPECIMEN,
     STORED_VISITS,
     TAXON,
     VISIT,
@@ -53,11 +52,15 @@ NEXT_COLLECTOR_IDS = f"""
           EXCEPT SELECT name FROM gathering_responsible)"""
 
 MATCHED_COLLECTORS = f"""
-    SELECT specimen_id, record.gathering_responsible, gathering_responsible_id
+    SELECT specimen_id, record.gathering_responsible,
+           min(gathering_responsible_id) AS gathering_responsible_id
     FROM {CLEAN} record
-    JOIN gathering_responsible collector ON collector.name = record.gathering_responsible"""
+    JOIN gathering_responsible collector ON collector.name = record.gathering_responsible
+    GROUP BY ALL"""
 
-MATCHED_GATHERINGS = f"SELECT {SPECIMEN} FROM {CLEAN} JOIN {STORED_VISITS} USING ({VISIT})"
+MATCHED_GATHERINGS = f"""
+    SELECT specimen_id, {VISIT}, min(gathering_id) AS gathering_id
+    FROM {CLEAN} JOIN {STORED_VISITS} USING ({VISIT}) GROUP BY ALL"""
 
 STORED_TAXON_NAMES = f"""
     SELECT specimen_id, taxon_id, scientific_name,

@@ -22,7 +22,7 @@ from accessio.model.specimens import (
 )
 from accessio.operators import keys
 from accessio.operators.cleaning import clean, dedupe_by_key, distinct_rows, drop_incomplete
-from accessio.operators.frames import flag_new, measured, per_key, union_all
+from accessio.operators.frames import flag_new, per_key, union_all
 from accessio.operators.integrity import Reader
 from accessio.plans.loading import add_rows, clean_and_load, set_aside
 from accessio.plans.records import table_rows
@@ -166,7 +166,7 @@ def _load_described(
         unfit = offered.filter(fault.isNotNull()).withColumn("reason", fault)
         fit = offered.filter(fault.isNull())
         ids = per_key(fit, table.key, first_label(conflict=F.count("*") > 1).alias("reason"))
-        judged = fit.join(measured(keys.new_rows(ids, stored, table.key)), table.id)
+        judged = fit.join(materialize(keys.new_rows(ids, stored, table.key)), table.id)
         added = _add_or_set_aside(warehouse, table, judged.unionByName(unfit))
     return flag_new(stored, added)
 

@@ -8,8 +8,6 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accessio.runtime.scratch import materialize
-
 # An input with less than this per core is often one row group, which only one task can read.
 SMALL_SCAN_BYTES_PER_CORE = 4 * 2**20
 
@@ -73,14 +71,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def measured(rows: DataFrame) -> DataFrame:
-    """Write down a result that is probably small, unless Spark can tell that already.
-
-    Spark would otherwise shuffle the other side of a join before it finds that it need not have.
-    """
-    return rows if fits_broadcast(rows) else materialize(rows)
-
-
 def spread(scanned: DataFrame) -> DataFrame:
     """Give every core a share of a small input before costly per-row work; a large one has that."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism

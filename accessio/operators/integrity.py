@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,21 +81,21 @@ def violations(rows: DataFrame, table: Table, others: DataFrame, read: Reader) -
 
     The rules are 'not_null', 'length', 'primary_key' and 'foreign_key'.
     """
-
-    def report(found: DataFrame, rule: Column | str, key: Sequence[str]) -> DataFrame:
-        return found.select(F.lit(rule), F.to_json(F.struct(*key))).toDF("rule", "detail")
-
     unfit = first_label(not_null=~none_null(table.not_null), length=any_overlong(table.limits))
     findings = [
-        report(rows.filter(unfit.isNotNull()), unfit, table.key),
-        report(check_unique(rows, table.key, others), "primary_key", table.key),
+        _report(rows.filter(unfit.isNotNull()), unfit, table.key),
+        _report(check_unique(rows, table.key, others), "primary_key", table.key),
+        *broken_references(rows, table, read),
     ]
-    for link in table.foreign_keys:
-        orphans = check_foreign_key(rows.select(link.column), link, read)
-        findings.append(report(orphans, "foreign_key", [link.column]))
     return union_all(findings)
 
 
+def broken_references(rows: DataFrame, table: Table, read: Reader) -> Iterator[DataFrame]:
+    """The ``violations`` of each of the table's foreign keys."""
+    for link in table.foreign_keys:
+        yield _report(check_foreign_key(rows, link, read), "foreign_key", [link.column])
+
+
 def count_violations(table: Table, read: Reader) -> DataFrame:
     """A stored table's ``rows_checked`` and ``bad_rows`` per ``rule``, trusting no other table."""
 
@@ -121,6 +121,10 @@ def count_violations(table: Table, read: Reader) -> DataFrame:
     )
 
 
+def _report(found: DataFrame, rule: Column | str, key: Sequence[str]) -> DataFrame:
+    return found.select(F.lit(rule), F.to_json(F.struct(*key))).toDF("rule", "detail")
+
+
 def _parent_ids(child: DataFrame, link: ForeignKey, read: Reader) -> DataFrame:
     ids = read(link.parent).select(link.parent.id).toDF(link.column)
     return narrowed_to(ids, child.select(link.column))

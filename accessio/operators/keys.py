@@ -51,7 +51,7 @@ def new_rows(rows: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFram
 def unseen_rows(rows: DataFrame, target: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Like ``new_rows``, but for contents instead of keys: a null equals a null."""
     content = F.struct(*columns)
-    seen = target.select(content.alias("_seen"))
+    seen = narrowed_to(target.select(content.alias("_seen")), rows.select(content.alias("_seen")))
     return rows.join(seen, content == F.col("_seen"), "left_anti")
 
 

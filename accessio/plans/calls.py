@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from accessio.functions.logic import first_label, none_null
 from accessio.model.spec import REQUEST_SEQ, SOURCE_SEQ, Model, Table
-from accessio.operators.frames import per_key, union_all
+from accessio.operators.frames import distinct_keys, per_key, union_all
 from accessio.operators.integrity import Reader, mark_orphans
 from accessio.operators.keys import count_matches, mark_matches, narrowed_to
 from accessio.runtime.scratch import materialize
@@ -107,14 +107,18 @@ def apply_deletes(warehouse: Warehouse, model: Model, table: Table, calls: DataF
 
 
 def usage(model: Model, table: Table, read: Reader, calls: DataFrame) -> DataFrame:
-    """For at least the calls' search keys: the stored rows ``matched``, and their ``children``."""
-    rows = narrowed_to(read(table), calls.select(*table.search_key))
+    """For each stored search key in the calls: the rows ``matched``, and their ``children``."""
+    key = table.search_key
+    targets = read(table).select(*dict.fromkeys([table.id, *key]))
+    counted = targets = materialize(targets.join(distinct_keys(calls, key), key, "left_semi"))
     children = F.lit(0).cast("bigint")
     for child, link in model.children(table):
         name = f"_{child.name}_{link.column}"
         pointers = read(child).select(link.column).toDF(table.id)
-        rows, children = count_matches(rows, pointers, table.key, name), children + F.col(name)
-    return rows.groupBy(*table.search_key).agg(
+        pointers = narrowed_to(pointers, targets.select(table.id))
+        counted = count_matches(counted, pointers, table.key, name)
+        children += F.col(name)
+    return counted.groupBy(*key).agg(
         F.count("*").alias("matched"), F.sum(children).alias("children")
     )
 

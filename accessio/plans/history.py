@@ -52,19 +52,18 @@ def replay_history(warehouse: Warehouse, logs: dict[Table, DataFrame]) -> dict[T
     applicants = materialize(_applicants(specimen_calls, read))
     admitted, unblocked = _resolve(*_with_taxon_lives(applicants, deletes, logs[TAXON], read))
 
-    free = {table: unblocked.filter(_is_on(table)) for table in (TAXON, GATHERING)}
-    judged = {
-        table: _unless(mark_orphans(logs[table], table, read, ORPHANED), free[table], BLOCKED)
-        for table in free
-    }
-
-    def apply(table: Table) -> DataFrame:
+    def judge(table: Table) -> DataFrame:
         if table == SPECIMEN:
-            return apply_log(draft, table, logs[table], _unless(specimen_calls, admitted, ORPHANED))
-        return apply_log(draft, table, logs[table], with_eras(judged[table], table))
+            return _unless(specimen_calls, admitted, ORPHANED)
+        calls = _unless(logs[table], unblocked.filter(_is_on(table)), BLOCKED)
+        return mark_orphans(with_eras(calls, table), table, read, ORPHANED)
 
     with warehouse.transaction() as draft:
-        return for_each(spark, (TAXON, GATHERING, SPECIMEN), apply)
+        outcomes = for_each(
+            spark, logs, lambda t: apply_log(draft, t, logs[t], judge(t), validate=False)
+        )
+        draft.check_references(*logs)
+    return outcomes
 
 
 def _unless(calls: DataFrame, exempt: DataFrame, flag: str) -> DataFrame:

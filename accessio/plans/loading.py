@@ -7,12 +7,11 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accessio.model.spec import REASON, Model, Table
 from accessio.operators.cleaning import clean, dedupe_by_key, distinct_rows
-from accessio.operators.frames import fits_broadcast, per_key
 from accessio.operators.integrity import Reader
 from accessio.operators.keys import load_if_empty, new_rows, unseen_rows
 from accessio.operators.numbering import assign_surrogate_keys
@@ -23,9 +22,15 @@ from accessio.plans.records import (
     stored_near,
     table_rows,
 )
-from accessio.plans.screening import DELIVERY, delivery_columns, find_refusals, with_outline
+from accessio.plans.screening import (
+    DELIVERY,
+    delivery_columns,
+    refused_records,
+    save_for_screening,
+    screen,
+)
 from accessio.runtime.parallel import for_each, in_parallel
-from accessio.runtime.scratch import kept_briefly, materialize, new_folder, scratch_scope
+from accessio.runtime.scratch import materialize, new_folder, scratch_scope
 from accessio.sources.csv_import import REJECTED_LINES, import_folder
 from accessio.sources.warehouse import Warehouse
 
@@ -34,7 +39,7 @@ Guard = Literal["by_key", "if_empty"]
 
 @dataclass(frozen=True)
 class LoadResult:
-    """The rows that a load ``added``, as written, and the key and reason of each it ``refused``."""
+    """The rows that a load ``added``, as written, and the records it ``refused``, with reasons."""
 
     added: dict[Table, DataFrame]
     refused: DataFrame
@@ -63,8 +68,7 @@ def clean_and_load(
 ) -> LoadResult:
     """Clean ``staging`` and ``normalize`` it. With ``by_delivery``, each batch_no stands alone."""
     records = clean(staging, model, within=[DELIVERY] if by_delivery else [])
-    with kept_briefly(with_outline(records, model)) as saved:
-        return normalize(warehouse, model, saved, all_or_nothing=all_or_nothing, guard=guard)
+    return normalize(warehouse, model, records, all_or_nothing=all_or_nothing, guard=guard)
 
 
 def normalize(
@@ -79,7 +83,7 @@ def normalize(
 
     Stored rows never change. Refused records go to the model's quarantine table. Parents are
     written before children, and every write is checked before it is published. A load that
-    stopped is finished by running it again; a load that finished then adds nothing.
+    stopped is finished by running it again.
 
     Records with a ``batch_no`` are a backlog. The tables come out exactly as if each delivery had
     been loaded alone, in ascending order, generated ids included; but the stored tables are read
@@ -87,8 +91,7 @@ def normalize(
     a later delivery's parents must not count as stored when an earlier one is loaded again.
 
     Args:
-        records: One row per record key and delivery. They are read several times, so they should
-            come from files.
+        records: One row per record key and delivery.
         all_or_nothing: Add nothing from a delivery in which any record is refused.
         guard: With ``"if_empty"``, a parent table that takes its ids from the records is filled
             only while it has no rows. Afterwards, records that need a new row there are refused.
@@ -98,19 +101,24 @@ def normalize(
     if guard == "if_empty":
         model = model.filling(*(t for t in model.tables if not _is_closed(warehouse, model, t)))
     is_atomic = all_or_nothing or DELIVERY in records.columns
-
-    refusals_dir = new_folder(spark, "refusals")
-    with scratch_scope(spark):
-        refusals = find_refusals(records, model, warehouse.read, all_or_nothing)
-        refusals = materialize(refusals, refusals_dir)
-        accepted, refused = _divide(records, model, refusals, all_or_nothing)
-        with warehouse.transaction() if is_atomic else nullcontext(warehouse) as target:
-            added, _ = in_parallel(
-                spark,
-                partial(_fill_tables, target, model, accepted),
-                partial(set_aside, target, quarantine, refused),
-            )
-    return LoadResult(added, refusals)
+    refused_dir = new_folder(spark, "refused")
+
+    def set_refused_aside(target: Warehouse, judged: DataFrame) -> DataFrame:
+        refused = materialize(refused_records(judged), refused_dir)
+        set_aside(target, quarantine, refused)
+        return refused
+
+    writing = warehouse.transaction() if is_atomic else nullcontext(warehouse)
+    with scratch_scope(spark), writing as target:
+        saved = save_for_screening(records, model)
+        read = stored_near(saved, target.read)
+        judged = screen(saved, model, read, all_or_nothing)
+        added, refused = in_parallel(
+            spark,
+            partial(_fill_tables, target, model, _accepted(judged, all_or_nothing), read),
+            partial(set_refused_aside, target, judged),
+        )
+    return LoadResult(added, refused)
 
 
 def rebuild(warehouse: Warehouse, model: Model) -> None:
@@ -141,29 +149,18 @@ def _is_closed(warehouse: Warehouse, model: Model, table: Table) -> bool:
     return takes_ids_from_records and not warehouse.read(table).isEmpty()
 
 
-def _divide(
-    records: DataFrame, model: Model, refusals: DataFrame, all_or_nothing: bool
-) -> tuple[DataFrame, DataFrame]:
-    """The records to store, and the refused ones with their reason."""
-    delivery = delivery_columns(records)
-    records, identity = records.select(*model.record.columns, *delivery), refusals.columns[:-1]
-    if fits_broadcast(refusals):
-        accepted, refused = new_rows(records, refusals, identity), records.join(refusals, identity)
-    else:
-        # This join shuffles whole records, so it is made once and not again for every table.
-        judged = materialize(records.join(refusals, identity, "left"))
-        accepted = judged.filter(F.isnull(REASON.name)).drop(REASON.name)
-        refused = judged.filter(F.isnotnull(REASON.name))
-    if all_or_nothing and delivery:
-        accepted = new_rows(records, materialize(distinct_rows(refusals, delivery)), delivery)
-    elif all_or_nothing:
-        accepted = load_if_empty(records, refusals)
-    return accepted, refused
-
+def _accepted(judged: DataFrame, all_or_nothing: bool) -> DataFrame:
+    if not all_or_nothing:
+        return judged.filter(F.isnull(REASON.name))
+    if DELIVERY not in judged.columns:
+        return load_if_empty(judged, refused_records(judged))
+    spoiled = materialize(distinct_rows(refused_records(judged), [DELIVERY]))
+    return new_rows(judged, spoiled, [DELIVERY])
 
-def _fill_tables(warehouse: Warehouse, model: Model, accepted: DataFrame) -> dict[Table, DataFrame]:
-    read = stored_near(accepted, warehouse.read)
 
+def _fill_tables(
+    warehouse: Warehouse, model: Model, accepted: DataFrame, read: Reader
+) -> dict[Table, DataFrame]:
     def fill(table: Table) -> DataFrame:
         return add_rows(warehouse, table, _unstored_rows(accepted, model, table, read))
 
@@ -193,9 +190,11 @@ def _unstored_rows(accepted: DataFrame, model: Model, table: Table, read: Reader
 
 
 def _first_offers(records: DataFrame, columns: list[str], key: list[str]) -> DataFrame:
-    """The distinct ``columns`` that each key has in the first delivery that brings it."""
-    first = F.min(DELIVERY).alias(DELIVERY)
-    offers = records.groupBy(*columns).agg(first)
+    """Each key's ``columns`` as the first delivery that brings it has them."""
+    offers = records.groupBy(*columns).agg(F.min(DELIVERY).alias(DELIVERY))
     if set(columns) == set(key):
         return offers
-    return offers.join(per_key(offers, key, first), [*key, DELIVERY], "left_semi")
+    # Screening leaves a new key one version there. A second is kept for the key check to find.
+    by_delivery = Window.partitionBy(*key).orderBy(DELIVERY)
+    places = {"_place": F.row_number().over(by_delivery), "_rank": F.rank().over(by_delivery)}
+    return offers.withColumns(places).filter("_place <= 2 AND _rank = 1").drop(*places)

@@ -27,6 +27,7 @@ def absorb_repeats(warehouse: Warehouse, model: Model, repeats: Mapping[Table, D
     concerned = [table for table in model.tables if {table, *table.parents} & set(repeats)]
     with warehouse.transaction() as draft:
         for_each(warehouse.spark, concerned, lambda table: _rewrite(draft, table, repeats))
+        draft.check_references(*concerned)
 
 
 def _rewrite(warehouse: Warehouse, table: Table, repeats: Mapping[Table, DataFrame]) -> None:

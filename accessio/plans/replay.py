@@ -60,12 +60,15 @@ def with_eras(calls: DataFrame, table: Table) -> DataFrame:
     return running(calls, table.search_key, [SEQ], **{ERA: Total(clears)})
 
 
-def apply_log(warehouse: Warehouse, table: Table, calls: DataFrame, judged: DataFrame) -> DataFrame:
+def apply_log(
+    warehouse: Warehouse, table: Table, calls: DataFrame, judged: DataFrame, validate: bool = True
+) -> DataFrame:
     """Work out a mixed log's outcomes and write the table as the last call leaves it.
 
     Args:
         calls: The log with all its arguments.
         judged: The same calls with ``ERA``, ``BLOCKED`` and ``ORPHANED``.
+        validate: Whether the write is checked now; turn it off while parents are being rewritten.
 
     Returns:
         Each call's ``request_seq``, ``op``, keys and ``status``; the number of rows it
@@ -83,7 +86,7 @@ def apply_log(warehouse: Warehouse, table: Table, calls: DataFrame, judged: Data
             table,
             remove=ended.filter(F.col(ERA) == 0).drop(ERA),
             add=inserted_rows(calls.join(lasting.select(SEQ, *generated), SEQ), table),
-            validate=False,
+            validate=validate,
         )
     return outcomes.drop(ERA)
 
@@ -104,7 +107,7 @@ def apply_net_effect(warehouse: Warehouse, table: Table, calls: DataFrame) -> No
     )
     stored = narrowed_to(warehouse.read(table), inserts.select(*key))
     added = new_rows(dedupe_by_key(lasting, key, [SEQ]), new_rows(stored, last_deletes, key), key)
-    warehouse.merge(table, last_deletes.select(*key), inserted_rows(added, table), validate=False)
+    warehouse.merge(table, last_deletes.select(*key), inserted_rows(added, table))
 
 
 def _outcomes(calls: DataFrame, table: Table, stored: DataFrame) -> DataFrame:

@@ -9,33 +9,34 @@ A record is refused for the first of these reasons that applies, named after the
 * ``<row>_conflict``: among the records of its delivery that have none of the faults above, an id
   that is not stored yet comes with several sets of attributes.
 
-All of this is worked out on an outline of each record, its keys and a fingerprint of each
-attribute set, so that long texts are not shuffled. Fingerprints are compared only within one id.
-Should two ever collide, the primary key check of the write refuses that id's two rows.
+Each of the last three comes down to a set of keys. To find the conflicts, attribute sets are
+compared by fingerprint, so that long texts are not shuffled. Should two of one id ever collide,
+the primary key check of the write refuses that id's two rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import partial
+from collections.abc import Callable, Iterable
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accessio.functions.logic import any_of, fingerprint, first_label, none_null
+from accessio.functions.logic import fingerprint, first_label, none_null
 from accessio.functions.text import any_overlong
 from accessio.model.spec import BATCH_NO, REASON, Model, Table
 from accessio.operators.cleaning import distinct_rows
-from accessio.operators.frames import distinct_keys, measured, per_key
+from accessio.operators.frames import fits_broadcast, per_key, union_all
 from accessio.operators.integrity import Reader, check_unique
 from accessio.operators.keys import mark_matches, new_rows
-from accessio.plans.records import record_columns, record_key, spell_out, stored_near
+from accessio.plans.records import record_columns, record_key, spell_out
 from accessio.runtime.parallel import for_each
 from accessio.runtime.scratch import materialize
 
 DELIVERY = BATCH_NO.name
-FAULT = "_fault"
+
+KeysByTable = dict[Table, DataFrame]
 
 
 class KeyRule(NamedTuple):
@@ -43,17 +44,7 @@ class KeyRule(NamedTuple):
 
     reason: str
     keys: DataFrame
-    refuses_matches: bool
-
-    def passing(self, records: DataFrame) -> DataFrame:
-        how = "left_anti" if self.refuses_matches else "left_semi"
-        return records.join(self.keys, self.keys.columns, how)
-
-    def mark(self, records: DataFrame) -> DataFrame:
-        """Give the reason to the refused records that have no fault yet."""
-        fault = F.when(F.col("_found") == self.refuses_matches, self.reason)
-        marked = mark_matches(records, self.keys, self.keys.columns, "_found")
-        return marked.withColumn(FAULT, F.coalesce(FAULT, fault)).drop("_found")
+    refuses_matches: bool = True
 
 
 def delivery_columns(records: DataFrame) -> list[str]:
@@ -61,50 +52,6 @@ def delivery_columns(records: DataFrame) -> list[str]:
     return [DELIVERY] if DELIVERY in records.columns else []
 
 
-def with_outline(records: DataFrame, model: Model) -> DataFrame:
-    """Add each record's own fault and its fingerprints.
-
-    Records that are saved with these columns spare ``find_refusals`` a pass over their text.
-    """
-    nulls = {f"null_{table.noun}": ~none_null(model.not_null(table)) for table in model.tables}
-    fault = first_label(**nulls, overlong=any_overlong(model.limits))
-    versions = {
-        _version(table): fingerprint(record_columns(table, table.attributes))
-        for table in described_tables(model)
-    }
-    return records.withColumns({FAULT: fault, **versions})
-
-
-def find_refusals(
-    records: DataFrame, model: Model, read: Reader, all_or_nothing: bool = False
-) -> DataFrame:
-    """The key, delivery and ``reason`` of each clean record that breaks a rule.
-
-    What an earlier delivery adds counts as stored for a later one. With ``all_or_nothing``, a
-    delivery with a refused record adds nothing.
-    """
-    identity = [*model.record.key, *delivery_columns(records)]
-    described, read = described_tables(model), stored_near(records, read)
-    outline = records if FAULT in records.columns else _saved_outline(records, model)
-
-    marked, sound = outline, outline.filter(F.isnull(FAULT))
-    for rule in (*_ambiguous_keys(records, model, read), *_required_keys(model, read)):
-        marked, sound = rule.mark(marked), rule.passing(sound)
-    disputed = for_each(records.sparkSession, described, partial(_disputed_ids, sound, read))
-    for table, ids in disputed.items():
-        marked = mark_matches(marked, ids, ids.columns, _conflict(table))
-
-    if described and DELIVERY in identity:
-        keys = [*identity, *(name for table in described for name in record_key(table))]
-        marked = materialize(marked.select(*dict.fromkeys(keys), *map(_conflict, described), FAULT))
-        faulty, sound = marked.filter(F.isnotnull(FAULT)), marked.filter(F.isnull(FAULT))
-        marked = faulty.unionByName(_settle(sound, described, faulty if all_or_nothing else None))
-
-    conflicts = (F.when(F.col(_conflict(table)), _conflict(table)) for table in described)
-    reason = F.coalesce(FAULT, *conflicts)
-    return marked.filter(reason.isNotNull()).select(*identity, reason.alias(REASON.name))
-
-
 def described_tables(model: Model) -> list[Table]:
     """The tables whose rows many records describe, and so may disagree about."""
     return [
@@ -114,85 +61,127 @@ def described_tables(model: Model) -> list[Table]:
     ]
 
 
-def _conflict(table: Table) -> str:
-    return f"{table.noun}_conflict"
+def save_for_screening(records: DataFrame, model: Model) -> DataFrame:
+    """Write the records down with all that ``screen`` needs to know of their text."""
+    nulls = {f"null_{table.noun}": ~none_null(model.not_null(table)) for table in model.tables}
+    findings = {REASON.name: first_label(**nulls, overlong=any_overlong(model.limits))}
+    for table in described_tables(model):
+        findings[_version(table)] = fingerprint(record_columns(table, table.attributes))
+    records = records.select(*model.record.columns, *delivery_columns(records))
+    return materialize(records.withColumns(findings))
+
+
+def screen(saved: DataFrame, model: Model, read: Reader, all_or_nothing: bool = False) -> DataFrame:
+    """The records of ``save_for_screening``, each with the ``reason`` to refuse it, or null.
+
+    What an earlier delivery adds counts as stored for a later one. With ``all_or_nothing``, a
+    delivery with a refused record adds nothing. The result can be read often, without a shuffle.
+    """
+    spark, delivery = saved.sparkSession, delivery_columns(saved)
+
+    def find(keys_of: Callable[[Table], DataFrame], tables: Iterable[Table]) -> KeysByTable:
+        # Key sets are usually small, but Spark can rely on that only once they are written.
+        return for_each(spark, tables, lambda table: materialize(keys_of(table)))
+
+    repeats = find(partial(_repeated_keys, read), (t for t in model.lineage if t.generates_ids))
+    rules = [KeyRule(f"ambiguous_{table.noun}", keys) for table, keys in repeats.items()]
+    rules += _required_keys(model, read)
+    sound = reduce(_passing, rules, saved.filter(F.isnull(REASON.name)))
+    disputes = find(partial(_disputed_ids, sound, read), described_tables(model))
+    if delivery:
+        faulty = refused_records(reduce(_marked, rules, saved)) if all_or_nothing else None
+        disputes = _settle(disputes, sound, faulty)
+    rules += (KeyRule(f"{table.noun}_conflict", ids) for table, ids in disputes.items())
+    records = saved.select(*model.record.columns, *delivery, REASON.name)
+    return _judge(records, [*model.record.key, *delivery], rules)
+
+
+def refused_records(judged: DataFrame) -> DataFrame:
+    return judged.filter(F.isnotnull(REASON.name))
+
+
+def _judge(records: DataFrame, identity: list[str], rules: list[KeyRule]) -> DataFrame:
+    """Apply the rules in the way that costs least, given that every table will read the result."""
+    judged = reduce(_marked, rules, records)
+    refusals = materialize(refused_records(judged).select(*identity, REASON.name))
+    with_refusals = records.drop(REASON.name).join(refusals, identity, "left")
+    if fits_broadcast(refusals):
+        return with_refusals
+    if all(fits_broadcast(rule.keys) for rule in rules):
+        return judged
+    # This shuffles whole records, so it is done once and not again for every table.
+    return materialize(with_refusals)
 
 
 def _version(table: Table) -> str:
     return f"_{table.name}_version"
 
 
-def _in_dispute(tables: Sequence[Table]) -> Column:
-    return any_of(F.col(_conflict(table)) for table in tables)
+def _passing(records: DataFrame, rule: KeyRule) -> DataFrame:
+    how = "left_anti" if rule.refuses_matches else "left_semi"
+    return records.join(rule.keys, rule.keys.columns, how)
 
 
-def _saved_outline(records: DataFrame, model: Model) -> DataFrame:
-    keys = {*model.record.key}
-    for table in model.tables:
-        references = [link.column for link in table.foreign_keys]
-        keys.update(record_columns(table, [*table.match_key, *references]))
-    return materialize(with_outline(records, model).drop(*set(model.record.columns) - keys))
+def _marked(records: DataFrame, rule: KeyRule) -> DataFrame:
+    """Give the rule's reason to the records that it refuses, unless they have one."""
+    reason = F.when(F.col("_found") == rule.refuses_matches, rule.reason)
+    marked = mark_matches(records, rule.keys, rule.keys.columns, "_found")
+    return marked.withColumn(REASON.name, F.coalesce(REASON.name, reason)).drop("_found")
+
 
+def _stored_keys(table: Table, read: Reader) -> DataFrame:
+    return spell_out(read(table), table, read).select(*record_key(table))
 
-def _ambiguous_keys(records: DataFrame, model: Model, read: Reader) -> Iterable[KeyRule]:
-    def rule(table: Table) -> KeyRule:
-        repeated = spell_out(check_unique(read(table), table.match_key), table, read)
-        keys = measured(distinct_rows(repeated, record_key(table)))
-        return KeyRule(f"ambiguous_{table.noun}", keys, refuses_matches=True)
 
-    tables = [table for table in model.lineage if table.generates_ids]
-    return for_each(records.sparkSession, tables, rule).values()
+def _repeated_keys(read: Reader, table: Table) -> DataFrame:
+    repeated = spell_out(check_unique(read(table), table.match_key), table, read)
+    return distinct_rows(repeated, record_key(table))
 
 
 def _required_keys(model: Model, read: Reader) -> Iterable[KeyRule]:
     for table in model.tables:
         for link in table.foreign_keys:
             if (parent := link.parent) not in model.tables:
-                keys = _stored_keys(parent, read)
-                keys = distinct_keys(keys, keys.columns) if parent.generates_ids else keys
-                keys = keys.toDF(*record_columns(table, [link.column]))
+                keys = _stored_keys(parent, read).toDF(*record_columns(table, [link.column]))
+                keys = materialize(keys.distinct()) if parent.generates_ids else keys
                 yield KeyRule(f"unknown_{parent.noun}", keys, refuses_matches=False)
 
 
-def _stored_keys(table: Table, read: Reader) -> DataFrame:
-    return spell_out(read(table), table, read).select(*record_key(table))
-
-
 def _disputed_ids(sound: DataFrame, read: Reader, table: Table) -> DataFrame:
     """The unstored ids that have several versions within a delivery, with that delivery."""
     key, version = record_key(table), _version(table)
-    scope = [*key, *delivery_columns(sound)]
-    ids = per_key(sound, scope, (F.min(version) != F.max(version)).alias("_several"))
-    disputed = ids.filter("_several").drop("_several")
-    return measured(new_rows(disputed, _stored_keys(table, read), key))
+    several = (F.min(version) != F.max(version)).alias("_several")
+    ids = per_key(sound, [*key, *delivery_columns(sound)], several)
+    return new_rows(ids.filter("_several").drop("_several"), _stored_keys(table, read), key)
 
 
-def _settle(marked: DataFrame, tables: Sequence[Table], vetoes: DataFrame | None) -> DataFrame:
-    """The records that stay in dispute when the deliveries are loaded in ascending order.
+def _settle(disputes: KeysByTable, sound: DataFrame, vetoes: DataFrame | None) -> KeysByTable:
+    """The disputes that remain when the deliveries are loaded in ascending order.
 
     A dispute lapses if an earlier delivery stores the id. That frees records, which store further
-    ids in turn. Each pass looks only at the records that the pass before has freed, so the number
-    of passes follows the longest such chain, not the number of deliveries.
+    ids in turn. The number of passes follows the longest such chain, not the number of deliveries.
 
-    If ``vetoes`` is given, a delivery stores nothing while it has a vetoed or disputed record.
+    If ``vetoes`` is given, a delivery stores nothing while it has a dispute or one of those rows.
     """
-    current = marked
+    spark = sound.sparkSession
+    vetoed = None if vetoes is None else materialize(distinct_rows(vetoes, [DELIVERY]))
+
+    def storing(disputes: KeysByTable) -> DataFrame:
+        held = list(disputes.values())
+        if vetoed is not None:
+            deliveries = union_all(ids.select(DELIVERY) for ids in (vetoed, *held))
+            held = [materialize(deliveries.distinct())]
+        return reduce(lambda rows, keys: new_rows(rows, keys, keys.columns), held, sound)
+
     while True:
-        waiting = current.filter(_in_dispute(tables))
-        storing = current.filter(~_in_dispute(tables))
-        if storing.isEmpty():
-            return waiting
-        if vetoes is not None:
-            held = waiting.select(DELIVERY).union(vetoes.select(DELIVERY)).distinct()
-            cleared = materialize(new_rows(storing.select(DELIVERY).distinct(), held, [DELIVERY]))
-            storing = marked.join(cleared, DELIVERY, "left_semi")
-        for table in tables:
-            key, flag = record_key(table), _conflict(table)
-            since = per_key(storing, key, F.min(DELIVERY).alias("_since"))
-            lapsed = F.coalesce(F.col("_since") < F.col(DELIVERY), F.lit(False))
-            waiting = (
-                waiting.join(since, key, "left")
-                .withColumn(flag, F.col(flag) & ~lapsed)
-                .drop("_since")
-            )
-        current = materialize(waiting)
+        reviewed = for_each(spark, disputes, partial(_mark_lapsed, disputes, storing(disputes)))
+        disputes = {t: ids.filter("NOT _lapsed").drop("_lapsed") for t, ids in reviewed.items()}
+        if all(ids.filter("_lapsed").isEmpty() for ids in reviewed.values()):
+            return disputes
+
+
+def _mark_lapsed(disputes: KeysByTable, storing: DataFrame, table: Table) -> DataFrame:
+    ids, key = disputes[table], record_key(table)
+    since = per_key(storing, key, F.min(DELIVERY).alias("_since"))
+    lapsed = F.coalesce(F.col("_since") < F.col(DELIVERY), F.lit(False)).alias("_lapsed")
+    return materialize(ids.join(since, key, "left").select(*ids.columns, lapsed))

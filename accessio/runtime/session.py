@@ -16,7 +16,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One load generates more classes than the default cache holds, and a stream repeats them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Without a class loader per session, a local driver and its tasks share those classes too.
+    # Without a class loader per session, tasks in local mode reuse those classes too.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the call site of each column expression takes longer than planning a small load.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -12,6 +12,9 @@ from accessio.functions.csv_fields import is_well_formed, text_fields
 from accessio.model.spec import Field, Table
 from accessio.operators.cleaning import FAULTS_TYPE, UNCONVERTED, coerce
 
+# Well within what file systems allow.
+FOLDER_NAME_LENGTH = 200
+
 REJECTED_LINES = Table(
     "rejected_lines", (Field("file"), Field("line"), Field("faults", FAULTS_TYPE))
 )
@@ -31,7 +34,7 @@ def split_lines(lines: DataFrame, table: Table) -> DataFrame:
         lines.filter(~line.isin("", ",".join(table.columns)))
         .withColumn("well_formed", is_well_formed(line, len(table.fields)))
         .withColumn("_fields", F.when(F.col("well_formed"), text_fields(line, table.columns)))
-        .select(*lines.columns, "well_formed", "_fields.*")
+        .select(*lines.columns, "well_formed", *(f"_fields.{name}" for name in table.columns))
     )
 
 
@@ -81,4 +84,7 @@ def import_folder(spark: SparkSession, csv_dir: str, table: Table, output_dir: s
 
 def unpack_lines(lines: DataFrame, csv_dir: str) -> None:
     """Turn a table of ``file_name`` and ``line`` back into text files, a subfolder per name."""
-    lines.select("file_name", "line").write.partitionBy("file_name").text(csv_dir)
+    folder = F.right(F.regexp_replace("file_name", r"[^\w.-]", "-"), F.lit(FOLDER_NAME_LENGTH))
+    # Readers drop a byte order mark that opens a file, so an empty line goes before such a line.
+    line = F.regexp_replace("line", r"\A(?=\x{FEFF})", "\n")
+    lines.select(folder.alias("file_name"), line).write.partitionBy("file_name").text(csv_dir)

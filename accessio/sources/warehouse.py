@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 
 from accessio.functions.logic import quoted
 from accessio.model.spec import Table
-from accessio.operators.frames import distinct_keys
-from accessio.operators.integrity import violations
+from accessio.operators.frames import distinct_keys, union_all
+from accessio.operators.integrity import broken_references, violations
 from accessio.operators.keys import mark_matches, new_rows
 from accessio.operators.numbering import assign_surrogate_keys, highest
 from accessio.runtime.filesystem import Folder
-from accessio.runtime.parallel import in_parallel
+from accessio.runtime.parallel import for_each, in_parallel
 from accessio.runtime.scratch import materialize
 
 VERSIONS = "_versions"
@@ -149,6 +149,14 @@ class Warehouse:
             draft.delete(table, remove)
             draft.append(table, add, validate=validate)
 
+    def check_references(self, *tables: Table) -> None:
+        """Raise ``ConstraintError`` if one of the tables holds an orphan."""
+
+        def check(table: Table) -> None:
+            _refuse_any(table, union_all(broken_references(self.read(table), table, self.read)))
+
+        for_each(self.spark, (table for table in tables if table.foreign_keys), check)
+
     @contextmanager
     def transaction(self) -> Iterator[Warehouse]:
         """A view whose writes all become visible when the block ends, or never if it fails."""
@@ -190,12 +198,11 @@ class Warehouse:
         """Write ``rows`` aside, check them, and make them and the ``kept`` paths the table."""
         folder = f"{self.root}/{table.name}/{uuid4().hex}"
         written = materialize(_conform(rows, table), folder)
-        others = self._scan(table, kept)
-        (count, last_id), _ = in_parallel(
-            self.spark,
-            lambda: self._measure(table, written),
-            lambda: validate and table.key and self._check(table, written, others),
-        )
+        steps = [lambda: self._measure(table, written)]
+        if validate and table.key:
+            others = self._scan(table, kept)
+            steps.append(lambda: _refuse_any(table, violations(written, table, others, self.read)))
+        (count, last_id), *_ = in_parallel(self.spark, *steps)
         paths = [*kept, folder] if count else kept
         self._publish(paths={table.name: paths}, last_id={table.name: last_id})
         log.info("wrote %d rows of %s", count, table.name)
@@ -208,11 +215,6 @@ class Warehouse:
         issued = F.lit(self.last_id(table) if self.holds(table) else 0)
         return tuple(written.agg(F.count("*"), F.greatest(F.max(table.id), issued)).first())
 
-    def _check(self, table: Table, written: DataFrame, others: DataFrame) -> None:
-        found = violations(written, table, others, self.read)
-        if found.count():
-            raise ConstraintError(table, found)
-
     def _publish(self, **changes: dict) -> None:
         with self._lock:
             state = self._state | {part: self._state[part] | new for part, new in changes.items()}
@@ -222,6 +224,11 @@ class Warehouse:
             self._state = state
 
 
+def _refuse_any(table: Table, found: DataFrame) -> None:
+    if found.count():
+        raise ConstraintError(table, found)
+
+
 def _conform(rows: DataFrame, table: Table) -> DataFrame:
     """Put the columns in declared order, refusing missing, surplus and mistyped ones."""
     fields = [*table.fields, *(field for field in table.origin if field.name in rows.columns)]

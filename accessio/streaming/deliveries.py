@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from accessio.model.spec import BATCH_NO, Table
 from accessio.model.specimens import COLLECTION, RECORD, SPECIMEN, STAGING
 from accessio.operators.cleaning import dedupe_by_key, drop_incomplete
-from accessio.operators.frames import fits_broadcast, union_all
+from accessio.operators.frames import union_all
 from accessio.operators.keys import narrowed_to, new_rows
 from accessio.plans.loading import clean_and_load
 from accessio.plans.records import denormalize
-from accessio.runtime.scratch import materialize
 from accessio.sources.inputs import open_tables, working_copy
 from accessio.sources.warehouse import Warehouse
 from accessio.streaming.follower import Follower
@@ -29,9 +28,8 @@ def backfill_deliveries(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None,
-    *,
+    runs: int,
     stored: tuple[Table, ...] = (),
-    runs: int | None = None,
 ) -> Warehouse:
     """Send the staging table of ``data_dir`` to a warehouse that has its ``stored`` tables."""
     source = open_tables(spark, data_dir)
@@ -57,7 +55,7 @@ def stream_load(
 
     The deliveries arrive in ``runs`` instalments, and the stream stops after each.
     """
-    warehouse = backfill_deliveries(LOADER, spark, data_dir, warehouse_dir, runs=runs)
+    warehouse = backfill_deliveries(LOADER, spark, data_dir, warehouse_dir, runs)
     specimens = warehouse.read(SPECIMEN.with_origin())
     return denormalize(COLLECTION, warehouse.read, specimens).select(*RECORD.columns, "batch_no")
 
@@ -65,8 +63,7 @@ def stream_load(
 def _pass_on_new_records(warehouse: Warehouse, records: DataFrame) -> None:
     first = dedupe_by_key(records, RECORD.key, ["batch_no", *RECORD.attributes])
     seen = union_all(warehouse.read(table).select(RECORD.id) for table in (SPECIMEN, NEW_RECORDS))
-    if not fits_broadcast(seen):
-        seen = narrowed_to(seen, materialize(records.select(RECORD.id)))
+    seen = narrowed_to(seen, records.select(RECORD.id))
     warehouse.append(NEW_RECORDS, new_rows(first, seen, RECORD.key))
 
 
@@ -82,7 +79,5 @@ def stream_clean_staging(
 
     The output table is itself the memory of the ids seen, so none is ever forgotten.
     """
-    warehouse = backfill_deliveries(
-        CLEANER, spark, data_dir, warehouse_dir, stored=(SPECIMEN,), runs=runs
-    )
+    warehouse = backfill_deliveries(CLEANER, spark, data_dir, warehouse_dir, runs, (SPECIMEN,))
     return warehouse.read(NEW_RECORDS)

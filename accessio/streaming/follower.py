@@ -60,17 +60,17 @@ class Follower:
         )
 
     def backfill(
-        self, rows: DataFrame, portion: Column, warehouse: Warehouse, runs: int | None = None
+        self, rows: DataFrame, portion: Column, warehouse: Warehouse, runs: int
     ) -> Warehouse:
         """Send a recorded table through the stream, and return the warehouse as it is afterwards.
 
-        The portions arrive in ``runs`` instalments, by default one each. The stream is stopped
-        after every instalment and resumes from its saved progress.
+        The portions arrive in up to ``runs`` instalments. The stream is stopped after every
+        instalment and resumes from its saved progress.
         """
         warehouse.create(*self.creates)
         inbox = Inbox(warehouse.spark, f"{warehouse.root}/_streams/{self.name}/inbox")
         held = inbox.hold(rows, portion)
-        size = max(1, math.ceil(len(held) / runs)) if runs else 1
+        size = max(1, math.ceil(len(held) / runs))
         for first in range(0, len(held), size):
             for name in held[first : first + size]:
                 inbox.release(name)

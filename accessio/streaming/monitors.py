@@ -110,10 +110,10 @@ QUALITY_MONITOR = Follower(
 
 
 def stream_daily_quality(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, runs: int = 12
 ) -> DataFrame:
     """Count on-time, incomplete and late rows per UTC day of entry; late rows are also kept."""
-    warehouse = backfill_deliveries(QUALITY_MONITOR, spark, data_dir, warehouse_dir)
+    warehouse = backfill_deliveries(QUALITY_MONITOR, spark, data_dir, warehouse_dir, runs)
     return warehouse.read(DAILY_QUALITY).drop("latest_entry")
 
 
@@ -175,7 +175,7 @@ def stream_key_conflicts(
 
     Returns the alerts, each with the id's number of ``versions`` at the end.
     """
-    warehouse = backfill_deliveries(CONFLICT_MONITOR, spark, data_dir, warehouse_dir, runs=runs)
+    warehouse = backfill_deliveries(CONFLICT_MONITOR, spark, data_dir, warehouse_dir, runs)
     versions = union_all(
         warehouse.read(known).groupBy(*_entity(table)).agg(F.count("*").alias("versions"))
         for table, known in KNOWN_VERSIONS.items()

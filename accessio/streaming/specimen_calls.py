@@ -34,7 +34,8 @@ def stream_specimen_calls(
     source = open_tables(spark, data_dir)
     warehouse = working_copy(source, [*SPECIMEN.parents, SPECIMEN], warehouse_dir)
     calls = source.read(SPECIMEN.call_log)
-    warehouse = SPECIMEN_UPDATER.backfill(calls, _portion_number(calls, portions), warehouse)
+    portion = _portion_number(calls, portions)
+    warehouse = SPECIMEN_UPDATER.backfill(calls, portion, warehouse, runs=portions)
     return warehouse.read(SPECIMEN.with_origin()).select(*SPECIMEN.columns, "source_seq")
 
 

@@ -73,5 +73,7 @@ def test_every_staged_or_stored_name_gets_one_person(spark, on_each, awkward_dir
         )
         preferred = {row.name for row in linked if row.relation == "preferred"}
         assert {row.person for row in linked} == preferred
+        with_id = {row.person for row in linked if row.collector_id is not None}
+        assert with_id == {row.person for row in linked if row.is_stored}
 
     on_each(check, awkward_dirs[0], empty_dir)

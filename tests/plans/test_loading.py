@@ -69,6 +69,11 @@ def test_a_backlog_too_large_to_broadcast_loads_the_same(spark, awkward_dirs, as
     assert_backlog_equals_separate_loads(spark, awkward_dirs[0])
 
 
+def test_many_records_with_few_disputes_load_the_same(spark, awkward_dirs, monkeypatch):
+    monkeypatch.setattr(screening, "fits_broadcast", lambda rows: RECORD.id not in rows.columns)
+    assert_backlog_equals_separate_loads(spark, awkward_dirs[0])
+
+
 def test_narrowing_the_stored_tables_changes_nothing(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(keys, "is_worth_narrowing", lambda *_: True)
     assert_backlog_equals_separate_loads(spark, sample_dir)

@@ -112,6 +112,13 @@ def test_a_failed_transaction_leaves_no_trace(spark, stocked):
     assert stored_ids(stocked, TAXON) == [100]
 
 
+def test_checking_references_stops_a_transaction_that_would_leave_orphans(spark, stocked):
+    with pytest.raises(ConstraintError, match="foreign_key"), stocked.transaction() as draft:
+        draft.delete(TAXON, taxa(spark, 100).select(TAXON.id))
+        draft.check_references(*COLLECTION.tables)
+    assert stored_ids(stocked, TAXON) == [100]
+
+
 def test_a_second_writer_fails_instead_of_undoing_the_first(spark, stocked):
     rival = Warehouse(spark, stocked.root)
     stocked.append(TAXON, taxa(spark, 101))

@@ -26,7 +26,7 @@ DESCRIPTIONS = [None, "", " ", "leaf", "Leaf", ' a "b", c\\', "x\ny\r\nz\r", "\t
 COSTS = ["10.50", "10.5", " 7 ", "-3.000001", "0", "999999999999.999999", "1234567890123", "+1"]
 COSTS += ["", "12,50", "1e3", "5.", "4\n", "\t4", "٤", "é" * 250]
 COORDINATES = ["10.30", "10.3", " -84.8 ", "0", "-0.0", "90", "180.000001", "", "9°30'", "9" * 250]
-FILE_NAMES = ["a.csv", "_b c/d=%.csv", ""]
+FILE_NAMES = ["a.csv", "_b c/d=%.csv", "", "ñ" * 300]
 ID_TEXTS = [" 7 ", "+7", "007", "-0", "7.5", "1e3", "pending", '""', "\t7", "٧", str(HIGHEST + 1)]
 DAY_TEXTS = ["2020-02-29T23:59:59.9999999", " 2020-02-20 10:00:00 ", "2021-02-29", "0000-01-01"]
 DAY_TEXTS += ["2020-2-3", "2020-02-20 24:00:00", "2020-02-20 10:00", "20/02/2020", "2020", '""']
