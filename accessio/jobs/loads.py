@@ -21,13 +21,13 @@ from accessio.model.specimens import (
     TAXON,
     VISIT,
 )
-from accessio.operators.cleaning import clean
+from accessio.operators.cleaning import clean, dedupe_by_key
 from accessio.operators.frames import flag_new, union_all
 from accessio.operators.integrity import Reader
 from accessio.operators.keys import count_matches
 from accessio.operators.profiling import table_sizes
 from accessio.plans.consensus import follow_majority
-from accessio.plans.loading import LoadResult, clean_and_load, normalize, rebuild
+from accessio.plans.loading import LoadResult, clean_and_load, normalize, rebuild, reload_quarantine
 from accessio.plans.records import denormalize, spell_out, stored_near
 from accessio.plans.screening import refused_records, save_for_screening, screen
 from accessio.plans.spellings import unify_spellings
@@ -231,6 +231,22 @@ def quarantine_staging(
     return refused.select(RECORD.id, TAXON.id, SITE.id, "reason")
 
 
+def retry_quarantine(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Load the quarantined records again, as after merging parents or storing a disputed id.
+
+    Returns each specimen's ``first_reason`` and its ``status``: 'released', or why it stays.
+    """
+    warehouse = open_warehouse(spark, warehouse_dir)
+    waiting = warehouse.read(RECORD.quarantine.with_origin())
+    first = dedupe_by_key(waiting, RECORD.key, ["batch_no", "reason"])
+    refused = reload_quarantine(warehouse, COLLECTION).refused
+    return (
+        first.select(RECORD.id, F.col("reason").alias("first_reason"))
+        .join(refused.select(RECORD.id, F.col("reason").alias("status")), RECORD.id, "left")
+        .fillna({"status": "released"})
+    )
+
+
 def load_order_lines(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -137,6 +137,14 @@ def compact_tables(
     return table_sizes(COLLECTION, warehouse.read)
 
 
+def list_superseded_files(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """List the files that rewrites and stopped jobs have left behind; nothing is removed.
+
+    They can go once no job is running on the warehouse and no copy of it points at them.
+    """
+    return open_warehouse(spark, warehouse_dir).superseded_files()
+
+
 def fill_missing_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill gaps above the genus from taxa that agree on a name's parent; count each row's fills."""
     return fill_ancestors(open_tables(spark, data_dir).read(TAXON), RANKS[:-1], "filled_ranks")

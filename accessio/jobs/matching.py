@@ -23,7 +23,7 @@ def cluster_collector_names(spark: SparkSession, data_dir: str) -> DataFrame:
     collectors = open_tables(spark, data_dir).read(COLLECTOR)
     forms = materialize(collectors.select(COLLECTOR.id, plain_form("name").alias("form")))
     # The lowest id of a form stands for all collectors that have it. An empty form links nobody.
-    nodes = forms.filter("form != ''").groupBy("form").agg(F.min(COLLECTOR.id).alias("node"))
+    nodes = per_key(forms.filter("form != ''"), ["form"], F.min(COLLECTOR.id).alias("node"))
     links = star_links(with_typo_keys(nodes, "form"), TYPO_KEY, "node")
     members = forms.join(nodes, "form", "left").withColumn("node", F.coalesce("node", COLLECTOR.id))
     return label_clusters(members, "node", links, COLLECTOR.id)

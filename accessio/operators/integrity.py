@@ -93,7 +93,8 @@ def violations(rows: DataFrame, table: Table, others: DataFrame, read: Reader) -
 def broken_references(rows: DataFrame, table: Table, read: Reader) -> Iterator[DataFrame]:
     """The ``violations`` of each of the table's foreign keys."""
     for link in table.foreign_keys:
-        yield _report(check_foreign_key(rows, link, read), "foreign_key", [link.column])
+        missing = check_foreign_key(rows.select(link.column).distinct(), link, read)
+        yield _report(missing, "foreign_key", [link.column])
 
 
 def count_violations(table: Table, read: Reader) -> DataFrame:

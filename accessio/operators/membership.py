@@ -26,7 +26,7 @@ def summarize_keys(rows: DataFrame, key: str) -> DataFrame:
     return (
         rows.groupBy(_word(key, words).alias("word"))
         .agg(F.bit_or(_mask(key)).alias("bits"), F.lit(words).cast("bigint").alias("words"))
-        .coalesce(math.ceil(words / WORDS_PER_FILE))
+        .repartitionByRange(math.ceil(words / WORDS_PER_FILE), "word")
         .sortWithinPartitions("word")
     )
 

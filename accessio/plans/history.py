@@ -52,7 +52,7 @@ def replay_history(warehouse: Warehouse, logs: dict[Table, DataFrame]) -> dict[T
     applicants = materialize(_applicants(specimen_calls, read))
     admitted, unblocked = _resolve(*_with_taxon_lives(applicants, deletes, logs[TAXON], read))
 
-    def judge(table: Table) -> DataFrame:
+    def assess(table: Table) -> DataFrame:
         if table == SPECIMEN:
             return _unless(specimen_calls, admitted, ORPHANED)
         calls = _unless(logs[table], unblocked.filter(_is_on(table)), BLOCKED)
@@ -60,7 +60,7 @@ def replay_history(warehouse: Warehouse, logs: dict[Table, DataFrame]) -> dict[T
 
     with warehouse.transaction() as draft:
         outcomes = for_each(
-            spark, logs, lambda t: apply_log(draft, t, logs[t], judge(t), validate=False)
+            spark, logs, lambda t: apply_log(draft, t, logs[t], assess(t), validate=False)
         )
         draft.check_references(*logs)
     return outcomes

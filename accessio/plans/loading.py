@@ -121,6 +121,16 @@ def normalize(
     return LoadResult(added, refused)
 
 
+def reload_quarantine(warehouse: Warehouse, model: Model) -> LoadResult:
+    """Load the quarantined records as one delivery, and take out the keys that now pass."""
+    quarantine = model.record.quarantine
+    waiting = warehouse.read(quarantine.with_origin())
+    with warehouse.transaction() as draft:
+        result = clean_and_load(draft, model, waiting)
+        draft.replace(quarantine, waiting.join(result.refused, list(model.record.key), "left_semi"))
+    return result
+
+
 def rebuild(warehouse: Warehouse, model: Model) -> None:
     """Drop the model's tables, children first, and create them empty with ids restarting at 1."""
     with warehouse.transaction() as draft:

@@ -93,14 +93,14 @@ def screen(saved: DataFrame, model: Model, read: Reader, all_or_nothing: bool =
         disputes = _settle(disputes, sound, faulty)
     rules += (KeyRule(f"{table.noun}_conflict", ids) for table, ids in disputes.items())
     records = saved.select(*model.record.columns, *delivery, REASON.name)
-    return _judge(records, [*model.record.key, *delivery], rules)
+    return _with_reasons(records, [*model.record.key, *delivery], rules)
 
 
 def refused_records(judged: DataFrame) -> DataFrame:
     return judged.filter(F.isnotnull(REASON.name))
 
 
-def _judge(records: DataFrame, identity: list[str], rules: list[KeyRule]) -> DataFrame:
+def _with_reasons(records: DataFrame, identity: list[str], rules: list[KeyRule]) -> DataFrame:
     """Apply the rules in the way that costs least, given that every table will read the result."""
     judged = reduce(_marked, rules, records)
     refusals = materialize(refused_records(judged).select(*identity, REASON.name))
@@ -174,9 +174,9 @@ def _settle(disputes: KeysByTable, sound: DataFrame, vetoes: DataFrame | None) -
         return reduce(lambda rows, keys: new_rows(rows, keys, keys.columns), held, sound)
 
     while True:
-        reviewed = for_each(spark, disputes, partial(_mark_lapsed, disputes, storing(disputes)))
-        disputes = {t: ids.filter("NOT _lapsed").drop("_lapsed") for t, ids in reviewed.items()}
-        if all(ids.filter("_lapsed").isEmpty() for ids in reviewed.values()):
+        marked = for_each(spark, disputes, partial(_mark_lapsed, disputes, storing(disputes)))
+        disputes = {t: ids.filter("NOT _lapsed").drop("_lapsed") for t, ids in marked.items()}
+        if all(ids.filter("_lapsed").isEmpty() for ids in marked.values()):
             return disputes
 
 

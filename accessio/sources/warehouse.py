@@ -157,6 +157,18 @@ class Warehouse:
 
         for_each(self.spark, (table for table in tables if table.foreign_keys), check)
 
+    def superseded_files(self) -> DataFrame:
+        """The ``path`` and ``length`` of each data file under the root that no table uses now."""
+
+        def files(paths: list[str]) -> DataFrame:
+            listing = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+            return listing.select("path", "length")
+
+        names = Folder(self.spark, self.root).names()
+        written = [f"{self.root}/{name}" for name in names if name in self._state["paths"]]
+        used = [path for paths in self._state["paths"].values() for path in paths or ()]
+        return new_rows(files(written), files(used), ["path"])
+
     @contextmanager
     def transaction(self) -> Iterator[Warehouse]:
         """A view whose writes all become visible when the block ends, or never if it fails."""

@@ -3,7 +3,16 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from accessio.model.specimens import COLLECTION, COLLECTOR, GATHERING, RECORD, SPECIMEN, STAGING
+from accessio.jobs.loads import retry_quarantine
+from accessio.model.specimens import (
+    COLLECTION,
+    COLLECTOR,
+    GATHERING,
+    RECORD,
+    SITE,
+    SPECIMEN,
+    STAGING,
+)
 from accessio.operators import keys
 from accessio.operators.integrity import check_foreign_key
 from accessio.plans import screening
@@ -117,6 +126,19 @@ def test_the_if_empty_guard_refuses_records_that_need_a_new_taxon_or_site(stocke
     assert stored_ids(stocked, SPECIMEN) == [1, 4]
 
 
+def test_a_retry_releases_the_records_whose_dispute_is_over(spark, stocked):
+    disputed = record(2, site_id=7), record(3, site_id=7, latitude="10.3")
+    load(stocked, *disputed, record(4, site_id=None, batch_no=5), by_delivery=True)
+    stocked.append(SITE, frame(spark, SITE, disputed[0]))
+
+    released = [(specimen_id, "site_conflict", "released") for specimen_id in (2, 3)]
+    report = retry_quarantine(spark, stocked.root)
+    assert_same_rows(report, [*released, (4, "null_site", "null_site")])
+    assert stored_ids(stocked, SPECIMEN) == [1, 2, 3]
+    waiting = Warehouse(spark, stocked.root).read(QUARANTINE.with_origin())
+    assert_same_rows(waiting.select(RECORD.id, "batch_no"), [(4, 5)])
+
+
 def test_ids_restart_after_a_rebuild(stocked):
     rebuild(stocked, COLLECTION)
     load(stocked, record(2, gathering_responsible="Luis"), guard="if_empty")

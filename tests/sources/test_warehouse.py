@@ -1,6 +1,8 @@
+from os.path import basename
+
 import pytest
 
-from accessio.model.specimens import COLLECTOR, GATHERING, SITE, SPECIMEN, TAXON
+from accessio.model.specimens import COLLECTION, COLLECTOR, GATHERING, SITE, SPECIMEN, TAXON
 from accessio.runtime.filesystem import Folder
 from accessio.sources.inputs import open_tables, working_copy
 from accessio.sources.warehouse import ConstraintError, SchemaError, Warehouse
@@ -74,6 +76,15 @@ def test_a_delete_rewrites_only_the_files_it_touches(spark, warehouse):
     assert set(warehouse.read(TAXON).inputFiles()) & (touched | untouched) == untouched
 
 
+def test_only_replaced_files_are_listed_as_superseded(spark, stocked):
+    assert stocked.superseded_files().isEmpty()
+    stocked.append(TAXON, taxa(spark, 1).coalesce(1))
+    (replaced,) = stocked.append(TAXON, taxa(spark, 2, 3).coalesce(1)).inputFiles()
+    stocked.delete(TAXON, taxa(spark, 3).select(TAXON.id))
+    (listed,) = stocked.superseded_files().collect()
+    assert basename(listed.path) == basename(replaced)
+
+
 def test_rewritten_rows_keep_their_origin(spark, warehouse):
     warehouse.create(TAXON)
     warehouse.append(TAXON, taxa(spark, 1, 2).selectExpr("*", "7 AS batch_no").coalesce(1))

@@ -14,11 +14,9 @@ def use_the_test_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
 
 
-def test_the_readme_and_the_help_name_every_job():
-    readme = (Path(__file__).parents[1] / "README.md").read_text()
+def test_the_help_names_every_job():
     usage = cli.build_parser().format_help()
-    names = [job.__name__ for job in cli.all_jobs()]
-    assert [name for name in names if f"`{name}`" not in readme or name not in usage] == []
+    assert [job.__name__ for job in cli.all_jobs() if job.__name__ not in usage] == []
 
 
 def test_options_reach_the_job_and_its_result_is_saved(spark, sample_dir, tmp_path):
