@@ -62,6 +62,9 @@ FOLLOWERS = (
     specimen_calls.SPECIMEN_UPDATER,
 )
 
+SHOWN_ROWS = 60
+SHOWN_CHARACTERS = 40
+
 Job = Callable[..., DataFrame | None]
 
 
@@ -126,4 +129,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if result is not None and save_dir:
             result.write.parquet(save_dir)
         elif result is not None:
-            result.show()
+            result.show(SHOWN_ROWS, SHOWN_CHARACTERS)

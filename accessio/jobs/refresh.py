@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accessio.functions.logic import first_label, none_null
+from accessio.functions.logic import first_label
 from accessio.functions.text import any_overlong
 from accessio.model.spec import Table
 from accessio.model.specimens import (
@@ -20,12 +20,13 @@ from accessio.model.specimens import (
     TAXON,
     VISIT,
 )
-from accessio.operators import keys
 from accessio.operators.cleaning import clean, dedupe_by_key, distinct_rows, drop_incomplete
 from accessio.operators.frames import flag_new, per_key, union_all
 from accessio.operators.integrity import Reader
+from accessio.operators.keys import mark_matches, new_rows
 from accessio.plans.loading import add_rows, clean_and_load, set_aside
 from accessio.plans.records import table_rows
+from accessio.plans.seeding import seed_table
 from accessio.plans.spellings import preferred_spellings
 from accessio.runtime.parallel import for_each, in_parallel
 from accessio.runtime.scratch import kept_briefly, materialize, scratch_scope
@@ -49,7 +50,7 @@ def load_collectors(
     """Give each staged collector name that is new, letter for letter, the next id."""
     source = open_tables(spark, data_dir)
     warehouse = working_copy(source, [COLLECTOR], warehouse_dir)
-    names = keys.new_rows(_staged_names(source.read), warehouse.read(COLLECTOR), ["name"])
+    names = new_rows(_staged_names(source.read), warehouse.read(COLLECTOR), ["name"])
     return add_rows(warehouse, COLLECTOR, names).select("name", COLLECTOR.id)
 
 
@@ -81,9 +82,9 @@ def load_gatherings(
     warehouse = working_copy(source, [COLLECTOR, SITE, GATHERING], warehouse_dir)
     visits = clean(source.read(STAGING), COLLECTION, VISIT).distinct()
     offered = table_rows(visits, GATHERING, warehouse.read)
-    unstored = keys.new_rows(offered, warehouse.read(GATHERING), GATHERING.natural_key)
+    unstored = new_rows(offered, warehouse.read(GATHERING), GATHERING.natural_key)
     reason = first_label(null_site=F.isnull(SITE.id), unknown_site=~F.col("known"))
-    placed = keys.mark_matches(unstored, warehouse.read(SITE), SITE.key, "known")
+    placed = mark_matches(unstored, warehouse.read(SITE), SITE.key, "known")
     judged = placed.withColumn("reason", reason).drop("known")
     return _add_or_set_aside(warehouse, GATHERING, judged)
 
@@ -115,7 +116,7 @@ def load_if_empty(
     deliveries = distinct_rows(staging, ["batch_no"])
     cleaned = clean(staging, COLLECTION, [*TAXON.columns, *SITE.columns], within=["batch_no"])
     with kept_briefly(cleaned) as records:
-        seed = partial(_seed, warehouse, records, deliveries)
+        seed = partial(seed_table, warehouse, records, deliveries)
         return union_all(for_each(spark, (TAXON, SITE), seed).values())
 
 
@@ -166,7 +167,7 @@ def _load_described(
         unfit = offered.filter(fault.isNotNull()).withColumn("reason", fault)
         fit = offered.filter(fault.isNull())
         ids = per_key(fit, table.key, first_label(conflict=F.count("*") > 1).alias("reason"))
-        judged = fit.join(materialize(keys.new_rows(ids, stored, table.key)), table.id)
+        judged = fit.join(materialize(new_rows(ids, stored, table.key)), table.id)
         added = _add_or_set_aside(warehouse, table, judged.unionByName(unfit))
     return flag_new(stored, added)
 
@@ -182,49 +183,3 @@ def _add_or_set_aside(warehouse: Warehouse, table: Table, judged: DataFrame) ->
             partial(set_aside, warehouse, table.quarantine, judged.filter(refused)),
         )
     return added
-
-
-def _seed(
-    warehouse: Warehouse, records: DataFrame, deliveries: DataFrame, table: Table
-) -> DataFrame:
-    """Store the first sound offer if ``table`` is empty, and report on every delivery."""
-    offered = distinct_rows(records, ["batch_no", *table.columns])
-    unfit = ~none_null(table.not_null) | any_overlong(table.limits)
-    ids = materialize(
-        offered.groupBy("batch_no", table.id).agg(
-            F.count("*").alias("versions"), (F.max(unfit) | (F.count("*") > 1)).alias("bad")
-        )
-    )
-    sound = ids.groupBy("batch_no").agg(F.max("bad").alias("bad")).filter("NOT bad")
-    seed = F.lit(sound.agg(F.min("batch_no")).first()[0])
-    was_filled = not warehouse.read(table).isEmpty()
-    rows = offered.filter(F.col("batch_no") == seed)
-    warehouse.append(table, keys.load_if_empty(rows, warehouse.read(table)))
-
-    stored = warehouse.read(table)
-    filled_after = F.coalesce((F.col("batch_no") >= seed) | was_filled, F.lit(False))
-    missed = F.isnotnull(table.id) & ~(filled_after & F.col("stored"))
-    offers = (
-        keys.mark_matches(ids, stored, table.key, "stored")
-        .groupBy("batch_no")
-        .agg(
-            F.max("bad").alias("bad"),
-            F.sum("versions").alias("rows_offered"),
-            F.count_if(missed).alias("ids_missed"),
-        )
-    )
-    status = first_label(
-        skipped=(F.col("batch_no") > seed) | was_filled, failed=F.col("bad"), loaded=F.lit(True)
-    )
-    return (
-        deliveries.join(offers, "batch_no", "left")
-        .select(
-            "batch_no",
-            F.lit(table.name).alias("table_name"),
-            status.alias("status"),
-            "rows_offered",
-            F.when(filled_after, stored.count()).cast("bigint").alias("rows_after"),
-            "ids_missed",
-        )
-        .fillna(0)
-    )

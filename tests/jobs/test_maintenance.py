@@ -114,6 +114,12 @@ def test_merging_sites_again_changes_nothing(spark, data_dir, warehouse):
     assert_same_rows(second, [(*row[:4], "unchanged") for row in first])
 
 
+def test_tables_that_were_seeded_before_skip_every_delivery(spark, collection, stocked):
+    data_dir = collection(specimen_staging=[record(2, taxon_id=101)])
+    report = refresh.load_if_empty(spark, data_dir, stocked.root)
+    assert_same_rows(report, [(1, "taxon", "skipped", 1, 1, 1), (1, "site", "skipped", 1, 1, 0)])
+
+
 def test_a_refresh_sets_each_refused_row_aside_once(spark, collection, warehouse):
     changes = [{"site_id": None}, {"latitude": "9" * 251}, {}, {"latitude": "10.3"}, {"site_id": 7}]
     data_dir = collection(specimen_staging=[record(n, **row) for n, row in enumerate(changes)])

@@ -74,8 +74,8 @@ def test_a_micro_batch_that_spark_repeats_is_counted_once(deliver, stocked):
     deliver(QUALITY_MONITOR, record(entered_at=NOON))
     # Without its commit record, the batch counts as unfinished although its writes are published.
     checkpoint = Path(stocked.root.removeprefix("file:"), "_streams/daily_quality/checkpoint")
-    for name in ("0", ".0.crc"):
-        (checkpoint / "commits" / name).unlink()
+    for path in checkpoint.glob("commits/*"):
+        path.unlink()
     counts = deliver(QUALITY_MONITOR).read(DAILY_QUALITY)
     assert_same_rows(counts.drop("latest_entry"), [(NOON.date(), 1, 0, 0)])
 
