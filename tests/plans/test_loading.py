@@ -21,7 +21,7 @@ from accessio.sources.inputs import open_tables, working_copy
 from accessio.sources.warehouse import ConstraintError, Warehouse
 from tests.support import one_by_one
 from tests.support.compare import assert_same_rows, assert_same_tables, bag, stored_ids
-from tests.support.faults import Stopped, stopping_after
+from tests.support.faults import Stopped, losing_shuffle_output, stopping_after
 from tests.support.rows import DAY, frame, read_rows, record
 
 QUARANTINE = RECORD.quarantine
@@ -107,6 +107,14 @@ def test_a_load_that_keeps_stopping_ends_like_one_that_did_not(spark, sample_dir
     assert_same_rows(finished.read(QUARANTINE).select(RECORD.id, "reason"), refused.items())
 
 
+def test_a_load_survives_lost_shuffle_output(spark, sample_dir, as_if_large):
+    expected = one_by_one.Collection(sample_dir)
+    expected.load(one_by_one.clean(read_rows(sample_dir, STAGING.name)), 0)
+    with losing_shuffle_output(spark, times=20):
+        warehouse = load_inputs(spark, sample_dir)
+    assert_same_tables(warehouse, expected.table)
+
+
 def test_parents_load_even_if_their_specimen_is_stored(stocked):
     assert load(stocked, record(gathering_responsible="Luis", specimen_cost="99")) == {}
     assert stored_ids(stocked, COLLECTOR) == stored_ids(stocked, GATHERING) == [1, 2]

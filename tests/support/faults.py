@@ -1,12 +1,15 @@
-"""Stopping a job at a chosen moment, as the loss of its process would."""
+"""Imitating the loss of a job's process, or of its executors."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
+from threading import Event
 
 import pytest
+from pyspark.sql import SparkSession
 
 from accessio.runtime.filesystem import Folder
 
@@ -28,3 +31,23 @@ def stopping_after(versions: int) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Folder, "publish_text", publish_or_stop)
         yield
+
+
+@contextmanager
+def losing_shuffle_output(spark: SparkSession, times: int) -> Iterator[None]:
+    """Once a second, make Spark forget its shuffle files, as when it loses their executor."""
+    tracker, done = spark._jsc.sc().env().mapOutputTracker(), Event()
+
+    def lose_repeatedly() -> None:
+        for _ in range(times):
+            if done.wait(1):
+                return
+            tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose_repeatedly)
+        try:
+            yield
+        finally:
+            done.set()
+            losses.result()
