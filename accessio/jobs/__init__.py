@@ -1,6 +1,6 @@
 """Ready-to-run jobs for a specimen collection.
 
-Every job is a function ``job(spark, data_dir)`` that returns a DataFrame. ``data_dir`` is a
+A job is a function of the session and some folders that returns a DataFrame. ``data_dir`` is a
 folder of ``<table>.parquet`` inputs or a warehouse, and is only read.
 
 A job that changes stored tables also takes ``warehouse_dir``. A warehouse that exists there is

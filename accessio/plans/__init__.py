@@ -1 +1 @@
-"""Multi-step flows that change a warehouse: loads, bulk calls and replays."""
+"""Procedures of many steps: loading, serving calls, repairing and matching."""

@@ -82,20 +82,22 @@ class Evidence:
     def repeating(self, columns: Sequence[str]) -> list[str]:
         return [c for c in columns if 0 < self.distinct(c) <= REPEATING * self.filled(c)]
 
-    def strength(self, key: str, dependent: str, minority_rows: int | None = None) -> float | None:
+    def strength_with(self, key: str, dependent: str, minority_rows: int) -> float:
         """1 if the key determines the column, 0 if it tells no more than its commonest value does.
 
-        Only the key's repeats are judged, since a key that never repeats determines anything.
+        Only the key's repeats count, since a key that never repeats determines anything.
         """
-        if minority_rows is None and (key, dependent) not in self.minority_rows:
-            return None
-        misses = self.minority_rows.get((key, dependent), minority_rows)
         miss_rate = 1 - self.profile[dependent].commonest_rows / self.total_rows
         misses_by_guessing = (self.filled(key) - self.distinct(key)) * miss_rate
-        return max(1 - misses / misses_by_guessing, 0.0) if misses_by_guessing else 0.0
+        return max(1 - minority_rows / misses_by_guessing, 0.0) if misses_by_guessing else 0.0
 
-    def determines(self, key: str, dependent: str, minority_rows: int | None = None) -> bool:
-        return (self.strength(key, dependent, minority_rows) or 0) >= self.min_strength
+    def strength(self, key: str, dependent: str) -> float | None:
+        """The strength of a dependency, if it has been measured."""
+        minority_rows = self.minority_rows.get((key, dependent))
+        return None if minority_rows is None else self.strength_with(key, dependent, minority_rows)
+
+    def determines(self, key: str, dependent: str) -> bool:
+        return (self.strength(key, dependent) or 0) >= self.min_strength
 
     def measure(self, rows: DataFrame, bundles: Sequence[Bundle]) -> None:
         """Measure dependencies on ``rows``, which may lack those whose key does not repeat."""
@@ -112,7 +114,7 @@ class Evidence:
         plausible = [
             (key, name)
             for (key, name), values in zip(pairs, estimate_distinct(self.rows, pairs))
-            if self.determines(key, name, values - self.distinct(key))
+            if self.strength_with(key, name, values - self.distinct(key)) >= self.min_strength
         ]
         bundles = [Bundle([key], [name for k, name in plausible if k == key]) for key in keys]
         self.measure(self.rows, bundles)

@@ -185,12 +185,12 @@ class Warehouse:
 
     def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
         """The rows in ``paths``. Published files never change, so they are listed only once."""
+        if not paths:
+            nulls = (f"CAST(NULL AS {f.type}) AS {quoted(f.name)}" for f in table.fields)
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
         files = (table.schema, *paths)
-        if files not in self._scans and paths:
+        if files not in self._scans:
             self._scans[files] = self.spark.read.schema(table.schema).parquet(*paths)
-        elif files not in self._scans:
-            nulls = (f"CAST(NULL AS {f.type}) AS {quoted(f.name)}" for f in table.fields)
-            self._scans[files] = self.spark.range(0).selectExpr(*nulls).limit(0)
         return self._scans[files]
 
     def _locate(self, table: Table, keys: DataFrame) -> tuple[list[str], list[str]]:
