@@ -25,7 +25,14 @@ from accessio.llm.weak_supervision import fit_classifier, fit_label_model
 from accessio.operators.frames import stack
 from accessio.runtime.scratch import materialize
 
-LABELERS = ("regex_form", "regex_monotony", "gazetteer", "context_cue", "context_thing")
+LABELERS = (
+    "regex_form",
+    "regex_monotony",
+    "gazetteer",
+    "context_cue",
+    "context_field",
+    "context_thing",
+)
 # Each has at most nine values, which bounds the patterns that are counted for training.
 FEATURES = ("kind", "size", "mixture", "is_assigned", "is_supported")
 CONTEXT_CHARACTERS = 40
@@ -101,18 +108,20 @@ def propose_spans(texts: DataFrame) -> DataFrame:
     is_listed = _by_kind(lambda kind: kind.listed and span.rlike(kind.listed))
     is_harmless = _by_kind(lambda kind: kind.harmless and span.rlike(kind.harmless))
     is_cued = _by_kind(lambda kind: before.rlike(_ending_near(kind.cues)))
+    is_assigned = before.rlike("""[=:] ?["']?$""")
     is_monotonous = span.rlike(r"^(\S++) \1$|^\W?(\w)(?:\W*+\2)++$")
     votes = {
         "regex_form": _vote(F.coalesce(F.col("is_proven"), is_strict), ~F.col("is_proven")),
         "regex_monotony": _vote(F.lit(False), is_monotonous),
         "gazetteer": _vote(is_listed, is_harmless),
         "context_cue": _vote(is_cued, F.lit(False)),
+        "context_field": _vote(is_cued & is_assigned, F.lit(False)),
         "context_thing": _vote(F.lit(False), before.rlike(_ending_near(THING_CUES))),
     }
     features = {
         "size": F.least(F.floor(F.log2(F.length(span))), F.lit(6)),
         "mixture": reduce(add, (span.rlike(c).cast("int") for c in ("[0-9]", "[a-z]", "[A-Z]"))),
-        "is_assigned": before.rlike("""[=:] ?["']?$""").cast("int"),
+        "is_assigned": is_assigned.cast("int"),
         "is_supported": (F.greatest(*LABELERS) > 0).cast("int"),
     }
     judged = _matches(texts).withColumn("is_proven", is_proven).withColumns(votes).withColumns(features)

@@ -137,7 +137,8 @@ LEARNED_KINDS = (
         "secret",
         r"""(?<![\w-])(?=[A-Za-z_-]*+[0-9])[\w-]{20,}+|(?<=[=:] ?["']|=)[^\s"']{6,}+""",
         cues="apikey bearer contraseña key passwd password passwort pwd secret token",
-        strict=r"^(?=.*[0-9])(?=.*[A-Za-z])[\w+/=-]{16,}$",
+        # Plain hexadecimal is left to its context, since most of it is digests.
+        strict=r"^(?![0-9A-Fa-f]+$)(?=.*[0-9])(?=.*[A-Z])[A-Za-z0-9+/=]{16,}$",
         listed=f"^{KEY_PREFIXES}",
         harmless=r"(?i)^(?:changeme|example|https?:|placeholder|your[_-]|[$<{])",
     ),
