@@ -226,7 +226,7 @@ def quarantine_staging(
     output_dir = output_dir or new_folder(spark, "quarantine")
     with scratch_scope(spark):
         saved = save_for_screening(clean(read(STAGING), COLLECTION), COLLECTION)
-        judged = screen(saved, COLLECTION, stored_near(saved, read))
+        judged = screen(saved, COLLECTION, stored_near(saved, COLLECTION, read).get)
         refused = materialize(refused_records(judged), output_dir)
     return refused.select(RECORD.id, TAXON.id, SITE.id, "reason")
 

@@ -84,6 +84,11 @@ class Table:
         """The columns on which an offered row is compared with the stored ones."""
         return list(self.natural_key or self.key)
 
+    @property
+    def key_columns(self) -> list[str]:
+        """The columns of the primary and the natural key."""
+        return [*self.key, *self.natural_key]
+
     @property
     def search_key(self) -> list[str]:
         return list(self.searched_by or self.key)
@@ -91,7 +96,7 @@ class Table:
     @property
     def attributes(self) -> list[str]:
         """The columns that describe a row without identifying it."""
-        return [name for name in self.columns if name not in (*self.key, *self.natural_key)]
+        return [name for name in self.columns if name not in self.key_columns]
 
     @property
     def supplied(self) -> list[str]:

@@ -38,13 +38,14 @@ def check_unique(rows: DataFrame, key: Sequence[str], target: DataFrame | None =
     keys = offered.withColumn("_offered", F.lit(True))
     if target is not None:
         keys = union_all([keys, narrowed_to(target.select(*key), offered)], fill_missing=True)
-    counted = per_key(keys, key, F.count("*").alias("copies"), F.max("_offered").alias("_offered"))
+    figures = F.count("*").alias("copies"), F.max("_offered").alias("_offered")
+    counted = keys.groupBy(*key).agg(*figures)
     return counted.filter("_offered AND copies > 1").drop("_offered")
 
 
 def with_repeated_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in another row too."""
-    repeated = check_unique(rows, key).withColumnRenamed("copies", "_copies")
+    repeated = per_key(rows, key, F.count("*").alias("_copies")).filter("_copies > 1")
     return hide_partitioning(rows.join(repeated, list(key)), key, "_copies").select(*rows.columns)
 
 

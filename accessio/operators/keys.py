@@ -7,15 +7,20 @@ while its size is under the session's threshold, and otherwise shuffles and spli
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accessio.functions.logic import all_of
+from accessio.functions.logic import all_of, any_of
 from accessio.operators.frames import estimated_bytes, fits_broadcast, per_key
+from accessio.operators.membership import sieve
+from accessio.runtime.scratch import materialize
 
 # Narrowing a table pays once its keys outweigh the wanted ones by this factor.
 NARROWING_RATIO = 8
+# How many ranges of ids a scan is given to skip by.
+ID_RANGES = 16
 
 
 def lookup_rows(rows: DataFrame, **equals: object) -> DataFrame:
@@ -23,6 +28,44 @@ def lookup_rows(rows: DataFrame, **equals: object) -> DataFrame:
     return rows.filter(all_of(F.col(name) == F.lit(value) for name, value in equals.items()))
 
 
+def within_id_ranges(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least those rows of ``table`` that equal a ``wanted`` row in all its columns.
+
+    The scan of a large table is told a few ranges that cover the wanted ids, and skips the files,
+    row groups and pages outside them.
+    """
+    if fits_broadcast(table.select(*wanted.columns)):
+        return table
+    ids = [name for name, data_type in wanted.dtypes if data_type in ("int", "bigint")]
+    covers = (any_of(F.col(name).between(*ends) for ends in _ranges(wanted, name)) for name in ids)
+    return table.filter(all_of(covers))
+
+
+def _ranges(rows: DataFrame, column: str) -> list[tuple[int, int]]:
+    """Up to ``ID_RANGES`` ranges that hold all the column's values, parted at the widest gaps."""
+    value = F.col(column).cast("double")
+    # Buckets grow by about 1%, so there are under 9,000 of them whatever the values.
+    bucket = F.floor(F.signum(value) * F.log1p(F.abs(value)) * 100)
+    ends = rows.filter(value.isNotNull()).groupBy(bucket).agg(F.min(column), F.max(column))
+    found = sorted(row[1:] for row in ends.collect())
+    by_gap = sorted(range(1, len(found)), key=lambda at: found[at - 1][1] - found[at][0])
+    cuts = sorted({0, *by_gap[: ID_RANGES - 1], len(found)})
+    return [(found[first][0], found[end - 1][1]) for first, end in pairwise(cuts)]
+
+
+def stored_matches(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Like ``narrowed_to``, for a result that is read often: a large table is passed over once.
+
+    Its matches, which are about as many as the wanted rows, are written down.
+    """
+    if fits_broadcast(table):
+        return table
+    near, key = within_id_ranges(table, wanted), wanted.columns
+    if not fits_broadcast(wanted) and _outweighs(table.select(*key), wanted):
+        near = sieve(near, wanted)
+    return materialize(near.join(wanted.distinct(), key, "left_semi"))
+
+
 def narrowed_to(table: DataFrame, wanted: DataFrame) -> DataFrame:
     """At least those rows of ``table`` that equal a ``wanted`` row in all its columns.
 
@@ -36,11 +79,11 @@ def narrowed_to(table: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def is_worth_narrowing(keys: DataFrame, wanted: DataFrame) -> bool:
-    return (
-        not fits_broadcast(keys)
-        and fits_broadcast(wanted)
-        and estimated_bytes(keys) >= NARROWING_RATIO * estimated_bytes(wanted)
-    )
+    return not fits_broadcast(keys) and fits_broadcast(wanted) and _outweighs(keys, wanted)
+
+
+def _outweighs(keys: DataFrame, wanted: DataFrame) -> bool:
+    return estimated_bytes(keys) >= NARROWING_RATIO * estimated_bytes(wanted)
 
 
 def new_rows(rows: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:

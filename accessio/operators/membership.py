@@ -18,6 +18,8 @@ KEYS_PER_WORD = 5
 BITS_PER_KEY = 5
 
 WORDS_PER_FILE = 2_000_000
+# The filter of so many keys takes some tens of megabytes on each executor.
+BROADCAST_KEYS = 10_000_000
 
 
 def summarize_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -40,6 +42,20 @@ def screen_keys(rows: DataFrame, key: str, summary: DataFrame, flag: str) -> Dat
     return found.select(*rows.columns, all_set.alias(flag))
 
 
+def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least the rows that equal a ``wanted`` one in all its columns, without shuffling them.
+
+    If too many are wanted to broadcast their filter, that is all the rows.
+    """
+    if (count := wanted.count()) > BROADCAST_KEYS:
+        return rows
+    words, hashed = count // KEYS_PER_WORD + 1, F.xxhash64(*wanted.columns).alias("_hash")
+    word, mask = _word("_hash", words), _mask("_hash")
+    summary = wanted.select(hashed).groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.select("*", hashed).join(F.broadcast(summary), is_set, "left_semi").drop("_hash")
+
+
 def _word(key: str, words: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(words))
 

@@ -21,9 +21,16 @@ from accessio.functions.logic import first_label, none_null
 from accessio.model.spec import REQUEST_SEQ, SOURCE_SEQ, Model, Table
 from accessio.operators.frames import distinct_keys, per_key, union_all
 from accessio.operators.integrity import Reader, mark_orphans
-from accessio.operators.keys import count_matches, mark_matches, narrowed_to
+from accessio.operators.keys import (
+    count_matches,
+    mark_matches,
+    narrowed_to,
+    stored_matches,
+    within_id_ranges,
+)
+from accessio.runtime.parallel import for_each
 from accessio.runtime.scratch import materialize
-from accessio.sources.warehouse import Warehouse
+from accessio.sources.warehouse import Near, Warehouse
 
 SEQ = REQUEST_SEQ.name
 OPS = ("insert", "lookup", "delete")
@@ -62,7 +69,8 @@ def has_status(status: str) -> Column:
 def answer_lookups(calls: DataFrame, table: Table, read: Reader) -> DataFrame:
     """``request_seq`` and the stored row, for each call and row that match."""
     asked = calls.select(SEQ, *table.search_key)
-    return asked.join(read(table), table.search_key).select(SEQ, *table.columns)
+    stored = within_id_ranges(read(table), asked.drop(SEQ))
+    return asked.join(stored, table.search_key).select(SEQ, *table.columns)
 
 
 def apply_inserts(warehouse: Warehouse, table: Table, calls: DataFrame) -> DataFrame:
@@ -72,19 +80,32 @@ def apply_inserts(warehouse: Warehouse, table: Table, calls: DataFrame) -> DataF
     in an otherwise successful call refuses the whole write; see ``bind_arguments``.
     """
     key, calls = table.match_key, calls.select(SEQ, *table.supplied)
-    stored = narrowed_to(warehouse.read(table), calls.select(*key))
-    judged = mark_orphans(calls, table, warehouse.read, ORPHANED)
-    judged = count_stored(judged, table, stored, key, "_stored")
+    near = _stored_near(calls, table, warehouse.read)
+    judged = mark_orphans(calls, table, near.get, ORPHANED)
+    judged = count_stored(judged, table, near[table], key, "_stored")
     judged = with_inserter(judged, table, key, free=F.col("_stored") == 0)
     status = insert_status(table, is_taken=(F.col("_stored") > 0) | inserted_before())
     outcomes = materialize(judged.select(*calls.columns, status.alias("status")))
 
     with warehouse.transaction() as draft:
         outcomes = with_new_ids(draft, table, outcomes)
-        draft.append(table, inserted_rows(outcomes.filter(has_status("inserted")), table))
+        added = inserted_rows(outcomes.filter(has_status("inserted")), table)
+        draft.append(table, added, near=near)
     return outcomes
 
 
+def _stored_near(calls: DataFrame, table: Table, read: Reader) -> Near:
+    """The stored keys that the calls name, of the table and of each parent, in one pass each."""
+
+    def near(other: Table) -> DataFrame:
+        links = (link for link in table.foreign_keys if link.parent == other)
+        wanted = [calls.select(link.column).toDF(other.id) for link in links]
+        keys = read(other).select(*other.key_columns)
+        return stored_matches(keys, union_all(wanted or [calls.select(*table.match_key)]))
+
+    return for_each(calls.sparkSession, {table, *table.parents}, near)
+
+
 def apply_deletes(warehouse: Warehouse, model: Model, table: Table, calls: DataFrame) -> DataFrame:
     """Remove what the deletes match, unless it is in use. Nothing cascades.
 
@@ -110,6 +131,7 @@ def usage(model: Model, table: Table, read: Reader, calls: DataFrame) -> DataFra
     """For each stored search key in the calls: the rows ``matched``, and their ``children``."""
     key = table.search_key
     targets = read(table).select(*dict.fromkeys([table.id, *key]))
+    targets = within_id_ranges(targets, calls.select(*key))
     counted = targets = materialize(targets.join(distinct_keys(calls, key), key, "left_semi"))
     children = F.lit(0).cast("bigint")
     for child, link in model.children(table):

@@ -32,7 +32,7 @@ from accessio.plans.screening import (
 from accessio.runtime.parallel import for_each, in_parallel
 from accessio.runtime.scratch import materialize, new_folder, scratch_scope
 from accessio.sources.csv_import import REJECTED_LINES, import_folder
-from accessio.sources.warehouse import Warehouse
+from accessio.sources.warehouse import Near, Warehouse
 
 Guard = Literal["by_key", "if_empty"]
 
@@ -111,11 +111,11 @@ def normalize(
     writing = warehouse.transaction() if is_atomic else nullcontext(warehouse)
     with scratch_scope(spark), writing as target:
         saved = save_for_screening(records, model)
-        read = stored_near(saved, target.read)
-        judged = screen(saved, model, read, all_or_nothing)
+        near = stored_near(saved, model, target.read)
+        judged = screen(saved, model, near.get, all_or_nothing)
         added, refused = in_parallel(
             spark,
-            partial(_fill_tables, target, model, _accepted(judged, all_or_nothing), read),
+            partial(_fill_tables, target, model, _accepted(judged, all_or_nothing), near),
             partial(set_refused_aside, target, judged),
         )
     return LoadResult(added, refused)
@@ -139,12 +139,17 @@ def rebuild(warehouse: Warehouse, model: Model) -> None:
         draft.create(*model.tables)
 
 
-def add_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+def add_rows(
+    warehouse: Warehouse, table: Table, rows: DataFrame, near: Near | None = None
+) -> DataFrame:
     """Append rows, generating ids if the table does: by delivery, then by natural key."""
+    near = dict(near or {})
     if table.generates_ids:
         order = [*delivery_columns(rows), *table.natural_key]
         rows = assign_surrogate_keys(rows, table.id, order, warehouse.last_id(table))
-    return warehouse.append(table, rows)
+        # No stored row has an id beyond the counter.
+        near[table] = rows.limit(0)
+    return warehouse.append(table, rows, near=near)
 
 
 def set_aside(warehouse: Warehouse, table: Table, refused: DataFrame) -> None:
@@ -169,14 +174,15 @@ def _accepted(judged: DataFrame, all_or_nothing: bool) -> DataFrame:
 
 
 def _fill_tables(
-    warehouse: Warehouse, model: Model, accepted: DataFrame, read: Reader
+    warehouse: Warehouse, model: Model, accepted: DataFrame, near: Near
 ) -> dict[Table, DataFrame]:
     def fill(table: Table) -> DataFrame:
-        return add_rows(warehouse, table, _unstored_rows(accepted, model, table, read))
+        return add_rows(warehouse, table, _unstored_rows(accepted, model, table, near.get), near)
 
-    added: dict[Table, DataFrame] = {}
+    near, added = dict(near), {}
     for level in model.levels:
         added |= for_each(warehouse.spark, level, fill)
+        near |= {t: near[t].unionByName(added[t].select(*t.key_columns)) for t in level}
     return added
 
 

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 
 from accessio.model.spec import ForeignKey, Model, Table
 from accessio.operators.cleaning import project_entity
+from accessio.operators.frames import union_all
 from accessio.operators.integrity import Reader
-from accessio.operators.keys import narrowed_to, resolve_key
+from accessio.operators.keys import resolve_key, stored_matches
+from accessio.runtime.parallel import for_each
 
 
 def generated_links(table: Table, columns: list[str]) -> list[ForeignKey]:
@@ -35,16 +37,29 @@ def record_key(table: Table) -> list[str]:
     return record_columns(table, table.match_key)
 
 
-def stored_near(records: DataFrame, read: Reader) -> Reader:
-    """Read the tables ``narrowed_to`` the rows that the records could name."""
+def stored_near(records: DataFrame, model: Model, read: Reader) -> dict[Table, DataFrame]:
+    """For each table, the keys of at least those stored rows that the records could name.
 
-    def read_near(table: Table) -> DataFrame:
-        sources = {name: table.sources[name] for name in table.match_key}
-        carried = {name: source for name, source in sources.items() if source in records.columns}
-        stored = read(table)
-        return narrowed_to(stored, project_entity(records, carried)) if carried else stored
+    This is a load's one pass over the stored tables. Screening, finding the new rows and checking
+    the writes all work on the result.
+    """
 
-    return read_near
+    def named(table: Table) -> DataFrame:
+        if table in model.tables or table.generates_ids:
+            sources = {name: table.sources[name] for name in table.match_key}
+            return project_entity(records, {n: s for n, s in sources.items() if s in records.columns})
+        return union_all(
+            project_entity(records, {table.id: child.sources[link.column]})
+            for child in model.lineage
+            for link in child.foreign_keys
+            if link.parent == table
+        )
+
+    def near(table: Table) -> DataFrame:
+        keys, wanted = read(table).select(*table.key_columns), named(table)
+        return stored_matches(keys, wanted) if wanted.columns else keys
+
+    return for_each(records.sparkSession, model.lineage, near)
 
 
 def spell_out(rows: DataFrame, table: Table, read: Reader) -> DataFrame:

@@ -4,6 +4,8 @@ Every write goes to a new folder. It becomes visible when a small JSON file, whi
 table's Parquet paths, is added to ``_versions``. No data file is changed or removed, so a stop at
 any point leaves the previous tables readable. There is one writer at a time: a second one fails
 when it finds that the version it was about to publish exists.
+
+Rows are sorted by key within each file, so that a search for a few keys skips most of the data.
 """
 
 from __future__ import annotations
@@ -12,25 +14,33 @@ import copy
 import json
 import logging
 import threading
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from posixpath import basename
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from accessio.functions.logic import quoted
 from accessio.model.spec import Table
 from accessio.operators.frames import distinct_keys, union_all
 from accessio.operators.integrity import broken_references, violations
-from accessio.operators.keys import mark_matches, new_rows
+from accessio.operators.keys import new_rows, within_id_ranges
 from accessio.operators.numbering import assign_surrogate_keys, highest
 from accessio.runtime.filesystem import Folder
 from accessio.runtime.parallel import for_each, in_parallel
 from accessio.runtime.scratch import materialize
 
 VERSIONS = "_versions"
+# Among a table's paths, this marks a file that no longer counts although its folder does.
+EXCEPT = "!"
+
+# Per table, the keys of at least those stored rows that some new rows could repeat or refer to.
+Near = Mapping[Table, DataFrame]
 
 log = logging.getLogger(__name__)
 
@@ -60,8 +70,8 @@ class Warehouse:
         self._scans: dict[tuple[str, ...], DataFrame] = {}
         self._adopted_last_ids: dict[tuple[str, ...], int] = {}
         self._state = {"version": 0, "paths": {}, "last_id": {}, "progress": {}}
-        if published := [name for name in self._versions.names() if name.endswith(".json")]:
-            self._state = json.loads(self._versions.read_text(max(published)))
+        if version := _newest_version(self._versions):
+            self._state = json.loads(self._versions.read_text(_file_name(version)))
 
     def holds(self, table: Table) -> bool:
         return self._state["paths"].get(table.name) is not None
@@ -95,6 +105,10 @@ class Warehouse:
         self._publish(last_id={table.name: highest(numbered, table.id, issued)})
         return numbered
 
+    def reserve_ids(self, table: Table, last_id: int) -> None:
+        """See to it that no id up to ``last_id`` is issued."""
+        self._publish(last_id={table.name: max(last_id, self.last_id(table))})
+
     def progress(self, stream: str) -> int | None:
         """The last position of ``stream`` whose effects the tables hold."""
         return self._state["progress"].get(stream)
@@ -115,16 +129,19 @@ class Warehouse:
         """Forget a table and its id counter, if it exists."""
         self._publish(paths={table.name: None}, last_id={table.name: None})
 
-    def append(self, table: Table, rows: DataFrame, *, validate: bool = True) -> DataFrame:
+    def append(
+        self, table: Table, rows: DataFrame, *, validate: bool = True, near: Near | None = None
+    ) -> DataFrame:
         """Add rows, bound by column name, and return them as written.
 
-        Pass ``validate=False`` only for rows that come out of the table's own checks.
+        Pass ``validate=False`` only for rows that come out of the table's own checks. The checks
+        use ``near`` in place of the stored tables that it has, and so need not read those again.
 
         Raises:
             SchemaError: The rows do not have the table's columns and types.
             ConstraintError: A row breaks a null, length, key or reference rule.
         """
-        return self._write(table, rows, self.paths(table), validate)
+        return self._write(table, rows, self.paths(table), validate, near)
 
     def replace(self, table: Table, rows: DataFrame, *, validate: bool = True) -> DataFrame:
         """Like ``append``, but the rows become the whole table. Children are not checked."""
@@ -136,10 +153,10 @@ class Warehouse:
         Only the files that hold such a row are written anew. Children are not checked.
         """
         keys = distinct_keys(keys, keys.columns)
-        touched, untouched = self._locate(table, keys)
+        touched, kept = self._locate(table, keys)
         if touched:
             remaining = new_rows(self._scan(table.with_origin(), touched), keys, keys.columns)
-            self._write(table, remaining, untouched, validate=False)
+            self._write(table, remaining, kept, validate=False)
 
     def merge(
         self, table: Table, remove: DataFrame, add: DataFrame, *, validate: bool = True
@@ -161,8 +178,8 @@ class Warehouse:
         """The ``path`` and ``length`` of each data file under the root that no table uses now."""
 
         def files(paths: list[str]) -> DataFrame:
-            listing = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-            return listing.select("path", "length")
+            reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+            return _load(reader, paths).select("path", "length")
 
         names = Folder(self.spark, self.root).names()
         written = [f"{self.root}/{name}" for name in names if name in self._state["paths"]]
@@ -190,30 +207,47 @@ class Warehouse:
             return self.spark.range(0).selectExpr(*nulls).limit(0)
         files = (table.schema, *paths)
         if files not in self._scans:
-            self._scans[files] = self.spark.read.schema(table.schema).parquet(*paths)
+            self._scans[files] = _load(self.spark.read.format("parquet").schema(table.schema), paths)
         return self._scans[files]
 
     def _locate(self, table: Table, keys: DataFrame) -> tuple[list[str], list[str]]:
-        """The table's files that may hold one of the ``keys``, and the others."""
-        stored = self.read(table)
-        if len(stored.inputFiles()) <= 1:
-            return self.paths(table), []
+        """The table's files that may hold one of the ``keys``, and its paths without those."""
+        stored, paths = self.read(table), self.paths(table)
+        if len(paths) <= 1 and sum(map(self._count_files, paths)) <= 1:
+            return paths, []
         located = stored.select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
-        marked = mark_matches(located, keys, keys.columns, "_hit")
-        touched, untouched = [], []
-        # One row per data file, like Spark's own listing of the table.
-        for uri, hit in marked.groupBy("_file").agg(F.max("_hit")).collect():
-            (touched if hit else untouched).append(unquote(uri))
-        return touched, untouched
-
-    def _write(self, table: Table, rows: DataFrame, kept: list[str], validate: bool) -> DataFrame:
+        hits = within_id_ranges(located, keys).join(keys, keys.columns, "left_semi")
+        touched = [uri for (uri,) in hits.select("_file").distinct().collect()]
+        kept = self._without_spent([*paths, *(EXCEPT + uri for uri in touched)])
+        return list(map(unquote, touched)), kept
+
+    def _without_spent(self, paths: list[str]) -> list[str]:
+        """Leave out each path of which no file counts any more, and the marks that say so."""
+        marks, listed = defaultdict(list), set(paths)
+        for mark in (path for path in paths if path.startswith(EXCEPT)):
+            file = unquote(mark.removeprefix(EXCEPT))
+            marks[file if file in listed else file.rpartition("/")[0]].append(mark)
+        for path in listed & marks.keys():
+            if self._count_files(path, but=marks[path]) == 0:
+                listed -= {path, *marks[path]}
+        return [path for path in paths if path in listed]
+
+    def _count_files(self, path: str, but: Sequence[str] = ()) -> int:
+        names = set(Folder(self.spark, path).names()) - {unquote(basename(uri)) for uri in but}
+        return sum(not name.startswith(("_", ".")) for name in names)
+
+    def _write(
+        self, table: Table, rows: DataFrame, kept: list[str], validate: bool, near: Near | None = None
+    ) -> DataFrame:
         """Write ``rows`` aside, check them, and make them and the ``kept`` paths the table."""
         folder = f"{self.root}/{table.name}/{uuid4().hex}"
         written = materialize(_conform(rows, table), folder)
         steps = [lambda: self._measure(table, written)]
         if validate and table.key:
-            others = self._scan(table, kept)
-            steps.append(lambda: _refuse_any(table, violations(written, table, others, self.read)))
+            stored = {parent: self.read(parent) for parent in table.parents}
+            stored |= {table: self._scan(table, kept), **(near or {})}
+            found = violations(written, table, stored[table], stored.get)
+            steps.append(lambda: _refuse_any(table, found))
         (count, last_id), *_ = in_parallel(self.spark, *steps)
         paths = [*kept, folder] if count else kept
         self._publish(paths={table.name: paths}, last_id={table.name: last_id})
@@ -232,18 +266,42 @@ class Warehouse:
             state = self._state | {part: self._state[part] | new for part, new in changes.items()}
             if not self._deferred:
                 state["version"] += 1
-                self._versions.publish_text(f"{state['version']:012}.json", json.dumps(state))
+                self._versions.publish_text(_file_name(state["version"]), json.dumps(state))
             self._state = state
 
 
+def _file_name(version: int) -> str:
+    return f"{version:012}.json"
+
+
+def _newest_version(versions: Folder) -> int:
+    """Versions count up from 1 without gaps, so the last is found without listing them."""
+
+    def is_missing(version: int) -> bool:
+        return not versions.holds(_file_name(version))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+
+def _load(reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
+    """Read a table's paths. The files that no longer count are dropped from the listing."""
+    rows = reader.load([path for path in paths if not path.startswith(EXCEPT)])
+    spent = [path.removeprefix(EXCEPT) for path in paths if path.startswith(EXCEPT)]
+    return rows.filter(~F.col("_metadata.file_path").isin(spent)) if spent else rows
+
+
 def _refuse_any(table: Table, found: DataFrame) -> None:
     if found.count():
         raise ConstraintError(table, found)
 
 
 def _conform(rows: DataFrame, table: Table) -> DataFrame:
-    """Put the columns in declared order, refusing missing, surplus and mistyped ones."""
+    """Put columns and rows in order, refusing missing, surplus and mistyped columns."""
     fields = [*table.fields, *(field for field in table.origin if field.name in rows.columns)]
     if sorted(rows.dtypes) != sorted((field.name, field.type) for field in fields):
         raise SchemaError(f"{table.name} takes ({table.schema}), not {rows.schema.simpleString()}")
-    return rows.select(*(field.name for field in fields))
+    ordered = rows.sortWithinPartitions(*table.searched_by, *table.key) if table.key else rows
+    return ordered.select(*(field.name for field in fields))

@@ -85,6 +85,8 @@ def test_many_records_with_few_disputes_load_the_same(spark, awkward_dirs, monke
 
 def test_narrowing_the_stored_tables_changes_nothing(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(keys, "is_worth_narrowing", lambda *_: True)
+    monkeypatch.setattr(keys, "fits_broadcast", lambda _: False)
+    monkeypatch.setattr(keys, "NARROWING_RATIO", 0)
     assert_backlog_equals_separate_loads(spark, sample_dir)
 
 

@@ -76,6 +76,25 @@ def test_a_delete_rewrites_only_the_files_it_touches(spark, warehouse):
     assert set(warehouse.read(TAXON).inputFiles()) & (touched | untouched) == untouched
 
 
+def test_a_delete_lists_no_file_that_it_leaves_alone(spark, warehouse):
+    warehouse.create(TAXON)
+    warehouse.append(TAXON, taxa(spark, *range(40)).repartitionByRange(8, TAXON.id))
+    warehouse.delete(TAXON, taxa(spark, 7).select(TAXON.id))
+    assert len(warehouse.paths(TAXON)) == 3 and warehouse.superseded_files().count() == 1
+
+    copy = working_copy(open_tables(spark, warehouse.root), [TAXON])
+    assert stored_ids(copy, TAXON) == [n for n in range(40) if n != 7]
+    copy.delete(TAXON, taxa(spark, *range(0, 40, 2)).select(TAXON.id))
+    assert stored_ids(copy, TAXON) == [n for n in range(1, 40, 2) if n != 7]
+    assert len(copy.paths(TAXON)) == 1
+
+
+def test_the_newest_of_any_number_of_versions_is_opened(spark, warehouse):
+    for position in range(20):
+        warehouse.record_progress("stream", position)
+        assert Warehouse(spark, warehouse.root).progress("stream") == position
+
+
 def test_only_replaced_files_are_listed_as_superseded(spark, stocked):
     assert stocked.superseded_files().isEmpty()
     stocked.append(TAXON, taxa(spark, 1).coalesce(1))
