@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from accessio.llm.corpus import texts_of
+from accessio.llm.corpus import broadcast_if_few, one_row_per_id, texts_of
 from accessio.llm.pii_kinds import KINDS, SIGNS, THING_CUES, Kind, any_of
 from accessio.llm.weak_supervision import fit_classifier, fit_label_model
 from accessio.operators.frames import stack
@@ -77,27 +77,33 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
 
 
 def redact_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
-    """``doc_id`` and the new ``text`` of each document in which ``find_personal_data`` finds any.
+    """The documents, with all their columns, without the spans of ``find_personal_data``.
 
     A span becomes its kind in capitals and square brackets. Overlapping spans become one, of the
-    kind that starts first, or in a tie comes first in ``KINDS``.
+    kind that starts first, or in a tie comes first in ``KINDS``. A null text stays null.
     """
-    texts = texts_of(docs)
+    docs = one_row_per_id(docs, "doc_id", "text")
     in_order = Window.partitionBy("doc_id").orderBy("start", "kind_no")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    spans = _accepted_spans(texts, model).withColumn("reached", F.coalesce(reached, F.lit(0)))
+    spans = _accepted_spans(texts_of(docs), model)
+    count, spans = spans.count(), spans.withColumn("reached", F.coalesce(reached, F.lit(0)))
     gap = F.when(F.col("start") >= F.col("reached"), F.struct("reached", "start", "kind"))
     edits = spans.groupBy("doc_id").agg(
         F.sort_array(F.collect_list(gap)).alias("gaps"), F.max("end").alias("last")
     )
 
     def up_to_span(gap: Column) -> Column:
-        kept = F.substring("text", gap["reached"] + 1, gap["start"] - gap["reached"])
+        kept = F.substring("row.text", gap["reached"] + 1, gap["start"] - gap["reached"])
         return F.concat(kept, F.lit("["), F.upper(gap["kind"]), F.lit("]"))
 
-    rest = F.substr("text", F.col("last") + 1)
+    rest = F.substr("row.text", F.col("last") + 1)
     redacted = F.concat(F.array_join(F.transform("gaps", up_to_span), ""), rest)
-    return texts.join(edits, "doc_id").select("doc_id", redacted.alias("text"))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    return (
+        rows.join(broadcast_if_few(edits, count), "doc_id", "left")
+        .select(F.col("row").withField("text", F.coalesce(redacted, "row.text")).alias("row"))
+        .select("row.*")
+    )
 
 
 def propose_spans(texts: DataFrame) -> DataFrame:

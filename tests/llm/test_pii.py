@@ -108,9 +108,10 @@ def test_redaction_replaces_each_span_and_merges_overlaps(spark):
         "😀 a@b.c and 10.0.0.1.": "😀 [EMAIL] and [IP].",
         "root@10.1.2.3, 4111111111111111@bank.example": "[EMAIL], [EMAIL]",
         "ring +49 30.12.34.56 78 now": "ring [PHONE] now",
+        "nothing in 1999": "nothing in 1999",
     }
-    changed = redact_personal_data(documents(spark, numbered(*expected, "nothing in 1999")))
-    assert by_id(changed, "text") == dict(enumerate(expected.values()))
+    redacted = redact_personal_data(documents(spark, numbered(*expected)))
+    assert by_id(redacted, "text") == numbered(*expected.values())
 
 
 @pytest.mark.parametrize("operator", [find_personal_data, redact_personal_data])
