@@ -42,15 +42,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All the documents, with placeholders for personal data and ``n_chars`` to match."""
-    docs = _distinct(docs)
-    changed = materialize(redact_personal_data(docs)).toDF("changed_id", "new_text")
-    rows = docs.select(F.struct("*").alias("row"))
-    row, new_text = F.col("row"), F.col("new_text")
-    masked = row.withField("text", F.coalesce(new_text, row["text"]))
-    if "n_chars" in docs.columns:
-        masked = masked.withField("n_chars", F.coalesce(F.length(new_text), row["n_chars"]))
-    joined = rows.join(changed, row["doc_id"] == F.col("changed_id"), "left")
-    return joined.select(masked.alias("row")).select("row.*")
+    masked = redact_personal_data(docs)
+    return masked.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
