@@ -303,5 +303,6 @@ def _conform(rows: DataFrame, table: Table) -> DataFrame:
     fields = [*table.fields, *(field for field in table.origin if field.name in rows.columns)]
     if sorted(rows.dtypes) != sorted((field.name, field.type) for field in fields):
         raise SchemaError(f"{table.name} takes ({table.schema}), not {rows.schema.simpleString()}")
-    ordered = rows.sortWithinPartitions(*table.searched_by, *table.key) if table.key else rows
+    order = [*table.searched_by, *table.key]
+    ordered = rows.sortWithinPartitions(*order) if order else rows
     return ordered.select(*(field.name for field in fields))

@@ -13,14 +13,15 @@ from accessio.model.spec import BATCH_NO, Table
 from accessio.model.specimens import COLLECTION, RECORD, SPECIMEN, STAGING
 from accessio.operators.cleaning import dedupe_by_key, drop_incomplete
 from accessio.operators.frames import union_all
-from accessio.operators.keys import narrowed_to, new_rows
+from accessio.operators.keys import new_rows, stored_matches
 from accessio.plans.loading import clean_and_load
 from accessio.plans.records import denormalize
+from accessio.runtime.scratch import materialize
 from accessio.sources.inputs import open_tables, working_copy
 from accessio.sources.warehouse import Warehouse
 from accessio.streaming.follower import Follower
 
-NEW_RECORDS = Table("new_records", (*RECORD.fields, BATCH_NO))
+NEW_RECORDS = Table("new_records", (*RECORD.fields, BATCH_NO), searched_by=RECORD.key)
 
 
 def backfill_deliveries(
@@ -28,13 +29,13 @@ def backfill_deliveries(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None,
-    runs: int,
+    restarts: int,
     stored: tuple[Table, ...] = (),
 ) -> Warehouse:
     """Send the staging table of ``data_dir`` to a warehouse that has its ``stored`` tables."""
     source = open_tables(spark, data_dir)
     warehouse = working_copy(source, stored, warehouse_dir)
-    return follower.backfill(source.read(STAGING), F.col("batch_no"), warehouse, runs)
+    return follower.backfill(source.read(STAGING), F.col("batch_no"), warehouse, restarts)
 
 
 def _complete_records(arrived: DataFrame) -> DataFrame:
@@ -49,21 +50,22 @@ LOADER = Follower("load", STAGING, "batch_no", _complete_records, _load, COLLECT
 
 
 def stream_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, runs: int = 2
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, restarts: int = 1
 ) -> DataFrame:
     """Keep five tables up to date from a stream; return each specimen and its ``batch_no``.
 
-    The deliveries arrive in ``runs`` instalments, and the stream stops after each.
+    The deliveries arrive one by one, and the stream ``restarts`` so many times along the way.
     """
-    warehouse = backfill_deliveries(LOADER, spark, data_dir, warehouse_dir, runs)
+    warehouse = backfill_deliveries(LOADER, spark, data_dir, warehouse_dir, restarts)
     specimens = warehouse.read(SPECIMEN.with_origin())
     return denormalize(COLLECTION, warehouse.read, specimens).select(*RECORD.columns, "batch_no")
 
 
 def _pass_on_new_records(warehouse: Warehouse, records: DataFrame) -> None:
     first = dedupe_by_key(records, RECORD.key, ["batch_no", *RECORD.attributes])
-    seen = union_all(warehouse.read(table).select(RECORD.id) for table in (SPECIMEN, NEW_RECORDS))
-    seen = narrowed_to(seen, records.select(RECORD.id))
+    ids = materialize(records.select(RECORD.id))
+    known = (warehouse.read(table).select(RECORD.id) for table in (SPECIMEN, NEW_RECORDS))
+    seen = stored_matches(union_all(known), ids)
     warehouse.append(NEW_RECORDS, new_rows(first, seen, RECORD.key))
 
 
@@ -73,11 +75,11 @@ CLEANER = Follower(
 
 
 def stream_clean_staging(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, runs: int = 3
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, restarts: int = 1
 ) -> DataFrame:
     """Pass on the first complete record of each unstored specimen, once, however late its repeats.
 
     The output table is itself the memory of the ids seen, so none is ever forgotten.
     """
-    warehouse = backfill_deliveries(CLEANER, spark, data_dir, warehouse_dir, runs, (SPECIMEN,))
+    warehouse = backfill_deliveries(CLEANER, spark, data_dir, warehouse_dir, restarts, (SPECIMEN,))
     return warehouse.read(NEW_RECORDS)

@@ -3,27 +3,33 @@
 Portions must arrive in ascending order of a position column, such as ``batch_no``.
 
 Streams keep their state in warehouse tables, where it never expires and can be queried. A
-micro-batch's writes and the position it reached are published together, and rows at or before
-that position are skipped. So neither a micro-batch that is repeated after a stop nor a portion
-that is sent again has any effect.
+micro-batch's writes and the position it reached are published together, so one that Spark repeats
+after a stop has no effect. Rows that arrive at or behind that position are not applied, since they
+may have been already. Nor are they lost: they go to the follower's ``skipped`` table as they came,
+from where those that are new can be sent again under a later position.
 """
 
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from accessio.model.spec import Table
+from accessio.functions.logic import first_label
+from accessio.model.spec import REASON, Table
+from accessio.plans.loading import set_aside
 from accessio.runtime.scratch import scratch_scope
 from accessio.sources.warehouse import Warehouse
 from accessio.streaming.inbox import Inbox
 
+# Tells a micro-batch from every other, since a file belongs to only one.
+FILE_HASH = "_file_hash"
+
 log = logging.getLogger(__name__)
 
 
@@ -35,9 +41,10 @@ class Follower:
         name: Names the job's checkpoint and progress within a warehouse.
         source: The layout of the arriving files.
         position: The column by which portions are ordered.
-        prepare: The filters and projections that need no state; they reach the file scan.
+        prepare: The filters and projections that need no state.
         apply: Writes the effects of one micro-batch of prepared rows.
         creates: The tables to create before the first micro-batch.
+        stepwise: Whether each position is published by itself, even if several were waiting.
     """
 
     name: str
@@ -46,13 +53,20 @@ class Follower:
     prepare: Callable[[DataFrame], DataFrame]
     apply: Callable[[Warehouse, DataFrame], object]
     creates: tuple[Table, ...] = ()
+    stepwise: bool = False
+
+    @property
+    def skipped(self) -> Table:
+        """The rows that were not applied, for being 'behind_progress' or having 'no_position'."""
+        return Table(f"{self.name}_skipped", (*self.source.fields, REASON))
 
     def start(self, inbox: Inbox, warehouse_dir: str, **trigger: object) -> StreamingQuery:
         """Start or resume. Without ``trigger`` options, it ends once the inbox is worked off."""
         warehouse = Warehouse(inbox.spark, warehouse_dir)
-        warehouse.create(*self.creates)
+        warehouse.create(*self.creates, self.skipped)
         return (
-            self.prepare(inbox.stream(self.source))
+            inbox.stream(self.source)
+            .withColumn(FILE_HASH, F.xxhash64("_metadata.file_path"))
             .writeStream.foreachBatch(lambda rows, _: self._apply_once(rows, warehouse.root))
             .option("checkpointLocation", f"{warehouse.root}/_streams/{self.name}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
@@ -60,31 +74,47 @@ class Follower:
         )
 
     def backfill(
-        self, rows: DataFrame, portion: Column, warehouse: Warehouse, runs: int
+        self, rows: DataFrame, portion: Column, warehouse: Warehouse, restarts: int = 0
     ) -> Warehouse:
         """Send a recorded table through the stream, and return the warehouse as it is afterwards.
 
-        The portions arrive in up to ``runs`` instalments. The stream is stopped after every
-        instalment and resumes from its saved progress.
+        Each portion is a micro-batch of its own. The stream keeps running, except that at evenly
+        spaced points it is stopped and ``restarts`` from its saved progress.
         """
-        warehouse.create(*self.creates)
+        warehouse.create(*self.creates, self.skipped)
         inbox = Inbox(warehouse.spark, f"{warehouse.root}/_streams/{self.name}/inbox")
         held = inbox.hold(rows, portion)
-        size = max(1, math.ceil(len(held) / runs))
-        for first in range(0, len(held), size):
-            for name in held[first : first + size]:
-                inbox.release(name)
-            self.start(inbox, warehouse.root).awaitTermination()
+        stops = {len(held) * run // (restarts + 1) for run in range(restarts + 2)}
+        for first, end in pairwise(sorted(stops)):
+            query = self.start(inbox, warehouse.root, processingTime="0 seconds")
+            try:
+                for name in held[first:end]:
+                    inbox.release(name)
+                    # The first wait may end on a look at the inbox that preceded the release.
+                    query.processAllAvailable()
+                    query.processAllAvailable()
+            finally:
+                query.stop()
         return Warehouse(warehouse.spark, warehouse.root)
 
-    def _apply_once(self, rows: DataFrame, root: str) -> None:
-        warehouse = Warehouse(rows.sparkSession, root)
+    def _apply_once(self, arrived: DataFrame, root: str) -> None:
+        warehouse, marker = Warehouse(arrived.sparkSession, root), f"{self.name}/files"
         done, position = warehouse.progress(self.name), F.col(self.position)
-        is_due = position.isNotNull() if done is None else position > done
-        reached, skipped = rows.agg(F.max(F.when(is_due, position)), F.count_if(~is_due)).first()
-        if skipped:
-            log.warning("%s is past position %s: %d rows skipped", self.name, done, skipped)
-        if reached is not None:
+        reason = first_label(no_position=position.isNull(), behind_progress=position <= F.lit(done))
+        due = F.when(reason.isNull(), position)
+        steps = F.collect_set(due) if self.stepwise else F.array_compact(F.array(F.max(due)))
+        files, ends, undue = arrived.agg(F.max(FILE_HASH), steps, F.count(reason)).first()
+        rows = arrived.drop(FILE_HASH)
+
+        if files != warehouse.progress(marker):
+            with warehouse.transaction() as draft:
+                draft.record_progress(marker, files)
+                if undue:
+                    log.warning("%s is at %s: %d rows skipped and kept", self.name, done, undue)
+                    skipped = rows.withColumn(REASON.name, reason).filter(due.isNull())
+                    set_aside(draft, self.skipped, skipped)
+        for end in sorted(ends):
+            step = rows.filter(due == end if self.stepwise else due.isNotNull())
             with scratch_scope(warehouse.spark), warehouse.transaction() as draft:
-                self.apply(draft, rows.filter(is_due))
-                draft.record_progress(self.name, reached)
+                self.apply(draft, self.prepare(step))
+                draft.record_progress(self.name, end)

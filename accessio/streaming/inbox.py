@@ -17,6 +17,8 @@ from accessio.runtime.filesystem import Folder
 
 ARRIVED = "arrived"
 PENDING = "pending"
+# By default Spark ignores files a week older than the newest, as held or copied ones may well be.
+NO_EXPIRY = "100000000d"
 
 
 class Inbox:
@@ -46,5 +48,5 @@ class Inbox:
             self.release(held)
 
     def stream(self, table: Table) -> DataFrame:
-        reader = self.spark.readStream.schema(table.schema)
+        reader = self.spark.readStream.schema(table.schema).option("maxFileAge", NO_EXPIRY)
         return reader.parquet(f"{self._folder.path}/{ARRIVED}", recursiveFileLookup=True)

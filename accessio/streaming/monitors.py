@@ -5,15 +5,15 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accessio.functions.logic import none_null
 from accessio.model.spec import BATCH_NO, Field, Table
 from accessio.model.specimens import COLLECTION, SITE, STAGING, TAXON
 from accessio.operators.cleaning import drop_incomplete
-from accessio.operators.frames import union_all
-from accessio.operators.keys import new_rows, unseen_rows
+from accessio.operators.frames import flag_new, union_all
+from accessio.operators.keys import stored_matches, unseen_rows
 from accessio.runtime.parallel import for_each, in_parallel
 from accessio.sources.warehouse import Warehouse
 from accessio.streaming.deliveries import backfill_deliveries
@@ -43,7 +43,8 @@ CONFLICT_ALERTS = Table(
 )
 # Every attribute set seen so far, with the delivery that first brought it.
 KNOWN_VERSIONS = {
-    table: Table(f"{table.name}_versions", (*table.fields, BATCH_NO)) for table in (TAXON, SITE)
+    table: Table(f"{table.name}_versions", (*table.fields, BATCH_NO), searched_by=table.key)
+    for table in (TAXON, SITE)
 }
 
 
@@ -53,7 +54,7 @@ def _entered_rows(arrived: DataFrame) -> DataFrame:
 
 def _count_entries(warehouse: Warehouse, entered: DataFrame) -> None:
     so_far = warehouse.read(DAILY_QUALITY)
-    late = _is_late(entered, so_far)
+    late = _is_late(so_far)
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("entered_at") / 86_400).cast("int"))
     marks = {
         "on_time_rows": ~late,
@@ -78,25 +79,15 @@ def _count_entries(warehouse: Warehouse, entered: DataFrame) -> None:
     )
 
 
-def _is_late(entered: DataFrame, so_far: DataFrame) -> Column:
+def _is_late(so_far: DataFrame) -> Column:
     """Whether a row was entered too long before the latest entry of all earlier deliveries.
 
     A Spark watermark would discard such rows; here they have to be counted and kept.
     """
-    times = entered.select("batch_no", F.col("entered_at").alias("latest_entry"))
-    times = union_all([times, so_far.select("latest_entry")], fill_missing=True)
-    # One row per delivery of this micro-batch, and one for all that came before it.
-    latest = dict(times.groupBy("batch_no").agg(F.max(F.unix_micros("latest_entry"))).collect())
-    newest = latest.pop(None, None)
-    horizons = []
-    for batch_no, own in sorted(latest.items()):
-        if newest is not None:
-            horizons += [F.lit(batch_no), F.lit(newest - LATENESS // timedelta(microseconds=1))]
-        newest = own if newest is None else max(newest, own)
-    if not horizons:
+    newest = so_far.agg(F.max(F.unix_micros("latest_entry"))).first()[0]
+    if newest is None:
         return F.lit(False)
-    horizon = F.try_element_at(F.create_map(*horizons), "batch_no")
-    return F.coalesce(F.unix_micros("entered_at") < horizon, F.lit(False))
+    return F.unix_micros("entered_at") < newest - LATENESS // timedelta(microseconds=1)
 
 
 QUALITY_MONITOR = Follower(
@@ -106,14 +97,15 @@ QUALITY_MONITOR = Follower(
     _entered_rows,
     _count_entries,
     creates=(DAILY_QUALITY, LATE_RECORDS),
+    stepwise=True,
 )
 
 
 def stream_daily_quality(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, runs: int = 12
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, restarts: int = 1
 ) -> DataFrame:
     """Count on-time, incomplete and late rows per UTC day of entry; late rows are also kept."""
-    warehouse = backfill_deliveries(QUALITY_MONITOR, spark, data_dir, warehouse_dir, runs)
+    warehouse = backfill_deliveries(QUALITY_MONITOR, spark, data_dir, warehouse_dir, restarts)
     return warehouse.read(DAILY_QUALITY).drop("latest_entry")
 
 
@@ -124,33 +116,25 @@ def _descriptions(arrived: DataFrame) -> DataFrame:
 
 def _raise_alerts(warehouse: Warehouse, records: DataFrame) -> None:
     found = for_each(warehouse.spark, KNOWN_VERSIONS, partial(_note_versions, warehouse, records))
-    conflicts, raised = union_all(found.values()), warehouse.read(CONFLICT_ALERTS)
-    warehouse.append(CONFLICT_ALERTS, new_rows(conflicts, raised, ["entity", "entity_id"]))
+    warehouse.append(CONFLICT_ALERTS, union_all(found.values()))
 
 
 def _note_versions(warehouse: Warehouse, records: DataFrame, table: Table) -> DataFrame:
-    """Remember the unseen attribute sets; return the conflicts of the ids that gained one."""
+    """Remember one delivery's unseen attribute sets; return the conflicts that these begin."""
     known = KNOWN_VERSIONS[table]
-    offered = (
-        drop_incomplete(records, table.key)
-        .groupBy(*table.columns)
-        .agg(F.min("batch_no").alias("batch_no"))
-    )
-    added = warehouse.append(known, unseen_rows(offered, warehouse.read(known), table.columns))
-    # The window sees one row per delivery.
-    to_date = F.sum("count").over(Window.partitionBy(table.id).orderBy("batch_no"))
+    offered = drop_incomplete(records, table.key).select(*known.columns).distinct()
+    earlier = stored_matches(warehouse.read(known), records.select(table.id))
+    added = warehouse.append(known, unseen_rows(offered, earlier, table.columns))
     return (
-        warehouse.read(known)
-        .groupBy(table.id, "batch_no")
-        .count()
-        .join(added.select(table.id).distinct(), table.id, "left_semi")
-        .withColumn("in_conflict", to_date > 1)
+        flag_new(earlier, added)
         .groupBy(*_entity(table))
         .agg(
             F.min("batch_no").alias("first_batch"),
-            F.min(F.when(F.col("in_conflict"), F.col("batch_no"))).alias("conflict_batch"),
+            F.max("batch_no").alias("conflict_batch"),
+            ((F.count("*") > 1) & (F.count_if(~F.col("is_new")) <= 1)).alias("begins"),
         )
-        .filter(F.isnotnull("conflict_batch"))
+        .filter("begins")
+        .drop("begins")
     )
 
 
@@ -165,17 +149,18 @@ CONFLICT_MONITOR = Follower(
     _descriptions,
     _raise_alerts,
     creates=(CONFLICT_ALERTS, *KNOWN_VERSIONS.values()),
+    stepwise=True,
 )
 
 
 def stream_key_conflicts(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, runs: int = 3
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, restarts: int = 1
 ) -> DataFrame:
     """Raise one alert when a taxon or site id gets a second attribute set.
 
     Returns the alerts, each with the id's number of ``versions`` at the end.
     """
-    warehouse = backfill_deliveries(CONFLICT_MONITOR, spark, data_dir, warehouse_dir, runs)
+    warehouse = backfill_deliveries(CONFLICT_MONITOR, spark, data_dir, warehouse_dir, restarts)
     versions = union_all(
         warehouse.read(known).groupBy(*_entity(table)).agg(F.count("*").alias("versions"))
         for table, known in KNOWN_VERSIONS.items()

@@ -35,7 +35,7 @@ def stream_specimen_calls(
     warehouse = working_copy(source, [*SPECIMEN.parents, SPECIMEN], warehouse_dir)
     calls = source.read(SPECIMEN.call_log)
     portion = _portion_number(calls, portions)
-    warehouse = SPECIMEN_UPDATER.backfill(calls, portion, warehouse, runs=portions)
+    warehouse = SPECIMEN_UPDATER.backfill(calls, portion, warehouse, restarts=1)
     return warehouse.read(SPECIMEN.with_origin()).select(*SPECIMEN.columns, "source_seq")
 
 

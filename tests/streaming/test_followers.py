@@ -1,10 +1,13 @@
+import json
+import os
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from accessio.model.specimens import SPECIMEN
+from accessio.model.specimens import SPECIMEN, STAGING
 from accessio.sources.inputs import open_warehouse
 from accessio.sources.warehouse import Warehouse
 from accessio.streaming.deliveries import CLEANER, LOADER, NEW_RECORDS, stream_load
@@ -15,6 +18,7 @@ from accessio.streaming.monitors import (
     DAILY_QUALITY,
     LATE_RECORDS,
     QUALITY_MONITOR,
+    stream_daily_quality,
 )
 from accessio.streaming.specimen_calls import SPECIMEN_UPDATER
 from tests.support import one_by_one
@@ -42,6 +46,16 @@ def deliver(spark, inbox, stocked):
     return run
 
 
+def published(warehouse, follower, table):
+    """The table's paths as they were first published with each position of the follower."""
+    states = {}
+    for path in sorted(Path(warehouse.root.removeprefix("file:"), "_versions").glob("*.json")):
+        state = json.loads(path.read_text())
+        if (position := state["progress"].get(follower.name)) is not None:
+            states.setdefault(position, state["paths"][table.name])
+    return states
+
+
 def test_a_streamed_backlog_equals_separate_loads(spark, on_each, awkward_dirs, empty_dir):
     def check(data_dir):
         warehouse, expected = open_warehouse(spark), one_by_one.Collection()
@@ -62,6 +76,45 @@ def test_a_delivery_sent_again_adds_nothing_though_its_dispute_has_lapsed(delive
     assert "2 rows skipped" in caplog.text
 
 
+def test_a_portion_with_old_files_is_applied(spark, deliver, inbox, tmp_path):
+    (held,) = inbox.hold(frame(spark, STAGING, record(3, batch_no=2)), F.lit(0))
+    for path in (tmp_path / "inbox" / held).iterdir():
+        os.utime(path, (1000, 1000))
+    deliver(CLEANER, record(2))
+    inbox.release(held)
+    passed_on = deliver(CLEANER, record(4, batch_no=3)).read(NEW_RECORDS)
+    assert_same_rows(passed_on.select("specimen_id", "batch_no"), [(2, 1), (3, 2), (4, 3)])
+
+
+def test_rows_that_come_too_late_are_kept_aside_as_they_came(deliver):
+    deliver(CLEANER, record(2, batch_no=5))
+    late = record(3, batch_no=5), record(4, batch_no=4, latitude=None), record(5, batch_no=None)
+    deliver(CLEANER, *late, record(6, batch_no=6))
+    warehouse = deliver(CLEANER, *late)
+    assert_same_rows(warehouse.read(NEW_RECORDS).select("specimen_id"), [(2,), (6,)])
+    assert_same_rows(
+        warehouse.read(CLEANER.skipped).select("specimen_id", "reason"),
+        [(3, "behind_progress"), (4, "behind_progress"), (5, "no_position")],
+    )
+
+
+def test_thirteen_deliveries_give_thirteen_updates_of_the_counts(spark, collection, warehouse):
+    rows = [record(n, batch_no=n, entered_at=NOON) for n in range(1, 14)]
+    stream_daily_quality(spark, collection(specimen_staging=rows), warehouse.root)
+    counts = {
+        position: spark.read.parquet(*paths).first().on_time_rows
+        for position, paths in published(warehouse, QUALITY_MONITOR, DAILY_QUALITY).items()
+    }
+    assert counts == {n: n for n in range(1, 14)}
+
+
+def test_each_alert_is_published_with_its_own_delivery_though_several_wait(spark, deliver):
+    rows = [record(taxon_id=n, batch_no=n, genus_name=genus) for n in (1, 2, 3) for genus in "ab"]
+    states = published(deliver(CONFLICT_MONITOR, *rows), CONFLICT_MONITOR, CONFLICT_ALERTS)
+    alerts = {position: spark.read.parquet(*paths).count() for position, paths in states.items()}
+    assert alerts == {1: 1, 2: 2, 3: 3}
+
+
 def test_a_micro_batch_that_was_cut_off_is_applied_on_restart(deliver):
     deliver(CLEANER, record(1), record(2))
     with pytest.raises(StreamingQueryException, match="Stopped"), stopping_after(0):
@@ -76,8 +129,9 @@ def test_a_micro_batch_that_spark_repeats_is_counted_once(deliver, stocked):
     checkpoint = Path(stocked.root.removeprefix("file:"), "_streams/daily_quality/checkpoint")
     for path in checkpoint.glob("commits/*"):
         path.unlink()
-    counts = deliver(QUALITY_MONITOR).read(DAILY_QUALITY)
-    assert_same_rows(counts.drop("latest_entry"), [(NOON.date(), 1, 0, 0)])
+    read = deliver(QUALITY_MONITOR).read
+    assert_same_rows(read(DAILY_QUALITY).drop("latest_entry"), [(NOON.date(), 1, 0, 0)])
+    assert read(QUALITY_MONITOR.skipped).isEmpty()
 
 
 def test_only_rows_more_than_a_week_behind_are_set_apart(deliver):
