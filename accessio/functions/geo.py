@@ -51,4 +51,10 @@ def cartesian(latitude: Column, longitude: Column) -> dict[str, Column]:
 
 def chord_length(surface_metres: float) -> float:
     """The straight distance between two points that are this far apart on the surface."""
-    return 2 * EARTH_RADIUS_M * math.sin(surface_metres / (2 * EARTH_RADIUS_M))
+    return 2 * EARTH_RADIUS_M * math.sin(min(surface_metres / EARTH_RADIUS_M, math.pi) / 2)
+
+
+def surface_km(chord_metres: Column) -> Column:
+    """The great-circle distance between two points that are this far apart in a straight line."""
+    share = chord_metres / (2 * EARTH_RADIUS_M)
+    return F.asin(F.when(share > 1, 1.0).otherwise(share)) * 2 * EARTH_RADIUS_M / 1000

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accessio.functions.geo import chord_length, surface_km
+from accessio.functions.logic import first_label
 from accessio.model.spec import ForeignKey, Table
 from accessio.model.specimens import (
     COLLECTION,
@@ -19,11 +21,14 @@ from accessio.model.specimens import (
 )
 from accessio.operators import integrity
 from accessio.operators.cleaning import distinct_rows, drop_incomplete
-from accessio.operators.frames import per_key, union_all
+from accessio.operators.distances import diameters_beyond, nearest_distances
+from accessio.operators.frames import distinct_keys, per_key, union_all
 from accessio.operators.hierarchy import disputed_parents
+from accessio.operators.keys import count_matches
 from accessio.operators.proximity import AXES
 from accessio.plans.calls import SEQ, read_calls
 from accessio.plans.places import site_degrees, site_positions
+from accessio.runtime.scratch import materialize
 from accessio.sources.inputs import open_tables
 
 
@@ -129,18 +134,37 @@ def check_site_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_collector_travel(spark: SparkSession, data_dir: str, max_km: float = 250.0) -> DataFrame:
     """List the days on which a collector's sites lie too far apart to have been visited together.
 
-    Such a day points to a wrong date, site or name. ``extent_km`` is the whole kilometres across
-    the smallest axis-aligned box around the day's located sites: for two sites, the straight line
-    between them. It takes no comparing of pairs, however many sites a placeholder date has.
+    Such a day points to a wrong date, site or name. ``extent_km`` is the great-circle distance
+    between the two located ``sites`` that are farthest apart. It is held against ``max_km`` before
+    it is rounded to metres.
+    """
+    read, day = open_tables(spark, data_dir).read, [COLLECTOR.id, "gathering_date"]
+    visits = distinct_keys(read(GATHERING), GATHERING.natural_key)
+    points = materialize(visits.join(site_positions(read(SITE)), SITE.id))
+    wide = diameters_beyond(points, day, chord_length(1000 * max_km))
+    extent = F.round(surface_km(F.col("distance")), 3).alias("extent_km")
+    return count_matches(wide, points, day, "sites").select(*day, "sites", extent)
+
+
+def check_range_outliers(spark: SparkSession, data_dir: str, max_km: float = 100.0) -> DataFrame:
+    """Measure how far each find of a taxon lies from its next, to spot misplaced or misnamed ones.
+
+    Returns each taxon and located site with its ``specimens``, the great-circle distance to the
+    taxon's nearest other site, and a ``status``: 'only_site', 'outlier' or 'in_range'. Distances
+    under a centimetre count as none.
     """
     read = open_tables(spark, data_dir).read
-    visits = distinct_rows(read(GATHERING), GATHERING.natural_key)
-    extent = F.sqrt(sum((F.max(axis) - F.min(axis)) ** 2 for axis in AXES))
-    return (
-        visits.join(site_positions(read(SITE)), SITE.id)
-        .groupBy(COLLECTOR.id, "gathering_date")
-        .agg(F.count("*").alias("sites"), F.floor(extent / 1000).alias("extent_km"))
-        .filter(F.col("extent_km") > max_km)
+    collected = read(SPECIMEN).join(read(GATHERING), GATHERING.id)
+    finds = per_key(collected, [TAXON.id, SITE.id], F.count("*").alias("specimens"))
+    finds = materialize(finds.join(site_positions(read(SITE)), SITE.id))
+    km = surface_km(F.col("distance"))
+    status = first_label(only_site=km.isNull(), outlier=km > max_km, in_range=F.lit(True))
+    return finds.join(nearest_distances(finds, TAXON.key), [TAXON.id, *AXES], "left").select(
+        TAXON.id,
+        SITE.id,
+        "specimens",
+        F.when(km < 0.00001, 0.0).otherwise(km).alias("nearest_km"),
+        status.alias("status"),
     )
 
 

@@ -149,14 +149,17 @@ SITE_COORDINATES = f"""
     FROM site"""
 
 IMPLAUSIBLE_DAYS = f"""
-    WITH positions AS (
-        SELECT site_id, radians(latitude_deg) AS north, radians(longitude_deg) AS east,
-               cos(north) * cos(east) AS x, cos(north) * sin(east) AS y, sin(north) AS z
-        FROM ({SITE_COORDINATES}) WHERE status = 'located')
+    WITH visits AS (
+        SELECT *, radians(latitude_deg) AS north, radians(longitude_deg) AS east
+        FROM gathering JOIN ({SITE_COORDINATES}) USING (site_id) WHERE status = 'located'),
+    journeys AS (
+        SELECT gathering_responsible_id, gathering_date, a.site_id,
+               2 * 6371 * asin(least(1, sqrt(sin((a.north - b.north) / 2) ** 2
+                   + cos(a.north) * cos(b.north) * sin((a.east - b.east) / 2) ** 2))) AS km
+        FROM visits a JOIN visits b USING (gathering_responsible_id, gathering_date))
     SELECT gathering_responsible_id, gathering_date, count(DISTINCT site_id) AS sites,
-           floor(6371 * sqrt({each("(max(@) - min(@)) ** 2", "x, y, z", " + ")}))::BIGINT
-           AS extent_km
-    FROM gathering JOIN positions USING (site_id) GROUP BY ALL HAVING extent_km > 250"""
+           round(max(km), 3) AS extent_km
+    FROM journeys GROUP BY ALL HAVING max(km) > 250"""
 
 _PLACEMENTS = " UNION ALL ".join(
     f"SELECT '{rank}' AS rank_column, {rank} AS name, {above} AS parent_name FROM taxon"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from accessio.operators.frames import per_key, stack
 from accessio.operators.keys import repoint
-from accessio.runtime.scratch import materialize
+from accessio.runtime.scratch import materialize, scoped
 
 
 def star_links(members: DataFrame, bucket: Sequence[str], node: str) -> DataFrame:
@@ -25,6 +25,7 @@ def star_links(members: DataFrame, bucket: Sequence[str], node: str) -> DataFram
     return linked.select("a", F.col(node).alias("b")).filter("a != b")
 
 
+@scoped
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` linked to another, a ``component``: one node that stands for them all."""
     links = _simplify(links)
@@ -36,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         passes.append(leaders)
     for leaders in reversed(passes):
         components = repoint(leaders, "component", components)
-    return materialize(components)
+    return components
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:

@@ -42,8 +42,8 @@ def link_nearby(points: DataFrame, radius: float) -> tuple[DataFrame, DataFrame]
 
     links = []
     while True:
-        close = pairs.filter(_gap_squared() <= radius**2)
-        sure = (_span_squared() <= radius**2).alias("sure")
+        close = pairs.filter(gap_squared() <= radius**2)
+        sure = (span_squared() <= radius**2).alias("sure")
         heads = (F.col(f"{end}.head").alias(f"{end}_box") for end in ("left", "right"))
         judged = materialize(close.select("a", "b", *heads, sure))
         links.append(distinct_keys(judged.filter("sure"), ["a", "b"]))
@@ -72,10 +72,7 @@ def _split(members: DataFrame, part: Column) -> tuple[DataFrame, DataFrame]:
     parted = members.select("id", *AXES, "box", part.alias("part"))
     boxes = materialize(
         parted.groupBy("box", "part").agg(
-            F.min("id").alias("head"),
-            F.count("*").alias("size"),
-            F.struct(*(F.min(axis).alias(axis) for axis in AXES)).alias("low"),
-            F.struct(*(F.max(axis).alias(axis) for axis in AXES)).alias("high"),
+            F.min("id").alias("head"), F.count("*").alias("size"), *box_corners()
         )
     )
     moved = parted.join(boxes, ["box", "part"])
@@ -111,9 +108,17 @@ def _overhang(edge: str, other_edge: str, axis: str) -> Column:
     )
 
 
-def _gap_squared() -> Column:
+def box_corners() -> list[Column]:
+    """The aggregates ``low`` and ``high`` that bound some points."""
+    corners = {"low": F.min, "high": F.max}
+    return [F.struct(*(end(a).alias(a) for a in AXES)).alias(name) for name, end in corners.items()]
+
+
+def gap_squared() -> Column:
+    """The least that a point of the box ``left`` can be from one of ``right``, squared."""
     return sum(_overhang("low", "high", axis) ** 2 for axis in AXES)
 
 
-def _span_squared() -> Column:
+def span_squared() -> Column:
+    """The most that a point of the box ``left`` can be from one of ``right``, squared."""
     return sum(_overhang("high", "low", axis) ** 2 for axis in AXES)

@@ -29,7 +29,7 @@ from accessio.operators.running import Greatest, Total, running
 from accessio.plans.calls import ORPHANED, SEQ, is_op
 from accessio.plans.replay import BLOCKED, ERA, apply_log, with_eras
 from accessio.runtime.parallel import for_each, in_parallel
-from accessio.runtime.scratch import materialize
+from accessio.runtime.scratch import materialize, scoped
 from accessio.sources.warehouse import Warehouse
 
 # When a specimen that no call deletes leaves. The wide type puts it after every request_seq.
@@ -50,7 +50,8 @@ def replay_history(warehouse: Warehouse, logs: dict[Table, DataFrame]) -> dict[T
         lambda: materialize(_open_deletes(logs, read)),
     )
     applicants = materialize(_applicants(specimen_calls, read))
-    admitted, unblocked = _resolve(*_with_taxon_lives(applicants, deletes, logs[TAXON], read))
+    settled = _resolve(*_with_taxon_lives(applicants, deletes, logs[TAXON], read))
+    admitted, unblocked = (settled.filter(F.col("event") == op) for op in ("insert", "delete"))
 
     def assess(table: Table) -> DataFrame:
         if table == SPECIMEN:
@@ -164,14 +165,15 @@ def _events(**kinds: DataFrame) -> DataFrame:
     return union_all(named, fill_missing=True)
 
 
-def _resolve(applicants: DataFrame, deletes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The specimen inserts that succeed and the parent deletes that nothing blocks."""
+@scoped
+def _resolve(applicants: DataFrame, deletes: DataFrame) -> DataFrame:
+    """As ``_events``, the specimen inserts that succeed and the deletes that nothing blocks."""
     admitted = materialize(_admit(applicants, deletes.limit(0)))
     while True:
         unblocked = materialize(_unblocked(deletes, admitted))
         previous, admitted = admitted, materialize(_admit(applicants, unblocked))
         if previous.unionByName(admitted).groupBy(SEQ).count().filter("count = 1").isEmpty():
-            return admitted, unblocked
+            return _events(insert=admitted.select(SEQ), delete=unblocked)
 
 
 def _admit(applicants: DataFrame, unblocked: DataFrame) -> DataFrame:

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
 from threading import Lock
 from uuid import uuid4
 
@@ -64,6 +64,18 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def scoped(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a step from one DataFrame to another keep its result, and remove all else it wrote."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *arguments: object) -> DataFrame:
+        result_dir = new_folder(rows.sparkSession, step.__name__.lstrip("_"))
+        with scratch_scope(rows.sparkSession):
+            return materialize(step(rows, *arguments), result_dir)
+
+    return run
+
+
 @contextmanager
 def kept_briefly(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` one large result for just the length of the block."""

@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from accessio.operators.components import connected_components
 from accessio.runtime.filesystem import Folder
 from accessio.runtime.parallel import for_each, in_parallel
 from accessio.runtime.scratch import kept_briefly, materialize, scratch_scope, shared_folder
@@ -34,6 +35,13 @@ def test_a_local_session_needs_no_setting():
     assert shared_folder(session_without_shared_folder("local[2]")).startswith("file:")
 
 
+def test_an_iterative_step_leaves_only_its_result_behind(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    components = connected_components(spark.range(20).selectExpr("id AS a", "id + 1 AS b"))
+    assert set(shared.iterdir()) - before == {path.parent for path in files_of(components)}
+
+
 def test_a_scope_removes_only_what_was_made_inside_it(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):
