@@ -35,7 +35,8 @@ def check_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     parents = (TAXON, SITE)
     others = [name for name in RECORD.columns if name not in (*TAXON.columns, *SITE.columns)]
     bundles = [Bundle(table.key, other.columns) for table in parents for other in parents]
-    of_parents = measure_dependencies(records, [*bundles, Bundle([TAXON.id, SITE.id], others)])
+    bundles.append(Bundle([TAXON.id, SITE.id], others, repeats=False))
+    of_parents = measure_dependencies(records, bundles)
 
     keys = records.agg(*(F.count_distinct(key).alias(key) for key in NATURAL_IDS))
     return (

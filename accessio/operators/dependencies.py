@@ -17,6 +17,7 @@ class Bundle(NamedTuple):
 
     keys: Sequence[str]
     dependents: Sequence[str]
+    repeats: bool = True
 
     @property
     def pairs(self) -> list[tuple[str, str]]:
@@ -30,7 +31,8 @@ def measure_dependencies(rows: DataFrame, bundles: Sequence[Bundle]) -> DataFram
     ``minority_rows`` is the least number of rows whose removal would make the dependency hold.
 
     How the pairs are bundled does not affect the result. But the rows are counted down to each
-    bundle's distinct versions first, so it pays to bundle columns that tend to vary together.
+    bundle's distinct versions first, so it pays to bundle columns that tend to vary together. For
+    a bundle that hardly ``repeats``, that step is left out.
     """
     key_types = {dict(rows.dtypes)[key] for bundle in bundles for key in bundle.keys}
     key_type = key_types.pop() if len(key_types) == 1 else "string"
@@ -55,7 +57,9 @@ def measure_dependencies(rows: DataFrame, bundles: Sequence[Bundle]) -> DataFram
 
 def _cells(rows: DataFrame, bundle: Bundle, key_type: str) -> DataFrame:
     """Per version and pair: the pair's ``position``, its ``key`` and ``value``, and a ``count``."""
-    versions = rows.groupBy(*dict.fromkeys([*bundle.keys, *bundle.dependents])).count()
+    versions = rows.withColumn("count", F.lit(1))
+    if bundle.repeats:
+        versions = rows.groupBy(*dict.fromkeys([*bundle.keys, *bundle.dependents])).count()
     cells = ", ".join(
         f"struct({position}, CAST({quoted(key)} AS {key_type}), CAST({quoted(name)} AS string))"
         for position, (key, name) in enumerate(bundle.pairs)

@@ -17,7 +17,8 @@ def with_typo_keys(rows: DataFrame, column: str, swaps: bool = False) -> DataFra
     A key is a position and what is left of a text without the character there; a text also holds
     the keys of which it is itself the rest. Two different texts share a key exactly if they differ
     by one inserted, deleted or replaced character. With ``swaps``, exchanging two adjacent
-    characters counts too; those keys have negative positions.
+    characters counts too; those keys have negative positions. A rest is given as its digest, so
+    that the keys of a long text are no longer than those of a short one.
 
     Texts that share no key with a different text may be left out.
     """
@@ -31,6 +32,7 @@ def with_typo_keys(rows: DataFrame, column: str, swaps: bool = False) -> DataFra
         .withColumn("_at", _positions(text))
         .select(*rows.columns, stack(dict(zip(TYPO_KEY, key)) for key in keys))
         .filter(F.isnotnull("typo_rest"))
+        .withColumn("typo_rest", F.unhex(F.sha2("typo_rest", 256)))
     )
 
 

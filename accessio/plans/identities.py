@@ -3,9 +3,10 @@
 Spellings are first reduced to forms, which sets case, accents and punctuation aside. Then:
 
 1. Forms with the same words in any order are one person.
-2. Forms one typo apart are one person if they collected at the same site or in the same week.
-   Two busy collectors with almost the same name and nothing in common stay two.
-3. A rarely seen form that rule 2 leaves alone is a slip for the most used form one typo away.
+2. Forms one typo apart, of any length, are one person if they collected at the same site or in the
+   same week. Two busy collectors with almost the same name and nothing in common stay two.
+3. A rarely seen form that rule 2 leaves alone is a slip for the most used form one typo away,
+   if it is so long that this is no chance.
 4. "J. Smith" goes to the "John Smith" or "Jane Smith" with whom it alone shares the most sites
    and weeks, or to the only candidate. It never makes two full names one person.
 
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 
 from accessio.functions.logic import first_label
 from accessio.functions.names import initialled, is_initialled, person_form, sorted_words
-from accessio.model.specimens import TEXT_LIMIT
 from accessio.operators.components import star_links, with_component
 from accessio.operators.frames import distinct_keys, per_key, stack
 from accessio.operators.integrity import with_repeated_key
@@ -28,8 +28,8 @@ from accessio.operators.keys import new_rows
 from accessio.operators.typos import TYPO_KEY, with_typo_keys
 from accessio.runtime.scratch import materialize
 
-# In a shorter name, one letter makes another name. Text beyond the column's limit is a team list.
-TYPO_LENGTHS = (8, TEXT_LIMIT)
+# In a shorter name, one letter makes another name, so only shared field work can show a typo.
+SELF_EVIDENT_LENGTH = 8
 # A form with no more visits than this cannot be expected to share a site or week by chance.
 RARE_VISITS = 3
 
@@ -107,8 +107,7 @@ def _group_readings(names: DataFrame, sightings: DataFrame) -> DataFrame:
 def _typo_links(forms: DataFrame, readings: DataFrame, sightings: DataFrame) -> DataFrame:
     """The links of rules 2 and 3. An initial is never taken for a typo."""
     bucket = [*TYPO_KEY, "short"]
-    eligible = forms.filter(F.length("form").between(*TYPO_LENGTHS))
-    keyed = with_typo_keys(eligible, "form", swaps=True).filter("NOT short OR abs(typo_at) > 2")
+    keyed = with_typo_keys(forms, "form", swaps=True).filter("NOT short OR abs(typo_at) > 2")
     near = materialize(with_repeated_key(keyed, bucket))
 
     in_doubt = readings.join(distinct_keys(near, ["form"]), "form", "left_semi")
@@ -117,8 +116,9 @@ def _typo_links(forms: DataFrame, readings: DataFrame, sightings: DataFrame) ->
 
     attached = confirmed.select(F.explode(F.array("a", "b")).alias("form"))
     most_used = per_key(near, bucket, F.max(F.struct("visits", "form")).alias("most_used"))
+    may_be_slip = (F.col("visits") <= RARE_VISITS) & (F.length("form") >= SELF_EVIDENT_LENGTH)
     slips = (
-        new_rows(near.filter(F.col("visits") <= RARE_VISITS), attached.distinct(), ["form"])
+        new_rows(near.filter(may_be_slip), attached.distinct(), ["form"])
         .join(most_used, bucket)
         .groupBy(F.col("form").alias("a"))
         .agg(F.max("most_used")["form"].alias("b"))

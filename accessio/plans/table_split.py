@@ -33,7 +33,6 @@ from accessio.runtime.scratch import materialize
 REPEATING = 0.5
 # Repeating text that is longer than this on average takes more room than an id in its place.
 LONG_TEXT = 12
-LARGEST_GROUP = 3
 
 INTEGER_TYPES = ("int", "bigint")
 TEXT_TYPES = ("string",)
@@ -164,18 +163,29 @@ def _keyed_parts(evidence: Evidence) -> list[Part]:
 
 
 def _repeating_group(evidence: Evidence, columns: list[str]) -> Part | None:
-    """The most columns that have far fewer combinations than independent ones would."""
-    sizes = range(2, LARGEST_GROUP + 1)
-    groups = [group for size in sizes for group in combinations(columns, size)]
-    candidates = []
-    for group, distinct in zip(groups, estimate_distinct(evidence.rows, groups)):
-        independent = math.prod(map(evidence.distinct, group))
-        if 0 < distinct <= REPEATING * min(independent, evidence.total_rows):
-            name = "_".join(map(_stem, group))
-            candidates.append(Part(name, f"{name}_id", group, distinct))
+    """The most columns that have far fewer combinations than independent ones would.
+
+    A group repeats only if all its parts do, so groups grow a column at a time until none does.
+    """
+    candidates, repeating = [], [(name,) for name in columns]
+    while groups := _wider_groups(repeating):
+        repeating = []
+        for group, distinct in zip(groups, estimate_distinct(evidence.rows, groups)):
+            if 0 < distinct <= REPEATING * evidence.total_rows:
+                repeating.append(group)
+                if distinct <= REPEATING * math.prod(map(evidence.distinct, group)):
+                    name = "_".join(map(_stem, group))
+                    candidates.append(Part(name, f"{name}_id", group, distinct))
     return max(candidates, key=lambda part: (len(part.columns), -part.rows), default=None)
 
 
+def _wider_groups(groups: list[tuple[str, ...]]) -> list[tuple[str, ...]]:
+    """The groups with one more column of which every part is among ``groups``."""
+    wider = (a + b[-1:] for a, b in combinations(groups, 2) if a[:-1] == b[:-1])
+    known = set(groups)
+    return [group for group in wider if known.issuperset(combinations(group, len(group) - 1))]
+
+
 def _main_part(evidence: Evidence, columns: list[str]) -> Part:
     """Apply rule 1 to the columns that no other table has taken."""
     own = [name for name in columns if name in evidence.profile]
