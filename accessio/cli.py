@@ -24,6 +24,7 @@ from accessio.jobs import (
     refresh,
     reports,
     requests,
+    revisions,
     staging,
 )
 from accessio.runtime.scratch import scratch_scope
@@ -37,6 +38,7 @@ JOB_MODULES = (
     staging,
     exchange,
     requests,
+    revisions,
     maintenance,
     checks,
     profiling,
@@ -111,7 +113,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if (default := parameter.default) is parameter.empty:
-        command.add_argument(parameter.name)
+        command.add_argument(parameter.name, type=int if parameter.annotation == "int" else str)
     else:
         convert = str if default is None else type(default)
         command.add_argument("--" + parameter.name.replace("_", "-"), default=default, type=convert)

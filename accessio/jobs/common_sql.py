@@ -127,13 +127,15 @@ ADDED_ROWS = f"""
         ANTI JOIN old_specimen USING (specimen_id))"""
 
 
-def load(records: str = CLEAN, from_empty: bool = False) -> str:
+def load(records: str = CLEAN, from_empty: bool = False, **stored: str) -> str:
     """A WITH clause that loads ``records``.
 
     It names the tables before the load ``old_*`` and after it ``new_*``. ``judged`` holds the
-    records, each with the ``reason`` for which it is refused, if any.
+    records, each with the ``reason`` for which it is refused, if any. A table named in ``stored``
+    is read from there.
     """
-    old_tables = each(f"old_@ AS (FROM @ WHERE {not from_empty})", ALL_TABLES)
+    sources = {name: stored.get(name, name) for name in TABLES}
+    old_tables = ", ".join(f"old_{n} AS (FROM {s} WHERE {not from_empty})" for n, s in sources.items())
     return f"""
     WITH {old_tables},
     screened AS (

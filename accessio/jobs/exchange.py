@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accessio.model.specimens import COLLECTION, IMPORT_LINES, RECORD, SPECIMEN, STAGING
-from accessio.operators.frames import spread, union_all
+from accessio.model.specimens import COLLECTION, IMPORT_LINES, RECORD, SPECIMEN, STAGING, TAXON
+from accessio.operators.frames import distinct_keys, spread, union_all
+from accessio.operators.keys import count_matches
 from accessio.operators.profiling import table_sizes
 from accessio.plans.loading import load_csv_folder
 from accessio.plans.records import denormalize
+from accessio.plans.subsets import DATABASE, folder_name, split_by
 from accessio.runtime.parallel import for_each
-from accessio.runtime.scratch import new_folder, scratch_scope
+from accessio.runtime.scratch import materialize, new_folder, scratch_scope
 from accessio.sources.csv_import import import_folder, list_faults, parse_lines, unpack_lines
 from accessio.sources.inputs import open_tables, open_warehouse, working_copy
 from accessio.sources.staging_files import scan_staging, write_staging
@@ -83,6 +85,26 @@ def export_catalogue(
     return spark.read.schema(catalogue.schema).parquet(output_dir)
 
 
+def split_collection(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write a self-contained set of the five tables per kingdom, for its department to take over.
+
+    Each is a folder that any job can take as its input. Null and empty names are kingdoms too.
+    Returns every row written, as read back, with the number of ``copies`` in all the sets.
+    """
+    read, output_dir = open_tables(spark, data_dir).read, output_dir or new_folder(spark, "kingdoms")
+    tables = split_by(COLLECTION, read, TAXON, folder_name(F.col("kingdom_name")), output_dir)
+    row = ["table_name", "row_id"]
+    written = union_all(
+        rows.select(F.lit(table.name), table.id, DATABASE).toDF(*row, DATABASE)
+        for table, rows in tables.items()
+    )
+    kingdoms = distinct_keys(tables[TAXON], [DATABASE, "kingdom_name"])
+    named = written.join(materialize(kingdoms), DATABASE)
+    return count_matches(named, written, row, "copies").select("kingdom_name", *row, "copies")
+
+
 def _unpacked(spark: SparkSession, data_dir: str) -> str:
     csv_dir = new_folder(spark, "delivered")
     unpack_lines(open_tables(spark, data_dir).read(IMPORT_LINES), csv_dir)

@@ -15,22 +15,24 @@ from accessio.model.specimens import (
     COLLECTOR,
     GATHERING,
     RECORD,
+    REPAIRED,
     SITE,
     SPECIMEN,
     STAGING,
     TAXON,
     VISIT,
 )
-from accessio.operators.cleaning import clean, dedupe_by_key
+from accessio.operators.cleaning import clean
 from accessio.operators.frames import flag_new, union_all
 from accessio.operators.integrity import Reader
 from accessio.operators.keys import count_matches
 from accessio.operators.profiling import table_sizes
 from accessio.plans.consensus import follow_majority
-from accessio.plans.loading import LoadResult, clean_and_load, normalize, rebuild, reload_quarantine
+from accessio.plans.loading import LoadResult, clean_and_load, normalize, rebuild
+from accessio.plans.quarantine import release_quarantined
 from accessio.plans.records import denormalize, spell_out, stored_near
 from accessio.plans.screening import refused_records, save_for_screening, screen
-from accessio.plans.spellings import unify_spellings
+from accessio.plans.spellings import merged_view, unify_spellings
 from accessio.runtime.scratch import materialize, new_folder, scratch_scope
 from accessio.sources.inputs import open_tables, open_warehouse, working_copy
 from accessio.sources.staging_files import scan_staging
@@ -72,12 +74,13 @@ def load_ignoring_case(
 ) -> DataFrame:
     """Load incrementally, taking names that differ in case or trailing spaces for one collector.
 
-    This is how a database with a case-insensitive collation would load. Returns the whole
-    catalogue with ``is_new``.
+    This is how a database with a case-insensitive collation would load. A record uses the stored
+    gathering of its date and site under any spelling, and is quarantined as ambiguous if there are
+    several. Returns the whole catalogue with ``is_new``.
     """
 
-    def unify(records: DataFrame, read: Reader) -> DataFrame:
-        return unify_spellings(records, COLLECTOR, read(COLLECTOR))
+    def unify(records: DataFrame, read: Reader) -> tuple[DataFrame, Reader]:
+        return unify_spellings(records, COLLECTOR, read(COLLECTOR)), merged_view(read, COLLECTOR)
 
     return _load_corrected(spark, data_dir, warehouse_dir, unify)
 
@@ -90,9 +93,11 @@ def load_by_majority(
     In a plain load, one mistyped coordinate quarantines every record of a new site. Here only ids
     without a majority do that. Returns the whole catalogue with ``is_new``.
     """
-    return _load_corrected(
-        spark, data_dir, warehouse_dir, lambda records, _: follow_majority(records, COLLECTION)
-    )
+
+    def vote(records: DataFrame, read: Reader) -> tuple[DataFrame, Reader]:
+        return follow_majority(records, COLLECTION, read), read
+
+    return _load_corrected(spark, data_dir, warehouse_dir, vote)
 
 
 def load_clean_records(
@@ -234,17 +239,24 @@ def quarantine_staging(
 def retry_quarantine(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Load the quarantined records again, as after merging parents or storing a disputed id.
 
-    Returns each specimen's ``first_reason`` and its ``status``: 'released', or why it stays.
+    Returns every copy with its ``first_reason`` and its ``status``: 'released', or why it stays.
+    ``accessio.plans.quarantine`` gives the rules.
     """
-    warehouse = open_warehouse(spark, warehouse_dir)
-    waiting = warehouse.read(RECORD.quarantine.with_origin())
-    first = dedupe_by_key(waiting, RECORD.key, ["batch_no", "reason"])
-    refused = reload_quarantine(warehouse, COLLECTION).refused
-    return (
-        first.select(RECORD.id, F.col("reason").alias("first_reason"))
-        .join(refused.select(RECORD.id, F.col("reason").alias("status")), RECORD.id, "left")
-        .fillna({"status": "released"})
-    )
+    report = release_quarantined(open_warehouse(spark, warehouse_dir), COLLECTION, RECORD.quarantine)
+    return report.select(RECORD.id, F.col("reason").alias("first_reason"), "status")
+
+
+def release_repaired_records(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load those records of the ``quarantine`` table that pass now that curators have seen to it.
+
+    Returns every copy with its ``status``: 'released', or why it stays in that table.
+    """
+    tables = [*COLLECTION.tables, REPAIRED]
+    warehouse = working_copy(open_tables(spark, data_dir), tables, warehouse_dir)
+    report = release_quarantined(warehouse, COLLECTION, REPAIRED, "delivery_no")
+    return report.select("quarantine_id", RECORD.id, "delivery_no", "status")
 
 
 def load_order_lines(
@@ -261,15 +273,16 @@ def _load_corrected(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None,
-    correct: Callable[[DataFrame, Reader], DataFrame],
+    correct: Callable[[DataFrame, Reader], tuple[DataFrame, Reader]],
 ) -> DataFrame:
-    """``load_incremental`` with a step between cleaning and normalizing."""
+    """``load_incremental`` with a step that corrects the clean records and what they match."""
     source = open_tables(spark, data_dir)
     warehouse = working_copy(source, COLLECTION.tables, warehouse_dir)
     before = warehouse.read(SPECIMEN)
     with scratch_scope(spark):
-        records = correct(materialize(clean(source.read(STAGING), COLLECTION)), warehouse.read)
-        result = normalize(warehouse, COLLECTION, records)
+        delivered = materialize(clean(source.read(STAGING), COLLECTION))
+        records, stored = correct(delivered, warehouse.read)
+        result = normalize(warehouse, COLLECTION, records, delivered=delivered, stored=stored)
     return _grown_catalogue(warehouse, before, result)
 
 

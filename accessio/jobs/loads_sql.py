@@ -33,19 +33,37 @@ _ONE_SPELLING = f"""(
     LEFT JOIN (SELECT lower(rtrim(name, ' ')), arg_min(name, gathering_responsible_id)
                FROM gathering_responsible GROUP BY ALL) known(form, name) USING (form))"""
 
-GROWN_CATALOGUE_IGNORING_CASE = f"{load(_ONE_SPELLING)} {_GROWN}"
+_LOWEST_IDS = """(
+    SELECT *, min(gathering_responsible_id) OVER (PARTITION BY lower(rtrim(name, ' '))) AS lowest
+    FROM gathering_responsible)"""
+
+_MERGED = {
+    "gathering_responsible": f"""(
+        SELECT * EXCLUDE lowest FROM {_LOWEST_IDS} WHERE gathering_responsible_id = lowest)""",
+    "gathering": f"""(
+        SELECT gathering.* REPLACE (lowest AS gathering_responsible_id)
+        FROM gathering JOIN {_LOWEST_IDS} USING (gathering_responsible_id))""",
+}
+
+GROWN_CATALOGUE_IGNORING_CASE = f"""
+    {load(_ONE_SPELLING, **_MERGED)}
+    SELECT grown.* REPLACE (
+        coalesce(stored.gathering_responsible, grown.gathering_responsible) AS gathering_responsible)
+    FROM ({_GROWN}) grown LEFT JOIN {stored_visits()} stored USING (gathering_id)"""
 
 
 def _outvoted(records: str, table: str, columns: str) -> str:
+    corrected = each("if(won AND fault IS NULL, winner.@, records.@) AS @", columns)
     return f"""(
-    WITH voters AS {records}
-    SELECT voters.* REPLACE ({each("if(won, winner.@, voters.@) AS @", columns)})
-    FROM voters
+    WITH records AS {records}
+    SELECT records.* REPLACE ({corrected})
+    FROM records
     LEFT JOIN (SELECT {columns}, 2 * count(*) > sum(count(*)) OVER (PARTITION BY {table}_id) AS won
-               FROM voters GROUP BY {columns} QUALIFY won) winner USING ({table}_id))"""
+               FROM records ANTI JOIN {table} USING ({table}_id) WHERE fault IS NULL
+               GROUP BY {columns} QUALIFY won) winner USING ({table}_id))"""
 
 
-_MAJORITY_RECORDS = _outvoted(_outvoted(CLEAN, "taxon", TAXON), "site", SITE)
+_MAJORITY_RECORDS = _outvoted(_outvoted(f"({load()} FROM screened)", "taxon", TAXON), "site", SITE)
 
 GROWN_CATALOGUE_BY_MAJORITY = f"{load(_MAJORITY_RECORDS)} {_GROWN}"
 

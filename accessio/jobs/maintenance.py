@@ -110,13 +110,20 @@ def restore_tables(
 ) -> DataFrame:
     """Append a backup of the five tables to a warehouse, parents first; return the tables' sizes.
 
-    Every constraint is checked. If any table breaks one, none of them is changed.
+    Every constraint is checked. If any table breaks one, none of them is changed. Rows keep their
+    origins, and no id that the backup had issued is issued again.
     """
     backup, warehouse = open_tables(spark, data_dir), open_warehouse(spark, warehouse_dir)
+
+    def restore(table: Table) -> None:
+        draft.append(table, backup.read(table.with_origin()))
+        if table.generates_ids:
+            draft.reserve_ids(table, backup.recorded_last_id(table) or 0)
+
     with warehouse.transaction() as draft:
         draft.create(*COLLECTION.tables)
         for level in COLLECTION.levels:
-            for_each(spark, level, lambda table: draft.append(table, backup.read(table)))
+            for_each(spark, level, restore)
     return table_sizes(COLLECTION, warehouse.read)
 
 

@@ -99,12 +99,20 @@ def matched_gatherings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _matched(spark, data_dir, GATHERING)
 
 
-def stored_taxon_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each clean record's scientific name beside the one stored for its taxon, if there is one."""
-    taxa = open_tables(spark, data_dir).read(TAXON)
-    records = _clean_records(spark, data_dir, RECORD.id, TAXON.id, "scientific_name")
-    names = taxa.select(TAXON.id, F.col("scientific_name").alias("stored_name"))
-    return keys.scalar_lookup(records, names, TAXON.key, "stored_name")
+def stored_values(spark: SparkSession, data_dir: str, ambiguous: str = "skip") -> DataFrame:
+    """Each clean record with the one stored name of its taxon and the one id of its collector.
+
+    A record whose collector is stored twice is left out, as a load would quarantine it. With
+    ``ambiguous`` set to "fail", it fails the query instead.
+    """
+    read = open_tables(spark, data_dir).read
+    names = read(TAXON).select(TAXON.id, F.col("scientific_name").alias("stored_name"))
+    collectors, by_name = spell_out(read(COLLECTOR), COLLECTOR, read), ["gathering_responsible"]
+    records = _clean_records(spark, data_dir, RECORD.id, TAXON.id, "scientific_name", *by_name)
+    if ambiguous != "fail":
+        records = keys.new_rows(records, integrity.check_unique(collectors, by_name), by_name)
+    records = keys.scalar_lookup(records, names, TAXON.key, "stored_name")
+    return keys.scalar_lookup(records, collectors, by_name, COLLECTOR.id)
 
 
 def unstored_records(spark: SparkSession, data_dir: str) -> DataFrame:

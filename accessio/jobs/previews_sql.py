@@ -62,10 +62,15 @@ MATCHED_GATHERINGS = f"""
     SELECT specimen_id, {VISIT}, min(gathering_id) AS gathering_id
     FROM {CLEAN} JOIN {STORED_VISITS} USING ({VISIT}) GROUP BY ALL"""
 
-STORED_TAXON_NAMES = f"""
-    SELECT specimen_id, taxon_id, scientific_name,
-           (SELECT scientific_name FROM taxon WHERE taxon.taxon_id = record.taxon_id) AS stored_name
-    FROM {CLEAN} record"""
+STORED_VALUES = f"""
+    WITH record AS MATERIALIZED (
+        FROM {CLEAN} WHERE gathering_responsible NOT IN (
+            SELECT name FROM gathering_responsible GROUP BY name HAVING count(*) > 1))
+    SELECT specimen_id, taxon_id, scientific_name, record.gathering_responsible,
+           (SELECT scientific_name FROM taxon WHERE taxon_id = record.taxon_id) AS stored_name,
+           (SELECT gathering_responsible_id FROM gathering_responsible
+            WHERE name = record.gathering_responsible) AS gathering_responsible_id
+    FROM record"""
 
 UNSTORED_RECORDS = f"SELECT {RECORD} FROM {CLEAN} ANTI JOIN specimen USING (specimen_id)"
 

@@ -6,7 +6,7 @@
     taxon <-----------------------------------+
 """
 
-from accessio.model.spec import BATCH_NO, SOURCE_SEQ, Field, ForeignKey, Model, Table
+from accessio.model.spec import BATCH_NO, REASON, SOURCE_SEQ, Field, ForeignKey, Model, Table
 
 # The taxonomic ranks, highest first.
 RANKS = (
@@ -128,6 +128,13 @@ VISIT = ("gathering_date", "gathering_responsible", "site_id")
 
 STAGING = Table("specimen_staging", (*RECORD.fields, BATCH_NO, Field("entered_at", "timestamp")))
 
+# Records that past loads refused, as curators hand them back. A retry adds why one has to stay.
+REPAIRED = Table(
+    "quarantine",
+    (Field("quarantine_id", "bigint"), *RECORD.fields, Field("delivery_no", "int")),
+    origin=(REASON,),
+)
+
 IMPORT_LINES = Table(
     "import_lines", (Field("line_id", "bigint"), Field("file_name"), Field("line"))
 )

@@ -5,37 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accessio.model.spec import Model, Table
+from accessio.model.spec import REASON, Model, Table
 from accessio.operators.frames import per_key
-from accessio.plans.records import record_columns, record_key
-from accessio.plans.screening import described_tables
+from accessio.operators.integrity import Reader
+from accessio.operators.keys import new_rows
+from accessio.plans.records import record_columns, record_key, spell_out, stored_near
+from accessio.plans.screening import described_tables, save_for_screening, screen
 from accessio.runtime.parallel import for_each
 from accessio.runtime.scratch import materialize
 
 
-def follow_majority(records: DataFrame, model: Model) -> DataFrame:
-    """Give all records of an id the attribute set that more than half of them have.
+def follow_majority(records: DataFrame, model: Model, read: Reader) -> DataFrame:
+    """Give the records in dispute over a new id the attribute set that more than half of them have.
 
-    Ids without such a majority keep their records as they are, and so remain in dispute.
+    Only records that a load would refuse for such a dispute vote or are changed, so none that it
+    would accept is touched. Ids without a majority remain in dispute.
     """
-    tables = described_tables(model)
-    verdicts = for_each(records.sparkSession, tables, lambda table: _majorities(records, table))
-    corrected = records
-    for table, winners in verdicts.items():
-        outvoted = F.isnotnull("_winner")
+    saved = save_for_screening(records, model)
+    near = stored_near(saved, model, read)
+    judged = screen(saved, model, near.get)
+    is_voter = F.col(REASON.name).endswith("_conflict")
+
+    def majorities(table: Table) -> DataFrame:
+        stored = spell_out(near[table], table, near.get)
+        return _majorities(new_rows(judged.filter(is_voter), stored, record_key(table)), table)
+
+    corrected = judged
+    for table, winners in for_each(saved.sparkSession, described_tables(model), majorities).items():
+        outvoted = is_voter & F.isnotnull("_winner")
         corrections = {
             name: F.when(outvoted, F.col("_winner")[name]).otherwise(F.col(name))
             for name in record_columns(table, table.attributes)
         }
         joined = corrected.join(winners, record_key(table), "left")
-        corrected = joined.withColumns(corrections).select(*records.columns)
-    return corrected
+        corrected = joined.withColumns(corrections).drop("_winner")
+    return corrected.select(*records.columns)
 
 
-def _majorities(records: DataFrame, table: Table) -> DataFrame:
-    """The ``_winner`` of each id whose records disagree but have a majority."""
+def _majorities(voters: DataFrame, table: Table) -> DataFrame:
+    """The ``_winner`` of each id whose voters disagree but have a majority."""
     key, attributes = record_key(table), record_columns(table, table.attributes)
-    versions = records.groupBy(*key, *attributes).agg(F.count("*").alias("_votes"))
+    versions = voters.groupBy(*key, *attributes).agg(F.count("*").alias("_votes"))
     turnout = per_key(versions, key, F.sum("_votes").alias("_all"))
     winning = versions.join(turnout, key).filter("_votes < _all AND 2 * _votes > _all")
     return materialize(winning.select(*key, F.struct(*attributes).alias("_winner")))

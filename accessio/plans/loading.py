@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accessio.model.spec import REASON, Model, Table
@@ -78,6 +78,8 @@ def normalize(
     *,
     all_or_nothing: bool = False,
     guard: Guard = "by_key",
+    delivered: DataFrame | None = None,
+    stored: Reader | None = None,
 ) -> LoadResult:
     """Split clean records into the model's tables, adding only the rows that are not stored.
 
@@ -95,6 +97,8 @@ def normalize(
         all_or_nothing: Add nothing from a delivery in which any record is refused.
         guard: With ``"if_empty"``, a parent table that takes its ids from the records is filled
             only while it has no rows. Afterwards, records that need a new row there are refused.
+        delivered: The records before they were corrected, as which they are quarantined.
+        stored: The stored tables as the records should be matched with them.
     """
     spark, quarantine = warehouse.spark, model.record.quarantine
     warehouse.create(*model.tables, quarantine)
@@ -104,33 +108,27 @@ def normalize(
     refused_dir = new_folder(spark, "refused")
 
     def set_refused_aside(target: Warehouse, judged: DataFrame) -> DataFrame:
-        refused = materialize(refused_records(judged), refused_dir)
+        refused = refused_records(judged)
+        if delivered is not None:
+            identity = [*model.record.key, *delivery_columns(records)]
+            refused = delivered.join(refused.select(*identity, REASON.name), identity)
+        refused = materialize(refused, refused_dir)
         set_aside(target, quarantine, refused)
         return refused
 
     writing = warehouse.transaction() if is_atomic else nullcontext(warehouse)
     with scratch_scope(spark), writing as target:
         saved = save_for_screening(records, model)
-        near = stored_near(saved, model, target.read)
+        near = stored_near(saved, model, stored or target.read)
         judged = screen(saved, model, near.get, all_or_nothing)
         added, refused = in_parallel(
             spark,
-            partial(_fill_tables, target, model, _accepted(judged, all_or_nothing), near),
+            partial(fill_tables, target, model, _accepted(judged, all_or_nothing), near),
             partial(set_refused_aside, target, judged),
         )
     return LoadResult(added, refused)
 
 
-def reload_quarantine(warehouse: Warehouse, model: Model) -> LoadResult:
-    """Load the quarantined records as one delivery, and take out the keys that now pass."""
-    quarantine = model.record.quarantine
-    waiting = warehouse.read(quarantine.with_origin())
-    with warehouse.transaction() as draft:
-        result = clean_and_load(draft, model, waiting)
-        draft.replace(quarantine, waiting.join(result.refused, list(model.record.key), "left_semi"))
-    return result
-
-
 def rebuild(warehouse: Warehouse, model: Model) -> None:
     """Drop the model's tables, children first, and create them empty with ids restarting at 1."""
     with warehouse.transaction() as draft:
@@ -139,6 +137,26 @@ def rebuild(warehouse: Warehouse, model: Model) -> None:
         draft.create(*model.tables)
 
 
+def fill_tables(
+    warehouse: Warehouse, model: Model, accepted: DataFrame, near: Near, origin: Column | None = None
+) -> dict[Table, DataFrame]:
+    """Add the unstored rows of screened records, parents first, and return them.
+
+    ``origin`` is what the rows note as their delivery, if not that of their record.
+    """
+
+    def fill(table: Table) -> DataFrame:
+        rows = _unstored_rows(accepted, model, table, near.get)
+        rows = rows if origin is None else rows.withColumn(DELIVERY, origin)
+        return add_rows(warehouse, table, rows, near)
+
+    near, added = dict(near), {}
+    for level in model.levels:
+        added |= for_each(warehouse.spark, level, fill)
+        near |= {t: near[t].unionByName(added[t].select(*t.key_columns)) for t in level}
+    return added
+
+
 def add_rows(
     warehouse: Warehouse, table: Table, rows: DataFrame, near: Near | None = None
 ) -> DataFrame:
@@ -173,26 +191,13 @@ def _accepted(judged: DataFrame, all_or_nothing: bool) -> DataFrame:
     return new_rows(judged, spoiled, [DELIVERY])
 
 
-def _fill_tables(
-    warehouse: Warehouse, model: Model, accepted: DataFrame, near: Near
-) -> dict[Table, DataFrame]:
-    def fill(table: Table) -> DataFrame:
-        return add_rows(warehouse, table, _unstored_rows(accepted, model, table, near.get), near)
-
-    near, added = dict(near), {}
-    for level in model.levels:
-        added |= for_each(warehouse.spark, level, fill)
-        near |= {t: near[t].unionByName(added[t].select(*t.key_columns)) for t in level}
-    return added
-
-
 def _unstored_rows(accepted: DataFrame, model: Model, table: Table, read: Reader) -> DataFrame:
     """The rows that the accepted records add to ``table``, each from its first delivery."""
     delivery, key = delivery_columns(accepted), record_key(table)
     columns = record_columns(table, table.supplied)
     if set(key) == set(model.record.key):
         offered = accepted.select(*columns, *delivery)
-        offered = dedupe_by_key(offered, key, delivery) if delivery else offered
+        offered = dedupe_by_key(offered, key, [*delivery, *columns]) if delivery else offered
     elif delivery:
         offered = _first_offers(accepted, columns, key)
     else:

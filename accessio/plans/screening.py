@@ -61,21 +61,28 @@ def described_tables(model: Model) -> list[Table]:
     ]
 
 
-def save_for_screening(records: DataFrame, model: Model) -> DataFrame:
-    """Write the records down with all that ``screen`` needs to know of their text."""
+def save_for_screening(records: DataFrame, model: Model, *carried: str) -> DataFrame:
+    """Write down the records, any ``carried`` columns and what ``screen`` needs of their text."""
     nulls = {f"null_{table.noun}": ~none_null(model.not_null(table)) for table in model.tables}
     findings = {REASON.name: first_label(**nulls, overlong=any_overlong(model.limits))}
     for table in described_tables(model):
         findings[_version(table)] = fingerprint(record_columns(table, table.attributes))
-    records = records.select(*model.record.columns, *delivery_columns(records))
+    records = records.select(*model.record.columns, *delivery_columns(records), *carried)
     return materialize(records.withColumns(findings))
 
 
-def screen(saved: DataFrame, model: Model, read: Reader, all_or_nothing: bool = False) -> DataFrame:
+def screen(
+    saved: DataFrame,
+    model: Model,
+    read: Reader,
+    all_or_nothing: bool = False,
+    identity: list[str] | None = None,
+) -> DataFrame:
     """The records of ``save_for_screening``, each with the ``reason`` to refuse it, or null.
 
     What an earlier delivery adds counts as stored for a later one. With ``all_or_nothing``, a
     delivery with a refused record adds nothing. The result can be read often, without a shuffle.
+    Records are told apart by ``identity``, by default their key and delivery.
     """
     spark, delivery = saved.sparkSession, delivery_columns(saved)
 
@@ -92,8 +99,8 @@ def screen(saved: DataFrame, model: Model, read: Reader, all_or_nothing: bool =
         faulty = refused_records(reduce(_marked, rules, saved)) if all_or_nothing else None
         disputes = _settle(disputes, sound, faulty)
     rules += (KeyRule(f"{table.noun}_conflict", ids) for table, ids in disputes.items())
-    records = saved.select(*model.record.columns, *delivery, REASON.name)
-    return _with_reasons(records, [*model.record.key, *delivery], rules)
+    records = saved.drop(*map(_version, described_tables(model)))
+    return _with_reasons(records, identity or [*model.record.key, *delivery], rules)
 
 
 def refused_records(judged: DataFrame) -> DataFrame:

@@ -10,7 +10,9 @@ from accessio.functions.text import caseless
 from accessio.model.spec import Table
 from accessio.operators.cleaning import distinct_rows
 from accessio.operators.frames import per_key, union_all
-from accessio.operators.keys import repoint
+from accessio.operators.integrity import Reader
+from accessio.operators.keys import new_rows, repoint
+from accessio.plans.merging import find_repeats
 from accessio.runtime.scratch import materialize
 
 
@@ -37,3 +39,18 @@ def unify_spellings(records: DataFrame, table: Table, stored: DataFrame) -> Data
     names = preferred_spellings(distinct_rows(records, [column]).toDF(name), table, stored)
     changes = names.filter(F.col("spelling") != F.col(name)).drop(table.id)
     return repoint(records, column, materialize(changes))
+
+
+def merged_view(read: Reader, table: Table) -> Reader:
+    """The stored tables as if the spellings of each name in ``table`` were its lowest id alone."""
+    (name,) = table.natural_key
+    successors = find_repeats(read(table).withColumn(name, caseless(name)), table)
+
+    def read_merged(other: Table) -> DataFrame:
+        rows = new_rows(read(other), successors, table.key) if other == table else read(other)
+        for link in other.foreign_keys:
+            if link.parent == table:
+                rows = repoint(rows, link.column, successors)
+        return rows
+
+    return read_merged

@@ -11,9 +11,12 @@ from accessio.functions.conversions import to_type
 from accessio.functions.csv_fields import is_well_formed, text_fields
 from accessio.model.spec import Field, Table
 from accessio.operators.cleaning import FAULTS_TYPE, UNCONVERTED, coerce
+from accessio.runtime.filesystem import Folder
 
 # Well within what file systems allow.
 FOLDER_NAME_LENGTH = 200
+# The parts that ``unpack_lines`` writes for one delivered file.
+UNPACKED_FILE = r"\Afile_name=([^/]*)/part-[^/]*\z"
 
 REJECTED_LINES = Table(
     "rejected_lines", (Field("file"), Field("line"), Field("faults", FAULTS_TYPE))
@@ -61,15 +64,18 @@ def import_folder(spark: SparkSession, csv_dir: str, table: Table, output_dir: s
     """Parse every file under ``csv_dir`` in one pass; large files are split among tasks.
 
     The new folder ``output_dir`` gets the typed table as Parquet in ``outcome=accepted`` and the
-    rejected lines in ``outcome=rejected``.
+    rejected lines in ``outcome=rejected``, each with its file's name within the delivery.
     """
     lines = spark.read.text(csv_dir, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")
     )
+    path = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    within = F.substr(path, F.lit(len(Folder(spark, csv_dir).path) + 2))
+    name = F.regexp_replace(within, UNPACKED_FILE, "$1")
     faulty = F.size("faults") > 0
     parsed = parse_lines(lines, table).withColumns(
         {
-            "file": F.when(faulty, F.col("file")),
+            "file": F.when(faulty, name),
             "line": F.when(faulty, F.col("line")),
             "outcome": F.when(faulty, "rejected").otherwise("accepted"),
         }

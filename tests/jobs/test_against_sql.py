@@ -111,7 +111,7 @@ STATEMENTS = {
     previews.next_collector_ids: previews_sql.NEXT_COLLECTOR_IDS,
     previews.matched_collectors: previews_sql.MATCHED_COLLECTORS,
     previews.matched_gatherings: previews_sql.MATCHED_GATHERINGS,
-    previews.stored_taxon_names: previews_sql.STORED_TAXON_NAMES,
+    previews.stored_values: previews_sql.STORED_VALUES,
     previews.unstored_records: previews_sql.UNSTORED_RECORDS,
     previews.unstored_visits: previews_sql.UNSTORED_VISITS,
     previews.taken_specimen_ids: previews_sql.TAKEN_SPECIMEN_IDS,

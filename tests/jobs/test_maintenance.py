@@ -3,10 +3,13 @@
 import random
 from collections import defaultdict
 from itertools import pairwise
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from accessio.jobs import checks, checks_sql, exchange, maintenance, refresh
+from accessio.jobs import checks, checks_sql, exchange, maintenance, previews, refresh
 from accessio.model.specimens import (
     COLLECTION,
     COLLECTOR,
@@ -75,6 +78,41 @@ def test_rewritten_tables_hold_the_same_rows_in_their_own_files(spark, data_dir,
     assert path.startswith(warehouse.root)
 
 
+def test_compacted_files_follow_each_other_in_key_order(spark, sample_dir, warehouse, as_if_large):
+    maintenance.compact_tables(spark, sample_dir, warehouse.root)
+    (path,) = Warehouse(spark, warehouse.root).paths(SPECIMEN)
+    files = sorted(Path(path.removeprefix("file:")).glob("*.parquet"))
+    ids = [n for file in files for n in pq.read_table(file)[SPECIMEN.id].to_pylist()]
+    assert len(files) > 1 and ids == sorted(ids)
+
+
+def test_a_restore_keeps_id_counters_and_origins(spark, warehouse, tmp_path):
+    rows = record(1, batch_no=4), record(2, site_id=7, batch_no=5)
+    clean_and_load(warehouse, COLLECTION, frame(spark, STAGING, *rows), by_delivery=True)
+    for table in (SPECIMEN, GATHERING):
+        warehouse.delete(table, spark.range(2, 3).toDF(GATHERING.id))
+
+    maintenance.restore_tables(spark, warehouse.root, str(tmp_path / "restored"))
+    restored = Warehouse(spark, str(tmp_path / "restored"))
+    assert restored.last_id(GATHERING) == 2
+    assert_same_rows(restored.read(GATHERING.with_origin()).select(GATHERING.id, "batch_no"), [(1, 4)])
+
+
+def test_a_repeated_import_adds_no_rejected_line(spark, collection, warehouse):
+    data_dir = collection(import_lines=[{"file_name": f"{n}.csv", "line": "cut off"} for n in "ab"])
+    for _ in range(2):
+        exchange.import_and_load(spark, data_dir, warehouse.root)
+    rejected = Warehouse(spark, warehouse.root).read(REJECTED_LINES)
+    assert_same_rows(rejected.select("file", "line"), [("a.csv", "cut off"), ("b.csv", "cut off")])
+
+
+def test_looking_up_a_collector_who_is_stored_twice_fails_on_request(spark, collection):
+    collectors = [{"gathering_responsible_id": n, "name": "Ana"} for n in (1, 2)]
+    data_dir = collection(specimen_staging=[record()], gathering_responsible=collectors)
+    with pytest.raises(SparkRuntimeException, match="several rows offer a gathering_responsible_id"):
+        previews.stored_values(spark, data_dir, ambiguous="fail").collect()
+
+
 @pytest.fixture
 def damaged_dir(collection):
     tables = stored_base_record()

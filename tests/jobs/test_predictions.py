@@ -8,6 +8,7 @@ import pytest
 
 from accessio.jobs.predictions import predict_cost, predict_kingdom
 from tests.support.compare import assert_same_rows
+from tests.support.one_by_one import Collection
 from tests.support.rows import read_rows, record, stored_base_record
 
 
@@ -29,7 +30,8 @@ def test_kingdoms_are_suggested_better_than_by_naming_the_commonest(spark, large
     )
 
     judged = [row for row in rows if row.kingdom_name is not None]
-    commonest = mode(row.kingdom_name for row in judged)
+    taught = (r["kingdom_name"] for r in Collection(larger_dir).catalogue() if r["specimen_description"])
+    commonest = mode(name for name in taught if name is not None)
     errors = sum(row.kingdom_name != row.predicted_kingdom for row in judged)
     assert errors <= 0.7 * sum(row.kingdom_name != commonest for row in judged)
 
@@ -40,7 +42,8 @@ def test_costs_are_estimated_better_than_by_naming_the_median(spark, larger_dir)
     assert_same_rows([row[:2] for row in rows], staged)
 
     judged = [(cost, row.estimated_cost) for row in rows if (cost := positive_cost(row[1]))]
-    typical = median(cost for cost, _ in judged)
+    taught = (positive_cost(row["specimen_cost"]) for row in read_rows(larger_dir, "specimen"))
+    typical = median(filter(None, taught))
     error = mean(abs(math.log(estimate / cost)) for cost, estimate in judged)
     assert error <= 0.7 * mean(abs(math.log(typical / cost)) for cost, _ in judged)
 

@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from accessio.model.order_lines import LINE_ITEM, ORDERS, PART, SUPPLIER
 from accessio.model.spec import Table
-from accessio.model.specimens import COLLECTION, GATHERING, IMPORT_LINES, SPECIMEN, STAGING, TAXON
+from accessio.model.specimens import (
+    COLLECTION,
+    GATHERING,
+    IMPORT_LINES,
+    REPAIRED,
+    SPECIMEN,
+    STAGING,
+    TAXON,
+)
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -27,6 +35,7 @@ ARROW_TYPES = {
 INPUT_TABLES = (
     STAGING,
     IMPORT_LINES,
+    REPAIRED,
     *COLLECTION.tables,
     *(table.call_log for table in (SPECIMEN, TAXON, GATHERING)),
     LINE_ITEM,
