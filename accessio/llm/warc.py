@@ -12,9 +12,9 @@ BLANK_LINE = b"\r\n\r\n"
 def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
     """A record as a gzip member of its own. Headers whose value is None are left out."""
     named = {**headers, "Content-Length": len(block)}
-    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in named.items() if value is not None)]
+    lines = (f"{name}: {value}" for name, value in named.items() if value is not None)
     compressor = zlib.compressobj(level=3, wbits=GZIP_BITS)
-    record = "\r\n".join(lines).encode() + BLANK_LINE + block + BLANK_LINE
+    record = "\r\n".join(["WARC/1.1", *lines]).encode() + BLANK_LINE + block + BLANK_LINE
     return compressor.compress(record) + compressor.flush()
 
 

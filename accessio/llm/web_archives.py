@@ -41,7 +41,7 @@ EXTENT_BYTES = 2**20
 # Fetching a gap of this size costs less than another request.
 GAP_BYTES = 2**14
 ARCHIVE_NAME = "data.warc.gz"
-HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html;charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 
 PLACE = [("package", pa.string()), ("offset", pa.int64())]
 INDEX = pa.schema([*PLACE, ("length", pa.int64()), ("url", pa.string())])
@@ -108,15 +108,13 @@ def read_records(index: DataFrame) -> DataFrame:
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """Give each revisit the ``columns`` of the record it refers to, null if that is missing.
 
-    ``records`` has ``record_id`` and ``refers_to_record``, and is read twice.
+    ``records`` has ``record_id`` and ``refers_to_record``, and is read several times.
     """
-    originals = records.filter("refers_to_record IS NULL").select(
-        F.col("record_id").alias("refers_to_record"), F.struct(*columns).alias("_original")
-    )
-    is_own = F.col("refers_to_record").isNull()
-    values = {name: F.when(is_own, F.col(name)).otherwise(F.col("_original")[name]) for name in columns}
-    joined = records.join(originals, "refers_to_record", "left")
-    return joined.withColumns(values).select(records.columns)
+    is_revisit = F.col("refers_to_record").isNotNull()
+    originals = records.filter(~is_revisit)
+    offered = originals.select(F.col("record_id").alias("refers_to_record"), *columns)
+    revisits = records.filter(is_revisit).drop(*columns).join(offered, "refers_to_record", "left")
+    return originals.unionByName(revisits)
 
 
 def _write_partition(folder: str, moment: datetime, batches: Batches) -> Iterator[pa.RecordBatch]:
