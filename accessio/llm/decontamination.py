@@ -57,16 +57,16 @@ def find_contamination(
     candidates = materialize(hits.filter("count >= needed").select("doc_id", "passage"))
 
     verified = shingles.verify_containment(texts, candidates, items, threshold)
-    match = F.struct("containment", "n_shared", F.col("n_shingles").cast("long").alias("n_shingles"))
-    best = verified.groupBy("doc_id", F.col("passage.item_id")).agg(F.max(match).alias("match"))
-    return best.select("doc_id", "item_id", "match.n_shared", "match.n_shingles", "match.containment")
+    best = F.max(F.struct("containment", "n_shared", "n_shingles")).alias("best")
+    by_item = verified.groupBy("doc_id", F.col("passage.item_id")).agg(best)
+    return by_item.select("doc_id", "item_id", "best.*")
 
 
 def _sign_items(benchmark: DataFrame, words: int, threshold: float) -> DataFrame:
     """Each distinct item's shingles, its ``signature``, and how much of that a match has."""
     own_words = shingles.plain_words("text").alias("words")
     items = benchmark.select("item_id", own_words).filter("item_id IS NOT NULL").distinct()
-    items = items.filter("size(words) > 0").withColumn("width", F.least(F.size("words"), F.lit(words)))
+    items = items.withColumn("width", F.least(F.size("words"), F.lit(words))).filter("width > 0")
     starts = shingles.shingle_starts(F.col("words"), F.col("width"))
     hashes = F.transform(starts, lambda at: shingles.shingle_hash(F.col("words"), at, words))
     items = items.select(

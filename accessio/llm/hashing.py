@@ -44,7 +44,8 @@ def byte_window_hashes(data: np.ndarray, size: int) -> np.ndarray:
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each span of bytes, quickest for short ones such as words."""
     eights, lengths = _eights(data), ends - starts
-    hashes = mix((eights[starts] & LOW_BYTES[np.minimum(lengths, 8)]) ^ mix(lengths.view(np.uint64)))
+    heads = eights[starts] & LOW_BYTES[np.minimum(lengths, 8)]
+    hashes = mix(heads ^ mix(lengths.view(np.uint64)))
     longer = np.flatnonzero(lengths > 8)
     for done in (8, 16, 24):
         rest = lengths[longer] - done

@@ -75,7 +75,7 @@ class Bands:
 
 
 def scan_licenses(docs: DataFrame, templates: DataFrame, bands: Bands = Bands()) -> DataFrame:
-    """Per ``doc_id``: its ``licenses`` by name, the best ``license`` and that one's ``containment``.
+    """Per ``doc_id``: its ``licenses`` by name, the best ``license`` and its ``containment``.
 
     ``templates`` has any number of wordings, as ``text``, for each ``license``. One matches a text
     that has ``bands.threshold`` of its three-word shingles; retrieval presumes that these stand
@@ -86,10 +86,15 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, bands: Bands = Bands())
     """
     texts, wordings = texts_of(docs), _prepare(templates)
     index = _index_pieces(wordings, bands)
-    keys = _band_keys(_windows(texts), bands, lambda pair, singles: F.array(pair, *singles))
-    collisions = keys.select("doc_id", "key").join(broadcast_if_few(index, index.count()), "key")
-    pieces = collisions.groupBy("doc_id", "passage", "needed").agg(F.countDistinct("piece").alias("n"))
-    candidates = materialize(pieces.filter("n >= needed").select("doc_id", "passage"))
+    keys = _with_keys(_windows(texts), bands, F.array(_band_key(), *_row_keys()))
+    candidates = materialize(
+        keys.select("doc_id", "key")
+        .join(broadcast_if_few(index, index.count()), "key")
+        .groupBy("doc_id", "passage", "needed")
+        .agg(F.count_distinct("piece").alias("pieces"))
+        .filter("pieces >= needed")
+        .select("doc_id", "passage")
+    )
 
     name = F.col("passage.license")
     matches = shingles.verify_containment(texts, candidates, wordings, bands.threshold)
@@ -125,12 +130,9 @@ def _index_pieces(wordings: DataFrame, bands: Bands) -> DataFrame:
     hashes = F.transform(F.slice("hashes", start + 1, PIECE), lambda h: h.bitwiseAND(HASH_MASK))
     pieces = wordings.select("passage", needed.alias("needed"), "hashes", starts)
     paired_sizes = [size for size in range(1, PIECE + 1) if bands.rows(size) == 2]
-
-    def choose(pair: Column, singles: list[Column]) -> Column:
-        is_paired = F.size(F.array_distinct("hashes")).isin(paired_sizes)
-        return F.when(is_paired, F.array(pair)).otherwise(F.array(*singles))
-
-    keyed = _band_keys(pieces.withColumn("hashes", hashes), bands, choose)
+    is_paired = F.size(F.array_distinct("hashes")).isin(paired_sizes)
+    keys = F.when(is_paired, F.array(_band_key())).otherwise(F.array(*_row_keys()))
+    keyed = _with_keys(pieces.withColumn("hashes", hashes), bands, keys)
     return materialize(keyed.select("key", "passage", "piece", "needed"))
 
 
@@ -145,8 +147,8 @@ def _windows(texts: DataFrame) -> DataFrame:
     )
 
 
-def _band_keys(sets: DataFrame, bands: Bands, choose) -> DataFrame:
-    """A row per ``key`` that ``choose`` picks from those of each band and of its two rows."""
+def _with_keys(sets: DataFrame, bands: Bands, keys: Column) -> DataFrame:
+    """A row for each band of the MinHash signature of ``hashes``, and each ``key`` of ``keys``."""
     numbers = random.Random(0)
     multipliers = (
         F.struct(*(F.lit(numbers.getrandbits(HASH_BITS) | 1).cast("long").alias(n) for n in "ab"))
@@ -159,10 +161,18 @@ def _band_keys(sets: DataFrame, bands: Bands, choose) -> DataFrame:
         permuted = (F.get("hashes", at) * F.col(multiplier) for at in range(WINDOW))
         return F.least(*(value.bitwiseAND(HASH_MASK) for value in permuted))
 
-    def packed(high: str, low: str) -> Column:
-        return F.shiftleft(high, HASH_BITS).bitwiseOR(F.col(low))
-
     signed = banded.withColumns({"least_a": least("a"), "least_b": least("b")})
-    singles = [packed("a", "least_a"), packed("b", "least_b")]
-    keys = choose(F.bitwise_not(packed("least_a", "least_b")), singles)
     return signed.withColumn("key", F.explode(keys))
+
+
+def _band_key() -> Column:
+    """Both rows of a band as one number, which is negative and so no key of a single row."""
+    return F.bitwise_not(_packed("least_a", "least_b"))
+
+
+def _row_keys() -> list[Column]:
+    return [_packed("a", "least_a"), _packed("b", "least_b")]
+
+
+def _packed(high: str, low: str) -> Column:
+    return F.shiftleft(high, HASH_BITS).bitwiseOR(F.col(low))

@@ -67,12 +67,10 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
     ``corpus`` describes.
     """
     texts = texts_of(docs)
-    span = F.struct("kind_no", "start", "end", "kind", "is_proven", "probability")
-    listed = _accepted_spans(texts, model).groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
-    spans = F.transform(
-        F.sort_array(F.coalesce("spans", F.array())),
-        lambda s: F.struct(*(s[n].alias(n) for n in ("kind", "start", "end", "is_proven", "probability"))),
-    )
+    span = F.struct("kind", "start", "end", "is_proven", "probability").alias("span")
+    ranked = F.collect_list(F.struct("kind_no", span)).alias("spans")
+    listed = _accepted_spans(texts, model).groupBy("doc_id").agg(ranked)
+    spans = F.coalesce(F.sort_array("spans")["span"], F.array())
     return texts.select("doc_id").join(listed, "doc_id", "left").withColumn("spans", spans)
 
 
@@ -107,7 +105,7 @@ def redact_personal_data(docs: DataFrame, model: SpanModel | None = None) -> Dat
 
 
 def propose_spans(texts: DataFrame) -> DataFrame:
-    """Each candidate span of ``texts_of`` documents, with the ``LABELERS``' votes and ``FEATURES``."""
+    """Each candidate span of ``texts_of`` documents, with its votes and ``FEATURES``."""
     span, before = F.col("span"), F.col("before")
     is_proven = _by_kind(lambda kind: kind.proof and kind.proof(span))
     is_strict = _by_kind(lambda kind: kind.strict and span.rlike(kind.strict))
@@ -130,8 +128,8 @@ def propose_spans(texts: DataFrame) -> DataFrame:
         "is_assigned": is_assigned.cast("int"),
         "is_supported": (F.greatest(*LABELERS) > 0).cast("int"),
     }
-    judged = _matches(texts).withColumn("is_proven", is_proven).withColumns(votes).withColumns(features)
-    judged = judged.withColumn("length", F.length(span)).drop("span", "before")
+    voted = _matches(texts).withColumn("is_proven", is_proven).withColumns(votes)
+    judged = voted.withColumns(features | {"length": F.length(span)}).drop("span", "before")
 
     # A match ends after all the gaps and matches of its kind up to it.
     so_far = Window.partitionBy("doc_id", "kind_no").orderBy("match_no")
@@ -142,7 +140,8 @@ def propose_spans(texts: DataFrame) -> DataFrame:
 
 def train_span_model(candidates: DataFrame) -> SpanModel:
     """Fit the label model and the classifier to the pattern counts of all ``propose_spans``."""
-    patterns = sorted(candidates.groupBy("kind_no", "is_proven", *LABELERS, *FEATURES).count().collect())
+    counted = candidates.groupBy("kind_no", "is_proven", *LABELERS, *FEATURES).count()
+    patterns = sorted(counted.collect())
 
     def table(*names: str) -> np.ndarray:
         return np.array([[row[name] for name in names] for row in patterns]).reshape(-1, len(names))
@@ -153,12 +152,14 @@ def train_span_model(candidates: DataFrame) -> SpanModel:
     features = np.column_stack([votes, *(table(name) == value for name, value in values)])
     weights = fit_classifier(features.astype(float), labels.posteriors, counts)
     names = [*LABELERS, *(f"{name}={value}" for name, value in values)]
-    return SpanModel(dict(zip(LABELERS, labels.accuracies.tolist())), dict(zip(names, weights.tolist())))
+    accuracies = dict(zip(LABELERS, labels.accuracies.tolist()))
+    return SpanModel(accuracies, dict(zip(names, weights.tolist())))
 
 
 def _accepted_spans(texts: DataFrame, model: SpanModel | None) -> DataFrame:
     candidates = materialize(propose_spans(texts))
-    scored = candidates.withColumn("probability", (model or train_span_model(candidates)).probability())
+    model = model or train_span_model(candidates)
+    scored = candidates.withColumn("probability", model.probability())
     return scored.filter("is_proven OR probability > 0.5")
 
 
@@ -170,7 +171,8 @@ def _matches(texts: DataFrame) -> DataFrame:
         return matches if kind.is_plain_words else F.when(F.col("has_signs"), matches)
 
     def with_gaps(kind: Kind) -> Column:
-        pairs = F.arrays_zip(F.col(kind.name).alias("span"), F.split("text", kind.finder).alias("gap"))
+        gaps = F.split("text", kind.finder)
+        pairs = F.arrays_zip(F.col(kind.name).alias("span"), gaps.alias("gap"))
         return F.when(F.size(kind.name) > 0, F.slice(pairs, 1, F.size(kind.name)))
 
     searched = texts.withColumn("has_signs", F.col("text").rlike(SIGNS))

@@ -76,7 +76,7 @@ MAIL_PROVIDERS = any_of("aol gmail gmx hotmail icloud orange outlook proton web
 KEY_PREFIXES = any_of("AKIA ASIA AIza gh[opsu]_ glpat- sk- sk_live_ xox[abp]-")
 STREET_WORDS = any_of("Avenue Ave Boulevard Blvd Court Drive Lane Place Road Rd Street St Way")
 # Words before a span that mark it as the number or name of a thing.
-THING_CUES = "build checksum commit doi hash invoice isbn md5 model order serial sha1 sha256 version"
+THING_CUES = "build checksum commit doi hash invoice isbn md5 model order serial sha version"
 
 PROVEN_KINDS = (
     Kind(
@@ -144,7 +144,8 @@ LEARNED_KINDS = (
     ),
     Kind(
         "name",
-        rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++(?= \p{{Lu}})(?<!\b(?iu:{any_of(TITLES)})) \p{{Lu}}\p{{Ll}}++",
+        rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++(?= \p{{Lu}})(?<!\b(?iu:{any_of(TITLES)}))"
+        r" \p{Lu}\p{Ll}++",
         cues=f"{TITLES} name named patient regards signed sincerely",
         strict=f"^{GIVEN_NAMES} {FAMILY_NAMES}$",
         listed=f"^{GIVEN_NAMES} | {FAMILY_NAMES}$",

@@ -48,7 +48,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_tokens(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Write the documents to a token store, and report each as it is read back."""
     folder = store_dir or new_folder(spark, "tokens")
@@ -63,7 +66,7 @@ def stored_tokens(
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal data in each document: the proven spans in counts and a digest, and all spans."""
+    """Each document's personal data: the proven spans in counts and a digest, and all spans."""
     proven = F.filter("spans", lambda span: span["is_proven"])
 
     def count(kind: str) -> Column:

@@ -78,8 +78,8 @@ class SeekableReader:
     def read(self, frames: np.ndarray) -> Iterator[tuple[np.ndarray, list[bytes]]]:
         """The content of the ascending ``frames``, in groups that were fetched by one read."""
         decompressor = zstandard.ZstdDecompressor()
-        bounds = run_bounds(frames - np.arange(len(frames)), self.plain_offsets[frames] // READ_BYTES)
-        for low, high in pairwise(bounds):
+        skipped, stretch = frames - np.arange(len(frames)), self.plain_offsets[frames] // READ_BYTES
+        for low, high in pairwise(run_bounds(skipped, stretch)):
             group = frames[low:high]
             edges = self._offsets[group[0] : group[-1] + 2].tolist()
             data = read_range(self._file, edges[0], edges[-1] - edges[0])

@@ -57,7 +57,7 @@ def verify_containment(
     size = F.size("shingles")
     total, widths = passages.agg(F.sum(size), F.collect_set("width")).first()
     known = passages.select(
-        "passage", size.alias("n_shingles"), F.explode("shingles").alias("shingle")
+        "passage", size.cast("long").alias("n_shingles"), F.explode("shingles").alias("shingle")
     )
     suspects = broadcast_if_few(candidates.select("doc_id"), candidates.count())
     words, width = F.col("words"), F.col("width")

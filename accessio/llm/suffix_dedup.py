@@ -86,8 +86,19 @@ def maximal_repeats(
     pieces = search_buckets(texts, _windows(shortest), search, crowd)
     marked = with_spans(texts, pieces).filter("spans IS NOT NULL")
     marked = materialize(marked.mapInArrow(_mark_runs, MARKED_SCHEMA))
+    starts = _left_diverse_suffixes(marked, shortest)
 
-    # Most pieces only continue another. A repeat starts where the bytes on the left differ.
+    kinds = starts.groupBy("bucket", "name", "left", "suffix").agg(F.count("*").alias("copies"))
+    schema = "name struct<left: int, digest: string>, repeat string, length int"
+    in_buckets = kinds.repartition("bucket").sortWithinPartitions("bucket")
+    groups = in_buckets.mapInArrow(partial(_group_suffixes, shortest), schema)
+    found = materialize(starts.join(groups, "name").select("repeat", "length", "doc_id", "start"))
+    sizes = per_key(found, ["repeat", "length"], F.count("*").alias("n_occurrences"))
+    return sizes.join(found, ["repeat", "length"])
+
+
+def _left_diverse_suffixes(marked: DataFrame, shortest: int) -> DataFrame:
+    """The suffixes at those pieces that continue no other, as the bytes on their left differ."""
     start = F.col("start")
     byte_before = F.conv(F.hex(F.substring("text", start, 1)), 16, 10).cast("int")
     heads = marked.select("doc_id", "text", F.inline("pieces")).select(
@@ -99,9 +110,9 @@ def maximal_repeats(
     )
     is_diverse = (F.min("left") == DIVERSE) | (F.min("left") != F.max("left"))
     diverse = per_key(heads, ["bucket"], is_diverse.alias("is_diverse")).filter("is_diverse")
-    head = F.struct("start", "end", "left", "bucket")
-    wanted = heads.join(diverse, "bucket").groupBy("doc_id").agg(F.collect_list(head).alias("heads"))
-    starts = materialize(
+    listed = F.collect_list(F.struct("start", "end", "left", "bucket")).alias("heads")
+    wanted = heads.join(diverse, "bucket").groupBy("doc_id").agg(listed)
+    return materialize(
         marked.join(wanted, "doc_id")
         .select("doc_id", "text", F.inline("heads"))
         .withColumn("suffix", F.substring("text", start + 1, F.col("end") - start))
@@ -109,14 +120,6 @@ def maximal_repeats(
         .drop("text", "end")
     )
 
-    kinds = starts.groupBy("bucket", "name", "left", "suffix").agg(F.count("*").alias("copies"))
-    schema = "name struct<left: int, digest: string>, repeat string, length int"
-    in_buckets = kinds.repartition("bucket").sortWithinPartitions("bucket")
-    groups = in_buckets.mapInArrow(partial(_group_suffixes, shortest), schema)
-    found = materialize(starts.join(groups, "name").select("repeat", "length", "doc_id", "start"))
-    sizes = per_key(found, ["repeat"], F.count("*").alias("n_occurrences"))
-    return found.join(sizes, "repeat").select("repeat", "length", "n_occurrences", "doc_id", "start")
-
 
 def _windows(shortest: int) -> ByteWindows:
     return ByteWindows(size=shortest, anchor=shortest // 32 * 8 or max(shortest // 4, 1))

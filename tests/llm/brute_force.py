@@ -30,7 +30,8 @@ def repeated_spans(corpus: Mapping[int, Sequence], size: int) -> dict[int, list[
         runs = spans[doc_id]
         for start, window in enumerate(windows(units, size)):
             if counts[window] > 1:
-                runs.append((runs.pop()[0] if runs and runs[-1][1] >= start else start, start + size))
+                first = runs.pop()[0] if runs and runs[-1][1] >= start else start
+                runs.append((first, start + size))
     return spans
 
 
@@ -73,7 +74,9 @@ def containments(
 ) -> dict[tuple, float]:
     """For each text and passage name, the best share of shingles present, if it is 0.8 or more."""
     found: dict[tuple, float] = {}
-    named = [(name, own) for name, text in passages if name is not None and (own := plain_words(text))]
+    named = [
+        (name, own) for name, text in passages if name is not None and (own := plain_words(text))
+    ]
     for width, group in groupby(named, lambda passage: min(len(passage[1]), size)):
         wanted = [(name, set(windows(own, width))) for name, own in group]
         for doc_id, text in texts.items():

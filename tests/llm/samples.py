@@ -25,7 +25,7 @@ ODD_TEXTS = [
     "",
     " \t\n\r\x0b\x0c ",
     "one",
-    "Ünïcödé 漢字 😀😀 é no break line end \x1c\x85 nul\x00nul İΣ ß",
+    "Ünïcödé 漢字 😀😀 e\u0301 no\xa0break line\u2028end \x1c\x85 nul\x00nul İΣ ß",
     "  two  spaces, it's   I'll\n\n\ttabs \n <|endoftext|> x<|startoftext|>y 1234567  ",
     "z" * 3000,
 ]
@@ -40,7 +40,9 @@ CLASHING_COLUMNS = (
 def prose(seed: int, count: int) -> list[str]:
     """Words that repeat neither each other nor those of another seed, but by rare chance."""
     draw = random.Random(seed)
-    return ["".join(draw.choices("abcdefghijklmnoprstué", k=draw.randint(3, 8))) for _ in range(count)]
+    return [
+        "".join(draw.choices("abcdefghijklmnoprstué", k=draw.randint(3, 8))) for _ in range(count)
+    ]
 
 
 def passage(seed: int, count: int) -> str:
@@ -76,7 +78,9 @@ def documents(spark: SparkSession, texts: Mapping[int, str | None]) -> DataFrame
 
 def stored_texts(data_dir: str, name: str = "documents") -> dict[int, str | None]:
     rows = pq.read_table(f"{data_dir}/{name}.parquet")
-    return dict(zip(rows.column(0).to_pylist(), rows["html" if name == "pages" else "text"].to_pylist()))
+    return dict(
+        zip(rows.column(0).to_pylist(), rows["html" if name == "pages" else "text"].to_pylist())
+    )
 
 
 def by_id(result: DataFrame, *columns: str) -> dict:

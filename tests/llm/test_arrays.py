@@ -30,7 +30,9 @@ def test_words_are_those_of_a_plain_split_even_in_a_slice(texts):
 
 
 def test_a_words_hash_depends_on_all_its_bytes_and_on_no_others():
-    spellings = [b"a" * n + middle + b"a" * m for n in range(40) for m in (0, 9) for middle in (b"\0", b"b")]
+    spellings = [
+        b"a" * n + middle + b"a" * m for n in range(40) for m in (0, 9) for middle in (b"\0", b"b")
+    ]
     words = Words(pa.array([b" ".join(spellings), b"\n\n".join(spellings)]))
     assert same_classes(spellings * 2, words.hashes())
 
@@ -38,7 +40,9 @@ def test_a_words_hash_depends_on_all_its_bytes_and_on_no_others():
 @quick
 @given(st.text("ab", max_size=80).map(str.encode), st.sampled_from([1, 5, 8, 24]))
 def test_equal_byte_windows_have_equal_hashes(text, size):
-    assert same_classes(windows(text, size), byte_window_hashes(np.frombuffer(text, np.uint8), size))
+    assert same_classes(
+        windows(text, size), byte_window_hashes(np.frombuffer(text, np.uint8), size)
+    )
 
 
 @quick

@@ -28,10 +28,11 @@ def expected_licenses(texts, templates):
     matches = {doc_id: [] for doc_id in texts}
     for (doc_id, name), share in brute_force.containments(texts, templates, SHINGLE_WORDS).items():
         matches[doc_id].append((-share, name))
-    return {
-        doc_id: (sorted(name for _, name in own), min(own)[1], -min(own)[0]) if own else ([], None, None)
-        for doc_id, own in matches.items()
-    }
+    expected = dict.fromkeys(texts, ([], None, None))
+    for doc_id, own in matches.items():
+        if own:
+            expected[doc_id] = (sorted(name for _, name in own), min(own)[1], -min(own)[0])
+    return expected
 
 
 def test_items_of_any_size_are_found_in_documents_of_any_size(spark, either_join):
@@ -45,12 +46,16 @@ def test_items_of_any_size_are_found_in_documents_of_any_size(spark, either_join
         ",\n".join(prose(6, 6)).upper(),
         # An item in three parts that lie far apart, and in another order.
         f" {passage(7, 500)} ".join(" ".join(prose(104, 104)[a : a + 35]) for a in (70, 0, 35)),
-        *(f"{passage(1000 + n, 3 * n)} {text} {passage(2000 + n, n)}" for n, (_, text) in enumerate(items)),
+        *(
+            f"{passage(1000 + n, 3 * n)} {text} {passage(2000 + n, n)}"
+            for n, (_, text) in enumerate(items)
+        ),
     )
     benchmark = awkward(spark.createDataFrame(items, ITEM_SCHEMA))
     found = leaks(find_contamination(documents(spark, texts), benchmark))
     assert found == brute_force.containments(texts, items, 5)
-    assert sorted(pair for pair in found if pair[0] < 5) == [(0, 24), (2, 5), (2, 14), (3, 6), (4, 104)]
+    planted = [(0, 24), (2, 5), (2, 14), (3, 6), (4, 104)]
+    assert sorted(pair for pair in found if pair[0] < 5) == planted
 
 
 def test_no_edited_item_is_missed_by_short_signatures(spark):
@@ -71,7 +76,11 @@ def test_each_standard_wording_is_found_at_every_offset(spark, either_join):
         "released UNDER\n * the (MIT) license; all rights reserved",
         "The GNU General Public License, version 7, reserved all rights.",
         f"{passage(1, 60_000)} Apache License, Version 2.0",
-        *(f"{passage(n, n)} {text} {passage(n + 9, n % 3)}" for _, text in STANDARD for n in range(9)),
+        *(
+            f"{passage(n, n)} {text} {passage(n + 9, n % 3)}"
+            for _, text in STANDARD
+            for n in range(9)
+        ),
     )
     result = scan_licenses(documents(spark, texts), standard_templates(spark))
     found = by_id(result, "licenses", "license", "containment")
@@ -88,7 +97,9 @@ def test_edited_copies_of_own_templates_are_found(spark):
         copied = ["edit" if draw.random() < 0.06 else w for w in draw.choice(templates)[1].split()]
         texts[doc_id] = " ".join([*prose(1000 + doc_id, draw.randrange(50)), *copied, "too short"])
     rows = awkward(spark.createDataFrame([*templates, ("short", "too short")], TEMPLATE_SCHEMA))
-    found = by_id(scan_licenses(documents(spark, texts), rows), "licenses", "license", "containment")
+    found = by_id(
+        scan_licenses(documents(spark, texts), rows), "licenses", "license", "containment"
+    )
     assert found == expected_licenses(texts, templates)
     assert 100 < sum(bool(names) for names, *_ in found.values()) < 280
 
@@ -101,7 +112,8 @@ def test_bands_reach_their_probability_for_pieces_of_every_size(bands):
 def test_empty_tables_give_no_matches(spark):
     some, none = documents(spark, {1: passage(1, 20)}), documents(spark, {})
     items = spark.createDataFrame([(1, passage(1, 20))], ITEM_SCHEMA)
-    assert leaks(find_contamination(none, items)) == leaks(find_contamination(some, items.limit(0))) == {}
+    assert find_contamination(none, items).collect() == []
+    assert find_contamination(some, items.limit(0)).collect() == []
     assert scan_licenses(none, standard_templates(spark)).collect() == []
     assert by_id(scan_licenses(some, standard_templates(spark).limit(0)), "licenses") == {1: []}
 
@@ -110,5 +122,7 @@ def test_the_queries_find_all_that_the_sample_corpus_has(spark, larger_dir):
     texts, items = stored_texts(larger_dir), list(stored_texts(larger_dir, "benchmark").items())
     expected = brute_force.containments(texts, items, 5)
     assert expected and leaks(queries.benchmark_leaks(spark, larger_dir)) == expected
-    found = by_id(queries.document_licenses(spark, larger_dir), "licenses", "license", "containment")
+    found = by_id(
+        queries.document_licenses(spark, larger_dir), "licenses", "license", "containment"
+    )
     assert found == expected_licenses(texts, STANDARD)

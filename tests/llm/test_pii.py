@@ -8,7 +8,12 @@ import pytest
 
 from accessio.llm import queries
 from accessio.llm.corpus import texts_of
-from accessio.llm.pii import find_personal_data, propose_spans, redact_personal_data, train_span_model
+from accessio.llm.pii import (
+    find_personal_data,
+    propose_spans,
+    redact_personal_data,
+    train_span_model,
+)
 from accessio.llm.weak_supervision import fit_classifier, fit_label_model
 from tests.llm import brute_force
 from tests.llm.samples import by_id, documents, numbered, passage, prose, stored_texts

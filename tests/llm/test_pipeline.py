@@ -6,6 +6,7 @@ import corpus_pipeline
 from accessio.llm import byte_bpe
 from accessio.llm.memo import tokenizer_file
 from accessio.llm.queries import BYTE_RANKS
+from tests.llm.brute_force import words
 from tests.llm.samples import by_id, documents, numbered, passage, table
 
 ITEM = passage(99, 20)
@@ -56,6 +57,6 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, data_dir, name):
         assert by_id(result, "n_tokens").keys() == texts.keys()
     else:
         assert result.dtypes == docs.dtypes
-        kept = (0, 1) if name == "quality_rules" else texts
-        assert by_id(result, "text") == {doc_id: texts[doc_id] for doc_id in kept}
+        fewest = 10 if name == "quality_rules" else 0
+        assert by_id(result, "text") == {i: t for i, t in texts.items() if len(words(t)) >= fewest}
     assert STAGES[name](spark, documents(spark, {}), data_dir).collect() == []

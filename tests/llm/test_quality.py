@@ -6,7 +6,16 @@ import pytest
 from accessio.llm import quantiles, queries
 from accessio.llm.quality import COUNTS, judge_quality
 from tests.llm import brute_force
-from tests.llm.samples import awkward, by_id, documents, numbered, passage, prose, stored_texts, table
+from tests.llm.samples import (
+    awkward,
+    by_id,
+    documents,
+    numbered,
+    passage,
+    prose,
+    stored_texts,
+    table,
+)
 from tests.support.compare import assert_same_rows
 
 
@@ -34,7 +43,9 @@ def test_counts_and_base_rules_are_exact(spark):
 
 def test_a_text_is_judged_by_its_own_language_and_source(spark, at_both_sizes):
     def marked_up(seed):
-        return " ".join(f"<{word}>" if n % 4 == 0 else word for n, word in enumerate(prose(seed, 60)))
+        return " ".join(
+            f"<{word}>" if n % 4 == 0 else word for n, word in enumerate(prose(seed, 60))
+        )
 
     def compounds(seed):
         return " ".join(word * 3 for word in prose(seed, 60))

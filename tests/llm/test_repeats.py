@@ -72,7 +72,9 @@ def test_the_stack_scan_finds_each_maximal_repeat_with_all_its_occurrences(texts
         (suffixes[array.order[low]][:length], {places[index] for index in array.order[low:high]})
         for length, low, high in array.maximal_repeats(shortest)
     ]
-    assert sorted(found) == sorted(brute_force.maximal_repeats(dict(enumerate(texts)), shortest).items())
+    assert sorted(found) == sorted(
+        brute_force.maximal_repeats(dict(enumerate(texts)), shortest).items()
+    )
 
 
 @CROWDS
@@ -116,14 +118,18 @@ def test_maximal_repeats_are_whole_and_have_all_their_occurrences(spark, crowd):
     )
 
 
-@pytest.mark.parametrize("operator", [remove_repeated_bytes, remove_repeated_words, maximal_repeats])
+@pytest.mark.parametrize(
+    "operator", [remove_repeated_bytes, remove_repeated_words, maximal_repeats]
+)
 def test_no_rows_give_no_rows(spark, operator):
     assert operator(documents(spark, {})).collect() == []
 
 
 def test_the_queries_report_the_sample_corpus(spark, sample_dir):
     texts = stored_texts(sample_dir)
-    found = by_id(queries.repeated_bytes(spark, sample_dir), "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    found = by_id(
+        queries.repeated_bytes(spark, sample_dir), "n_bytes", "n_removed", "n_spans", "kept_sha256"
+    )
     assert found == {
         doc_id: (size, size - len(kept), len(spans), sha256(kept).hexdigest())
         for doc_id, (size, spans, kept) in without_repeated_bytes(texts).items()

@@ -24,11 +24,12 @@ MOMENT = datetime(2025, 3, 20, 12, tzinfo=timezone.utc)
 def expected_report(pages):
     payloads = {page_id: (html or "").encode() for page_id, html in sorted(pages.items())}
     latest = {payload: page_id for page_id, payload in payloads.items() if len(payload) >= 1000}
-    return {
-        page_id: (len(payload), sha1(payload).hexdigest())
-        + (("response", None) if latest.get(payload, page_id) == page_id else ("revisit", latest[payload]))
-        for page_id, payload in payloads.items()
-    }
+    report = {}
+    for page_id, payload in payloads.items():
+        holder = latest.get(payload, page_id)
+        role = ("response", None) if holder == page_id else ("revisit", holder)
+        report[page_id] = (len(payload), sha1(payload).hexdigest(), *role)
+    return report
 
 
 def resource(payload):
@@ -51,12 +52,16 @@ def test_pages_come_back_and_large_repeats_are_revisits(spark, tmp_path):
     assert [found[n][3] for n in range(7)] == [2, 2, None, None, None, 6, None]
 
 
-def test_packages_are_sound_zip_files_whose_index_finds_single_records(spark, tmp_path, monkeypatch):
+def test_packages_are_sound_zip_files_whose_index_finds_single_records(
+    spark, tmp_path, monkeypatch
+):
     monkeypatch.setattr(web_archives, "PACKAGE_RECORDS", 4)
     rows = [(n, f"http://example.com/{n}", f"<p>{n}</p>") for n in range(20)]
     pages, folder = spark.createDataFrame(rows, PAGE_SCHEMA), tmp_path / "a crawl"
     assert web_archives.write_packages(pages, str(folder), MOMENT).count() >= 5
-    archives = [zipfile.ZipFile(path).read("archive/data.warc.gz") for path in folder.glob("*.wacz")]
+    archives = [
+        zipfile.ZipFile(path).read("archive/data.warc.gz") for path in folder.glob("*.wacz")
+    ]
     assert gzip.decompress(b"".join(archives)).count(b"WARC-Type: response") == 20
 
     (folder / "left-by-a-lost-task.wacz").write_bytes(b"PK")
@@ -70,10 +75,14 @@ def test_packages_are_sound_zip_files_whose_index_finds_single_records(spark, tm
 @pytest.mark.parametrize("limit", [zipfile.ZIP64_LIMIT, 100, 10])
 def test_members_are_located_with_and_without_zip64(monkeypatch, limit):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", limit)
-    contents = {"first": b"1" * 50, "é/second": passage(1, 90_000).encode(), "third": b"3", "none": b""}
+    contents = {
+        "first": b"1" * 50, "é/second": passage(1, 90_000).encode(), "third": b"3", "none": b""
+    }
     with zipfile.ZipFile(written := io.BytesIO(), "w") as package:
         for number, (name, content) in enumerate(contents.items()):
-            package.writestr(name, content, zipfile.ZIP_DEFLATED if number % 2 else zipfile.ZIP_STORED)
+            package.writestr(
+                name, content, zipfile.ZIP_DEFLATED if number % 2 else zipfile.ZIP_STORED
+            )
         package.comment = b"PK\x05\x06 in a comment is no directory PK\x05\x06"
     assert (b"PK\x06\x06" in written.getvalue()[-200:]) == (limit <= 100)
     file = pa.BufferReader(written.getvalue())
@@ -96,8 +105,11 @@ def test_what_is_no_zip_file_is_refused(data):
 
 def test_packages_of_other_writers_are_read(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)
-    chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n2;x\r\nin\r\n6\r\n parts\r\n0\r\n\r\n"
-    indexed = [resource(b"listed"), warc.format_record({"Content-Type": "application/http"}, chunked)]
+    chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
+    chunked += b"2;x\r\nin\r\n6\r\n parts\r\n0\r\n\r\n"
+    indexed = [
+        resource(b"listed"), warc.format_record({"Content-Type": "application/http"}, chunked)
+    ]
     lines = (
         json.dumps({"filename": "a.warc.gz", "offset": str(offset), "length": str(len(record))})
         for record, offset in zip(indexed, accumulate(map(len, indexed), initial=0))
