@@ -134,8 +134,9 @@ def load(records: str = CLEAN, from_empty: bool = False, **stored: str) -> str:
     records, each with the ``reason`` for which it is refused, if any. A table named in ``stored``
     is read from there.
     """
-    sources = {name: stored.get(name, name) for name in TABLES}
-    old_tables = ", ".join(f"old_{n} AS (FROM {s} WHERE {not from_empty})" for n, s in sources.items())
+    old_tables = ", ".join(
+        f"old_{name} AS (FROM {stored.get(name, name)} WHERE {not from_empty})" for name in TABLES
+    )
     return f"""
     WITH {old_tables},
     screened AS (

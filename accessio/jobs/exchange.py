@@ -93,7 +93,8 @@ def split_collection(
     Each is a folder that any job can take as its input. Null and empty names are kingdoms too.
     Returns every row written, as read back, with the number of ``copies`` in all the sets.
     """
-    read, output_dir = open_tables(spark, data_dir).read, output_dir or new_folder(spark, "kingdoms")
+    read = open_tables(spark, data_dir).read
+    output_dir = output_dir or new_folder(spark, "kingdoms")
     tables = split_by(COLLECTION, read, TAXON, folder_name(F.col("kingdom_name")), output_dir)
     row = ["table_name", "row_id"]
     written = union_all(

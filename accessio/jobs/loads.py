@@ -242,7 +242,8 @@ def retry_quarantine(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     Returns every copy with its ``first_reason`` and its ``status``: 'released', or why it stays.
     ``accessio.plans.quarantine`` gives the rules.
     """
-    report = release_quarantined(open_warehouse(spark, warehouse_dir), COLLECTION, RECORD.quarantine)
+    warehouse = open_warehouse(spark, warehouse_dir)
+    report = release_quarantined(warehouse, COLLECTION, RECORD.quarantine)
     return report.select(RECORD.id, F.col("reason").alias("first_reason"), "status")
 
 

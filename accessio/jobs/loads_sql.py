@@ -48,7 +48,8 @@ _MERGED = {
 GROWN_CATALOGUE_IGNORING_CASE = f"""
     {load(_ONE_SPELLING, **_MERGED)}
     SELECT grown.* REPLACE (
-        coalesce(stored.gathering_responsible, grown.gathering_responsible) AS gathering_responsible)
+        coalesce(stored.gathering_responsible, grown.gathering_responsible)
+        AS gathering_responsible)
     FROM ({_GROWN}) grown LEFT JOIN {stored_visits()} stored USING (gathering_id)"""
 
 

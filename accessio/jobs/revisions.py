@@ -61,9 +61,10 @@ def correct_specimens(
 
         origins = draft.read(SPECIMEN.with_origin()).drop(*SPECIMEN.attributes)
         latest = table_rows(versions.filter(F.isnull("to_batch")), SPECIMEN, draft.read)
+        latest = latest.join(origins, SPECIMEN.id)
         in_parallel(
             spark,
-            lambda: draft.merge(SPECIMEN, versions.select(SPECIMEN.id), latest.join(origins, SPECIMEN.id)),
+            lambda: draft.merge(SPECIMEN, versions.select(SPECIMEN.id), latest),
             lambda: draft.merge(HISTORY, versions.select(*HISTORY.key), versions),
         )
     return _versions(warehouse.read(SPECIMEN), warehouse.read)

@@ -34,7 +34,8 @@ def nearest_distances(points: DataFrame, group: Sequence[str]) -> DataFrame:
     has_other = (F.col("left.box") != F.col("right.box")) | (F.col("left.count") > 1)
 
     def within_reach(pairs: DataFrame) -> DataFrame:
-        reach = F.min(F.when(has_other, span_squared())).over(Window.partitionBy(*group, "left.box"))
+        of_box = Window.partitionBy(*group, "left.box")
+        reach = F.min(F.when(has_other, span_squared())).over(of_box)
         return pairs.withColumn("reach", reach).filter(gap_squared() <= F.col("reach"))
 
     pairs = _descend(places, group, within_reach).filter(has_other)
@@ -44,14 +45,15 @@ def nearest_distances(points: DataFrame, group: Sequence[str]) -> DataFrame:
 
 @scoped
 def diameters_beyond(points: DataFrame, group: Sequence[str], limit: float) -> DataFrame:
-    """Each ``group`` with points more than ``limit`` apart, and its greatest straight ``distance``."""
+    """Each ``group`` with points over ``limit`` apart, and its greatest straight ``distance``."""
     diagonal = sum((F.max(axis) - F.min(axis)) ** 2 for axis in AXES)
     wide = per_key(points, group, (diagonal > limit**2).alias("is_wide")).filter("is_wide")
     places = materialize(points.join(wide, list(group)).groupBy(*group, *AXES).count())
 
     def far_enough(pairs: DataFrame) -> DataFrame:
-        sure = per_key(pairs, group, F.greatest(F.max(gap_squared()), F.lit(limit**2)).alias("sure"))
-        return pairs.join(sure, list(group)).filter(span_squared() >= F.col("sure"))
+        sure = F.greatest(F.max(gap_squared()), F.lit(limit**2)).alias("sure")
+        bounded = pairs.join(per_key(pairs, group, sure), list(group))
+        return bounded.filter(span_squared() >= F.col("sure"))
 
     pairs = _descend(places, group, far_enough).filter(gap_squared() > limit**2)
     return pairs.groupBy(*group).agg(F.sqrt(F.max(gap_squared())).alias("distance"))

@@ -138,7 +138,11 @@ def rebuild(warehouse: Warehouse, model: Model) -> None:
 
 
 def fill_tables(
-    warehouse: Warehouse, model: Model, accepted: DataFrame, near: Near, origin: Column | None = None
+    warehouse: Warehouse,
+    model: Model,
+    accepted: DataFrame,
+    near: Near,
+    origin: Column | None = None,
 ) -> dict[Table, DataFrame]:
     """Add the unstored rows of screened records, parents first, and return them.
 

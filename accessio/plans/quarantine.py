@@ -52,7 +52,7 @@ def release_quarantined(
 
         order = [DELIVERY, *record_columns(main, main.supplied), *model.record.columns, "_notes"]
         first = dedupe_by_key(new_rows(passing, near[main].toDF(*key), key), key, order)
-        status = F.when(F.col("_first"), "released").otherwise(F.coalesce("reason", F.lit("duplicate")))
+        status = F.coalesce(REASON.name, F.when(F.col("_first"), "released").otherwise("duplicate"))
         marked = mark_matches(judged, materialize(first.select(COPY_ID)), [COPY_ID], "_first")
         report = marked.select(*model.record.columns, "_notes.*", status.alias("status"))
         report = materialize(report, report_dir)

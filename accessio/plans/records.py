@@ -47,7 +47,8 @@ def stored_near(records: DataFrame, model: Model, read: Reader) -> dict[Table, D
     def named(table: Table) -> DataFrame:
         if table in model.tables or table.generates_ids:
             sources = {name: table.sources[name] for name in table.match_key}
-            return project_entity(records, {n: s for n, s in sources.items() if s in records.columns})
+            carried = {name: own for name, own in sources.items() if own in records.columns}
+            return project_entity(records, carried)
         return union_all(
             project_entity(records, {table.id: child.sources[link.column]})
             for child in model.lineage

@@ -34,16 +34,18 @@ def retract(
     """
     spark, main = warehouse.spark, model.tables[-1]
     warehouse.create(RETRACTED, model.record.quarantine)
-    later = new_rows(staging.filter(F.col(DELIVERY) > batch_no), warehouse.read(RETRACTED), [DELIVERY])
+    standing = new_rows(staging, warehouse.read(RETRACTED), [DELIVERY])
+    later = clean(standing.filter(F.col(DELIVERY) > batch_no), model, within=[DELIVERY])
     refused = warehouse.read(model.record.quarantine.with_origin())
-    accepted = new_rows(clean(later, model, within=[DELIVERY]), refused, [*model.record.key, DELIVERY])
+    accepted = new_rows(later, refused, [*model.record.key, DELIVERY])
 
     with kept_briefly(accepted) as accepted, warehouse.transaction() as draft:
 
         def take_back(table: Table) -> DataFrame:
             key = record_key(table)
             own = warehouse.read(table.with_origin()).filter(F.col(DELIVERY) == batch_no)
-            named = spell_out(own.select(*table.match_key, F.struct("*").alias("row")), table, warehouse.read)
+            keyed = own.select(*table.match_key, F.struct("*").alias("row"))
+            named = spell_out(keyed, table, warehouse.read)
             heirs = per_key(accepted, key, F.min(DELIVERY).alias(DELIVERY))
             judged = materialize(named.join(heirs, key, "left"))
             if table == main:

@@ -207,7 +207,8 @@ class Warehouse:
             return self.spark.range(0).selectExpr(*nulls).limit(0)
         files = (table.schema, *paths)
         if files not in self._scans:
-            self._scans[files] = _load(self.spark.read.format("parquet").schema(table.schema), paths)
+            reader = self.spark.read.format("parquet").schema(table.schema)
+            self._scans[files] = _load(reader, paths)
         return self._scans[files]
 
     def _locate(self, table: Table, keys: DataFrame) -> tuple[list[str], list[str]]:
@@ -237,7 +238,12 @@ class Warehouse:
         return sum(not name.startswith(("_", ".")) for name in names)
 
     def _write(
-        self, table: Table, rows: DataFrame, kept: list[str], validate: bool, near: Near | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        kept: list[str],
+        validate: bool,
+        near: Near | None = None,
     ) -> DataFrame:
         """Write ``rows`` aside, check them, and make them and the ``kept`` paths the table."""
         folder = f"{self.root}/{table.name}/{uuid4().hex}"

@@ -20,7 +20,9 @@ def test_a_gathering_stored_under_any_spelling_is_used_again(spark, collection,
         record(gathering_id=gathering_id, gathering_responsible_id=collector, gathering_date=day)
         for gathering_id, collector, day in ((2, 2, days[1]), (3, 1, days[2]), (4, 2, days[2]))
     ]
-    staged = [record(10 + n, gathering_responsible="ana ", gathering_date=days[n]) for n in range(4)]
+    staged = [
+        record(10 + n, gathering_responsible="ana ", gathering_date=days[n]) for n in range(4)
+    ]
     data_dir = collection(**tables, specimen_staging=staged)
 
     added = loads.load_ignoring_case(spark, data_dir, warehouse.root).filter("is_new")
@@ -46,7 +48,10 @@ def test_only_sound_records_of_new_ids_vote(spark, collection, warehouse):
         for n, genus in enumerate(genera[taxon_id])
     ]
     # These two are outvoted on their taxon, but cannot agree on their site.
-    staged += [record(n, taxon_id=101, genus_name=g, site_id=7, latitude=g) for n, g in ((2, "Piper"), (3, "P"))]
+    staged += [
+        record(n, taxon_id=101, genus_name=g, site_id=7, latitude=g)
+        for n, g in ((2, "Piper"), (3, "P"))
+    ]
     data_dir = collection(**stored_base_record(), specimen_staging=staged)
 
     added = loads.load_by_majority(spark, data_dir, warehouse.root).filter("is_new")
@@ -70,7 +75,9 @@ def test_a_retry_judges_every_copy_and_accounts_for_it(spark, stocked):
         (record(5, taxon_id=101, genus_name="other", batch_no=7), "taxon_conflict"),
     ]
     stocked.create(QUARANTINE)
-    stocked.append(QUARANTINE, frame(spark, QUARANTINE, *(row | {"reason": "old"} for row, _ in copies)))
+    stocked.append(
+        QUARANTINE, frame(spark, QUARANTINE, *(row | {"reason": "old"} for row, _ in copies))
+    )
 
     report = loads.retry_quarantine(spark, stocked.root)
     assert_same_rows(report, [(row[RECORD.id], "old", status) for row, status in copies])
@@ -82,11 +89,17 @@ def test_a_retry_judges_every_copy_and_accounts_for_it(spark, stocked):
     )
     assert_same_rows(
         read(QUARANTINE).select(RECORD.id, "batch_no", "reason"),
-        [(row[RECORD.id], row["batch_no"], status) for row, status in copies if status != "released"],
+        [
+            (row[RECORD.id], row["batch_no"], status)
+            for row, status in copies
+            if status != "released"
+        ],
     )
 
 
-def test_repaired_records_are_released_in_the_order_of_their_deliveries(spark, collection, warehouse):
+def test_repaired_records_are_released_in_the_order_of_their_deliveries(
+    spark, collection, warehouse
+):
     copies = [
         (record(2, taxon_id=101, genus_name="later", delivery_no=9), "duplicate"),
         (record(3, taxon_id=101, genus_name="other", delivery_no=9), "released"),

@@ -54,9 +54,14 @@ def km(a, b):
     return great_circle_metres(a, b) / 1000
 
 
-def test_a_day_is_listed_exactly_if_two_of_its_sites_are_too_far_apart(spark, data_dir, at_both_sizes):
+def test_a_day_is_listed_exactly_if_two_of_its_sites_are_too_far_apart(
+    spark, data_dir, at_both_sizes
+):
     widest = [max((km(*pair) for pair in combinations(own, 2)), default=0) for own in GROUPS]
-    found = {row[0]: (row.sites, row.extent_km) for row in check_collector_travel(spark, data_dir).collect()}
+    found = {
+        row[0]: (row.sites, row.extent_km)
+        for row in check_collector_travel(spark, data_dir).collect()
+    }
     assert found == {
         group: (len(GROUPS[group]), pytest.approx(extent, abs=0.001))
         for group, extent in enumerate(widest)

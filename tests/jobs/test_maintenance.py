@@ -95,7 +95,9 @@ def test_a_restore_keeps_id_counters_and_origins(spark, warehouse, tmp_path):
     maintenance.restore_tables(spark, warehouse.root, str(tmp_path / "restored"))
     restored = Warehouse(spark, str(tmp_path / "restored"))
     assert restored.last_id(GATHERING) == 2
-    assert_same_rows(restored.read(GATHERING.with_origin()).select(GATHERING.id, "batch_no"), [(1, 4)])
+    assert_same_rows(
+        restored.read(GATHERING.with_origin()).select(GATHERING.id, "batch_no"), [(1, 4)]
+    )
 
 
 def test_a_repeated_import_adds_no_rejected_line(spark, collection, warehouse):
@@ -109,7 +111,9 @@ def test_a_repeated_import_adds_no_rejected_line(spark, collection, warehouse):
 def test_looking_up_a_collector_who_is_stored_twice_fails_on_request(spark, collection):
     collectors = [{"gathering_responsible_id": n, "name": "Ana"} for n in (1, 2)]
     data_dir = collection(specimen_staging=[record()], gathering_responsible=collectors)
-    with pytest.raises(SparkRuntimeException, match="several rows offer a gathering_responsible_id"):
+    with pytest.raises(
+        SparkRuntimeException, match="several rows offer a gathering_responsible_id"
+    ):
         previews.stored_values(spark, data_dir, ambiguous="fail").collect()
 
 

@@ -30,7 +30,9 @@ def test_kingdoms_are_suggested_better_than_by_naming_the_commonest(spark, large
     )
 
     judged = [row for row in rows if row.kingdom_name is not None]
-    taught = (r["kingdom_name"] for r in Collection(larger_dir).catalogue() if r["specimen_description"])
+    taught = (
+        r["kingdom_name"] for r in Collection(larger_dir).catalogue() if r["specimen_description"]
+    )
     commonest = mode(name for name in taught if name is not None)
     errors = sum(row.kingdom_name != row.predicted_kingdom for row in judged)
     assert errors <= 0.7 * sum(row.kingdom_name != commonest for row in judged)

@@ -19,7 +19,9 @@ IDENTITY = ("specimen_id", "taxon_id", "site_id", "gathering_responsible", "gath
 
 def corrected(data_dir):
     tables = Collection(data_dir)
-    versions = {row["specimen_id"]: [(values(row, revisions.VERSION), None)] for row in tables.catalogue()}
+    versions = {
+        row["specimen_id"]: [(values(row, revisions.VERSION), None)] for row in tables.catalogue()
+    }
     for batch_no, records in deliveries(data_dir):
         records = [row for row in records if row["specimen_id"] in versions]
         refused = tables.load(records, batch_no)
@@ -46,7 +48,8 @@ def retracted(data_dir, taken_back):
                     later[table, values(row, record_key(table))].append(row)
 
     for table in reversed(COLLECTION.tables):
-        for row in [row for row in tables.rows[table].values() if row.get("batch_no") == taken_back]:
+        added = [row for row in tables.rows[table].values() if row.get("batch_no") == taken_back]
+        for row in added:
             name = tables.rows[COLLECTOR].get(row.get(COLLECTOR.id), {}).get("name")
             key = values(row | {"gathering_responsible": name}, record_key(table))
             heir = next(iter(later[table, key]), {})
@@ -80,8 +83,12 @@ def test_report_and_tables(spark, on_each, sample_dir, awkward_dirs, empty_dir,
 
 
 def test_corrections_go_on_after_a_stop_and_with_later_deliveries(spark, collection, warehouse):
-    staged = [record(specimen_cost=cost, batch_no=n) for n, cost in enumerate(("7", "7", "10.50"), 1)]
-    at_first, in_full = (collection(**stored_base_record(), specimen_staging=s) for s in (staged[:1], staged))
+    staged = [
+        record(specimen_cost=cost, batch_no=n) for n, cost in enumerate(("7", "7", "10.50"), 1)
+    ]
+    at_first, in_full = (
+        collection(**stored_base_record(), specimen_staging=s) for s in (staged[:1], staged)
+    )
     revisions.correct_specimens(spark, at_first, warehouse.root)
     with pytest.raises(Stopped), stopping_after(0):
         revisions.correct_specimens(spark, in_full, warehouse.root)

@@ -20,17 +20,23 @@ def odd_kingdoms_dir(collection):
 
 
 @pytest.mark.parametrize("inputs", ["sample_dir", "odd_kingdoms_dir", "empty_dir"])
-def test_each_kingdom_gets_what_its_specimens_need_and_can_be_read_alone(spark, request, tmp_path, inputs):
+def test_each_kingdom_gets_what_its_specimens_need_and_can_be_read_alone(
+    spark, request, tmp_path, inputs
+):
     data_dir, output = request.getfixturevalue(inputs), tmp_path / "by kingdom"
     whole = Collection(data_dir)
     rows = {(row["kingdom_name"], "taxon", n) for n, row in whole.rows[TAXON].items()}
-    rows |= {(r["kingdom_name"], t.name, r[t.id]) for r in whole.catalogue() for t in COLLECTION.tables}
+    rows |= {
+        (r["kingdom_name"], t.name, r[t.id]) for r in whole.catalogue() for t in COLLECTION.tables
+    }
     copies = Counter(row[1:] for row in rows)
     report = split_collection(spark, data_dir, str(output))
     assert_same_rows(report, [(*row, copies[row[1:]]) for row in rows])
 
     parts = [row for folder in output.iterdir() for row in Collection(str(folder)).catalogue()]
-    assert_same_rows(*([values(row, RECORD.columns) for row in side] for side in (parts, whole.catalogue())))
+    assert_same_rows(
+        *([values(row, RECORD.columns) for row in side] for side in (parts, whole.catalogue()))
+    )
 
 
 def test_a_reference_that_leads_nowhere_is_found(spark, collection):

@@ -40,7 +40,9 @@ def test_each_rule_links_what_it_should_and_no_more(spark):
 
 def test_shared_field_work_links_names_of_any_length(spark):
     team = ", ".join(f"Member{n} Surname{n}" for n in range(40))
-    sites = {"Ana Gil": (1, 2), "Ana Gll": (1,), "Ada Gil": (9,), "Eva Mora": (3, 4), "Eva Mor": (3,)}
+    sites = {
+        "Ana Gil": (1, 2), "Ana Gll": (1,), "Ada Gil": (9,), "Eva Mora": (3, 4), "Eva Mor": (3,)
+    }
     sites |= {team: (5, 6), f"{team}x": (5,)}
     rows = [row for name, own in sites.items() for row in trips(name, *own)]
     linked = link_identities(spark.createDataFrame(rows, SIGHTING)).filter("name != person")

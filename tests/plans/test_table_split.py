@@ -35,7 +35,9 @@ def test_a_repeating_group_of_four_columns_is_proposed_whole(spark):
     draw = random.Random(7)
     sessions = [[draw.randrange(12) for _ in range(4)] for _ in range(300)]
     rows = [(n, *draw.choice(sessions), draw.randrange(400)) for n in range(3000)]
-    wide = spark.createDataFrame(rows, "ticket_id int, hall int, day int, slot int, host int, seat int")
+    wide = spark.createDataFrame(
+        rows, "ticket_id int, hall int, day int, slot int, host int, seat int"
+    )
     assert columns_by_table(propose_split(wide).collect()) == {
         "hall_day_slot_host": ["hall_day_slot_host_id", "hall", "day", "slot", "host"],
         "ticket": ["ticket_id", "seat", "hall_day_slot_host_id"],
