@@ -9,6 +9,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,22 +86,25 @@ def follow(
     by_name[stream].start(Inbox(spark, inbox_dir), warehouse_dir, **trigger).awaitTermination()
 
 
-def all_jobs() -> list[Job]:
-    batch_jobs = [
+def public_functions(*modules: ModuleType) -> list[Job]:
+    return [
         function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
     ]
-    return [*batch_jobs, *BACKFILLS, follow]
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="accessio", description="Run one job on a collection.")
+def all_jobs() -> list[Job]:
+    return [*public_functions(*JOB_MODULES), *BACKFILLS, follow]
+
+
+def build_parser(jobs: Sequence[Job] = ()) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="accessio", description="Run one job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in all_jobs():
+    for job in jobs or all_jobs():
         summary = job.__doc__.splitlines()[0].replace("``", "")
         command = commands.add_parser(job.__name__, help=summary, description=job.__doc__)
         command.set_defaults(job=job)
@@ -119,9 +123,9 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument("--" + parameter.name.replace("_", "-"), default=default, type=convert)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Job] = ()) -> None:
     """Run the job, save its result or show the first rows, and remove its scratch files."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, save_dir = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("accessio").setLevel(logging.INFO)
