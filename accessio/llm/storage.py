@@ -40,4 +40,4 @@ def read_range(file: pa.NativeFile, offset: int, size: int) -> bytes:
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     if path.startswith(("/", "file:")):
         return fs.LocalFileSystem(), re.sub("^file:/*", "/", path)
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
