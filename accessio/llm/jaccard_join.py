@@ -2,9 +2,10 @@
 
 Equal texts are first reduced to one. An ``lsh_forest`` then says which of the distinct texts may
 be similar. These are dealt into blocks of bounded size, so that texts with a common trie node
-mostly share a block, and two blocks with a common node make a tile. A task compares the texts of
-a tile exactly, by one matrix product, and reports per text how many it is linked to and the least
-one that it is connected with. So a large group is spread over many tasks and yields no pairs.
+mostly share a block. The texts by which two blocks meet in a node make a tile. A task compares the
+texts of a tile exactly, by one matrix product, and reports per text how many it is linked to and
+the least one that it is connected with. So a large group is spread over many tasks and yields no
+pairs.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from accessio.llm.lsh_forest import Forest, shared_nodes
 from accessio.llm.words import Words
 from accessio.operators.components import connected_components
 from accessio.operators.frames import per_key
+from accessio.operators.keys import repoint
 from accessio.runtime.scratch import materialize
 
 BLOCK_TEXTS = 400
@@ -59,8 +61,9 @@ def jaccard_join(
     )
     members = materialize(shared_nodes(forest, distinct.filter("signature IS NOT NULL")))
     placed = _deal_into_blocks(members, distinct, block_texts)
-    tiled = texts.withColumnRenamed("doc_id", "text_id").join(placed, "text_id")
-    tiled = tiled.join(_tiles(members, placed), "block").repartition("low", "high")
+    tiled = texts.withColumnRenamed("doc_id", "text_id").join(_meetings(members, placed), "text_id")
+    sides = {"low": F.least("block", "met"), "high": F.greatest("block", "met")}
+    tiled = tiled.withColumn("met", F.explode("met")).withColumns(sides).repartition("low", "high")
     found = materialize(
         tiled.sortWithinPartitions("low", "high", "text_id").mapInArrow(
             partial(_compare_tiles, words, Fraction(str(forest.threshold))),
@@ -81,18 +84,20 @@ def jaccard_join(
 def _deal_into_blocks(members: DataFrame, distinct: DataFrame, block_texts: int) -> DataFrame:
     """A ``block`` for each candidate. Texts with one least hub share as few blocks as hold them."""
     share = F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / block_texts))
-    texts = members.groupBy("text_id").agg(F.min("hub").alias("hub")).join(distinct, "text_id")
+    hubs = materialize(members.groupBy("text_id").agg(F.min("hub").alias("hub")))
+    # The fringe of a large group reaches its centre only by way of other hubs.
+    texts = repoint(repoint(hubs, "hub", hubs), "hub", hubs).join(distinct, "text_id")
     parts = per_key(texts, ["hub"], F.ceil(F.sum(share.cast("decimal(18, 9)"))).alias("parts"))
     block = F.xxhash64("hub", F.pmod(F.xxhash64("text_id"), F.col("parts").cast("long")))
     return materialize(texts.join(parts, "hub").select("text_id", "copies", block.alias("block")))
 
 
-def _tiles(members: DataFrame, placed: DataFrame) -> DataFrame:
-    """For each ``block``, the tiles ``low``, ``high`` that it is a side of."""
-    reached = members.join(placed, "text_id").select("node", "block").distinct()
-    tiles = reached.toDF("node", "low").join(reached.toDF("node", "high"), "node")
-    sides = F.explode(F.array_distinct(F.array("low", "high"))).alias("block")
-    return tiles.filter("low <= high").select("low", "high").distinct().select("*", sides)
+def _meetings(members: DataFrame, placed: DataFrame) -> DataFrame:
+    """Add to each placed text the blocks that it has ``met`` in a node, its own among them."""
+    entries = members.join(placed, "text_id")
+    present = per_key(entries, ["node"], F.collect_set("block").alias("met"))
+    met = F.array_distinct(F.flatten(F.collect_list("met"))).alias("met")
+    return entries.join(present, "node").groupBy(*placed.columns).agg(met)
 
 
 def _merge_tiles(found: DataFrame) -> DataFrame:
