@@ -29,6 +29,7 @@ from accessio.llm.words import Words
 from accessio.operators.components import connected_components
 from accessio.operators.frames import per_key
 from accessio.operators.keys import repoint
+from accessio.operators.membership import sieve
 from accessio.runtime.scratch import materialize
 
 BLOCK_TEXTS = 400
@@ -61,7 +62,8 @@ def jaccard_join(
     )
     members = materialize(shared_nodes(forest, distinct.filter("signature IS NOT NULL")))
     placed = _deal_into_blocks(members, distinct, block_texts)
-    tiled = texts.withColumnRenamed("doc_id", "text_id").join(_meetings(members, placed), "text_id")
+    candidates = sieve(texts.withColumnRenamed("doc_id", "text_id"), placed.select("text_id"))
+    tiled = candidates.join(_meetings(members, placed), "text_id")
     sides = {"low": F.least("block", "met"), "high": F.greatest("block", "met")}
     tiled = tiled.withColumn("met", F.explode("met")).withColumns(sides).repartition("low", "high")
     found = materialize(
