@@ -6,6 +6,10 @@ mostly share a block. The texts by which two blocks meet in a node make a tile.
 texts of a tile exactly, by one matrix product, and reports per text how many it is linked to and
 the least one that it is connected with. So a large group is spread over many tasks and yields no
 pairs.
+
+Most of a large group needs no tiles. Jaccard distance is a metric, so the texts within half the
+allowed distance of one set, here the consensus of a few members, are all linked to each other.
+The links within such a core are counted without comparing any two of its texts.
 """
 
 from __future__ import annotations
@@ -14,28 +18,28 @@ import hashlib
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accessio.llm.batches import Batches, blocks, run_bounds, whole_groups
 from accessio.llm.corpus import bytes_of
 from accessio.llm.hashing import rolling_hashes
 from accessio.llm.lsh_forest import Forest, shared_nodes
+from accessio.llm.overlaps import least_connected, shingle_sets
 from accessio.llm.words import Words
 from accessio.operators.components import connected_components
-from accessio.operators.frames import per_key
+from accessio.operators.frames import distinct_keys, per_key
 from accessio.operators.keys import repoint
 from accessio.operators.membership import sieve
 from accessio.runtime.scratch import materialize
 
 BLOCK_TEXTS = 400
 BLOCK_BYTES = 2**21
-# Shingles that enter one matrix product.
-MATRIX_COLUMNS = 4096
+# The members whose consensus is the centre of a large group. Any choice gives the same result.
+VOTERS = 9
 
 
 def jaccard_join(
@@ -61,17 +65,20 @@ def jaccard_join(
         )
     )
     members = materialize(shared_nodes(forest, distinct.filter("signature IS NOT NULL")))
-    placed = _deal_into_blocks(members, distinct, block_texts)
-    candidates = sieve(texts.withColumnRenamed("doc_id", "text_id"), placed.select("text_id"))
-    tiled = candidates.join(_meetings(members, placed), "text_id")
+    grouped = _group_by_hub(members, distinct, block_texts)
+    texts = sieve(texts.withColumnRenamed("doc_id", "text_id"), grouped.select("text_id"))
+    threshold = Fraction(forest.threshold).limit_denominator(10**6)
+
+    placed = _deal_into_blocks(grouped.withColumn("core", F.lit(None).cast("long")))
+    if not (large := placed.filter("parts > 1")).isEmpty():
+        cores = _find_cores(large, texts, words, (1 + threshold) / 2)
+        placed = _deal_into_blocks(grouped.join(cores, "text_id", "left"))
     sides = {"low": F.least("block", "met"), "high": F.greatest("block", "met")}
-    tiled = tiled.withColumn("met", F.explode("met")).withColumns(sides).repartition("low", "high")
-    found = materialize(
-        tiled.sortWithinPartitions("low", "high", "text_id").mapInArrow(
-            partial(_compare_tiles, words, Fraction(str(forest.threshold))),
-            "text_id long, leader long, links long",
-        )
-    )
+    tiled = texts.join(_meetings(members, placed), "text_id").withColumn("met", F.explode("met"))
+    tiled = tiled.withColumns(sides).repartition(*sides).sortWithinPartitions(*sides, "text_id")
+    compare = partial(_compare_tiles, words, threshold)
+    found = tiled.mapInArrow(compare, "text_id long, leader long, links long")
+    found = materialize(found.unionByName(_links_within_cores(placed)))
     return (
         signed.select("doc_id", "content")
         .join(distinct.join(_merge_tiles(found), "text_id", "left"), "content")
@@ -83,23 +90,58 @@ def jaccard_join(
     )
 
 
-def _deal_into_blocks(members: DataFrame, distinct: DataFrame, block_texts: int) -> DataFrame:
-    """A ``block`` for each candidate. Texts with one least hub share as few blocks as hold them."""
-    share = F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / block_texts))
-    hubs = materialize(members.groupBy("text_id").agg(F.min("hub").alias("hub")))
+def _group_by_hub(members: DataFrame, distinct: DataFrame, block_texts: int) -> DataFrame:
+    """Each candidate's least ``hub``, its ``copies``, and the ``share`` of a block it fills."""
+    hubs = members.groupBy("text_id").agg(F.min("hub").alias("hub"))
     # The fringe of a large group reaches its centre only by way of other hubs.
     texts = repoint(repoint(hubs, "hub", hubs), "hub", hubs).join(distinct, "text_id")
-    parts = per_key(texts, ["hub"], F.ceil(F.sum(share.cast("decimal(18, 9)"))).alias("parts"))
-    block = F.xxhash64("hub", F.pmod(F.xxhash64("text_id"), F.col("parts").cast("long")))
-    return materialize(texts.join(parts, "hub").select("text_id", "copies", block.alias("block")))
+    share = F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / block_texts)).cast("decimal(18,9)")
+    return materialize(texts.select("text_id", "hub", "copies", share.alias("share")))
+
+
+def _deal_into_blocks(texts: DataFrame) -> DataFrame:
+    """Add a ``block``. A hub's core, and its other texts, fill as few ``parts`` as hold them."""
+    texts = texts.withColumn("group", F.xxhash64("hub", "core"))
+    parts = per_key(texts, ["group"], F.ceil(F.sum("share")).cast("long").alias("parts"))
+    block = F.xxhash64("group", F.pmod(F.xxhash64("text_id"), "parts"))
+    return materialize(texts.join(parts, "group").withColumn("block", block))
+
+
+def _find_cores(large: DataFrame, texts: DataFrame, size: int, threshold: Fraction) -> DataFrame:
+    """Each ``text_id`` that similar to its group's consensus, with the group's hub as ``core``."""
+
+    def measure(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, ["block"], "text"):
+            is_voter = rows["is_voter"].to_numpy(zero_copy_only=False)
+            groups = shingle_sets(rows["text"], size, run_bounds(rows["block"].to_numpy()))
+            is_near = [sets.near_consensus(is_voter[own], threshold) for own, sets in groups]
+            yield rows.select(["text_id", "core"]).filter(np.concatenate(is_near) & ~is_voter)
+
+    drawn = F.row_number().over(Window.partitionBy("hub").orderBy(F.xxhash64("text_id")))
+    voters = large.select("hub", "text_id", drawn.alias("drawn")).filter(F.col("drawn") <= VOTERS)
+    voters = voters.join(distinct_keys(large, ["hub", "block"]), "hub")
+    columns = ["text_id", "block", F.col("hub").alias("core")]
+    rows = large.select(*columns, F.lit(False).alias("is_voter"))
+    rows = texts.join(rows.union(voters.select(*columns, F.lit(True))), "text_id")
+    rows = rows.repartition("block").sortWithinPartitions("block")
+    return materialize(rows.mapInArrow(measure, "text_id long, core long"))
+
+
+def _links_within_cores(placed: DataFrame) -> DataFrame:
+    texts = placed.filter("core IS NOT NULL")
+    cores = per_key(texts, ["core"], F.min("text_id").alias("leader"), F.sum("copies").alias("all"))
+    return texts.join(cores, "core").selectExpr("text_id", "leader", "`all` - copies AS links")
 
 
 def _meetings(members: DataFrame, placed: DataFrame) -> DataFrame:
-    """Add to each placed text the blocks that it has ``met`` in a node, its own among them."""
-    entries = members.join(placed, "text_id")
-    present = per_key(entries, ["node"], F.collect_set("block").alias("met"))
+    """Each text with the blocks that it has ``met`` in a node, but for those of its own core."""
+    entries = members.select("text_id", "node").join(placed, "text_id")
+    present = materialize(entries.select("node", "group", "core", "block").distinct())
+    visitors = distinct_keys(present, ["node", "group", "core"]).toDF("node", "visitor", "own_core")
+    seen = visitors.join(present, "node").filter("(core = own_core) IS NOT TRUE")
+    seen = per_key(seen, ["node", "visitor"], F.collect_set("block")).toDF("node", "group", "met")
     met = F.array_distinct(F.flatten(F.collect_list("met"))).alias("met")
-    return entries.join(present, "node").groupBy(*placed.columns).agg(met)
+    return entries.join(seen, ["node", "group"]).groupBy("text_id", "copies", "block").agg(met)
 
 
 def _merge_tiles(found: DataFrame) -> DataFrame:
@@ -144,48 +186,13 @@ def _compare_tiles(size: int, threshold: Fraction, batches: Batches) -> Iterator
         ids, copies, block, low, high = (
             tiles[name].to_numpy() for name in ("text_id", "copies", "block", "low", "high")
         )
-        words = Words(tiles["text"])
-        rows, firsts = words.windows(size)
-        entries = np.sort(rows << 32 | words.window_numbers(firsts, size))
-        entries = entries[run_bounds(entries)[:-1]]
-        rows, shingles = entries >> 32, entries & 0xFFFFFFFF
-        offsets = np.searchsorted(rows, np.arange(len(tiles) + 1))
-        sizes = np.diff(offsets)
         leaders, links = np.empty_like(ids), np.empty_like(ids)
-        for start, end in pairwise(run_bounds(low, high)):
-            tile, own = slice(start, end), slice(offsets[start], offsets[end])
-            common = _count_common(rows[own] - start, shingles[own], end - start)
-            union = sizes[tile, None] + sizes[tile] - common
-            is_linked = common * threshold.denominator >= union * threshold.numerator
-            np.fill_diagonal(is_linked, False)
+        for tile, sets in shingle_sets(tiles["text"], size, run_bounds(low, high)):
+            is_linked = sets.links(threshold)
             # The links within a block belong to the tile that it makes with itself.
-            if low[start] != high[start]:
+            if low[tile.start] != high[tile.start]:
                 is_linked &= block[tile, None] != block[tile]
-            leaders[tile] = ids[tile][_least_connected(is_linked)]
+            leaders[tile] = ids[tile][least_connected(is_linked)]
             links[tile] = is_linked @ copies[tile]
         found = pa.record_batch({"text_id": ids, "leader": leaders, "links": links})
         yield found.filter(links > 0)
-
-
-def _count_common(rows: np.ndarray, shingles: np.ndarray, count: int) -> np.ndarray:
-    """For any two different rows, how many shingles both have."""
-    order = np.argsort(shingles)
-    holders = np.diff(run_bounds(shingles[order]))
-    rows = rows[order[np.repeat(holders > 1, holders)]]
-    columns = np.repeat(np.arange(np.count_nonzero(holders > 1)), holders[holders > 1])
-    common = np.zeros((count, count), np.int64)
-    for start, end in pairwise(run_bounds(columns // MATRIX_COLUMNS)):
-        matrix = np.zeros((count, columns[end - 1] % MATRIX_COLUMNS + 1), np.float32)
-        matrix[rows[start:end], columns[start:end] % MATRIX_COLUMNS] = 1
-        common += (matrix @ matrix.T).astype(np.int64)
-    return common
-
-
-def _least_connected(is_linked: np.ndarray) -> np.ndarray:
-    """For each row of an adjacency matrix, the first row that it is connected with."""
-    least = np.arange(len(is_linked))
-    while True:
-        nearby = np.where(is_linked, least, least[:, None]).min(axis=1)
-        if np.array_equal(nearby, least):
-            return least
-        least = nearby[nearby]

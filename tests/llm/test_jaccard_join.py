@@ -7,7 +7,8 @@ from accessio.llm import queries
 from accessio.llm.jaccard_join import BLOCK_TEXTS, jaccard_join
 from accessio.llm.lsh_forest import Forest
 from tests.llm import brute_force
-from tests.llm.samples import by_id, documents, numbered, passage, prose, stored_texts
+from tests.llm.samples import by_id, documents, numbered, passage, prose, stored_texts, table
+from tests.support.metrics import measured
 
 
 def edited(words, seed, edits):
@@ -46,6 +47,17 @@ def test_classes_and_links_are_those_of_comparing_all_pairs(spark, block_texts):
     assert [found[n] for n in (0, 1, 2, 3, 33)] == [(0, 1), (0, 1), (2, 0), (3, 0), (4, 1)]
 
 
+def test_the_work_on_a_large_group_of_close_copies_grows_in_proportion(spark):
+    def rows_shuffled(count):
+        docs = table(spark, ((n, edited(prose(1, 200), n, 1)) for n in range(count)))
+        with measured(spark) as work:
+            found = by_id(jaccard_join(docs, block_texts=4), "class_id", "n_links")
+        assert set(found.values()) == {(0, count - 1)}
+        return work["shuffled"]
+
+    assert rows_shuffled(3000) < 11 * rows_shuffled(300)
+
+
 def test_no_rows_give_no_rows(spark):
     assert jaccard_join(documents(spark, {})).collect() == []
 
@@ -72,7 +84,9 @@ def test_pairs_on_the_threshold_meet_as_often_as_promised():
     )
     depths = forest.choose_depths({})
     matched = np.cumprod(left == right, axis=2).sum(axis=2)
-    assert (matched >= depths).any(axis=1).mean() == pytest.approx(forest.recall_at(depths), abs=0.02)
+    assert (matched >= depths).any(axis=1).mean() == pytest.approx(
+        forest.recall_at(depths), abs=0.02
+    )
 
 
 def test_a_forest_too_small_for_its_recall_is_refused():
