@@ -62,9 +62,9 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
 
     Positions count code points, and ``end`` is exclusive. Spans are in the order of ``KINDS``, then
     of their starts; those of different kinds may overlap. A span is listed if its kind's proof
-    holds or the classifier accepts it. Without a ``model``, one is trained on ``docs``. A null or
-    empty text has no spans, and no rows give no rows. Ids and further columns are treated as
-    ``corpus`` describes.
+    holds, or if no proof settles it and the classifier accepts it. Without a ``model``, one is
+    trained on ``docs``. A null or empty text has no spans, and no rows give no rows. Ids and
+    further columns are treated as ``corpus`` describes.
     """
     texts = texts_of(docs)
     span = F.struct("kind", "start", "end", "is_proven", "probability").alias("span")
@@ -115,7 +115,7 @@ def propose_spans(texts: DataFrame) -> DataFrame:
     is_assigned = before.rlike("""[=:] ?["']?$""")
     is_monotonous = span.rlike(r"^(\S++) \1$|^\W?(\w)(?:\W*+\2)++$")
     votes = {
-        "regex_form": _vote(F.coalesce(F.col("is_proven"), is_strict), ~F.col("is_proven")),
+        "regex_form": _vote((F.col("proof") > 0) | is_strict, F.col("proof") < 0),
         "regex_monotony": _vote(F.lit(False), is_monotonous),
         "gazetteer": _vote(is_listed, is_harmless),
         "context_cue": _vote(is_cued, F.lit(False)),
@@ -128,26 +128,26 @@ def propose_spans(texts: DataFrame) -> DataFrame:
         "is_assigned": is_assigned.cast("int"),
         "is_supported": (F.greatest(*LABELERS) > 0).cast("int"),
     }
-    voted = _matches(texts).withColumn("is_proven", is_proven).withColumns(votes)
+    voted = _matches(texts).withColumn("proof", _vote(is_proven, ~is_proven)).withColumns(votes)
     judged = voted.withColumns(features | {"length": F.length(span)}).drop("span", "before")
 
     # A match ends after all the gaps and matches of its kind up to it.
     so_far = Window.partitionBy("doc_id", "kind_no").orderBy("match_no")
     end = F.sum(F.col("gap") + F.col("length")).over(so_far).cast("int")
     placed = judged.withColumn("end", end).withColumn("start", F.col("end") - F.col("length"))
-    return placed.fillna({"is_proven": False}).drop("match_no", "gap", "length")
+    return placed.drop("match_no", "gap", "length")
 
 
 def train_span_model(candidates: DataFrame) -> SpanModel:
     """Fit the label model and the classifier to the pattern counts of all ``propose_spans``."""
-    counted = candidates.groupBy("kind_no", "is_proven", *LABELERS, *FEATURES).count()
+    counted = candidates.groupBy("kind_no", "proof", *LABELERS, *FEATURES).count()
     patterns = sorted(counted.collect())
 
     def table(*names: str) -> np.ndarray:
         return np.array([[row[name] for name in names] for row in patterns]).reshape(-1, len(names))
 
-    votes, (kinds, is_proven, counts) = table(*LABELERS), table("kind_no", "is_proven", "count").T
-    labels = fit_label_model(votes, kinds.astype(int), counts, is_proven > 0)
+    votes, (kinds, proofs, counts) = table(*LABELERS), table("kind_no", "proof", "count").T
+    labels = fit_label_model(votes, kinds.astype(int), counts, proofs)
     values = sorted({(name, row[name]) for row in patterns for name in FEATURES})
     features = np.column_stack([votes, *(table(name) == value for name, value in values)])
     weights = fit_classifier(features.astype(float), labels.posteriors, counts)
@@ -160,7 +160,8 @@ def _accepted_spans(texts: DataFrame, model: SpanModel | None) -> DataFrame:
     candidates = materialize(propose_spans(texts))
     model = model or train_span_model(candidates)
     scored = candidates.withColumn("probability", model.probability())
-    return scored.filter("is_proven OR probability > 0.5")
+    accepted = scored.filter("proof > 0 OR proof = 0 AND probability > 0.5")
+    return accepted.withColumn("is_proven", F.col("proof") > 0)
 
 
 def _matches(texts: DataFrame) -> DataFrame:

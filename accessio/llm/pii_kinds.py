@@ -21,7 +21,7 @@ class Kind:
     finder: str
     # Words before a span that announce the kind.
     cues: str
-    # A match that passes this is personal data whatever the labelers say.
+    # Settles a match whatever the labelers say, unless it gives null.
     proof: Callable[[Column], Column] | None = None
     # A form that little else has.
     strict: str | None = None
@@ -52,6 +52,12 @@ def _is_card(span: Column) -> Column:
     return F.length(_digits(span)).between(13, 19) & F.call_function("luhn_check", _digits(span))
 
 
+def _is_phone(span: Column) -> Column:
+    """With too many digits, it may yet be one that has run together with the next number."""
+    count = F.length(_digits(span))
+    return F.when(count <= 15, count >= 9)
+
+
 # Common given names and family names in English, French, German and Spanish.
 GIVEN_NAMES = any_of(
     "Alejandro Alice Andrea Andreas Barbara Camille Carlos Carmen Charles Claire Daniel David "
@@ -106,7 +112,7 @@ PROVEN_KINDS = (
         "phone",
         r"\+[0-9][\x20().0-9-]+[0-9]",
         cues="call fax mobile phone tel telefon telephone teléfono téléphone",
-        proof=lambda span: F.length(_digits(span)).between(9, 15),
+        proof=_is_phone,
         listed=r"^\+(?:1|3[349]|4[149]|5[2457]|61|8[16]|91)[ (.-]",
         harmless="^.{0,8}$",
     ),
@@ -144,8 +150,10 @@ LEARNED_KINDS = (
     ),
     Kind(
         "name",
+        # Two capitalized words, unless the first is a title or only stands before a given name.
         rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++(?= \p{{Lu}})(?<!\b(?iu:{any_of(TITLES)}))"
-        r" \p{Lu}\p{Ll}++",
+        rf"(?:(?<=\b{GIVEN_NAMES})|(?! {GIVEN_NAMES} \p{{Lu}}))"
+        rf" \p{{Lu}}\p{{Ll}}++(?: {FAMILY_NAMES}\b)?",
         cues=f"{TITLES} name named patient regards signed sincerely",
         strict=f"^{GIVEN_NAMES} {FAMILY_NAMES}$",
         listed=f"^{GIVEN_NAMES} | {FAMILY_NAMES}$",

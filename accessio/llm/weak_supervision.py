@@ -28,23 +28,23 @@ def fit_label_model(
     votes: np.ndarray,
     groups: np.ndarray,
     counts: np.ndarray,
-    is_certain: np.ndarray,
+    proofs: np.ndarray,
     most_steps: int = 500,
 ) -> LabelModel:
     """Estimate reliabilities by expectation-maximisation (Dawid and Skene, 1979).
 
     A row of ``votes`` has 1, -1 or 0 for each labeler and was seen ``counts`` times. Each of the
-    numbered ``groups`` has a share of true cases of its own. Two kinds of rows anchor the classes:
-    those that ``is_certain`` marks are true, and those that nobody votes for are false.
+    numbered ``groups`` has a share of true cases of its own. Some rows anchor the classes: those
+    whose ``proofs`` are 1 or -1 are true or false, and those that nobody votes for are false.
     """
-    is_supported = (votes > 0).any(axis=1) | is_certain
+    is_supported = (votes > 0).any(axis=1) | (proofs > 0)
     accuracies = np.full(votes.shape[1], PRIOR_ACCURACY)
     shares = np.full(groups.max(initial=0) + 1, PRIOR_SHARE)
     posteriors = np.zeros(len(votes))
     for _ in range(most_steps):
         before = posteriors
         odds = _logit(shares)[groups] + votes @ _logit(accuracies)
-        posteriors = np.where(is_certain, 1.0, _sigmoid(odds) * is_supported)
+        posteriors = np.where(proofs != 0, proofs > 0, _sigmoid(odds) * is_supported)
         if np.allclose(posteriors, before, rtol=0, atol=1e-9):
             break
         right = (counts * posteriors) @ (votes > 0) + (counts * (1 - posteriors)) @ (votes < 0)

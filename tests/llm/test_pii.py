@@ -37,6 +37,7 @@ def labelled_sentences(seed, count):
                 ("Dear ", f"{pick('Maria Hans Claire')} {title}", "name"),
                 ("with Dr. ", f"{title} {pick('Weber Dubois')}", "name"),
                 ("we met ", f"{pick('John Carmen')} {pick('Smith García')}", "name"),
+                ("Yesterday ", f"{pick('Jean Hans')} {pick('Paul Peter')} Meyer", "name"),
                 ("in ", f"{title} {pick('Valley Tower Park')}", None),
                 ("at the ", f"{pick('Wilson Thomas')} {pick('Museum River')}", None),
                 ("please call ", "({}) {}-{}".format(*digits), "local_phone"),
@@ -100,7 +101,7 @@ def test_expectation_maximisation_tells_reliable_labelers_from_poor_ones():
     patterns, rows, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
     nothing = np.zeros(len(patterns), int)
 
-    model = fit_label_model(patterns, nothing, counts, nothing > 0)
+    model = fit_label_model(patterns, nothing, counts, nothing)
     assert model.accuracies == pytest.approx(accuracies, abs=0.03)
     features = np.column_stack([patterns, nothing + 1.0])
     learned = features @ fit_classifier(features, model.posteriors, counts)
@@ -113,6 +114,7 @@ def test_redaction_replaces_each_span_and_merges_overlaps(spark):
         "😀 a@b.c and 10.0.0.1.": "😀 [EMAIL] and [IP].",
         "root@10.1.2.3, 4111111111111111@bank.example": "[EMAIL], [EMAIL]",
         "ring +49 30.12.34.56 78 now": "ring [PHONE] now",
+        "visa card: 4111111111111112": "visa card: 4111111111111112",
         "nothing in 1999": "nothing in 1999",
     }
     redacted = redact_personal_data(documents(spark, numbered(*expected)))
