@@ -49,6 +49,8 @@ def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     if (count := wanted.count()) > BROADCAST_KEYS:
         return rows
+    # Equal values of different types have different hashes.
+    wanted = wanted.select(*(F.col(c).cast(rows.schema[c].dataType) for c in wanted.columns))
     words, hashed = count // KEYS_PER_WORD + 1, F.xxhash64(*wanted.columns).alias("_hash")
     word, mask = _word("_hash", words), _mask("_hash")
     summary = wanted.select(hashed).groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))

@@ -2,6 +2,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from accessio.operators import keys
+from accessio.operators.membership import sieve
 from tests.support.compare import assert_same_rows
 
 
@@ -50,6 +51,12 @@ def test_a_scalar_lookup_fails_only_if_an_ambiguous_key_is_asked_for(names, peop
         keys.scalar_lookup(names, people, ["name"], "id").collect()
 
 
+def test_a_sieve_passes_every_wanted_row_and_few_others(spark):
+    wanted = spark.range(0, 100_000, 100).selectExpr("int(id) AS id")
+    passed = {row.id for row in sieve(spark.range(100_000), wanted).collect()}
+    assert passed >= set(range(0, 100_000, 100)) and len(passed) < 3000
+
+
 def test_a_large_table_is_narrowed_to_a_small_batch(spark, configure):
     table, wanted = spark.range(10_000), spark.range(-2, 3)
     configure("spark.sql.autoBroadcastJoinThreshold", 1000)
