@@ -14,7 +14,7 @@ ID_TYPE = np.dtype("<u4")
 # Larger blocks have fewer distinct chunks per byte, and only those cost any Python.
 BLOCK_BYTES = 2**21
 # About 150 bytes each.
-REMEMBERED_CHUNKS = 700_000
+REMEMBERED_CHUNKS = 600_000
 CHUNKS_PER_CALL = 500
 
 

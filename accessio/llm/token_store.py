@@ -15,22 +15,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
 
 from accessio.llm import memo, storage
 from accessio.llm.batches import Batches, binary_array, blocks, offsets_of
 from accessio.llm.corpus import bytes_of
 from accessio.llm.seekable import SeekableReader, SeekableWriter
-from accessio.llm.words import Words
-from accessio.operators.frames import union_all
+from accessio.llm.text_encoder import TextEncoder
+from accessio.operators.frames import per_key, union_all
 from accessio.operators.running import Greatest, Total, running
 from accessio.runtime.filesystem import Folder
 from accessio.runtime.scratch import materialize
 
-SHARD_TEXT_BYTES = 128 * 2**20
+SHARD_TEXT_BYTES = 64 * 2**20
+# Any number of wanted ids may fall in one shard's range, but a row holds only about so many.
+IDS_PER_LIST = 100_000
 SHARD_SCHEMA = "file string, id_bytes long, first_doc_id long, n_docs long, n_tokens long"
-# A text whose ids tell whether a tokenizer takes any notice of the white space between words.
-SPACING_PROBE = " One two,  3\n\tit's \r\n(é) "
 
 
 def write_token_store(
@@ -79,45 +78,6 @@ def read_token_store(
     return shards.repartition(count).mapInArrow(partial(_read_shards, folder, packed), schema)
 
 
-class TextEncoder:
-    """Encodes blocks of texts. If white space only separates words, each word is encoded once."""
-
-    def __init__(self, tokenizer_json: bytes):
-        self._tokenizer = Tokenizer.from_buffer(tokenizer_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.vocabulary_size = self._tokenizer.get_vocab_size()
-        self._words = memo.Memo(self._encode_words) if self._ignores_spacing() else None
-        if self._words:
-            # With a line break as a token of its own, one call encodes many words apart.
-            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The texts' ids end to end, and where each text's start and the last end."""
-        if self._words:
-            words = Words(texts)
-            return self._words.ids(words.values(), words.offsets)
-        ids = [self._encode(text.decode(errors="replace")) for text in texts.to_pylist()]
-        return np.concatenate(ids), offsets_of([len(part) for part in ids])
-
-    def _encode(self, text: str) -> np.ndarray:
-        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, memo.ID_TYPE)
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        ids = self._encode(b"\n".join(words).decode(errors="replace"))
-        breaks = np.flatnonzero(ids == self._tokenizer.token_to_id("\n")).tolist()
-        data = ids.tobytes()
-        return [data[4 * (low + 1) : 4 * high] for low, high in pairwise([-1, *breaks, len(ids)])]
-
-    def _ignores_spacing(self) -> bool:
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        if any(token.content.split() != [token.content] for token in added):
-            return False
-        apart = np.concatenate([self._encode(word) for word in SPACING_PROBE.split()])
-        return np.array_equal(self._encode(SPACING_PROBE), apart)
-
-
 def _in_order(rows: DataFrame, order_by: list, **measures) -> DataFrame:
     return running(rows.withColumn("all", F.lit(0)), ["all"], order_by, **measures).drop("all")
 
@@ -131,8 +91,10 @@ def _wanted_by_shard(shards: DataFrame, wanted: DataFrame) -> DataFrame:
         ["doc_id", F.desc("is_shard")],
         first_doc_id=Greatest(F.when(F.col("is_shard"), F.col("doc_id"))),
     )
-    # Ids that are not stored could make a list of any length, so each covers a bounded range.
-    lists = placed.filter("NOT is_shard").groupBy("first_doc_id", F.shiftright("doc_id", 20))
+    placed = placed.filter("NOT is_shard")
+    parts = per_key(placed, ["first_doc_id"], F.ceil(F.count("*") / IDS_PER_LIST).alias("parts"))
+    part = F.pmod(F.xxhash64("doc_id"), "parts")
+    lists = placed.join(parts, "first_doc_id").groupBy("first_doc_id", part)
     return lists.agg(F.collect_list("doc_id").alias("wanted")).select("first_doc_id", "wanted")
 
 
@@ -169,9 +131,10 @@ def _read_shards(folder: str, packed: bool, batches: Batches) -> Iterator[pa.Rec
             for group, contents in reader.read(frames):
                 ids = np.frombuffer(b"".join(contents), f"<u{id_bytes}").astype(memo.ID_TYPE)
                 offsets = offsets_of([len(content) // id_bytes for content in contents])
+                listed = binary_array(ids, 4 * offsets) if packed else memo.id_lists(ids, offsets)
                 columns = {
                     "doc_id": reader.doc_ids[group],
                     "start": shard["start"] + reader.plain_offsets[group] // id_bytes,
-                    "ids": binary_array(ids, 4 * offsets) if packed else memo.id_lists(ids, offsets),
+                    "ids": listed,
                 }
                 yield pa.record_batch(columns)

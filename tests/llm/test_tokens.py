@@ -20,11 +20,20 @@ from tokenizers import Tokenizer
 from accessio.llm import byte_bpe, memo, queries
 from accessio.llm.memo import tokenizer_file
 from accessio.llm.seekable import SeekableReader, SeekableWriter
-from accessio.llm.token_store import TextEncoder, read_token_store, write_token_store
+from accessio.llm.text_encoder import TextEncoder
+from accessio.llm.token_store import read_token_store, write_token_store
 from tests.llm.samples import by_id, documents, numbered, passage, stored_texts
 
 TEXTS = numbered(*(passage(n, 3 * n) for n in range(40)), passage(1, 3), passage(0, 60_000))
-PARTS = [*" \n\t\r\x0b\x1c\x85\xa0 ́'sltA7½é漢😀Σİ.\0", "  ", "'ll", "the", "<|endoftext|>"]
+PARTS = [
+    *" \n\t\r\x0b\x1c\x85\xa0\u2003\u0301'sltA7½é漢😀Σİ.\0",
+    "  ",
+    "'ll",
+    "the",
+    "e, ",
+    ". ",
+    "<|endoftext|>",
+]
 TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=30).map("".join), min_size=1)
 
 
@@ -52,7 +61,9 @@ def stored_ids(texts, name=queries.WORD_TOKENIZER, end_id=2):
 
 
 def test_the_model_scores_pieces_by_negative_rank_and_normalises_nothing(rank_file):
-    model = sentencepiece.SentencePieceProcessor(model_proto=byte_bpe.sentencepiece_model(rank_file))
+    model = sentencepiece.SentencePieceProcessor(
+        model_proto=byte_bpe.sentencepiece_model(rank_file)
+    )
     assert [model.get_score(rank) for rank in (0, 300, 50_000)] == [0, -300, -50_000]
     assert model.normalize("  ﬁ Ĳ ") == "  ﬁ Ĳ "
 
@@ -144,7 +155,9 @@ def test_a_store_gives_back_all_documents_or_the_wanted_ones(spark, tmp_path, en
 
 
 def test_no_rows_give_an_empty_store(spark, tmp_path):
-    write_token_store(documents(spark, {}), str(tmp_path), tokenizer_file(queries.WORD_TOKENIZER), 2)
+    write_token_store(
+        documents(spark, {}), str(tmp_path), tokenizer_file(queries.WORD_TOKENIZER), 2
+    )
     assert read_token_store(spark, str(tmp_path)).collect() == []
 
 
@@ -156,8 +169,12 @@ def test_the_queries_report_the_sample_corpus(spark, sample_dir):
     }
 
     encode = by_ranks(tokenizer_file(queries.BYTE_RANKS)).encode_ordinary
-    found = by_id(queries.byte_tokens(spark, sample_dir), "n_tokens", "ids_sha256", "decoded_sha256")
+    found = by_id(
+        queries.byte_tokens(spark, sample_dir), "n_tokens", "ids_sha256", "decoded_sha256"
+    )
     assert found == {
-        doc_id: (len(ids), *(sha256(s.encode()).hexdigest() for s in (" ".join(map(str, ids)), text)))
+        doc_id: (
+            len(ids), *(sha256(s.encode()).hexdigest() for s in (" ".join(map(str, ids)), text))
+        )
         for (doc_id, text), ids in zip(texts.items(), map(encode, texts.values()))
     }
