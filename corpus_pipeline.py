@@ -43,6 +43,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All the documents, with placeholders for personal data and ``n_chars`` to match."""
     masked = redact_personal_data(docs)
+    if "n_chars" not in masked.columns:
+        return masked
     return masked.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
