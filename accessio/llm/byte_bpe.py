@@ -30,6 +30,7 @@ from accessio.llm.corpus import bytes_of
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # One character for each byte. All are letters, which SentencePiece leaves alone.
 BYTE_CHARACTERS = "".join(chr(0x100 + byte) for byte in range(256))
+REMEMBERED_CHUNKS = 300_000
 
 # Field numbers and values of SentencePiece's model file.
 MODEL_PIECE, MODEL_TRAINER, MODEL_NORMALIZER = 1, 2, 3
@@ -87,7 +88,7 @@ class Encoder:
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self._whole = {piece: [rank] for rank, piece in enumerate(_pieces(self._processor))}
         self._pattern = regex.compile(SPLIT_PATTERN)
-        self._chunks = memo.Memo(self._encode_chunks)
+        self._chunks = memo.Memo(self._encode_chunks, REMEMBERED_CHUNKS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The texts' ids end to end, and where each text's start and the last end."""
@@ -130,7 +131,7 @@ class Decoder:
 
 def _encode(model: bytes, with_decoded: bool, batches: Batches) -> Iterator[pa.RecordBatch]:
     encoder, decoder = Encoder(model), Decoder(model) if with_decoded else None
-    for block in blocks(batches, "text", memo.BLOCK_BYTES):
+    for block in blocks(batches, "text"):
         columns = {"doc_id": block["doc_id"], "ids": memo.id_lists(*encoder.encode(block["text"]))}
         if decoder:
             columns["decoded"] = decoder.decode(columns["ids"])

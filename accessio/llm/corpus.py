@@ -15,6 +15,8 @@ from accessio.runtime.scratch import materialize
 
 # Narrow rows, such as ids or shingles, of which a broadcast holds some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
+# The JVM and Python each hold several copies of a batch, which by default may have 64 MB.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,7 +40,12 @@ def texts_of(docs: DataFrame, *others: str) -> DataFrame:
 
 
 def bytes_of(docs: DataFrame, *others: str) -> DataFrame:
-    """``texts_of``, with each text as its UTF-8 bytes."""
+    """``texts_of`` for Python tasks, with each text as its UTF-8 bytes.
+
+    A session that has no limit of its own on the size of Arrow batches is given ``BATCH_BYTES``.
+    """
+    if docs.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
     return texts_of(docs, *others).withColumn("text", F.col("text").cast("binary"))
 
 

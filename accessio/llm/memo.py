@@ -13,8 +13,6 @@ from accessio.llm.batches import flat_bytes
 ID_TYPE = np.dtype("<u4")
 # Larger blocks have fewer distinct chunks per byte, and only those cost any Python.
 BLOCK_BYTES = 2**21
-# About 150 bytes each.
-REMEMBERED_CHUNKS = 600_000
 CHUNKS_PER_CALL = 500
 
 
@@ -28,15 +26,19 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
 
 
 class Memo:
-    """Remembers the packed ids that ``encode`` gives for chunks, in bounded memory."""
+    """Remembers the packed ids that ``encode`` gives for chunks, at about 150 bytes each.
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]]):
+    Beyond its ``capacity`` it forgets them all; the frequent ones are soon known again.
+    """
+
+    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], capacity: int):
         self._encode = encode
+        self._capacity = capacity
         self._known: dict[bytes, bytes] = {}
 
     def ids(self, chunks: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All the chunks' ids end to end, and ``offsets`` moved from chunks to ids."""
-        if len(self._known) > REMEMBERED_CHUNKS:
+        if len(self._known) > self._capacity:
             self._known.clear()
         numbered = chunks.dictionary_encode()
         distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()

@@ -16,6 +16,7 @@ from accessio.llm.words import Words
 
 # A text whose ids tell whether a tokenizer takes words, and the stops after them, one by one.
 PROBE = f" One two,  3\n\tit's \r\n(é) Ünd. {ascii_lowercase * 5} a.b. the end. "
+REMEMBERED_WORDS = 600_000
 
 
 class TextEncoder:
@@ -29,7 +30,7 @@ class TextEncoder:
 
         # With a line break as a token of its own, one call encodes many words apart.
         self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        self._words: Memo | None = Memo(self._encode_words)
+        self._words: Memo | None = Memo(self._encode_words, REMEMBERED_WORDS)
         if not np.array_equal(self.encode(pa.array([probe.encode()]))[0], expected):
             self._tokenizer, self._words = _load(tokenizer_json), None
 

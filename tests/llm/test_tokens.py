@@ -17,7 +17,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from accessio.llm import byte_bpe, memo, queries
+from accessio.llm import byte_bpe, memo, queries, text_encoder
 from accessio.llm.memo import tokenizer_file
 from accessio.llm.seekable import SeekableReader, SeekableWriter
 from accessio.llm.text_encoder import TextEncoder
@@ -101,7 +101,7 @@ def test_ranks_that_could_not_encode_every_text_are_refused():
 
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(name, monkeypatch):
-    monkeypatch.setattr(memo, "REMEMBERED_CHUNKS", 50)
+    monkeypatch.setattr(text_encoder, "REMEMBERED_WORDS", 50)
     encoder, plain = TextEncoder(tokenizer_file(name)), Tokenizer.from_buffer(tokenizer_file(name))
 
     @settings(deadline=None, max_examples=300)
