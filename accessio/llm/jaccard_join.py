@@ -5,11 +5,7 @@ be similar. These are dealt into blocks of bounded size, so that texts with a co
 mostly share a block. The texts by which two blocks meet in a node make a tile. A task compares the
 texts of a tile exactly, by one matrix product, and reports per text how many it is linked to and
 the least one that it is connected with. So a large group is spread over many tasks and yields no
-pairs.
-
-Most of a large group needs no tiles. Jaccard distance is a metric, so the texts within half the
-allowed distance of one set, here the consensus of a few members, are all linked to each other.
-The links within such a core are counted without comparing any two of its texts.
+pairs. Most of one needs no tiles at all; see ``crowds``.
 """
 
 from __future__ import annotations
@@ -21,11 +17,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accessio.llm.batches import Batches, blocks, run_bounds, whole_groups
-from accessio.llm.corpus import bytes_of
+from accessio.llm.corpus import broadcast_if_few, bytes_of
+from accessio.llm.crowds import find_cores, find_loners
 from accessio.llm.hashing import rolling_hashes
 from accessio.llm.lsh_forest import Forest, shared_nodes
 from accessio.llm.overlaps import least_connected, shingle_sets
@@ -38,8 +35,6 @@ from accessio.runtime.scratch import materialize
 
 BLOCK_TEXTS = 400
 BLOCK_BYTES = 2**21
-# The members whose consensus is the centre of a large group. Any choice gives the same result.
-VOTERS = 9
 
 
 def jaccard_join(
@@ -65,20 +60,10 @@ def jaccard_join(
         )
     )
     members = materialize(shared_nodes(forest, distinct.filter("signature IS NOT NULL")))
-    grouped = _group_by_hub(members, distinct, block_texts)
-    texts = sieve(texts.withColumnRenamed("doc_id", "text_id"), grouped.select("text_id"))
     threshold = Fraction(forest.threshold).limit_denominator(10**6)
-
-    placed = _deal_into_blocks(grouped.withColumn("core", F.lit(None).cast("long")))
-    if not (large := placed.filter("parts > 1")).isEmpty():
-        cores = _find_cores(large, texts, words, (1 + threshold) / 2)
-        placed = _deal_into_blocks(grouped.join(cores, "text_id", "left"))
-    sides = {"low": F.least("block", "met"), "high": F.greatest("block", "met")}
-    tiled = texts.join(_meetings(members, placed), "text_id").withColumn("met", F.explode("met"))
-    tiled = tiled.withColumns(sides).repartition(*sides).sortWithinPartitions(*sides, "text_id")
-    compare = partial(_compare_tiles, words, threshold)
-    found = tiled.mapInArrow(compare, "text_id long, leader long, links long")
-    found = materialize(found.unionByName(_links_within_cores(placed)))
+    texts = texts.withColumnRenamed("doc_id", "text_id")
+    members = _thin_crowded_nodes(members, texts, words, threshold, block_texts)
+    found = _verify(members, _group_by_hub(members, distinct, block_texts), texts, words, threshold)
     return (
         signed.select("doc_id", "content")
         .join(distinct.join(_merge_tiles(found), "text_id", "left"), "content")
@@ -90,6 +75,37 @@ def jaccard_join(
     )
 
 
+def _thin_crowded_nodes(
+    members: DataFrame, texts: DataFrame, size: int, threshold: Fraction, block_texts: int
+) -> DataFrame:
+    """Take out of the nodes that overfill a block the texts that can have no link in those."""
+    is_crowded = F.col("size") > block_texts
+    crowd = members.filter(is_crowded).select("text_id")
+    if not (count := crowd.count()):
+        return members
+    texts = texts.join(broadcast_if_few(crowd, count), "text_id", "semi")
+    loners = find_loners(texts, size, threshold).toDF("loner")
+    is_loner = is_crowded & (F.col("text_id") == F.col("loner"))
+    return materialize(members.join(loners, is_loner, "anti"))
+
+
+def _verify(
+    members: DataFrame, grouped: DataFrame, texts: DataFrame, size: int, threshold: Fraction
+) -> DataFrame:
+    """Per ``text_id`` and tile or core, its ``links`` there and the ``leader`` they reach."""
+    texts = sieve(texts, grouped.select("text_id"))
+    placed = _deal_into_blocks(grouped.withColumn("core", F.lit(None).cast("long")))
+    if not (large := placed.filter("parts > 1")).isEmpty():
+        cores = find_cores(large, texts, size, threshold)
+        placed = _deal_into_blocks(grouped.join(cores, "text_id", "left"))
+    sides = {"low": F.least("block", "met"), "high": F.greatest("block", "met")}
+    tiled = texts.join(_meetings(members, placed), "text_id").withColumn("met", F.explode("met"))
+    tiled = tiled.withColumns(sides).repartition(*sides).sortWithinPartitions(*sides, "text_id")
+    compare = partial(_compare_tiles, size, threshold)
+    found = tiled.mapInArrow(compare, "text_id long, leader long, links long")
+    return materialize(found.unionByName(_links_within_cores(placed)))
+
+
 def _group_by_hub(members: DataFrame, distinct: DataFrame, block_texts: int) -> DataFrame:
     """Each candidate's least ``hub``, its ``copies``, and the ``share`` of a block it fills."""
     hubs = members.groupBy("text_id").agg(F.min("hub").alias("hub"))
@@ -107,26 +123,6 @@ def _deal_into_blocks(texts: DataFrame) -> DataFrame:
     return materialize(texts.join(parts, "group").withColumn("block", block))
 
 
-def _find_cores(large: DataFrame, texts: DataFrame, size: int, threshold: Fraction) -> DataFrame:
-    """Each ``text_id`` that similar to its group's consensus, with the group's hub as ``core``."""
-
-    def measure(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, ["block"], "text"):
-            is_voter = rows["is_voter"].to_numpy(zero_copy_only=False)
-            groups = shingle_sets(rows["text"], size, run_bounds(rows["block"].to_numpy()))
-            is_near = [sets.near_consensus(is_voter[own], threshold) for own, sets in groups]
-            yield rows.select(["text_id", "core"]).filter(np.concatenate(is_near) & ~is_voter)
-
-    drawn = F.row_number().over(Window.partitionBy("hub").orderBy(F.xxhash64("text_id")))
-    voters = large.select("hub", "text_id", drawn.alias("drawn")).filter(F.col("drawn") <= VOTERS)
-    voters = voters.join(distinct_keys(large, ["hub", "block"]), "hub")
-    columns = ["text_id", "block", F.col("hub").alias("core")]
-    rows = large.select(*columns, F.lit(False).alias("is_voter"))
-    rows = texts.join(rows.union(voters.select(*columns, F.lit(True))), "text_id")
-    rows = rows.repartition("block").sortWithinPartitions("block")
-    return materialize(rows.mapInArrow(measure, "text_id long, core long"))
-
-
 def _links_within_cores(placed: DataFrame) -> DataFrame:
     texts = placed.filter("core IS NOT NULL")
     cores = per_key(texts, ["core"], F.min("text_id").alias("leader"), F.sum("copies").alias("all"))

@@ -77,7 +77,7 @@ class Forest:
 def shared_nodes(forest: Forest, signed: DataFrame) -> DataFrame:
     """The trie nodes that each ``text_id``, by its ``signature``, shares with another.
 
-    A row has the ``node``, one ``text_id`` in it, and the least of those as ``hub``.
+    A row has the ``node`` and its ``size``, one ``text_id`` in it, and the least such as ``hub``.
     """
     tries = _sorted_tries(forest, signed)
     levels = F.explode(F.lit(list(range(forest.shallowest, forest.depth + 1)))).alias("depth")
@@ -91,7 +91,7 @@ def shared_nodes(forest: Forest, signed: DataFrame) -> DataFrame:
     pairs = nodes.groupBy("tree", "depth").agg(F.sum(F.col("size") / 2 * (F.col("size") - 1)))
     depths = forest.choose_depths({(tree, depth): n for tree, depth, n in pairs.collect()})
     chosen = F.lit(depths)[F.col("tree")]
-    matched = nodes.filter(F.col("depth") == chosen).select("node", "hub")
+    matched = nodes.filter(F.col("depth") == chosen).select("node", "size", "hub")
     return tries.select("text_id", _node(chosen)).join(matched, "node")
 
 

@@ -27,6 +27,9 @@ TEXTS = numbered(
     # A chain whose ends have nothing in common.
     *(" ".join(prose(3, 400)[shift : shift + 104]) for shift in range(0, 300, 10)),
     *(edited(prose(4, 150), seed, seed % 4) for seed in range(60)),
+    # A passage that many share, and among those two that are alike beyond it.
+    *(f"{passage(7, 100)} {passage(100 + n, 40)}" for n in range(40)),
+    f"{passage(7, 100)} {passage(100, 30)}",
     passage(5, 40),
     passage(5, 40).replace(" ", "\n "),
     "too few words",
@@ -47,12 +50,14 @@ def test_classes_and_links_are_those_of_comparing_all_pairs(spark, block_texts):
     assert [found[n] for n in (0, 1, 2, 3, 33)] == [(0, 1), (0, 1), (2, 0), (3, 0), (4, 1)]
 
 
-def test_the_work_on_a_large_group_of_close_copies_grows_in_proportion(spark):
+def test_the_work_on_close_copies_and_on_a_shared_passage_grows_in_proportion(spark):
     def rows_shuffled(count):
-        docs = table(spark, ((n, edited(prose(1, 200), n, 1)) for n in range(count)))
+        copies = [edited(prose(1, 200), n, 1) for n in range(count)]
+        quoting = [f"{passage(2, 150)} {passage(10 + n, 40)}" for n in range(count)]
+        docs = table(spark, enumerate(copies + quoting))
         with measured(spark) as work:
             found = by_id(jaccard_join(docs, block_texts=4), "class_id", "n_links")
-        assert set(found.values()) == {(0, count - 1)}
+        assert found == {n: (0, count - 1) if n < count else (n, 0) for n in range(2 * count)}
         return work["shuffled"]
 
     assert rows_shuffled(3000) < 11 * rows_shuffled(300)
