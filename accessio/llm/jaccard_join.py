@@ -144,7 +144,8 @@ def _merge_tiles(found: DataFrame) -> DataFrame:
     """Per ``text_id``, its ``links`` in all tiles and the ``leader`` of its whole class."""
     texts = per_key(found, ["text_id"], F.min("leader").alias("b"), F.sum("links").alias("links"))
     bridges = found.join(texts, "text_id").select(F.col("leader").alias("a"), "b")
-    components = connected_components(bridges)
+    # Most leaders follow the same one as their texts do, which leaves few bridges to contract.
+    components = connected_components(repoint(bridges, "a", texts.drop("links")))
     least = per_key(components, ["component"], F.min("node").alias("least"))
     renamed = components.join(least, "component").select(F.col("node").alias("b"), "least")
     leader = F.coalesce("least", "b").alias("leader")
