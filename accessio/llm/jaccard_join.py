@@ -108,7 +108,7 @@ def _verify(
 
 def _group_by_hub(members: DataFrame, distinct: DataFrame, block_texts: int) -> DataFrame:
     """Each candidate's least ``hub``, its ``copies``, and the ``share`` of a block it fills."""
-    hubs = members.groupBy("text_id").agg(F.min("hub").alias("hub"))
+    hubs = per_key(members, ["text_id"], F.min("hub").alias("hub"))
     # The fringe of a large group reaches its centre only by way of other hubs.
     texts = repoint(repoint(hubs, "hub", hubs), "hub", hubs).join(distinct, "text_id")
     share = F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / block_texts)).cast("decimal(18,9)")
