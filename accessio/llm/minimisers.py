@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accessio.llm.batches import Batches, blocks, merge_spans, offsets_of, whole_groups
+from accessio.llm.batches import Batches, blocks, merge_spans, offsets_of, run_bounds, whole_groups
 from accessio.operators.frames import per_key
 from accessio.runtime.scratch import materialize
 
@@ -136,34 +136,44 @@ def between(spans: list[tuple[int, int]]) -> list[slice]:
 def _list_runs(windows: Windows, batches: Batches) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, "text"):
         units, offsets = windows.units(block["text"])
-        if len(units) < windows.size:
-            continue
-        changes, minimisers = map(np.concatenate, zip(*_minimiser_changes(windows, units)))
-        # The block was treated as one text. Now cut the runs back to the windows of real ones.
-        firsts = np.union1d(changes, offsets[offsets < len(units)])
-        rows = np.searchsorted(offsets, firsts, "right") - 1
-        ends = np.minimum(np.append(firsts[1:], len(units)) + windows.size - 1, offsets[rows + 1])
-        runs = {
-            "doc_id": block["doc_id"].take(rows),
-            "bucket": minimisers[np.searchsorted(changes, firsts, "right") - 1].view(np.int64),
-            "start": (firsts - offsets[rows]).astype(np.int32),
-            "length": (ends - firsts).astype(np.int32),
-        }
-        yield pa.record_batch(runs).filter(ends - firsts >= windows.size)
-
-
-def _minimiser_changes(
-    windows: Windows, units: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The windows whose least anchor, the leftmost in a tie, is a new one, and its hash."""
-    previous = -1
-    for low in range(0, len(units) - windows.size + 1, STEP):
-        hashes = windows.anchor_hashes(units[low : low + STEP + windows.size - 1])
-        keys = hashes.view(np.int64) & ~0xFFFFFFFF | np.arange(len(hashes))
-        chosen = _sliding_minimum(keys, windows.size - windows.anchor + 1) & 0xFFFFFFFF
-        changes = np.flatnonzero(np.append(low + chosen[0] != previous, chosen[1:] != chosen[:-1]))
-        previous = low + chosen[-1]
-        yield low + changes, hashes[chosen[changes]]
+        for low in range(0, len(units) - windows.size + 1, STEP):
+            stretch = units[low : low + STEP + windows.size - 1]
+            runs = _runs(windows, stretch, offsets - low)
+            rows, buckets, starts, ends = _join_periods(runs, windows)
+            columns = {
+                "doc_id": block["doc_id"].take(rows),
+                "bucket": buckets,
+                "start": starts.astype(np.int32),
+                "length": (ends - starts).astype(np.int32),
+            }
+            yield pa.record_batch(columns)
+
+
+def _runs(windows: Windows, units: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Row, minimiser, start and end of each run, for texts that start at ``offsets`` in ``units``.
+
+    In a tie the leftmost anchor is the least, so equal windows never belong to one run.
+    """
+    hashes = windows.anchor_hashes(units).view(np.int64)
+    keys = hashes & ~0xFFFFFFFF | np.arange(len(hashes))
+    chosen = _sliding_minimum(keys, windows.size - windows.anchor + 1) & 0xFFFFFFFF
+    bounds = np.union1d(run_bounds(chosen), offsets.clip(0, len(chosen)))
+    firsts, rows = bounds[:-1], np.searchsorted(offsets, bounds[:-1], "right") - 1
+    # The units were treated as one text. This cuts the runs back to the windows of real ones.
+    ends = np.minimum(bounds[1:] + windows.size - 1, offsets[rows + 1])
+    runs = np.stack([rows, hashes[chosen[firsts]], firsts - offsets[rows], ends - offsets[rows]])
+    return runs[:, ends - firsts >= windows.size]
+
+
+def _join_periods(runs: np.ndarray, windows: Windows) -> tuple[np.ndarray, ...]:
+    """Join the runs that periodic text starts with every period, a window's length at a time.
+
+    The first of a series stays apart, so that the minimiser is still counted more than once.
+    """
+    rows, buckets, starts, ends = runs
+    seconds = run_bounds(rows, buckets)[:-1] + 1
+    bounds = np.union1d(run_bounds(rows, buckets, starts // windows.size), seconds)
+    return rows[bounds[:-1]], buckets[bounds[:-1]], starts[bounds[:-1]], ends[bounds[1:] - 1]
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

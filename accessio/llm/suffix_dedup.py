@@ -51,9 +51,7 @@ class ByteWindows(Windows):
         return [text[start:end] for start, end in spans]
 
 
-def remove_repeated_bytes(
-    docs: DataFrame, shortest: int = 200, crowd: int = CROWD
-) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, shortest: int = 200, crowd: int = CROWD) -> DataFrame:
     """Remove every occurrence, the first too, of each repeat of ``shortest`` UTF-8 bytes or more.
 
     Occurrences may overlap or share a text, but never cross texts. Per ``doc_id``, the result has
@@ -72,9 +70,7 @@ def remove_repeated_bytes(
     return with_spans(texts, spans).mapInArrow(_remove, schema)
 
 
-def maximal_repeats(
-    docs: DataFrame, shortest: int = 200, crowd: int = CROWD
-) -> DataFrame:
+def maximal_repeats(docs: DataFrame, shortest: int = 200, crowd: int = CROWD) -> DataFrame:
     """Every occurrence of every repeat that no byte on either side extends for all occurrences.
 
     A row has the ``repeat``'s SHA-256, its ``length`` and ``n_occurrences``, and the ``doc_id``
