@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the call site of each column expression takes longer than planning a small load.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark describes the plan anew after every stage, and this is the cheapest description.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
