@@ -21,6 +21,7 @@ import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from accessio.llm import memo
 from accessio.llm.batches import Batches, binary_array, blocks, flat_bytes, offsets_of
@@ -88,6 +89,7 @@ class Encoder:
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self._whole = {piece: [rank] for rank, piece in enumerate(_pieces(self._processor))}
         self._pattern = regex.compile(SPLIT_PATTERN)
+        self._splitter = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
         self._chunks = memo.Memo(self._encode_chunks, REMEMBERED_CHUNKS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -103,8 +105,15 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         return self._chunks.ids(binary_array(data, cuts), np.searchsorted(cuts, offsets))
 
+    def _split(self, text: str) -> list[str]:
+        # ``regex`` is faster, but knows letters that are too new for tiktoken. Python finds those
+        # unprintable, so they go to ``tokenizers``, whose Unicode tables match tiktoken's.
+        if text.isascii() or "".join(text.split()).isprintable():
+            return self._pattern.findall(text)
+        return [part for part, _ in self._splitter.pre_tokenize_str(text)]
+
     def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        split = [self._pattern.findall(chunk.decode(errors="replace")) for chunk in chunks]
+        split = [self._split(chunk.decode(errors="replace")) for chunk in chunks]
         pre_tokens = [_to_characters(part.encode()) for part in chain.from_iterable(split)]
         merged = self._processor.encode(pre_tokens, num_threads=1)
         # A pre-token that is a token stays whole, even if no order of merges leads to it.

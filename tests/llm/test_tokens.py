@@ -82,6 +82,17 @@ def test_byte_pairs_merge_as_in_tiktoken_and_decode_to_the_text(rank_file):
     check()
 
 
+def test_every_assignable_code_point_is_split_as_in_tiktoken():
+    rank_file = tokenizer_file(queries.BYTE_RANKS)
+    encoder = byte_bpe.Encoder(byte_bpe.sentencepiece_model(rank_file))
+    # A contraction stays whole after a letter or digit, but loses its apostrophe to a sign.
+    rows = (low for low in range(0, 0x40000, 256) if not 0xD800 <= low < 0xE000)
+    texts = [" ".join(f"{chr(point)}'s" for point in range(low, low + 256)) for low in rows]
+    expected = map(by_ranks(rank_file).encode_ordinary, texts)
+    found = encode_block(encoder, texts).to_pylist()
+    assert [text[0] for text, a, b in zip(texts, found, expected) if a != b] == []
+
+
 def test_documents_are_encoded_and_decoded(spark):
     rank_file = tokenizer_file(queries.BYTE_RANKS)
     model, expected = byte_bpe.sentencepiece_model(rank_file), by_ranks(rank_file)
