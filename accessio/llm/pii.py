@@ -36,6 +36,8 @@ LABELERS = (
 # Each has at most nine values, which bounds the patterns that are counted for training.
 FEATURES = ("kind", "size", "mixture", "is_assigned", "is_supported")
 CONTEXT_CHARACTERS = 40
+# Spark finds a character by walking from the start of its string, so long texts are cut up first.
+PIECE_CHARACTERS = 1024
 
 
 @dataclass(frozen=True)
@@ -91,14 +93,16 @@ def redact_personal_data(docs: DataFrame, model: SpanModel | None = None) -> Dat
     )
 
     def up_to_span(gap: Column) -> Column:
-        kept = F.substring("row.text", gap["reached"] + 1, gap["start"] - gap["reached"])
+        kept = _stretch(F.col("pieces"), gap["reached"], gap["start"])
         return F.concat(kept, F.lit("["), F.upper(gap["kind"]), F.lit("]"))
 
-    rest = F.substr("row.text", F.col("last") + 1)
+    pieces = F.regexp_extract_all("row.text", F.lit(f"(?s).{{1,{PIECE_CHARACTERS}}}+"), 0)
+    rest = _stretch(F.col("pieces"), F.col("last"), F.length("row.text"))
     redacted = F.concat(F.array_join(F.transform("gaps", up_to_span), ""), rest)
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     return (
         rows.join(broadcast_if_few(edits, count), "doc_id", "left")
+        .withColumn("pieces", F.when(F.isnotnull("gaps"), pieces))
         .select(F.col("row").withField("text", F.coalesce(redacted, "row.text")).alias("row"))
         .select("row.*")
     )
@@ -193,6 +197,13 @@ def _matches(texts: DataFrame) -> DataFrame:
     )
 
 
+def _stretch(pieces: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` up to ``end`` of a text that was cut into ``pieces``."""
+    first, last = ((position / PIECE_CHARACTERS).cast("int") for position in (start, end))
+    covering = F.array_join(F.slice(pieces, first + 1, F.greatest(last - first + 1, F.lit(0))), "")
+    return F.substring(covering, start % PIECE_CHARACTERS + 1, end - start)
+
+
 def _by_kind(test: Callable[[Kind], Column | None]) -> Column:
     """The test of the row's kind; null where a kind has none."""
     tests = ((kind.name, test(kind)) for kind in KINDS)

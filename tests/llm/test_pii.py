@@ -16,7 +16,7 @@ from accessio.llm.pii import (
 )
 from accessio.llm.weak_supervision import fit_classifier, fit_label_model
 from tests.llm import brute_force
-from tests.llm.samples import by_id, documents, numbered, passage, prose, stored_texts
+from tests.llm.samples import by_id, documents, numbered, passage, prose, stored_texts, table
 
 
 def labelled_sentences(seed, count):
@@ -121,6 +121,12 @@ def test_redaction_replaces_each_span_and_merges_overlaps(spark):
     assert by_id(redacted, "text") == numbered(*expected.values())
 
 
+def test_a_long_text_full_of_spans_is_redacted_whole(spark):
+    gaps = [f" {'é😀x'[n % 3] * (n % 11 if n % 500 else n // 9)}\n" for n in range(40_000)]
+    redacted = redact_personal_data(table(spark, [(1, "ana@example.org".join(gaps))]))
+    assert by_id(redacted, "text")[1].split("[EMAIL]") == gaps
+
+
 @pytest.mark.parametrize("operator", [find_personal_data, redact_personal_data])
 def test_no_rows_give_no_rows(spark, operator):
     assert operator(documents(spark, {})).collect() == []
