@@ -19,6 +19,7 @@ from datetime import datetime, timezone
 from functools import partial
 from itertools import chain, groupby, islice
 from operator import itemgetter
+from posixpath import basename
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
 
@@ -41,6 +42,9 @@ EXTENT_BYTES = 2**20
 # Fetching a gap of this size costs less than another request.
 GAP_BYTES = 2**14
 ARCHIVE_NAME = "data.warc.gz"
+# How a package's description and its list of pages declare their formats.
+PACKAGE_PROFILE = {"profile": "data-package", "wacz_version": "1.1.1"}
+PAGE_LIST_HEAD = {"format": "json-pages-1.0", "id": "pages", "title": "All Pages"}
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html;charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 
 PLACE = [("package", pa.string()), ("offset", pa.int64())]
@@ -128,22 +132,41 @@ def _write_partition(folder: str, moment: datetime, batches: Batches) -> Iterato
 
 def _fill_package(package: zipfile.ZipFile, pages: Iterable[dict], moment: datetime) -> None:
     date, timestamp = f"{moment:%Y-%m-%dT%H:%M:%SZ}", f"{moment:%Y%m%d%H%M%S}"
-    lines, offset = [], 0
+    index, listed, offset, written = [], [json.dumps(PAGE_LIST_HEAD)], 0, hashlib.sha256()
     with package.open(f"archive/{ARCHIVE_NAME}", "w", force_zip64=True) as archive:
         for page in pages:
-            url = _address(page)
-            length = archive.write(_page_record(page, url, date))
-            entry = {"url": url, "offset": offset, "length": length, "filename": ARCHIVE_NAME}
-            lines.append(f"{_sort_key(url)} {timestamp} {json.dumps(entry)}\n")
-            if (offset := offset + length) >= PACKAGE_BYTES:
+            url, digest = _address(page), f"sha1:{hashlib.sha1(page['payload']).hexdigest()}"
+            archive.write(record := _page_record(page, url, date, digest))
+            written.update(record)
+            mime = "warc/revisit" if page["original"] else "text/html"
+            entry = {"url": url, "mime": mime, "status": 200, "digest": digest}
+            entry |= {"offset": offset, "length": len(record), "filename": ARCHIVE_NAME}
+            index.append(f"{_sort_key(url)} {timestamp} {json.dumps(entry)}")
+            listed.append(json.dumps({"id": str(page["page_id"]), "url": url, "ts": date}))
+            if (offset := offset + len(record)) >= PACKAGE_BYTES:
                 break
-    package.writestr("indexes/index.cdxj", "".join(sorted(lines)), zipfile.ZIP_DEFLATED)
-    resources = [{"path": info.filename, "bytes": info.file_size} for info in package.infolist()]
-    description = {"profile": "data-package", "created": date, "resources": resources}
-    package.writestr("datapackage.json", json.dumps(description))
+    hashes = [written.hexdigest()]
+    for path, lines in (("indexes/index.cdxj", sorted(index)), ("pages/pages.jsonl", listed)):
+        package.writestr(path, data := "\n".join([*lines, ""]).encode(), zipfile.ZIP_DEFLATED)
+        hashes.append(hashlib.sha256(data).hexdigest())
+    package.writestr("datapackage.json", json.dumps(_description(package, hashes, date)))
+
+
+def _description(package: zipfile.ZipFile, hashes: list[str], date: str) -> dict:
+    """What a receiver needs to verify the members written so far, given the SHA-256 of each."""
+    resources = [
+        {
+            "name": basename(member.filename),
+            "path": member.filename,
+            "hash": f"sha256:{digest}",
+            "bytes": member.file_size,
+        }
+        for member, digest in zip(package.infolist(), hashes, strict=True)
+    ]
+    return {**PACKAGE_PROFILE, "created": date, "resources": resources}
 
 
-def _page_record(page: dict, url: str, date: str) -> bytes:
+def _page_record(page: dict, url: str, date: str, digest: str) -> bytes:
     payload, original = page["payload"], page["original"]
     headers = {
         "WARC-Type": "revisit" if original else "response",
@@ -151,7 +174,7 @@ def _page_record(page: dict, url: str, date: str) -> bytes:
         "WARC-Date": date,
         "WARC-Target-URI": url,
         "WARC-Page-ID": page["page_id"],
-        "WARC-Payload-Digest": f"sha1:{hashlib.sha1(payload).hexdigest()}",
+        "WARC-Payload-Digest": digest,
         "Content-Type": "application/http; msgtype=response",
     }
     if original:

@@ -5,7 +5,7 @@ import io
 import json
 import zipfile
 from datetime import datetime, timezone
-from hashlib import sha1
+from hashlib import sha1, sha256
 from itertools import accumulate
 
 import pyarrow as pa
@@ -72,6 +72,26 @@ def test_packages_are_sound_zip_files_whose_index_finds_single_records(
         web_archives.write_packages(pages, str(folder), MOMENT)
 
 
+def test_a_package_lists_its_pages_and_the_hash_of_each_member(spark, tmp_path):
+    html = "<p>é</p>" * 200
+    rows = [(n, f"http://example.com/{n}", html) for n in range(3)]
+    web_archives.write_packages(spark.createDataFrame(rows, PAGE_SCHEMA), str(tmp_path), MOMENT)
+    pages, entries = [], []
+    for package in map(zipfile.ZipFile, tmp_path.glob("*.wacz")):
+        members = {name: package.read(name) for name in package.namelist()}
+        resources = json.loads(members.pop("datapackage.json"))["resources"]
+        assert {r["path"]: (r["bytes"], r["hash"]) for r in resources} == {
+            name: (len(data), f"sha256:{sha256(data).hexdigest()}")
+            for name, data in members.items()
+        }
+        pages += map(json.loads, members["pages/pages.jsonl"].splitlines()[1:])
+        lines = members["indexes/index.cdxj"].splitlines()
+        entries += (json.loads(line.split(b" ", 2)[2]) for line in lines)
+    assert sorted(page["url"] for page in pages) == [url for _, url, _ in rows]
+    assert sorted(entry["mime"] for entry in entries) == ["text/html", *["warc/revisit"] * 2]
+    assert {entry["digest"] for entry in entries} == {f"sha1:{sha1(html.encode()).hexdigest()}"}
+
+
 @pytest.mark.parametrize("limit", [zipfile.ZIP64_LIMIT, 100, 10])
 def test_members_are_located_with_and_without_zip64(monkeypatch, limit):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", limit)
