@@ -13,13 +13,16 @@ import hashlib
 from bisect import bisect
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from accessio.llm.batches import Batches, blocks, flat_bytes, ranges, run_bounds, whole_groups
+from accessio.llm.batches import Batches, blocks, flat_bytes, ranges, run_bounds
 from accessio.llm.corpus import bytes_of
 from accessio.llm.hashing import byte_window_hashes
 from accessio.llm.minimisers import (
@@ -33,11 +36,14 @@ from accessio.llm.minimisers import (
     search_buckets,
     with_spans,
 )
-from accessio.llm.suffix_array import DIVERSE, EnhancedSuffixArray
-from accessio.operators.frames import per_key
+from accessio.llm.suffix_array import DIVERSE, EnhancedSuffixArray, common_prefix
+from accessio.operators.frames import per_key, union_all
+from accessio.operators.running import Total, running
 from accessio.runtime.scratch import materialize
 
 MARKED_SCHEMA = "doc_id long, text binary, pieces array<struct<start: int, end: int>>"
+SUFFIX_NAME = pa.struct([("left", pa.int32()), ("digest", pa.string())])
+MEMBERSHIPS = pa.schema([("name", SUFFIX_NAME), ("repeat", pa.string()), ("length", pa.int32())])
 
 
 class ByteWindows(Windows):
@@ -84,11 +90,16 @@ def maximal_repeats(docs: DataFrame, shortest: int = 200, crowd: int = CROWD) ->
     marked = materialize(marked.mapInArrow(_mark_runs, MARKED_SCHEMA))
     starts = _left_diverse_suffixes(marked, shortest)
 
-    kinds = starts.groupBy("bucket", "name", "left", "suffix").agg(F.count("*").alias("copies"))
-    schema = "name struct<left: int, digest: string>, repeat string, length int"
-    in_buckets = kinds.repartition("bucket").sortWithinPartitions("bucket")
-    groups = in_buckets.mapInArrow(partial(_group_suffixes, shortest), schema)
-    found = materialize(starts.join(groups, "name").select("repeat", "length", "doc_id", "start"))
+    # An interval that crosses slices is left to the next pass, for which each suffix is cut to
+    # what it shares beyond its slice. Few distinct ones remain, and the slices grow.
+    passes = []
+    while not (passes and starts.isEmpty()):
+        placed = starts.join(_scan_in_slices(starts, shortest, crowd << len(passes)), "name")
+        is_open = F.isnull("repeat")
+        passes.append(placed.filter(~is_open).select("repeat", "length", "doc_id", "start"))
+        cut = F.substring("suffix", 1, F.col("length"))
+        starts = _named(placed.filter(is_open).withColumn("suffix", cut))
+    found = materialize(union_all(passes))
     sizes = per_key(found, ["repeat", "length"], F.count("*").alias("n_occurrences"))
     return sizes.join(found, ["repeat", "length"])
 
@@ -108,15 +119,29 @@ def _left_diverse_suffixes(marked: DataFrame, shortest: int) -> DataFrame:
     diverse = per_key(heads, ["bucket"], is_diverse.alias("is_diverse")).filter("is_diverse")
     listed = F.collect_list(F.struct("start", "end", "left", "bucket")).alias("heads")
     wanted = heads.join(diverse, "bucket").groupBy("doc_id").agg(listed)
-    return materialize(
+    return _named(
         marked.join(wanted, "doc_id")
         .select("doc_id", "text", F.inline("heads"))
         .withColumn("suffix", F.substring("text", start + 1, F.col("end") - start))
-        .withColumn("name", F.struct("left", F.sha2("suffix", 256).alias("digest")))
-        .drop("text", "end")
     )
 
 
+def _named(suffixes: DataFrame) -> DataFrame:
+    name = F.struct("left", F.sha2("suffix", 256).alias("digest")).alias("name")
+    return materialize(suffixes.select("doc_id", "start", "bucket", "left", "suffix", name))
+
+
+def _scan_in_slices(starts: DataFrame, shortest: int, size: int) -> DataFrame:
+    """Scan each bucket's distinct suffixes in order, ``size`` at a time; see ``_memberships``."""
+    kinds = starts.groupBy("bucket", "name", "left", "suffix").agg(F.count("*").alias("copies"))
+    ranked = running(materialize(kinds), ["bucket"], ["suffix", "left"], rank=Total(F.lit(1)))
+    before, own, after = (F.floor((F.col("rank") + step) / size) for step in (-1, 0, 1))
+    slices = F.explode(F.sequence(F.greatest(before, F.lit(0)), after))
+    sliced = ranked.withColumn("slice", slices).withColumn("is_own", F.col("slice") == own)
+    sliced = sliced.repartition("bucket", "slice").sortWithinPartitions("bucket", "slice")
+    return materialize(sliced.mapInArrow(partial(_scan, shortest), from_arrow_schema(MEMBERSHIPS)))
+
+
 def _windows(shortest: int) -> ByteWindows:
     return ByteWindows(size=shortest, anchor=shortest // 32 * 8 or max(shortest // 4, 1))
 
@@ -191,21 +216,30 @@ def _mark_runs(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield texts.append_column("pieces", pa.array(pieces, SPANS))
 
 
-def _group_suffixes(shortest: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    for block in whole_groups(batches, ["bucket"], "suffix"):
-        # A suffix that stands for several is entered twice, and so repeats itself.
-        entered = pa.concat_batches([block, block.filter(block["copies"].to_numpy() > 1)])
-        suffixes = entered["suffix"].to_pylist()
-        array = EnhancedSuffixArray(suffixes, entered["left"].to_pylist())
-        rows, repeats, lengths = [], [], []
-        for length, low, high in array.maximal_repeats(shortest):
-            members = [row for row in array.order[low:high] if row < len(block)]
-            rows += members
-            repeats += [hashlib.sha256(suffixes[members[0]][:length]).hexdigest()] * len(members)
-            lengths += [length] * len(members)
-        columns = {
-            "name": block["name"].take(pa.array(rows, pa.int64())),
-            "repeat": pa.array(repeats, pa.string()),
-            "length": pa.array(lengths, pa.int32()),
-        }
-        yield pa.record_batch(columns)
+def _scan(shortest: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+    slices = (list(own) for _, own in groupby(rows, itemgetter("bucket", "slice")))
+    found = chain.from_iterable(map(partial(_memberships, shortest), slices))
+    while some := list(islice(found, 10_000)):
+        yield pa.record_batch(list(map(list, zip(*some))), schema=MEMBERSHIPS)
+
+
+def _memberships(shortest: int, rows: list[dict]) -> Iterator[tuple[dict, str | None, int]]:
+    """Each suffix of a slice with the maximal repeats that lie wholly in the slice.
+
+    The ``rows`` include the neighbour on either side. How much a suffix shares with one of these
+    is given as a length without a repeat.
+    """
+    own = [row for row in rows if row["is_own"]]
+    beyond = [row["suffix"] for row in rows if not row["is_own"]]
+    shared = [max((common_prefix(row["suffix"], b) for b in beyond), default=0) for row in own]
+    yield from ((row["name"], None, n) for row, n in zip(own, shared) if n >= shortest)
+
+    # A suffix that stands for several is entered twice, and so repeats itself.
+    entered = own + [row for row in own if row["copies"] > 1]
+    array = EnhancedSuffixArray(*([row[name] for row in entered] for name in ("suffix", "left")))
+    for length, low, high in array.maximal_repeats(shortest):
+        members = [at for at in array.order[low:high] if at < len(own)]
+        if length > shared[members[0]]:
+            repeat = hashlib.sha256(own[members[0]]["suffix"][:length]).hexdigest()
+            yield from ((own[at]["name"], repeat, length) for at in members)

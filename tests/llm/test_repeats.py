@@ -11,7 +11,7 @@ from accessio.llm.substring_dedup import remove_repeated_words
 from accessio.llm.suffix_array import DIVERSE, EnhancedSuffixArray
 from accessio.llm.suffix_dedup import maximal_repeats, remove_repeated_bytes
 from tests.llm import brute_force
-from tests.llm.samples import by_id, documents, numbered, passage, stored_texts
+from tests.llm.samples import by_id, documents, numbered, passage, stored_texts, table
 from tests.support.compare import assert_same_rows
 
 SHARED, LONG = passage(1, 90), passage(2, 80_000)
@@ -56,6 +56,14 @@ def without_repeated_words(texts, size=35):
     }
 
 
+def occurrences(texts, size):
+    return [
+        (sha256(repeat).hexdigest(), len(repeat), len(places), *place)
+        for repeat, places in brute_force.maximal_repeats(encoded(texts), size).items()
+        for place in places
+    ]
+
+
 def coin_flips(seed, count, longest, sides):
     draw = random.Random(seed)
     return {n: "".join(draw.choices(sides, k=draw.randrange(longest))) for n in range(count)}
@@ -108,14 +116,13 @@ def test_maximal_repeats_are_whole_and_have_all_their_occurrences(spark, crowd):
     outer = passage(1, 25)
     planted = [outer, outer, f"<{outer}>", f"({outer[30:90]})", outer[70:], "ab" * 15, None]
     texts = coin_flips(2, 25, 70, "xy") | dict(enumerate(planted, 100))
-    assert_same_rows(
-        maximal_repeats(documents(spark, texts), 12, crowd),
-        [
-            (sha256(repeat).hexdigest(), len(repeat), len(places), *place)
-            for repeat, places in brute_force.maximal_repeats(encoded(texts), 12).items()
-            for place in places
-        ],
-    )
+    assert_same_rows(maximal_repeats(documents(spark, texts), 12, crowd), occurrences(texts, 12))
+
+
+def test_a_passage_with_many_continuations_is_scanned_in_slices(spark):
+    endings = coin_flips(3, 150, 11, "xy")
+    texts = {n: f"{'<('[n % 7 == 0]}a common passage {ending}" for n, ending in endings.items()}
+    assert_same_rows(maximal_repeats(table(spark, texts.items()), 12, 16), occurrences(texts, 12))
 
 
 @pytest.mark.parametrize(
