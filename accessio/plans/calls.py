@@ -80,7 +80,7 @@ def apply_inserts(warehouse: Warehouse, table: Table, calls: DataFrame) -> DataF
     in an otherwise successful call refuses the whole write; see ``bind_arguments``.
     """
     key, calls = table.match_key, calls.select(SEQ, *table.supplied)
-    near = _stored_near(calls, table, warehouse.read)
+    near = keys_near(calls, table, warehouse.read, key)
     judged = mark_orphans(calls, table, near.get, ORPHANED)
     judged = count_stored(judged, table, near[table], key, "_stored")
     judged = with_inserter(judged, table, key, free=F.col("_stored") == 0)
@@ -94,16 +94,18 @@ def apply_inserts(warehouse: Warehouse, table: Table, calls: DataFrame) -> DataF
     return outcomes
 
 
-def _stored_near(calls: DataFrame, table: Table, read: Reader) -> Near:
-    """The stored keys that the calls name, of the table and of each parent, in one pass each."""
+def keys_near(
+    calls: DataFrame, table: Table, read: Reader, key: list[str], with_parents: bool = True
+) -> Near:
+    """The stored keys that the calls name by ``key`` or by reference, in one pass per table."""
 
     def near(other: Table) -> DataFrame:
         links = (link for link in table.foreign_keys if link.parent == other)
         wanted = [calls.select(link.column).toDF(other.id) for link in links]
         keys = read(other).select(*other.key_columns)
-        return stored_matches(keys, union_all(wanted or [calls.select(*table.match_key)]))
+        return stored_matches(keys, union_all(wanted or [calls.select(*key)]))
 
-    return for_each(calls.sparkSession, {table, *table.parents}, near)
+    return for_each(calls.sparkSession, {table, *table.parents} if with_parents else {table}, near)
 
 
 def apply_deletes(warehouse: Warehouse, model: Model, table: Table, calls: DataFrame) -> DataFrame:

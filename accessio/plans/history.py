@@ -26,7 +26,7 @@ from accessio.operators.frames import per_key, union_all
 from accessio.operators.integrity import Reader, mark_orphans
 from accessio.operators.keys import mark_matches, narrowed_to, new_rows
 from accessio.operators.running import Greatest, Total, running
-from accessio.plans.calls import ORPHANED, SEQ, is_op
+from accessio.plans.calls import ORPHANED, SEQ, is_op, keys_near
 from accessio.plans.replay import BLOCKED, ERA, apply_log, with_eras
 from accessio.runtime.parallel import for_each, in_parallel
 from accessio.runtime.scratch import materialize, scoped
@@ -59,10 +59,12 @@ def replay_history(warehouse: Warehouse, logs: dict[Table, DataFrame]) -> dict[T
         calls = _unless(logs[table], unblocked.filter(_is_on(table)), BLOCKED)
         return mark_orphans(with_eras(calls, table), table, read, ORPHANED)
 
+    def apply(draft: Warehouse, table: Table) -> DataFrame:
+        near = keys_near(logs[table], table, draft.read, table.search_key, with_parents=False)
+        return apply_log(draft, table, logs[table], assess(table), near, validate=False)
+
     with warehouse.transaction() as draft:
-        outcomes = for_each(
-            spark, logs, lambda t: apply_log(draft, t, logs[t], assess(t), validate=False)
-        )
+        outcomes = for_each(spark, logs, lambda table: apply(draft, table))
         draft.check_references(*logs)
     return outcomes
 

@@ -16,7 +16,7 @@ from accessio.model.spec import SOURCE_SEQ, Model, Table
 from accessio.operators.cleaning import dedupe_by_key
 from accessio.operators.frames import distinct_keys
 from accessio.operators.integrity import mark_orphans
-from accessio.operators.keys import mark_matches, narrowed_to, new_rows
+from accessio.operators.keys import mark_matches, new_rows
 from accessio.operators.running import Total, running
 from accessio.plans.calls import (
     INSERTER,
@@ -28,12 +28,13 @@ from accessio.plans.calls import (
     inserted_before,
     inserted_rows,
     is_op,
+    keys_near,
     usage,
     with_inserter,
     with_new_ids,
 )
 from accessio.runtime.scratch import materialize
-from accessio.sources.warehouse import Warehouse
+from accessio.sources.warehouse import Near, Warehouse
 
 # Whether a delete meets a row that is in use at its moment.
 BLOCKED = "_blocked"
@@ -47,8 +48,9 @@ def replay(warehouse: Warehouse, model: Model, table: Table, calls: DataFrame) -
         in_use = usage(model, table, warehouse.read, calls).filter("children > 0")
         key = table.search_key
         judged = materialize(mark_matches(calls, distinct_keys(in_use, key), key, BLOCKED))
-    judged = mark_orphans(with_eras(judged, table), table, warehouse.read, ORPHANED)
-    return apply_log(warehouse, table, calls, judged)
+    near = keys_near(calls, table, warehouse.read, table.search_key)
+    judged = mark_orphans(with_eras(judged, table), table, near.get, ORPHANED)
+    return apply_log(warehouse, table, calls, judged, near)
 
 
 def with_eras(calls: DataFrame, table: Table) -> DataFrame:
@@ -61,13 +63,19 @@ def with_eras(calls: DataFrame, table: Table) -> DataFrame:
 
 
 def apply_log(
-    warehouse: Warehouse, table: Table, calls: DataFrame, judged: DataFrame, validate: bool = True
+    warehouse: Warehouse,
+    table: Table,
+    calls: DataFrame,
+    judged: DataFrame,
+    near: Near,
+    validate: bool = True,
 ) -> DataFrame:
     """Work out a mixed log's outcomes and write the table as the last call leaves it.
 
     Args:
         calls: The log with all its arguments.
         judged: The same calls with ``ERA``, ``BLOCKED`` and ``ORPHANED``.
+        near: The ``keys_near`` the calls' search keys. Only the checks need those of parents.
         validate: Whether the write is checked now; turn it off while parents are being rewritten.
 
     Returns:
@@ -75,8 +83,7 @@ def apply_log(
         ``matched``; as ``source_seq``, the call that inserted the row with its match key; and the
         generated id, if it inserted into a table that has them.
     """
-    stored = narrowed_to(warehouse.read(table), calls.select(*table.search_key))
-    outcomes = materialize(_outcomes(judged, table, stored))
+    outcomes = materialize(_outcomes(judged, table, near[table]))
     with warehouse.transaction() as draft:
         outcomes = with_new_ids(draft, table, outcomes)
         ended = outcomes.filter(has_status("deleted")).select(*table.search_key, ERA)
@@ -87,6 +94,7 @@ def apply_log(
             remove=ended.filter(F.col(ERA) == 0).drop(ERA),
             add=inserted_rows(calls.join(lasting.select(SEQ, *generated), SEQ), table),
             validate=validate,
+            near=near,
         )
     return outcomes.drop(ERA)
 
@@ -101,13 +109,14 @@ def apply_net_effect(warehouse: Warehouse, table: Table, calls: DataFrame) -> No
     deletes = calls.filter(is_op("delete"))
     last_deletes = materialize(deletes.groupBy(*key).agg(F.max(SEQ).alias("_deleted")))
     inserts = calls.filter(is_op("insert") & none_null(table.mandatory))
-    acceptable = mark_orphans(inserts, table, warehouse.read, ORPHANED).filter(~F.col(ORPHANED))
+    near = keys_near(inserts, table, warehouse.read, key)
+    acceptable = mark_orphans(inserts, table, near.get, ORPHANED).filter(~F.col(ORPHANED))
     lasting = acceptable.join(last_deletes, key, "left").filter(
         F.isnull("_deleted") | (F.col("_deleted") < F.col(SEQ))
     )
-    stored = narrowed_to(warehouse.read(table), inserts.select(*key))
-    added = new_rows(dedupe_by_key(lasting, key, [SEQ]), new_rows(stored, last_deletes, key), key)
-    warehouse.merge(table, last_deletes.select(*key), inserted_rows(added, table))
+    remaining = new_rows(near[table], last_deletes, key)
+    added = new_rows(dedupe_by_key(lasting, key, [SEQ]), remaining, key)
+    warehouse.merge(table, last_deletes.select(*key), inserted_rows(added, table), near=near)
 
 
 def _outcomes(calls: DataFrame, table: Table, stored: DataFrame) -> DataFrame:

@@ -159,12 +159,20 @@ class Warehouse:
             self._write(table, remaining, kept, validate=False)
 
     def merge(
-        self, table: Table, remove: DataFrame, add: DataFrame, *, validate: bool = True
+        self,
+        table: Table,
+        remove: DataFrame,
+        add: DataFrame,
+        *,
+        validate: bool = True,
+        near: Near | None = None,
     ) -> None:
-        """``delete`` and then ``append`` as one change."""
+        """``delete`` and then ``append`` as one change. ``near`` is from before the delete."""
+        if near and table in near:
+            near = {**near, table: new_rows(near[table], remove, remove.columns)}
         with self.transaction() as draft:
             draft.delete(table, remove)
-            draft.append(table, add, validate=validate)
+            draft.append(table, add, validate=validate, near=near)
 
     def check_references(self, *tables: Table) -> None:
         """Raise ``ConstraintError`` if one of the tables holds an orphan."""

@@ -5,6 +5,7 @@ import pytest
 from accessio.model.specimens import COLLECTION, SPECIMEN, STAGING
 from accessio.plans.calls import answer_lookups, apply_inserts
 from accessio.plans.loading import clean_and_load
+from accessio.plans.replay import apply_net_effect, replay
 from accessio.runtime.scratch import materialize
 from tests.support.metrics import measured
 from tests.support.rows import frame, record
@@ -24,7 +25,7 @@ def large(request, spark, stocked, configure):
 
 
 def calls(spark, ids):
-    rows = (record(n, request_seq=n, gathering_id=1) for n in ids)
+    rows = (record(n, request_seq=n, op="insert", gathering_id=1) for n in ids)
     return materialize(frame(spark, SPECIMEN.call_log, *rows))
 
 
@@ -35,6 +36,17 @@ def test_inserts_pass_over_the_stored_keys_once(spark, large):
     assert 0.5 * STORED < work["read"] < 1.1 * STORED and work["shuffled"] < 0.05 * STORED
 
 
+@pytest.mark.parametrize("with_outcomes", [True, False])
+def test_a_replayed_log_passes_over_the_stored_keys_once(spark, large, with_outcomes):
+    with measured(spark) as work:
+        if with_outcomes:
+            replay(large, COLLECTION, SPECIMEN, calls(spark, OFFERED))
+        else:
+            apply_net_effect(large, SPECIMEN, calls(spark, OFFERED))
+    assert large.read(SPECIMEN).count() == STORED + len(OFFERED) // 2
+    assert 0.5 * STORED < work["read"] < 1.1 * STORED and work["shuffled"] < 0.05 * STORED
+
+
 def test_a_load_passes_over_the_stored_keys_once(spark, large):
     with measured(spark) as work:
         clean_and_load(large, COLLECTION, frame(spark, STAGING, *map(record, OFFERED)))
