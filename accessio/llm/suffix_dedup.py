@@ -69,7 +69,7 @@ def remove_repeated_bytes(docs: DataFrame, shortest: int = 200, crowd: int = CRO
     texts = bytes_of(docs)
 
     def covered(strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return merge_by_owner(*_longest_repeats(shortest, strings))
+        return merge_by_owner(*_longest_repeats(shortest, strings, nested=False))
 
     spans = search_buckets(texts, _windows(shortest), covered, crowd)
     schema = "doc_id long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary"
@@ -146,47 +146,76 @@ def _windows(shortest: int) -> ByteWindows:
     return ByteWindows(size=shortest, anchor=shortest // 32 * 8 or max(shortest // 4, 1))
 
 
-def _longest_repeats(shortest: int, strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where maximal repeats among the strings occur, and the length of the longest one there."""
+def _longest_repeats(
+    shortest: int, strings: pa.Array, nested: bool = True
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where maximal repeats among the strings occur, and the length of the longest one there.
+
+    Without ``nested``, an occurrence that lies within the one a byte earlier is left out.
+    """
     data, offsets = flat_bytes(strings)
-    starts, left = _possible_starts(shortest, data, offsets)
-    rows = np.searchsorted(offsets, starts, "right") - 1
-    text, ends = data.tobytes(), offsets[rows + 1]
-    suffixes = [text[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-    array = EnhancedSuffixArray(suffixes, left.tolist())
+    text, longest = data.tobytes(), np.zeros(len(data), np.int32)
+    for starts, left in _possible_starts(shortest, data, offsets):
+        ends = offsets[np.searchsorted(offsets, starts, "right")]
+        suffixes = (text[start:end] for start, end in zip(memoryview(starts), memoryview(ends)))
+        longest[starts] = _repeat_lengths(shortest, suffixes, left)
+    if not nested:
+        longest[1:][longest[1:] < longest[:-1]] = 0
+    found = np.flatnonzero(longest)
+    rows = np.searchsorted(offsets, found, "right") - 1
+    return rows, found - offsets[rows], longest[found]
+
+
+def _repeat_lengths(shortest: int, suffixes: Iterable[bytes], left: np.ndarray) -> np.ndarray:
+    """The length of the longest maximal repeat that each suffix starts with, or 0."""
+    numbers: dict[bytes, int] = {}
+    kinds = np.fromiter((numbers.setdefault(suffix, len(numbers)) for suffix in suffixes), np.int32)
+    distinct, bytes_before = list(numbers), np.empty(len(numbers), left.dtype)
+    bytes_before[kinds] = left
+    bytes_before[kinds[bytes_before[kinds] != left]] = DIVERSE
 
+    # A suffix that stands for several is entered twice, and so repeats itself.
+    entered = np.repeat(np.arange(len(distinct)), np.minimum(np.bincount(kinds), 2))
+    array = EnhancedSuffixArray(
+        [distinct[kind] for kind in entered.tolist()], bytes_before[entered].tolist()
+    )
     # Reversed, the scan gives each interval before those inside it, whose repeats are longer.
-    longest = np.zeros(len(suffixes), np.int64)
+    in_order, longest = np.zeros(len(entered), np.int32), np.zeros(len(distinct), np.int32)
     for length, low, high in reversed(list(array.maximal_repeats(shortest))):
-        longest[low:high] = length
-    found = np.array(array.order, np.int64)[longest > 0]
-    return rows[found], starts[found] - offsets[rows[found]], longest[longest > 0]
+        in_order[low:high] = length
+    longest[entered[array.order]] = in_order
+    return longest[kinds]
 
 
 def _possible_starts(
     shortest: int, data: np.ndarray, offsets: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes worth sorting, and their left bytes.
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The suffixes worth sorting and their left bytes, in whole subtrees, about ``STEP`` at a time.
 
-    Suffixes whose first ``shortest`` bytes always follow the same byte make up a subtree without
-    a maximal repeat. They are recognized by hash; a collision only keeps more of them.
+    Suffixes with the same first ``shortest`` bytes make up a subtree, which has no maximal repeat
+    if they always follow the same byte. They are recognized by hash; a collision only keeps more.
     """
-    starts = ranges(offsets[:-1], np.diff(offsets) - shortest + 1)
-    left = np.roll(data, 1).astype(np.int16)
-    left[offsets[:-1]] = DIVERSE
+    places = ranges(offsets[:-1], np.diff(offsets) - shortest + 1)
+    before = np.roll(data, 1).astype(np.int16)
+    before[offsets[:-1]] = DIVERSE
     hashes = np.concatenate(
         [
             byte_window_hashes(data[part[0] : part[-1] + shortest], shortest)[part - part[0]]
-            for part in np.array_split(starts, len(data) // STEP + 1)
+            for part in np.array_split(places, len(data) // STEP + 1)
             if len(part)
         ]
     )
-    order = np.argsort(hashes)
-    starts, bounds = starts[order], run_bounds(hashes[order])
-    left, counts = left[starts], np.diff(bounds)
-    least, most = np.minimum.reduceat(left, bounds[:-1]), np.maximum.reduceat(left, bounds[:-1])
-    is_kept = np.repeat((counts > 1) & ((least == DIVERSE) | (least != most)), counts)
-    return starts[is_kept], left[is_kept]
+    n_turns = len(places) // STEP + 1
+    turns = (hashes % np.uint64(n_turns)).astype(np.min_scalar_type(n_turns))
+    for turn in range(n_turns):
+        order = np.flatnonzero(turns == turn)
+        order = order[np.argsort(hashes[order])]
+        starts, bounds = places[order], run_bounds(hashes[order])
+        left, counts = before[starts], np.diff(bounds)
+        least, most = np.minimum.reduceat(left, bounds[:-1]), np.maximum.reduceat(left, bounds[:-1])
+        is_kept = np.repeat((counts > 1) & ((least == DIVERSE) | (least != most)), counts)
+        if is_kept.any():
+            yield starts[is_kept], left[is_kept]
 
 
 def _remove(batches: Batches) -> Iterator[pa.RecordBatch]:

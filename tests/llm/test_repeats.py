@@ -1,15 +1,17 @@
 import random
+import tracemalloc
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from accessio.llm import queries
-from accessio.llm.minimisers import CROWD
+from accessio.llm.minimisers import CROWD, merge_by_owner
 from accessio.llm.substring_dedup import remove_repeated_words
 from accessio.llm.suffix_array import DIVERSE, EnhancedSuffixArray
-from accessio.llm.suffix_dedup import maximal_repeats, remove_repeated_bytes
+from accessio.llm.suffix_dedup import _longest_repeats, maximal_repeats, remove_repeated_bytes
 from tests.llm import brute_force
 from tests.llm.samples import by_id, documents, numbered, passage, stored_texts, table
 from tests.support.compare import assert_same_rows
@@ -125,6 +127,22 @@ def test_a_passage_with_many_continuations_is_scanned_in_slices(spark):
     assert_same_rows(maximal_repeats(table(spark, texts.items()), 12, 16), occurrences(texts, 12))
 
 
+def test_a_bucket_of_near_copies_is_searched_without_holding_all_its_suffixes():
+    draw = random.Random(4)
+    original = draw.randbytes(350)
+    # Made up for the test: each string has one byte changed, and comes twice.
+    edits = [(draw.randrange(350), draw.randbytes(1)) for _ in range(1500)]
+    strings = [original[:at] + byte + original[at + 1 :] for at, byte in edits] * 2
+    tracemalloc.start()
+    try:
+        found = _longest_repeats(200, pa.array(strings))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert list(zip(*merge_by_owner(*found))) == [(row, 0, 350) for row in range(len(strings))]
+    assert peak < 60 * sum(map(len, strings))
+
+
 @pytest.mark.parametrize(
     "operator", [remove_repeated_bytes, remove_repeated_words, maximal_repeats]
 )
