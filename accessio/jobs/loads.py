@@ -27,6 +27,7 @@ from accessio.operators.frames import flag_new, union_all
 from accessio.operators.integrity import Reader
 from accessio.operators.keys import count_matches
 from accessio.operators.profiling import table_sizes
+from accessio.operators.sizing import sized_tasks
 from accessio.plans.consensus import follow_majority
 from accessio.plans.loading import LoadResult, clean_and_load, normalize, rebuild
 from accessio.plans.quarantine import release_quarantined
@@ -266,8 +267,10 @@ def load_order_lines(
     """Run the same load on another model: split line items into offers and order lines."""
     source = open_tables(spark, data_dir)
     warehouse = working_copy(source, (ORDERS, PART, SUPPLIER), warehouse_dir)
-    clean_and_load(warehouse, ORDER_BOOK, source.read(LINE_ITEM))
-    return denormalize(ORDER_BOOK, warehouse.read)
+    lines = source.read(LINE_ITEM)
+    clean_and_load(warehouse, ORDER_BOOK, lines)
+    with sized_tasks(lines):
+        return materialize(denormalize(ORDER_BOOK, warehouse.read))
 
 
 def _load_corrected(
@@ -279,9 +282,9 @@ def _load_corrected(
     """``load_incremental`` with a step that corrects the clean records and what they match."""
     source = open_tables(spark, data_dir)
     warehouse = working_copy(source, COLLECTION.tables, warehouse_dir)
-    before = warehouse.read(SPECIMEN)
-    with scratch_scope(spark):
-        delivered = materialize(clean(source.read(STAGING), COLLECTION))
+    before, staging = warehouse.read(SPECIMEN), source.read(STAGING)
+    with scratch_scope(spark), sized_tasks(staging):
+        delivered = materialize(clean(staging, COLLECTION))
         records, stored = correct(delivered, warehouse.read)
         result = normalize(warehouse, COLLECTION, records, delivered=delivered, stored=stored)
     return _grown_catalogue(warehouse, before, result)

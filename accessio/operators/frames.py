@@ -71,6 +71,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def is_large_parquet(rows: DataFrame) -> bool:
+    """Whether ``rows`` are too many to broadcast, and a few of their columns can be read alone."""
+    if fits_broadcast(rows):
+        return False
+    files = rows.inputFiles()
+    return bool(files) and all(file.endswith(".parquet") for file in files)
+
+
 def spread(scanned: DataFrame) -> DataFrame:
     """Give every core a share of a small input before costly per-row work; a large one has that."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism

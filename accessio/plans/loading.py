@@ -15,6 +15,7 @@ from accessio.operators.cleaning import clean, dedupe_by_key, distinct_rows
 from accessio.operators.integrity import Reader
 from accessio.operators.keys import load_if_empty, new_rows, unseen_rows
 from accessio.operators.numbering import assign_surrogate_keys
+from accessio.operators.sizing import sized_tasks
 from accessio.plans.records import (
     generated_links,
     record_columns,
@@ -67,8 +68,9 @@ def clean_and_load(
     guard: Guard = "by_key",
 ) -> LoadResult:
     """Clean ``staging`` and ``normalize`` it. With ``by_delivery``, each batch_no stands alone."""
-    records = clean(staging, model, within=[DELIVERY] if by_delivery else [])
-    return normalize(warehouse, model, records, all_or_nothing=all_or_nothing, guard=guard)
+    with sized_tasks(staging):
+        records = clean(staging, model, within=[DELIVERY] if by_delivery else [])
+        return normalize(warehouse, model, records, all_or_nothing=all_or_nothing, guard=guard)
 
 
 def normalize(
