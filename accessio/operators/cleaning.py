@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from accessio.functions.conversions import to_day, to_id
 from accessio.functions.logic import none_null, nulls_last_key
 from accessio.model.spec import Model
-from accessio.operators.integrity import with_repeated_key
+from accessio.operators.integrity import check_unique, with_repeated_key
+from accessio.operators.keys import is_worth_sieving
+from accessio.operators.membership import apply_to_matches
 from accessio.operators.running import Least, Total, has_crowded_key, running_in_slices
 from accessio.runtime.scratch import materialize
 
@@ -87,14 +90,20 @@ def clean(
     Incomplete rows go first, so that such a copy never displaces a complete one.
 
     Asking for only some ``columns`` makes the shuffle narrower: the columns after the last of
-    them only choose among copies that agree on everything asked for.
+    them only choose among copies that agree on everything asked for. Of a large table of wide
+    records, hardly any are shuffled but those whose key repeats.
     """
     record = model.record
     columns = columns or record.columns
     deciding = record.columns[: max(map(record.columns.index, columns)) + 1]
     order = [name for name in deciding if name not in record.key]
-    complete = drop_incomplete(staging, model.required)
-    return dedupe_by_key(complete, [*record.key, *within], order).select(*columns, *within)
+    key = [*record.key, *within]
+    complete = drop_incomplete(staging, model.required).select(*dict.fromkeys([*deciding, *key]))
+    dedupe = partial(dedupe_by_key, key=key, order_by=order)
+    if not is_worth_sieving(complete, key):
+        return dedupe(complete).select(*columns, *within)
+    repeated = materialize(check_unique(complete, key).select(*key))
+    return apply_to_matches(complete, repeated, dedupe).select(*columns, *within)
 
 
 def coerce_ids(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -68,7 +68,12 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark will broadcast ``rows`` of its own accord, under the session's threshold."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= broadcast_limit(rows)
+
+
+def broadcast_limit(rows: DataFrame) -> int:
+    """The session's threshold in bytes, which is negative if broadcasts are switched off."""
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def is_large_parquet(rows: DataFrame) -> bool:

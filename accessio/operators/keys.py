@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accessio.functions.logic import all_of, any_of
-from accessio.operators.frames import estimated_bytes, fits_broadcast, per_key
+from accessio.operators.frames import (
+    broadcast_limit,
+    estimated_bytes,
+    fits_broadcast,
+    is_large_parquet,
+    per_key,
+)
 from accessio.operators.membership import sieve
 from accessio.runtime.scratch import materialize
 
@@ -82,6 +88,12 @@ def is_worth_narrowing(keys: DataFrame, wanted: DataFrame) -> bool:
     return not fits_broadcast(keys) and fits_broadcast(wanted) and _outweighs(keys, wanted)
 
 
+def is_worth_sieving(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether a pass over just the keys, to keep rows out of a shuffle, costs little beside it."""
+    may_broadcast = broadcast_limit(rows) >= 0
+    return may_broadcast and is_large_parquet(rows) and _outweighs(rows, rows.select(*key))
+
+
 def _outweighs(keys: DataFrame, wanted: DataFrame) -> bool:
     return estimated_bytes(keys) >= NARROWING_RATIO * estimated_bytes(wanted)
 

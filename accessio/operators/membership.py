@@ -8,6 +8,7 @@ Putze, Sanders and Singler, 2007).
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -49,13 +50,30 @@ def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     if (count := wanted.count()) > BROADCAST_KEYS:
         return rows
+    return _probe(rows, wanted, count, "left_semi")
+
+
+def apply_to_matches(
+    rows: DataFrame, wanted: DataFrame, step: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``step(rows)``, for a step that leaves alone all rows but those that equal a ``wanted`` one.
+
+    What the ``sieve`` holds back goes around the step, and so around its shuffles.
+    """
+    if (count := wanted.count()) > BROADCAST_KEYS:
+        return step(rows)
+    matches, others = (_probe(rows, wanted, count, how) for how in ("left_semi", "left_anti"))
+    return step(matches).unionByName(others)
+
+
+def _probe(rows: DataFrame, wanted: DataFrame, count: int, how: str) -> DataFrame:
     # Equal values of different types have different hashes.
     wanted = wanted.select(*(F.col(c).cast(rows.schema[c].dataType) for c in wanted.columns))
     words, hashed = count // KEYS_PER_WORD + 1, F.xxhash64(*wanted.columns).alias("_hash")
     word, mask = _word("_hash", words), _mask("_hash")
     summary = wanted.select(hashed).groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.select("*", hashed).join(F.broadcast(summary), is_set, "left_semi").drop("_hash")
+    return rows.select("*", hashed).join(F.broadcast(summary), is_set, how).drop("_hash")
 
 
 def _word(key: str, words: int) -> Column:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accessio.model.spec import REASON, Model, Table
-from accessio.operators.frames import per_key
+from accessio.operators.frames import fits_broadcast, per_key
 from accessio.operators.integrity import Reader
 from accessio.operators.keys import new_rows
+from accessio.operators.membership import apply_to_matches
 from accessio.plans.records import record_columns, record_key, spell_out, stored_near
 from accessio.plans.screening import described_tables, save_for_screening, screen
 from accessio.runtime.parallel import for_each
@@ -30,15 +33,22 @@ def follow_majority(records: DataFrame, model: Model, read: Reader) -> DataFrame
         stored = spell_out(near[table], table, near.get)
         return _majorities(new_rows(judged.filter(is_voter), stored, record_key(table)), table)
 
-    corrected = judged
-    for table, winners in for_each(saved.sparkSession, described_tables(model), majorities).items():
+    def correct(table: Table, winners: DataFrame, rows: DataFrame) -> DataFrame:
         outvoted = is_voter & F.isnotnull("_winner")
         corrections = {
             name: F.when(outvoted, F.col("_winner")[name]).otherwise(F.col(name))
             for name in record_columns(table, table.attributes)
         }
-        joined = corrected.join(winners, record_key(table), "left")
-        corrected = joined.withColumns(corrections).drop("_winner")
+        joined = rows.join(winners, record_key(table), "left")
+        return joined.withColumns(corrections).drop("_winner")
+
+    corrected = judged
+    for table, winners in for_each(saved.sparkSession, described_tables(model), majorities).items():
+        step = partial(correct, table, winners)
+        if fits_broadcast(winners):
+            corrected = step(corrected)
+        else:
+            corrected = apply_to_matches(corrected, winners.drop("_winner"), step)
     return corrected.select(*records.columns)
 
 

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from accessio.model.spec import REASON, Model, Table
 from accessio.operators.cleaning import clean, dedupe_by_key, distinct_rows
+from accessio.operators.frames import fits_broadcast
 from accessio.operators.integrity import Reader
 from accessio.operators.keys import load_if_empty, new_rows, unseen_rows
+from accessio.operators.membership import sieve
 from accessio.operators.numbering import assign_surrogate_keys
 from accessio.operators.sizing import sized_tasks
 from accessio.plans.records import (
@@ -113,7 +115,7 @@ def normalize(
         refused = refused_records(judged)
         if delivered is not None:
             identity = [*model.record.key, *delivery_columns(records)]
-            refused = delivered.join(refused.select(*identity, REASON.name), identity)
+            refused = _as_delivered(refused, delivered, identity)
         refused = materialize(refused, refused_dir)
         set_aside(target, quarantine, refused)
         return refused
@@ -188,6 +190,14 @@ def _is_closed(warehouse: Warehouse, model: Model, table: Table) -> bool:
     return takes_ids_from_records and not warehouse.read(table).isEmpty()
 
 
+def _as_delivered(refused: DataFrame, delivered: DataFrame, identity: list[str]) -> DataFrame:
+    """The refused records as they came, with their reasons. The others are only scanned."""
+    reasons = materialize(refused.select(*identity, REASON.name))
+    if not fits_broadcast(reasons):
+        delivered = sieve(delivered, reasons.select(*identity))
+    return delivered.join(reasons, identity)
+
+
 def _accepted(judged: DataFrame, all_or_nothing: bool) -> DataFrame:
     if not all_or_nothing:
         return judged.filter(F.isnull(REASON.name))

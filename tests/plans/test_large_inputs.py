@@ -1,12 +1,38 @@
 """What large inputs cost: the size of tasks, and how much text passes through shuffles."""
 
+import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from accessio.jobs import loads
 from accessio.model.order_lines import ORDER_LINE
+from accessio.model.specimens import COLLECTION, RECORD, SITE, STAGING
 from accessio.operators import sizing
+from accessio.operators.cleaning import clean
+from accessio.plans.consensus import follow_majority
+from accessio.plans.loading import normalize
+from accessio.sources.inputs import open_tables
+from accessio.sources.warehouse import Warehouse
+from tests.support.compare import assert_same_rows
+from tests.support.metrics import measured
+from tests.support.rows import frame, record, stored_base_record
+
+IDS = range(10, 410)
+TEXT_BYTES = 4000 * len(IDS)
+
+
+@pytest.fixture
+def wide(configure):
+    """Records with long descriptions, made up for the tests, where no table fits a broadcast."""
+    configure("spark.sql.autoBroadcastJoinThreshold", 1)
+    draw = random.Random(1)
+    return [record(n, specimen_description=draw.randbytes(2000).hex()) for n in IDS]
+
+
+def quarantined(warehouse, *columns):
+    return Warehouse(warehouse.spark, warehouse.root).read(RECORD.quarantine).select(*columns)
 
 
 def test_more_order_lines_make_more_tasks(spark, collection, warehouse, configure, monkeypatch):
@@ -29,3 +55,36 @@ def test_more_order_lines_make_more_tasks(spark, collection, warehouse, configur
     files = Path(warehouse.root.removeprefix("file:"), ORDER_LINE.name).rglob("*.parquet")
     assert max(pq.read_metadata(file).num_rows for file in files) < 1000
     assert spark.conf.getAll == settings
+
+
+def test_cleaning_shuffles_only_the_records_whose_id_repeats(spark, collection, wide):
+    copies = [record(10, specimen_description=""), record(11, specimen_description=None), wide[2]]
+    rows = open_tables(spark, collection(specimen_staging=wide + copies)).read(STAGING)
+    with measured(spark) as work:
+        kept = clean(rows, COLLECTION).collect()
+    expected = [tuple(row[name] for name in RECORD.columns) for row in (copies[0], *wide[1:])]
+    assert sorted(kept) == expected and work["shuffled_bytes"] < 0.2 * TEXT_BYTES
+
+
+def test_a_vote_does_not_shuffle_the_undisputed_records(spark, collection, wide, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10k")
+    text = "".join(row["specimen_description"] for row in wide[:5])
+    votes = [record(n, site_id=7, site_description=v) for n, v in enumerate([text, text, "slip"])]
+    read = open_tables(spark, collection(specimen_staging=wide + votes)).read
+    with measured(spark) as work:
+        voted = follow_majority(read(STAGING).select(*RECORD.columns), COLLECTION, read).collect()
+    assert [row.site_description for row in sorted(voted)] == [text] * 3 + ["ridge"] * len(IDS)
+    assert work["shuffled_bytes"] < 0.2 * TEXT_BYTES
+
+
+def test_finding_refused_records_as_delivered_does_not_shuffle_the_rest(
+    spark, collection, warehouse, wide
+):
+    delivered = open_tables(spark, collection(specimen_staging=wide)).read(STAGING)
+    delivered = delivered.select(*RECORD.columns)
+    corrected = frame(spark, RECORD, record(10, site_id=None), *map(record, IDS[1:]))
+    with measured(spark) as work:
+        normalize(warehouse, COLLECTION.filling(SITE), corrected, delivered=delivered)
+    refused = quarantined(warehouse, RECORD.id, SITE.id, "reason")
+    assert_same_rows(refused, [(10, 2216, "null_site")])
+    assert work["shuffled_bytes"] < 0.2 * TEXT_BYTES

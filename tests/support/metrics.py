@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """Counts of ``jobs``, and of rows ``read`` and ``shuffled``, filled in when the block ends."""
+    """Counts of ``jobs``, rows ``read`` and ``shuffled``, and ``shuffled_bytes``, once it ends."""
     context, group, work = spark.sparkContext, uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -28,3 +28,4 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
         if tracker.getStageInfo(stage_id):
             stage = store.lastStageAttempt(stage_id)
             work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+            work.update(shuffled_bytes=stage.shuffleWriteBytes())
