@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from accessio.functions.logic import nulls_last_key
 from accessio.functions.text import caseless
 from accessio.model.spec import Table
 from accessio.operators.cleaning import distinct_rows
-from accessio.operators.frames import per_key, union_all
+from accessio.operators.frames import fits_broadcast, per_key, union_all
 from accessio.operators.integrity import Reader
 from accessio.operators.keys import new_rows, repoint
+from accessio.operators.membership import apply_to_matches
 from accessio.plans.merging import find_repeats
 from accessio.runtime.scratch import materialize
 
@@ -37,8 +40,11 @@ def unify_spellings(records: DataFrame, table: Table, stored: DataFrame) -> Data
     (name,) = table.natural_key
     column = table.sources[name]
     names = preferred_spellings(distinct_rows(records, [column]).toDF(name), table, stored)
-    changes = names.filter(F.col("spelling") != F.col(name)).drop(table.id)
-    return repoint(records, column, materialize(changes))
+    changes = materialize(names.filter(F.col("spelling") != F.col(name)).drop(table.id))
+    respell = partial(repoint, column=column, successors=changes)
+    if fits_broadcast(changes):
+        return respell(records)
+    return apply_to_matches(records, changes.select("spelling").toDF(column), respell)
 
 
 def merged_view(read: Reader, table: Table) -> Reader:

@@ -8,11 +8,12 @@ import pytest
 
 from accessio.jobs import loads
 from accessio.model.order_lines import ORDER_LINE
-from accessio.model.specimens import COLLECTION, RECORD, SITE, STAGING
+from accessio.model.specimens import COLLECTION, COLLECTOR, RECORD, SITE, STAGING
 from accessio.operators import sizing
 from accessio.operators.cleaning import clean
 from accessio.plans.consensus import follow_majority
 from accessio.plans.loading import normalize
+from accessio.plans.spellings import unify_spellings
 from accessio.sources.inputs import open_tables
 from accessio.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows
@@ -88,3 +89,14 @@ def test_finding_refused_records_as_delivered_does_not_shuffle_the_rest(
     refused = quarantined(warehouse, RECORD.id, SITE.id, "reason")
     assert_same_rows(refused, [(10, 2216, "null_site")])
     assert work["shuffled_bytes"] < 0.2 * TEXT_BYTES
+
+
+def test_unifying_spellings_shuffles_only_the_records_that_change(spark, collection, wide):
+    others = [record(2, gathering_responsible="ANA "), record(3, gathering_responsible="Bo")]
+    data_dir = collection(**stored_base_record(), specimen_staging=wide + others)
+    read = open_tables(spark, data_dir).read
+    with measured(spark) as work:
+        unified = unify_spellings(read(STAGING), COLLECTOR, read(COLLECTOR)).collect()
+    names = {row.specimen_id: row.gathering_responsible for row in unified}
+    assert names == dict.fromkeys([2, *IDS], "Ana") | {3: "Bo"} and len(unified) == len(names)
+    assert work["shuffled_bytes"] < 0.2 * TEXT_BYTES
