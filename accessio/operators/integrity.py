@@ -10,8 +10,17 @@ from pyspark.sql import functions as F
 from accessio.functions.logic import any_of, first_label, none_null
 from accessio.functions.text import any_overlong, text_length
 from accessio.model.spec import ForeignKey, Table
-from accessio.operators.frames import distinct_keys, hide_partitioning, per_key, stack, union_all
-from accessio.operators.keys import mark_matches, narrowed_to, new_rows
+from accessio.operators.frames import (
+    distinct_keys,
+    fits_broadcast,
+    hide_partitioning,
+    per_key,
+    stack,
+    union_all,
+)
+from accessio.operators.keys import is_worth_sieving, mark_matches, narrowed_to, new_rows
+from accessio.operators.membership import sieve
+from accessio.runtime.scratch import materialize
 
 Reader = Callable[[Table], DataFrame]
 
@@ -44,8 +53,11 @@ def check_unique(rows: DataFrame, key: Sequence[str], target: DataFrame | None =
 
 
 def with_repeated_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in another row too."""
+    """The rows whose key occurs in another row too. Of a wide table, few others are shuffled."""
     repeated = per_key(rows, key, F.count("*").alias("_copies")).filter("_copies > 1")
+    if is_worth_sieving(rows, key):
+        repeated = materialize(repeated)
+        rows = rows if fits_broadcast(repeated) else sieve(rows, repeated.select(*key))
     return hide_partitioning(rows.join(repeated, list(key)), key, "_copies").select(*rows.columns)
 
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from accessio.jobs import loads
+from accessio.jobs import loads, staging
 from accessio.model.order_lines import ORDER_LINE
 from accessio.model.specimens import COLLECTION, COLLECTOR, RECORD, SITE, STAGING
 from accessio.operators import sizing
@@ -100,3 +100,12 @@ def test_unifying_spellings_shuffles_only_the_records_that_change(spark, collect
     names = {row.specimen_id: row.gathering_responsible for row in unified}
     assert names == dict.fromkeys([2, *IDS], "Ana") | {3: "Bo"} and len(unified) == len(names)
     assert work["shuffled_bytes"] < 0.2 * TEXT_BYTES
+
+
+def test_numbering_copies_does_not_shuffle_the_single_records(spark, collection, wide):
+    data_dir = collection(specimen_staging=[*wide, wide[0], record(11)])
+    with measured(spark) as work:
+        copies = staging.number_specimen_copies(spark, data_dir).collect()
+    numbers = sorted((row.specimen_id, row.copy_no, row.differs) for row in copies)
+    assert numbers == [(10, 1, False), (10, 2, False), (11, 1, False), (11, 2, True)]
+    assert work["shuffled_bytes"] < 0.2 * TEXT_BYTES
