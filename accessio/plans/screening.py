@@ -30,11 +30,13 @@ from accessio.operators.cleaning import distinct_rows
 from accessio.operators.frames import fits_broadcast, per_key, union_all
 from accessio.operators.integrity import Reader, check_unique
 from accessio.operators.keys import mark_matches, new_rows
+from accessio.operators.labels import spread_labels
 from accessio.plans.records import record_columns, record_key, spell_out
 from accessio.runtime.parallel import for_each
 from accessio.runtime.scratch import materialize
 
 DELIVERY = BATCH_NO.name
+RECORD_NO = "_record_no"
 
 KeysByTable = dict[Table, DataFrame]
 
@@ -65,6 +67,7 @@ def save_for_screening(records: DataFrame, model: Model, *carried: str) -> DataF
     """Write down the records, any ``carried`` columns and what ``screen`` needs of their text."""
     nulls = {f"null_{table.noun}": ~none_null(model.not_null(table)) for table in model.tables}
     findings = {REASON.name: first_label(**nulls, overlong=any_overlong(model.limits))}
+    findings[RECORD_NO] = F.monotonically_increasing_id()
     for table in described_tables(model):
         findings[_version(table)] = fingerprint(record_columns(table, table.attributes))
     records = records.select(*model.record.columns, *delivery_columns(records), *carried)
@@ -110,12 +113,16 @@ def refused_records(judged: DataFrame) -> DataFrame:
 def _with_reasons(records: DataFrame, identity: list[str], rules: list[KeyRule]) -> DataFrame:
     """Apply the rules in the way that costs least, given that every table will read the result."""
     judged = reduce(_marked, rules, records)
-    refusals = materialize(refused_records(judged).select(*identity, REASON.name))
-    with_refusals = records.drop(REASON.name).join(refusals, identity, "left")
+    numbered = materialize(refused_records(judged).select(*identity, REASON.name, RECORD_NO))
+    refusals = numbered.drop(RECORD_NO)
+    with_refusals = records.drop(REASON.name, RECORD_NO).join(refusals, identity, "left")
     if fits_broadcast(refusals):
         return with_refusals
     if all(fits_broadcast(rule.keys) for rule in rules):
-        return judged
+        return judged.drop(RECORD_NO)
+    reasons = [rule.reason for rule in rules]
+    if (labelled := spread_labels(records, numbered, RECORD_NO, REASON.name, reasons)) is not None:
+        return labelled.drop(RECORD_NO)
     # This shuffles whole records, so it is done once and not again for every table.
     return materialize(with_refusals)
 

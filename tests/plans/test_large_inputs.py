@@ -6,10 +6,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from accessio.jobs import loads, staging
+from accessio.jobs import loads, refresh, staging
 from accessio.model.order_lines import ORDER_LINE
 from accessio.model.specimens import COLLECTION, COLLECTOR, RECORD, SITE, STAGING
-from accessio.operators import sizing
+from accessio.operators import labels, sizing
 from accessio.operators.cleaning import clean
 from accessio.plans.consensus import follow_majority
 from accessio.plans.loading import normalize
@@ -109,3 +109,26 @@ def test_numbering_copies_does_not_shuffle_the_single_records(spark, collection,
     numbers = sorted((row.specimen_id, row.copy_no, row.differs) for row in copies)
     assert numbers == [(10, 1, False), (10, 2, False), (11, 1, False), (11, 2, True)]
     assert work["shuffled_bytes"] < 0.2 * TEXT_BYTES
+
+
+@pytest.mark.parametrize("has_room", [True, False])
+def test_reasons_go_to_the_records_while_they_can_be_broadcast(
+    spark, collection, warehouse, wide, monkeypatch, has_room
+):
+    if not has_room:
+        monkeypatch.setattr(labels, "BROADCAST_BLOCKS", 0)
+    faults = {
+        None: {},
+        "unknown_taxon": {"taxon_id": 5},
+        "unknown_gathering": {"site_id": 5},
+        "overlong": {"specimen_cost": "9" * 251},
+    }
+    reasons = {n: list(faults)[n % len(faults)] if n > 390 else "unknown_taxon" for n in IDS}
+    staged = [row | faults[reasons[row[RECORD.id]]] for row in wide]
+    data_dir = collection(**stored_base_record(), specimen_staging=staged)
+    with measured(spark) as work:
+        added = refresh.load_specimens(spark, data_dir, warehouse.root)
+    assert_same_rows(added.select(RECORD.id), [(n,) for n in IDS if not reasons[n]])
+    refused = [(n, reason) for n, reason in reasons.items() if reason]
+    assert_same_rows(quarantined(warehouse, RECORD.id, "reason"), refused)
+    assert (work["shuffled_bytes"] < 0.3 * TEXT_BYTES) == has_room
