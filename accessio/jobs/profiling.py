@@ -29,14 +29,12 @@ def check_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each natural id determines each other column, as the split assumes."""
     records = _records(spark, data_dir)
     # Most specimen ids occur once, and so cannot break a dependency.
-    copies = with_repeated_key(records, RECORD.key)
-    of_specimens = measure_dependencies(copies, [Bundle(RECORD.key, RECORD.columns)])
-
-    parents = (TAXON, SITE)
-    others = [name for name in RECORD.columns if name not in (*TAXON.columns, *SITE.columns)]
-    bundles = [Bundle(table.key, other.columns) for table in parents for other in parents]
-    bundles.append(Bundle([TAXON.id, SITE.id], others, repeats=False))
-    of_parents = measure_dependencies(records, bundles)
+    copies = materialize(with_repeated_key(records, RECORD.key))
+    by_specimen, *by_parents = (
+        Bundle([key], RECORD.columns, repeats=False, gathered=True) for key in NATURAL_IDS
+    )
+    of_specimens = measure_dependencies(copies, [by_specimen])
+    of_parents = measure_dependencies(records, by_parents)
 
     keys = records.agg(*(F.count_distinct(key).alias(key) for key in NATURAL_IDS))
     return (

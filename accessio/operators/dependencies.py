@@ -9,8 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accessio.functions.logic import quoted
+from accessio.operators import running
 from accessio.operators.frames import label_positions, union_all
 
+# One task counts about so many values of gathered rows.
+CELLS_PER_TASK = 3_000_000
+# Of the crowded keys, so many are divided among tasks. Any other has less than that share of rows.
+DIVIDED_KEYS = 1000
+
 
 class Bundle(NamedTuple):
     """Columns that are examined together: each of the ``keys`` with each of the ``dependents``."""
@@ -18,6 +24,7 @@ class Bundle(NamedTuple):
     keys: Sequence[str]
     dependents: Sequence[str]
     repeats: bool = True
+    gathered: bool = False
 
     @property
     def pairs(self) -> list[tuple[str, str]]:
@@ -33,21 +40,23 @@ def measure_dependencies(rows: DataFrame, bundles: Sequence[Bundle]) -> DataFram
     How the pairs are bundled does not affect the result. But the rows are counted down to each
     bundle's distinct versions first, so it pays to bundle columns that tend to vary together. For
     a bundle that hardly ``repeats``, that step is left out.
+
+    A ``gathered`` bundle has one key, by which its rows are shuffled once and whole instead of
+    value by value. The rows are read several times for that, since crowded keys are kept apart.
     """
     key_types = {dict(rows.dtypes)[key] for bundle in bundles for key in bundle.keys}
     key_type = key_types.pop() if len(key_types) == 1 else "string"
-    pairs, cells = [], []
+    pairs, cells, minorities = [], [], []
     for bundle in bundles:
-        position = F.col("position") + len(pairs)
-        cells.append(_cells(rows, bundle, key_type).withColumn("position", position))
+        position, scattered = F.col("position") + len(pairs), rows
+        if bundle.gathered:
+            gathered, scattered = _gather(rows, *bundle.keys, len(bundle.pairs))
+            counted = _minorities(_cells(gathered, bundle, key_type))
+            minorities.append(counted.withColumn("position", position))
+        cells.append(_cells(scattered, bundle, key_type).withColumn("position", position))
         pairs += bundle.pairs
     measured = (
-        union_all(cells)
-        .groupBy("position", "key", "value")
-        .agg(F.sum("count").alias("count"))
-        .groupBy("position", "key")
-        .agg((F.sum("count") - F.max("count")).alias("minority"))
-        .filter("minority > 0")
+        union_all([*minorities, _minorities(union_all(cells))])
         .groupBy("position")
         .agg(F.count("*").alias("broken_keys"), F.sum("minority").alias("minority_rows"))
     )
@@ -55,6 +64,29 @@ def measure_dependencies(rows: DataFrame, bundles: Sequence[Bundle]) -> DataFram
     return label_positions(measured, key_column=keys, dependent_column=dependents).fillna(0)
 
 
+def _gather(rows: DataFrame, key: str, width: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, partitioned by key, and the rows of crowded keys."""
+    rows = rows.filter(F.isnotnull(key))
+    sizes = rows.groupBy(key).count().filter(F.col("count") > running.CROWDED_ROWS)
+    crowded = [value for value, _ in sizes.orderBy(F.desc("count")).take(DIVIDED_KEYS)]
+    is_crowded = F.col(key).isin(crowded) if crowded else F.lit(False)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, rows.count() * width // CELLS_PER_TASK)
+    return rows.filter(~is_crowded).repartition(tasks, key), rows.filter(is_crowded)
+
+
+def _minorities(cells: DataFrame) -> DataFrame:
+    """For each broken key, the pair's ``position`` and the rows without the commonest value."""
+    return (
+        cells.groupBy("position", "key", "value")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("position", "key")
+        .agg((F.sum("count") - F.max("count")).alias("minority"))
+        .filter("minority > 0")
+        .drop("key")
+    )
+
+
 def _cells(rows: DataFrame, bundle: Bundle, key_type: str) -> DataFrame:
     """Per version and pair: the pair's ``position``, its ``key`` and ``value``, and a ``count``."""
     versions = rows.withColumn("count", F.lit(1))
@@ -64,5 +96,9 @@ def _cells(rows: DataFrame, bundle: Bundle, key_type: str) -> DataFrame:
         f"struct({position}, CAST({quoted(key)} AS {key_type}), CAST({quoted(name)} AS string))"
         for position, (key, name) in enumerate(bundle.pairs)
     )
-    stacked = versions.selectExpr(f"inline(array({cells})) AS (position, key, value)", "count")
-    return stacked.filter(F.isnotnull("key"))
+    own = f"{quoted(bundle.keys[0])} AS _own"
+    stacked = versions.selectExpr(f"inline(array({cells})) AS (position, key, value)", "count", own)
+    if bundle.gathered:
+        # Unlike its copy in the cell, the row's own key is known to be what partitions the rows.
+        stacked = stacked.withColumn("key", F.col("_own").cast(key_type))
+    return stacked.drop("_own").filter(F.isnotnull("key"))

@@ -6,10 +6,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from accessio.jobs import loads, refresh, staging
+from accessio.jobs import loads, profiling, refresh, staging
 from accessio.model.order_lines import ORDER_LINE
 from accessio.model.specimens import COLLECTION, COLLECTOR, RECORD, SITE, STAGING
-from accessio.operators import labels, sizing
+from accessio.operators import labels, running, sizing
 from accessio.operators.cleaning import clean
 from accessio.plans.consensus import follow_majority
 from accessio.plans.loading import normalize
@@ -132,3 +132,22 @@ def test_reasons_go_to_the_records_while_they_can_be_broadcast(
     refused = [(n, reason) for n, reason in reasons.items() if reason]
     assert_same_rows(quarantined(warehouse, RECORD.id, "reason"), refused)
     assert (work["shuffled_bytes"] < 0.3 * TEXT_BYTES) == has_room
+
+
+def test_dependencies_shuffle_rows_instead_of_values(spark, collection, monkeypatch):
+    monkeypatch.setattr(running, "CROWDED_ROWS", 50)
+    staged = [record(n, taxon_id=n // 2, site_id=max(n, 99)) for n in range(1000)]
+    data_dir = collection(specimen_staging=[*staged, staged[0] | {"genus_name": None}])
+    with measured(spark) as work:
+        found = profiling.check_dependencies(spark, data_dir).collect()
+    assert len(found) == 51
+    assert {tuple(row) for row in found if row.broken_keys} == {
+        ("specimen_id", "genus_name", 1000, 1, 1),
+        ("taxon_id", "genus_name", 500, 1, 1),
+        ("taxon_id", "specimen_id", 500, 500, 500),
+        ("taxon_id", "site_id", 500, 450, 450),
+        ("site_id", "genus_name", 901, 1, 1),
+        ("site_id", "specimen_id", 901, 1, 99),
+        ("site_id", "taxon_id", 901, 1, 98),
+    }
+    assert work["shuffled"] < 12 * len(staged)
