@@ -111,8 +111,9 @@ def normalize(
     is_atomic = all_or_nothing or DELIVERY in records.columns
     refused_dir = new_folder(spark, "refused")
 
-    def set_refused_aside(target: Warehouse, judged: DataFrame) -> DataFrame:
+    def set_refused_aside(target: Warehouse, judged: DataFrame, origin: Column | None) -> DataFrame:
         refused = refused_records(judged)
+        refused = refused if origin is None else refused.withColumn(DELIVERY, origin)
         if delivered is not None:
             identity = [*model.record.key, *delivery_columns(records)]
             refused = _as_delivered(refused, delivered, identity)
@@ -123,12 +124,15 @@ def normalize(
     writing = warehouse.transaction() if is_atomic else nullcontext(warehouse)
     with scratch_scope(spark), writing as target:
         saved = save_for_screening(records, model)
+        # One delivery alone needs none of the steps that weigh deliveries against each other.
+        origin = _sole_delivery(saved)
+        saved = saved if origin is None else saved.drop(DELIVERY)
         near = stored_near(saved, model, stored or target.read)
         judged = screen(saved, model, near.get, all_or_nothing)
         added, refused = in_parallel(
             spark,
-            partial(fill_tables, target, model, _accepted(judged, all_or_nothing), near),
-            partial(set_refused_aside, target, judged),
+            partial(fill_tables, target, model, _accepted(judged, all_or_nothing), near, origin),
+            partial(set_refused_aside, target, judged, origin),
         )
     return LoadResult(added, refused)
 
@@ -190,6 +194,16 @@ def _is_closed(warehouse: Warehouse, model: Model, table: Table) -> bool:
     return takes_ids_from_records and not warehouse.read(table).isEmpty()
 
 
+def _sole_delivery(records: DataFrame) -> Column | None:
+    """The ``batch_no`` as a constant, if all the records have the same one."""
+    if DELIVERY not in records.columns:
+        return None
+    numbers = [number for (number,) in distinct_rows(records, [DELIVERY]).take(2)]
+    if len(numbers) != 1 or numbers[0] is None:
+        return None
+    return F.lit(numbers[0]).cast(records.schema[DELIVERY].dataType)
+
+
 def _as_delivered(refused: DataFrame, delivered: DataFrame, identity: list[str]) -> DataFrame:
     """The refused records as they came, with their reasons. The others are only scanned."""
     reasons = materialize(refused.select(*identity, REASON.name))

@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from accessio.model.spec import Table
 from accessio.runtime.filesystem import Folder
+from accessio.runtime.settings import tuned
 
 ARRIVED = "arrived"
 PENDING = "pending"
 # By default Spark ignores files a week older than the newest, as held or copied ones may well be.
 NO_EXPIRY = "100000000d"
+# A task writes so many portions side by side before it has to sort its rows by portion.
+OPEN_PORTIONS = 16
 
 
 class Inbox:
@@ -33,7 +36,8 @@ class Inbox:
         """Write rows aside, divided by a whole-number ``portion``; return the portions in order."""
         parcel = f"{PENDING}/{uuid4().hex}"
         path = f"{self._folder.path}/{parcel}"
-        rows.withColumn("portion", portion).write.partitionBy("portion").parquet(path)
+        with tuned(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": OPEN_PORTIONS}):
+            rows.withColumn("portion", portion).write.partitionBy("portion").parquet(path)
         names = [name for name in Folder(self.spark, path).names() if name.startswith("portion=")]
         names.sort(key=lambda name: int(name.removeprefix("portion=")))
         return [f"{parcel}/{name}" for name in names]

@@ -8,11 +8,11 @@ import pytest
 
 from accessio.jobs import loads, profiling, refresh, staging
 from accessio.model.order_lines import ORDER_LINE
-from accessio.model.specimens import COLLECTION, COLLECTOR, RECORD, SITE, STAGING
+from accessio.model.specimens import COLLECTION, COLLECTOR, RECORD, SITE, SPECIMEN, STAGING
 from accessio.operators import labels, running, sizing
 from accessio.operators.cleaning import clean
 from accessio.plans.consensus import follow_majority
-from accessio.plans.loading import normalize
+from accessio.plans.loading import clean_and_load, normalize
 from accessio.plans.spellings import unify_spellings
 from accessio.sources.inputs import open_tables
 from accessio.sources.warehouse import Warehouse
@@ -151,3 +151,13 @@ def test_dependencies_shuffle_rows_instead_of_values(spark, collection, monkeypa
         ("site_id", "taxon_id", 901, 1, 98),
     }
     assert work["shuffled"] < 12 * len(staged)
+
+
+def test_a_delivery_that_comes_alone_is_shuffled_only_once(spark, stocked, wide, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    delivery = frame(spark, STAGING, *wide, record(2, taxon_id=5))
+    with measured(spark) as work:
+        result = clean_and_load(stocked, COLLECTION.filling(SPECIMEN), delivery, by_delivery=True)
+    assert_same_rows(result.added[SPECIMEN].select(RECORD.id, "batch_no"), [(n, 1) for n in IDS])
+    assert_same_rows(result.refused.select(RECORD.id, "batch_no"), [(2, 1)])
+    assert work["shuffled_bytes"] < 1.5 * TEXT_BYTES
